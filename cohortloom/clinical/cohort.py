@@ -17,11 +17,12 @@ from cohortloom.functions.text import starts_with_any
 from cohortloom.settings import StudySettings
 
 # Diagnosis codes by kind of diabetes. In ICD-9, the last digit of 250.xx tells type 2 (0, 2) from type 1 (1, 3).
+ICD9_DIABETES = "ICD9CM:250"
 TYPE2_PREFIXES = ("ICD10CM:E11",)
-TYPE2_CODES = tuple(f"ICD9CM:250.{complication}{last}" for complication in range(10) for last in (0, 2))
+TYPE2_CODES = tuple(f"{ICD9_DIABETES}.{complication}{last}" for complication in range(10) for last in (0, 2))
 OTHER_DIABETES_PREFIXES = ("ICD10CM:E08", "ICD10CM:E09", "ICD10CM:E13", "ICD9CM:249")
 TYPE1_OR_GESTATIONAL_PREFIXES = ("ICD10CM:E10", "ICD10CM:O24.0", "ICD9CM:648.0", "ICD9CM:648.8")
-TYPE1_CODES = tuple(f"ICD9CM:250.{complication}{last}" for complication in range(10) for last in (1, 3))
+TYPE1_CODES = tuple(f"{ICD9_DIABETES}.{complication}{last}" for complication in range(10) for last in (1, 3))
 
 # The HbA1c tests, each with the units that show a result not to be a percentage.
 A1C_WRONG_UNITS = {
@@ -52,9 +53,11 @@ def diabetes_evidence(facts: DataFrame) -> DataFrame:
     type2 = starts_with_any(code, TYPE2_PREFIXES) | code.isin(*TYPE2_CODES) | _diabetic_a1c()
     other = starts_with_any(code, OTHER_DIABETES_PREFIXES)
     type1 = starts_with_any(code, TYPE1_OR_GESTATIONAL_PREFIXES) | code.isin(*TYPE1_CODES)
-    kinds = dict(zip(EVIDENCE_DATES, (type2, other, type1)))
-    firsts = (F.min(F.when(kind, F.col("start_date"))).alias(name) for name, kind in kinds.items())
-    return facts.where(any_of(kinds.values())).groupBy(PATIENT).agg(*firsts)
+    kinds = zip(EVIDENCE_DATES, (type2, other, type1))
+    firsts = (F.min(F.when(kind, F.col("start_date"))).alias(name) for name, kind in kinds)
+    # This filter sees every fact, so it sticks to prefixes, which are the cheapest test.
+    prefixes = (ICD9_DIABETES, *TYPE2_PREFIXES, *OTHER_DIABETES_PREFIXES, *TYPE1_OR_GESTATIONAL_PREFIXES)
+    return facts.where(starts_with_any(code, prefixes) | _diabetic_a1c()).groupBy(PATIENT).agg(*firsts)
 
 
 def merge_evidence(known: DataFrame, arriving: DataFrame) -> DataFrame:
@@ -112,4 +115,4 @@ def cohort_changes(old: DataFrame, new: DataFrame) -> DataFrame:
 def _diabetic_a1c() -> Column:
     code, value, unit = F.col("concept_cd"), F.col("nval_num"), F.col("units_cd")
     is_percentage = any_of((code == test) & ~unit.isin(*units) for test, units in A1C_WRONG_UNITS.items())
-    return is_percentage & (value >= A1C_DIABETIC) & (value < A1C_IMPLAUSIBLE)
+    return value.isNotNull() & (value >= A1C_DIABETIC) & (value < A1C_IMPLAUSIBLE) & is_percentage

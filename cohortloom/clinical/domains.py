@@ -5,14 +5,15 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 from enum import Enum, auto
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortloom.clinical import PATIENT
-from cohortloom.clinical.cohort import A1C_CODES
+from cohortloom.clinical.cohort import A1C_CODES, ICD9_DIABETES, TYPE2_PREFIXES
 from cohortloom.functions.dates import add_years, clock_time
-from cohortloom.functions.logic import any_of
+from cohortloom.functions.logic import any_of, flag, sum_of
 from cohortloom.functions.text import starts_with_any
 from cohortloom.operators.joins import join_lookup
 from cohortloom.operators.sizing import is_small
@@ -20,6 +21,9 @@ from cohortloom.operators.sizing import is_small
 EVENT_COLUMNS = (PATIENT, "encounter_num", "start_date", "concept_cd")
 RESULT_COLUMNS = ("nval_num", "units_cd")
 DOSE_COLUMNS = ("rx_dose_ordered", "rx_dose_ordered_unit", "rx_quantity")
+# Extracts show these columns, but features do not need them.
+DETAIL_COLUMNS = ("encounter_num", "start_date", *DOSE_COLUMNS)
+MEMBERSHIP = "domain_bits"
 
 
 class Period(Enum):
@@ -57,26 +61,22 @@ class Domain:
     columns: tuple[str, ...] = ()
 
     @property
-    def marker(self) -> str:
-        """The name of the column that tells whether a record belongs to the domain."""
-        return f"in_{self.name}"
+    def path_marker(self) -> str:
+        """The name of the column that tells whether a fact's code lies below the domain's path."""
+        return f"below_{self.name}_path"
 
     def has_code(self) -> Column:
         code = F.col("concept_cd")
-        condition = F.col(self.marker) if self.path else starts_with_any(code, self.prefixes)
+        condition = F.col(self.path_marker) if self.path else starts_with_any(code, self.prefixes)
         if self.without_prefixes:
             condition &= ~starts_with_any(code, self.without_prefixes)
         if self.without_codes:
             condition &= ~code.isin(*self.without_codes)
         return condition & F.col("nval_num").isNotNull() if self.needs_value else condition
 
-    def rows(self, records: DataFrame) -> DataFrame:
-        """The domain's share of what :func:`patient_records` returned."""
-        return records.where(F.col(self.marker)).select(*EVENT_COLUMNS, *self.columns)
-
 
 # Diabetes diagnoses and HbA1c define the outcome, so they must not become features.
-DIAGNOSES = Domain("diagnoses", ("ICD",), without_prefixes=("ICD10CM:E11", "ICD9CM:250"))
+DIAGNOSES = Domain("diagnoses", ("ICD",), without_prefixes=(*TYPE2_PREFIXES, ICD9_DIABETES))
 LABS = Domain("labs", ("LOINC",), without_codes=A1C_CODES, needs_value=True, columns=RESULT_COLUMNS)
 A1C = Domain("a1c", A1C_CODES, needs_value=True, columns=RESULT_COLUMNS)
 MEDICATIONS = Domain("medications", ("RXNORM",), period=Period.LOOKBACK_AND_INDEX, columns=DOSE_COLUMNS)
@@ -90,21 +90,36 @@ MODEL_DOMAINS = (*CLINICAL_DOMAINS, VITALS, HEIGHT)
 ALL_DOMAINS = (*MODEL_DOMAINS, TOBACCO, SCREENING)
 
 
+class Records(NamedTuple):
+    """The facts of several domains in one frame, whose column ``MEMBERSHIP`` has a bit for each domain.
+
+    A copy that is partitioned by that column lets every domain be read without touching the others.
+    """
+
+    frame: DataFrame
+    domains: Sequence[Domain]
+
+    def of(self, domain: Domain) -> DataFrame:
+        """The facts of one domain, with those of its columns that the frame has."""
+        is_member = F.col(MEMBERSHIP).bitwiseAND(1 << self.domains.index(domain)) != 0
+        present = self.frame.columns
+        return self.frame.where(is_member).select(*(c for c in (*EVENT_COLUMNS, *domain.columns) if c in present))
+
+
 def patient_records(
     facts: DataFrame,
     patients: DataFrame,
     domains: Sequence[Domain],
     lookback_years: int = 1,
     concepts: DataFrame | None = None,
-) -> DataFrame:
-    """The facts of ``patients`` that belong to any of the domains, each with a marker column per domain.
+) -> Records:
+    """The facts of ``patients`` that belong to any of the domains.
 
     One pass over the facts serves all domains. ``patients`` has one row per patient, with ``index_start_date``;
     ``concepts`` is needed for domains that are defined by a path.
     """
-    index, time = F.col("index_start_date"), F.col("start_date")
-    start = add_years(index, -lookback_years)
-    visits = patients.select(PATIENT, index)
+    time, start, index = F.col("start_date"), F.col("lookback_start"), F.col("index_start_date")
+    visits = patients.select(PATIENT, add_years(index, -lookback_years).alias("lookback_start"), index)
     codes = {domain: domain.has_code() for domain in domains}
 
     def members(start: Column, index: Column) -> list[Column]:
@@ -119,19 +134,20 @@ def patient_records(
 
     own = members(start, index)
     columns = dict.fromkeys(column for domain in domains for column in domain.columns)
-    markers = (member.alias(domain.marker) for domain, member in zip(domains, own))
-    return joined.where(any_of(own)).select(*EVENT_COLUMNS, *columns, *markers)
+    membership = sum_of(flag(member) * (1 << bit) for bit, member in enumerate(own)).alias(MEMBERSHIP)
+    return Records(joined.where(any_of(own)).select(*EVENT_COLUMNS, *columns, membership), domains)
 
 
 def with_concept_name(rows: DataFrame, concepts: DataFrame, name: str) -> DataFrame:
     """Keep the rows whose code is a known concept, and add the name at the code's first path as column ``name``."""
     names = concepts.groupBy("concept_cd").agg(F.min_by("name_char", "concept_path").alias(name))
-    details = [column for column in rows.columns if column not in EVENT_COLUMNS]
-    return join_lookup(rows, names, "concept_cd").select(*EVENT_COLUMNS, name, *details)
+    columns = rows.columns
+    columns.insert(columns.index("concept_cd") + 1, name)
+    return join_lookup(rows, names, "concept_cd").select(*columns)
 
 
 def _with_path_markers(facts: DataFrame, concepts: DataFrame | None, domains: Sequence[Domain]) -> DataFrame:
-    below = {domain.marker: F.col("concept_path").startswith(domain.path) for domain in domains if domain.path}
+    below = {domain.path_marker: F.col("concept_path").startswith(domain.path) for domain in domains if domain.path}
     if not below:
         return facts
     markers = (F.bool_or(condition).alias(marker) for marker, condition in below.items())

@@ -214,11 +214,10 @@ def feature_counts(cells: DataFrame) -> DataFrame:
 
 def block_sizes(cells: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The patients, features and cells of each block."""
-    return cells.groupBy(*keys, "block").agg(
-        F.count_distinct(PATIENT).alias("n_patients"),
-        F.count_distinct("feature").alias("n_features"),
-        F.count("*").alias("n_cells"),
-    )
+    # Two distinct counts in one aggregation would triple the cells, so each has its own.
+    blocks = cells.groupBy(*keys, "block")
+    sizes = blocks.agg(F.count_distinct("feature").alias("n_features"), F.count("*").alias("n_cells"))
+    return blocks.agg(F.count_distinct(PATIENT).alias("n_patients")).join(sizes, [*keys, "block"])
 
 
 def _column(name: str, feature: Feature, missing: float | None) -> FeatureColumn:

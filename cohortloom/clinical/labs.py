@@ -10,6 +10,7 @@ from cohortloom.functions.codes import LOINC_PREFIX
 from cohortloom.functions.logic import any_of
 from cohortloom.operators.joins import join_lookup
 from cohortloom.operators.order_statistics import exact_median
+from cohortloom.operators.sets import with_zero_rows
 from cohortloom.sources.code_files import EXPERT_LABS, listed_codes
 
 # A lab with fewer results than this has no reliable main unit.
@@ -51,9 +52,8 @@ def unit_outliers(results: DataFrame) -> DataFrame:
     lab = Window.partitionBy("concept_cd").orderBy(F.desc("n_rows"), "units_cd")
     lab = lab.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     main = {"main_unit": "units_cd", "main_min": "low", "main_max": "high", "main_mean": "unit_mean"}
-    compared = units.select(
-        "*", F.sum("n_rows").over(lab).alias("lab_rows"), *(F.first(c).over(lab).alias(name) for name, c in main.items())
-    )
+    of_main_unit = (F.first(column).over(lab).alias(name) for name, column in main.items())
+    compared = units.select("*", F.sum("n_rows").over(lab).alias("lab_rows"), *of_main_unit)
     off_scale = ~F.col("unit_mean").between(F.col("main_min"), F.col("main_max"))
     far_off = F.coalesce(~F.try_divide("main_mean", "unit_mean").between(*SAME_MAGNITUDE), F.lit(True))
     outliers = compared.where((F.col("lab_rows") >= MIN_RESULTS_TO_JUDGE) & off_scale)
@@ -92,6 +92,12 @@ def latest_results(results: DataFrame) -> DataFrame:
     return newest.select(PATIENT, "concept_cd", *(f"row.{name}" for name in details))
 
 
+def means(results: DataFrame) -> DataFrame:
+    """The mean value per patient and lab, with the number of results behind it."""
+    labs = results.groupBy(PATIENT, "concept_cd", "lab_name")
+    return labs.agg(F.avg("nval_num").alias("mean_value"), F.count("*").alias("n_results"))
+
+
 def courses(results: DataFrame) -> DataFrame:
     """The newest, oldest and mean value per patient and lab."""
     return results.groupBy(PATIENT, "concept_cd", "lab_name").agg(
@@ -104,3 +110,10 @@ def courses(results: DataFrame) -> DataFrame:
 def expert_labs(code_maps: DataFrame) -> DataFrame:
     """The ``concept_cd`` of each lab that clinicians named as relevant."""
     return listed_codes(code_maps, EXPERT_LABS).select(F.concat(F.lit(LOINC_PREFIX), "source_code").alias("concept_cd"))
+
+
+def list_coverage(results: DataFrame, listed: DataFrame) -> DataFrame:
+    """The results and patients of each ``listed`` lab; zeros show a lab that the data lacks."""
+    found = join_lookup(results, listed, "concept_cd", "left_semi").groupBy("concept_cd")
+    counts = found.agg(F.count("*").alias("n_results"), F.count_distinct(PATIENT).alias("n_patients"))
+    return with_zero_rows(counts, listed)

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from cohortloom.clinical import PATIENT
 from cohortloom.clinical.domains import MEDICATIONS
 from cohortloom.functions.codes import joined_ingredients, rxcui
-from cohortloom.operators.joins import join_lookup
+from cohortloom.functions.dates import add_years
+from cohortloom.operators.joins import join_lookup, with_listed
 from cohortloom.sources.code_files import DIABETES_DRUGS, listed_codes
 
 UNRESOLVED_PREFIX = "rx_cui:"
@@ -32,6 +33,23 @@ def ingredient_flags(rows: DataFrame, key: str) -> DataFrame:
     return rows.select(key, "ingredient").distinct()
 
 
+def map_coverage(prescriptions: DataFrame, drugs: DataFrame) -> DataFrame:
+    """Prescriptions, drug codes and ingredients by how the terminology resolves a code."""
+    counts = prescriptions.groupBy(rxcui(F.col("concept_cd")).alias("rxcui")).count()
+    names = F.array_size(F.array_compact("ingredients"))
+    status = F.when(names > 1, "combination").when(names == 1, "single_ingredient").otherwise("no_ingredient")
+    known = drugs.select("rxcui", status.alias("status"), joined_ingredients(F.col("ingredients")).alias("ingredient"))
+    return (
+        counts.join(known, "rxcui", "left")
+        .groupBy(F.coalesce("status", F.lit("unknown_code")).alias("status"))
+        .agg(
+            F.sum("count").alias("n_rows"),
+            F.count("*").alias("n_codes"),
+            F.count_distinct("ingredient").alias("n_ingredients"),
+        )
+    )
+
+
 def diabetes_ingredients(drugs: DataFrame, code_maps: DataFrame) -> DataFrame:
     """The distinct ingredients of the listed diabetes drugs. Any product with such an ingredient counts as one."""
     codes = listed_codes(code_maps, DIABETES_DRUGS).toDF("rxcui")
@@ -43,25 +61,19 @@ def only_ingredients(rows: DataFrame, ingredients: DataFrame) -> DataFrame:
 
 
 def drug_contradictions(
-    cohort: DataFrame, flags: DataFrame, facts: DataFrame, drugs: DataFrame, ingredients: DataFrame
+    prescriptions: DataFrame, cohort: DataFrame, concepts: DataFrame, lookback_years: int = 1
 ) -> DataFrame:
-    """Cohort patients who took one of the ``ingredients`` before the index visit, or afterwards with outcome 0.
+    """Cohort patients who had any of the diabetes ``prescriptions`` in the look-back, or later with outcome 0.
 
-    ``flags`` holds the ingredients of the look-back. For the time after it only each patient's last such
-    prescription matters, so the facts are reduced to that before they meet the cohort.
+    As for the features, only known concepts count in the look-back.
     """
-    before = only_ingredients(flags, ingredients).groupBy(PATIENT).agg(F.count("*").alias("n_before"))
-    prescriptions = only_ingredients(with_ingredient(facts.where(MEDICATIONS.has_code()), drugs), ingredients)
-    latest = prescriptions.groupBy(PATIENT).agg(F.max("start_date").alias("last_date"))
-    treated_later = F.coalesce(F.col("last_date") > F.col("index_start_date"), F.lit(False))
-    judged = (
-        cohort.join(before, PATIENT, "left")
-        .join(latest, PATIENT, "left")
-        .select(
-            PATIENT,
-            F.col("n_before").isNotNull().alias("before_index"),
-            (treated_later & (F.col("outcome") == 0)).alias("after_index"),
-        )
+    time, index = F.col("start_date"), F.col("index_start_date")
+    in_lookback = MEDICATIONS.period.holds(time, add_years(index, -lookback_years), index)
+    marked = with_listed(prescriptions, concepts.select("concept_cd").distinct(), "is_known")
+    patients = join_lookup(marked, cohort.select(PATIENT, index, "outcome"), PATIENT).groupBy(PATIENT)
+    judged = patients.agg(
+        F.bool_or(in_lookback & F.col("is_known")).alias("before_index"),
+        F.bool_or((time > index) & (F.col("outcome") == 0)).alias("after_index"),
     )
     return judged.where(F.col("before_index") | F.col("after_index"))
 

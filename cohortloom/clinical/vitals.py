@@ -1,12 +1,16 @@
-"""Weight, height, BMI and blood pressure per patient, from readings of the form (key, vital, value)."""
+"""Weight, height, BMI and blood pressure per patient."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortloom.clinical import PATIENT
-from cohortloom.functions.measures import VITAL_PREFIXES, bmi, in_range, vital_of
+from cohortloom.functions.logic import any_of
+from cohortloom.functions.measures import VITAL_PREFIXES, bmi, in_range
 from cohortloom.operators.order_statistics import exact_median, most_frequent
 
 BODY_COLUMNS = ("mode_height", "median_weight", "bmi")
@@ -17,34 +21,47 @@ PRESSURE_COLUMNS = ("median_diastolic_value", "median_systolic_value")
 WEIGHT_TOLERANCE = 1e-6
 
 
-def warehouse_readings(facts: DataFrame, vital: str | None = None) -> DataFrame:
+class Readings(NamedTuple):
+    """Rows of vital signs: whose they are, their value in the model's unit, and the test for each vital sign.
+
+    The tests are stated on the source's own columns, so that they reach the file scan.
+    """
+
+    frame: DataFrame
+    key: str
+    value: Column
+    tests: Mapping[str, Column]
+
+    def plausible(self, vital: str) -> Column:
+        return self.tests[vital] & in_range(self.value, vital)
+
+
+def warehouse_readings(facts: DataFrame, vital: str | None = None) -> Readings:
     """Facts as readings of the given vital sign, or else of the one that their code stands for."""
-    kind = F.lit(vital) if vital else vital_of(F.col("concept_cd"))
-    return facts.select(PATIENT, kind.alias("vital"), F.col("nval_num").alias("value"))
+    by_code = {name: F.col("concept_cd").startswith(prefix) for name, prefix in VITAL_PREFIXES.items()}
+    return Readings(facts, PATIENT, F.col("nval_num"), {vital: F.lit(True)} if vital else by_code)
 
 
-def body_measures(readings: DataFrame, key: str = PATIENT, heights: DataFrame | None = None) -> DataFrame:
+def body_measures(weights: Readings, heights: Readings) -> DataFrame:
     """The median plausible weight, most frequent plausible height and their BMI.
 
     A patient needs a plausible weight and some height reading; if none of the heights is plausible, height and BMI
-    are null. The heights come from ``readings`` unless they are given apart.
+    are null.
     """
-    vital, value = F.col("vital"), F.col("value")
-    weights = readings.where((vital == "weight") & in_range(value, "weight"))
-    heights = (readings if heights is None else heights).where(vital == "height")
-    plausible_heights = heights.select(key, F.when(in_range(value, "height"), value).alias("value"))
-    both = most_frequent(plausible_heights, [key], "value", "mode_height").join(
-        exact_median(weights, [key], "value", "median_weight"), key
-    )
-    return both.withColumn("bmi", bmi(F.col("median_weight"), F.col("mode_height")))
+    key = weights.key
+    weighed = weights.frame.where(weights.plausible("weight")).select(key, weights.value.alias("weight"))
+    height = F.when(in_range(heights.value, "height"), heights.value).alias("height")
+    measured = heights.frame.where(heights.tests["height"]).select(key, height)
+    modes = most_frequent(measured, [key], "height", "mode_height")
+    medians = exact_median(weighed, [key], "weight", "median_weight")
+    return modes.join(medians, key).withColumn("bmi", bmi(F.col("median_weight"), F.col("mode_height")))
 
 
-def pressure_means(readings: DataFrame, key: str = PATIENT) -> DataFrame:
+def pressure_means(readings: Readings) -> DataFrame:
     """The mean plausible diastolic and systolic pressure of each patient who has either."""
-    value = F.col("value")
-    diastolic, systolic = ((F.col("vital") == name) & in_range(value, name) for name in ("diastolic", "systolic"))
-    means = (F.avg(F.when(kind, value)).alias(name) for name, kind in zip(PRESSURE_COLUMNS, (diastolic, systolic)))
-    return readings.where(diastolic | systolic).groupBy(key).agg(*means)
+    kinds = dict(zip(PRESSURE_COLUMNS, map(readings.plausible, ("diastolic", "systolic"))))
+    means = (F.avg(F.when(kind, readings.value)).alias(name) for name, kind in kinds.items())
+    return readings.frame.where(any_of(kinds.values())).groupBy(readings.key).agg(*means)
 
 
 def weight_outliers(facts: DataFrame, min_weights: int = 3, max_gap: float = 50.0) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cohortloom.clinical import PATIENT, diagnoses, features, labs, medications, social, vitals
 from cohortloom.clinical.cohort import distinct_index_visits
-from cohortloom.clinical.domains import RESULT_COLUMNS, Domain, patient_records
+from cohortloom.clinical.domains import DETAIL_COLUMNS, MEMBERSHIP, RESULT_COLUMNS, Domain, Records, patient_records
 from cohortloom.clinical.terminology import Terminology
 from cohortloom.concurrency import map_together
 from cohortloom.functions.codes import LOINC_PREFIX, rxcui
@@ -60,17 +60,14 @@ def export_site(warehouse: Tables, store: Store, file_format: str = "parquet", l
     visits = distinct_index_visits(index_visits)
     patients = visits.join(details, PATIENT, "left")
     domains = (EXPORTED_DIAGNOSES, EXPORTED_MEDICATIONS, EXPORTED_LABS, EXPORTED_VITALS)
-    records = materialize(patient_records(facts, visits, domains, lookback_years).drop("encounter_num", "start_date"))
-
-    def rows(domain: Domain) -> DataFrame:
-        return records.where(F.col(domain.marker)).select(PATIENT, "concept_cd", *domain.columns)
-
+    lookback = patient_records(facts, visits, domains, lookback_years).frame.drop(*DETAIL_COLUMNS)
+    records = Records(materialize(lookback, [MEMBERSHIP]), domains)
     files = {
         "i2b2_patient_details": patients.select(PATIENT, "age_at_encounter_date", *UNINFORMATIVE_CODES),
-        "i2b2_labresults": rows(EXPORTED_LABS),
-        "i2b2_diagnoses": rows(EXPORTED_DIAGNOSES),
-        "i2b2_medications": rows(EXPORTED_MEDICATIONS).select(PATIENT, rxcui(F.col("concept_cd"))),
-        "i2b2_bmi_and_bp": rows(EXPORTED_VITALS),
+        "i2b2_labresults": records.of(EXPORTED_LABS),
+        "i2b2_diagnoses": records.of(EXPORTED_DIAGNOSES),
+        "i2b2_medications": records.of(EXPORTED_MEDICATIONS).select(PATIENT, rxcui(F.col("concept_cd"))),
+        "i2b2_bmi_and_bp": records.of(EXPORTED_VITALS),
         "i2b2_cvs": social.community_rows(patients, areas),
     }
 
@@ -92,12 +89,13 @@ def transform_domains(export: Tables, terminology: Terminology, options: I2b2Opt
     results = labs.in_model_units(export["i2b2_labresults"].toDF(PATIENT, "concept_cd", *RESULT_COLUMNS))
     lab_values = labs.medians(results) if options.aggregate_labs else labs.single_results(results)
     readings = vitals.warehouse_readings(export["i2b2_bmi_and_bp"])
+    body, pressures = vitals.body_measures(readings, readings), vitals.pressure_means(readings)
     community = social.indicator_means(export["i2b2_cvs"], PATIENT)
     return {
         "medications": to_cells(medications.ingredient_flags(drugs, PATIENT), PATIENT, features.MED, "ingredient"),
         "diagnoses": to_cells(diagnoses.phecode_flags(conditions, PATIENT), PATIENT, features.DX, "feature"),
         "labs": to_cells(lab_values, PATIENT, features.LAB, "concept_cd", "median_value"),
-        "vitals": features.vital_cells(vitals.body_measures(readings), vitals.pressure_means(readings), PATIENT),
+        "vitals": features.vital_cells(body, pressures, PATIENT),
         "community": columns_to_cells(community, PATIENT, features.COMMUNITY, social.COMMUNITY_COLUMNS),
         "demographics": features.demographic_cells(social.clean_demographics(export["i2b2_patient_details"]), PATIENT),
     }

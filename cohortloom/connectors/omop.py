@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,7 +13,7 @@ from cohortloom.clinical.terminology import Terminology
 from cohortloom.concurrency import together
 from cohortloom.functions.codes import LOINC_PREFIX, ingredient_from_name, prefixed_loinc, zip5
 from cohortloom.functions.demographics import LABEL_CODES, age_group, code_for_label
-from cohortloom.functions.logic import any_of, first_label
+from cohortloom.functions.logic import any_of, first_label, recode
 from cohortloom.functions.measures import in_range, pounds
 from cohortloom.functions.text import or_none_label
 from cohortloom.operators.joins import join_lookup
@@ -29,6 +30,8 @@ CLINICAL_TABLES = ("omop_measurement", "omop_condition", "omop_drug")
 DRUG_METHODS = ("code", "name")
 # Stands for a missing measurement where a site asks for a table without gaps.
 MISSING = -10.0
+# The export has no gender, so sex stands in for it in the risk model's features.
+GENDER_BY_SEX = {"M": "M", "F": "W"}
 
 # The LOINC codes of each vital sign, and the units that a site may report it in.
 VITAL_CODES = {
@@ -39,6 +42,7 @@ VITAL_CODES = {
 }
 PRESSURE_UNITS = ("mm Hg", "mm[Hg]", "mmHg")
 VITAL_UNITS = {"weight": ("kg", "lb"), "height": ("in",), "systolic": PRESSURE_UNITS, "diastolic": PRESSURE_UNITS}
+ALL_VITAL_CODES = tuple(code for codes in VITAL_CODES.values() for code in codes)
 
 
 class DisallowedUnitError(ValueError):
@@ -116,13 +120,12 @@ class OmopSite:
     def vital_rows(self) -> DataFrame:
         """The measurements of vital signs, with their ``vital``, ``unit`` and whether that unit is ``allowed``."""
         is_vital = {vital: _has_code(codes) for vital, codes in VITAL_CODES.items()}
-        allowed = any_of((F.col("vital") == vital) & F.col("unit").isin(*units) for vital, units in VITAL_UNITS.items())
-        return (
-            self.tables["omop_measurement"]
-            .where(any_of(is_vital.values()))
-            .withColumns({"vital": first_label(is_vital), "unit": or_none_label(F.col("unit_source_value"))})
-            .withColumn("allowed", allowed)
-        )
+        labels = {
+            "vital": first_label(is_vital),
+            "unit": or_none_label(F.col("unit_source_value")),
+            "allowed": F.col("unit_source_value").isNotNull() & any_of(map(_is_usable, VITAL_CODES)),
+        }
+        return self.tables["omop_measurement"].where(_has_code(ALL_VITAL_CODES)).withColumns(labels)
 
     def set_aside_disallowed_units(self) -> None:
         """Write the vital signs in disallowed units to a reject table or, with ``strict_units``, fail on them."""
@@ -135,10 +138,11 @@ class OmopSite:
     def body_and_pressure(self) -> tuple[DataFrame, DataFrame]:
         """The body measures of persons with a plausible BMI, and the mean blood pressures."""
         value = F.col("value_as_number")
-        in_model_unit = F.when(F.col("unit") == "kg", pounds(value)).otherwise(value)
-        readings = self.vital_rows().where("allowed").select(PERSON, "vital", in_model_unit.alias("value"))
-        body = vitals.body_measures(readings, PERSON).where(in_range(F.col("bmi"), "bmi"))
-        return body, vitals.pressure_means(readings, PERSON)
+        in_model_unit = F.when(F.col("unit_source_value") == "kg", pounds(value)).otherwise(value)
+        tests = {vital: _is_usable(vital) for vital in VITAL_CODES}
+        readings = vitals.Readings(self.tables["omop_measurement"], PERSON, in_model_unit, tests)
+        body = vitals.body_measures(readings, readings).where(in_range(F.col("bmi"), "bmi"))
+        return body, vitals.pressure_means(readings)
 
     def lab_medians(self) -> DataFrame:
         """The ``median_value`` per person and lab, after the chosen cleaning of units."""
@@ -146,7 +150,7 @@ class OmopSite:
             wanted = _has_code([lab.removeprefix(LOINC_PREFIX) for lab in labs.MODEL_LAB_UNITS])
             results = labs.in_model_units(self._results(wanted))
         else:
-            results = labs.without_unit_outliers(self._results(~any_of(map(_has_code, VITAL_CODES.values()))))
+            results = labs.without_unit_outliers(self._results(~_has_code(ALL_VITAL_CODES)))
         return labs.medians(results, PERSON) if self.options.aggregate_labs else labs.single_results(results, PERSON)
 
     def ingredients(self, method: str) -> DataFrame:
@@ -168,13 +172,16 @@ class OmopSite:
     def domains(self) -> dict[str, DataFrame]:
         """Each domain of the export as feature cells."""
         community = self.census() if self.options.community == "census" else self.tables["omop_cvs"]
+        demographics = self.demographics()
+        if self.options.feature_set == "fixed":
+            demographics = demographics.withColumn("gender_cd", recode(F.col("sex_cd"), GENDER_BY_SEX))
         return {
             "medications": to_cells(self.ingredients(self.options.drug_method), PERSON, features.MED, "ingredient"),
             "diagnoses": to_cells(self.diagnosis_flags(), PERSON, features.DX, "feature"),
             "labs": to_cells(self.lab_medians(), PERSON, features.LAB, "concept_cd", "median_value"),
             "vitals": features.vital_cells(*self.body_and_pressure(), PERSON),
             "community": columns_to_cells(community, PERSON, features.COMMUNITY, social.COMMUNITY_COLUMNS),
-            "demographics": features.demographic_cells(self.demographics(), PERSON),
+            "demographics": features.demographic_cells(demographics, PERSON),
         }
 
     def build_features(self) -> DataFrame:
@@ -237,6 +244,11 @@ class OmopSite:
         return cells
 
 
-def _has_code(codes: list[str] | tuple[str, ...]) -> Column:
+def _is_usable(vital: str) -> Column:
+    """Whether a measurement is of the vital sign and in a unit that is allowed for it."""
+    return _has_code(VITAL_CODES[vital]) & F.col("unit_source_value").isin(*VITAL_UNITS[vital])
+
+
+def _has_code(codes: Sequence[str]) -> Column:
     """Whether a measurement has one of the codes. Both spellings are listed so that the test reaches the scan."""
     return F.col("measurement_source_value").isin(*codes, *(LOINC_PREFIX + code for code in codes))

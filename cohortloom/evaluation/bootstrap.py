@@ -30,6 +30,7 @@ STRATIFIED_DIVISOR = 10
 INTERVAL = (0.025, 0.975)
 NORMAL_QUANTILE = 1.96
 
+DRAWN_RATES = ("sensitivity", "specificity", "ppv")
 DRAW_SCHEMA = f"{MODEL} string, cutoff double, observed boolean, tp long, fp long, fn long, tn long, won double"
 
 
@@ -131,5 +132,5 @@ def _drawing_task(draws: int, seed: int, stratified: bool) -> Callable:
 
 def _metrics(matrices: DataFrame) -> DataFrame:
     pairs = rates.total(["tp", "fn"]).cast("double") * rates.total(["fp", "tn"])
-    values = {"roc_auc": F.try_divide("won", pairs), **{n: rates.rate(n) for n in ("sensitivity", "specificity", "ppv")}}
+    values = {"roc_auc": F.try_divide("won", pairs), **{name: rates.rate(name) for name in DRAWN_RATES}}
     return matrices.select(MODEL, "cutoff", "observed", stacked(values, "metric", "value"))

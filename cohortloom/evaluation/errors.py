@@ -55,12 +55,13 @@ def feature_count_histogram(patients: DataFrame, width: int = 3) -> DataFrame:
     return step_histogram(members, F.col(TOTAL), width, ["population"])
 
 
-def low_feature_crosstab(patients: DataFrame, attributes: Sequence[str]) -> DataFrame:
-    """For each value of each attribute, the patients with at most 1, 2, ... features, beside the group's size.
-
-    An unknown gender is a group of its own; other nulls belong to no group.
-    """
-    values = {name: or_unknown(F.col(name)) if name == "gender_cd" else F.col(name).cast("string") for name in attributes}
+def low_feature_crosstab(patients: DataFrame) -> DataFrame:
+    """For each outcome, gender and error class, the patients with at most 1, 2, ... features and the group's size."""
+    values = {
+        "outcome": F.col("outcome").cast("string"),
+        "gender_cd": or_unknown(F.col("gender_cd")),
+        "error_class": F.col("error_class"),
+    }
     limits = range(1, FEW_FEATURES + 1)
     groups = (
         patients.select(TOTAL, stacked(values, "attribute", "group_value"))
@@ -72,6 +73,16 @@ def low_feature_crosstab(patients: DataFrame, attributes: Sequence[str]) -> Data
     return groups.select("attribute", "group_value", per_limit, "n_group")
 
 
+def record_quality(patients: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """How rich the records of each group are: the mean feature count, and the patients with few features or no BMI."""
+    return patients.groupBy(*keys).agg(
+        F.count("*").alias("n_patients"),
+        F.avg(TOTAL).alias("mean_feature_count"),
+        F.count_if(F.col(TOTAL) <= FEW_FEATURES).alias("n_few_features"),
+        F.count_if(F.col("bmi").isNull()).alias("n_without_bmi"),
+    )
+
+
 def sparse_record_summary(completeness: DataFrame) -> DataFrame:
     """Summary statistics of the patients with few features and no BMI, apart for those without a recorded sex."""
     sparse = completeness.where(F.col("bmi").isNull() & (F.col(TOTAL) <= FEW_FEATURES))

@@ -62,7 +62,8 @@ def fairness_gaps(matrices: DataFrame, keys: Sequence[str]) -> DataFrame:
 def collapsed_race_metrics(scored: DataFrame, patients: DataFrame) -> DataFrame:
     """Metrics by race, with the residual groups folded into one line of summed counts and unweighted mean rates."""
     code = bare_code(F.col("race_cd"))
-    by_race = scored.join(patients, PATIENT, "left").withColumn("race", or_unknown(F.when(~code.isin(*UNKNOWN_RACES), code)))
+    race = or_unknown(F.when(~code.isin(*UNKNOWN_RACES), code))
+    by_race = scored.join(patients, PATIENT, "left").withColumn("race", race)
     line = F.when(F.col("race").isin(*RESIDUAL_RACES), "collapsed").otherwise(F.col("race")).alias("race")
     sums = (F.sum(name).alias(name) for name in ("n", "n_positive"))
     means = (F.avg(name).alias(name) for name in ("sensitivity", "specificity", "roc_auc"))

@@ -25,8 +25,10 @@ from cohortloom.sources.locations import Location
 log = logging.getLogger(__name__)
 
 # Training passes over the same rows many times. A task should be worth starting, and its rows should fit in memory.
-MIN_VALUES_PER_TASK = 500_000
+MIN_VALUES_PER_TASK = 2_000_000
 MAX_VALUES_PER_TASK = 25_000_000
+# Handling a row costs about as much as this many of its values.
+ROW_OVERHEAD = 40
 
 
 @dataclass(frozen=True)
@@ -154,12 +156,18 @@ def fit(learner: Learner, train: DataFrame, inputs: Inputs, seed: int = 42) -> R
 
 
 def concurrent_fits(train: DataFrame, inputs: Inputs) -> int:
-    """How many models of this size to fit at once: enough to fill the cluster, but one if one already does."""
-    cores = train.sparkSession.sparkContext.defaultParallelism
-    return min(MAX_THREADS, math.ceil(cores / _training_tasks(train, train.count(), inputs)))
+    """How many models of this size to fit at once: as many as the executors have memory for.
+
+    A fit is a long series of short jobs, so a single one leaves most of a cluster waiting.
+    """
+    room = train.sparkSession.sparkContext.defaultParallelism * MAX_VALUES_PER_TASK
+    return max(1, min(MAX_THREADS, room // _training_values(max(train.count(), 1), inputs)))
 
 
 def _training_tasks(train: DataFrame, rows: int, inputs: Inputs) -> int:
-    values = rows * len(inputs.features)
-    cores = train.sparkSession.sparkContext.defaultParallelism
-    return max(1, min(cores, values // MIN_VALUES_PER_TASK), math.ceil(values / MAX_VALUES_PER_TASK))
+    values, cores = _training_values(rows, inputs), train.sparkSession.sparkContext.defaultParallelism
+    return max(min(cores, values // MIN_VALUES_PER_TASK), math.ceil(values / MAX_VALUES_PER_TASK))
+
+
+def _training_values(rows: int, inputs: Inputs) -> int:
+    return rows * (len(inputs.features) + ROW_OVERHEAD)

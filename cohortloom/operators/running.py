@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 from cohortloom.operators.sizing import is_small
 from cohortloom.sources.scratch import materialize
 
+# Sorting in one task gets slow well before the task is full.
+SINGLE_SORT_SHARE = 1 / 8
+
 SLICE = "_slice"
 PIECE = "_piece"
 
@@ -22,7 +25,7 @@ def running_totals(
     ``order`` must tell the rows of a group apart. A plain window would sort a whole group in one task, so large
     inputs are cut into ranges of equal size: each range is summed on its own and shifted by the ranges before it.
     """
-    if is_small(frame):
+    if is_small(frame, SINGLE_SORT_SHARE):
         return _windowed(frame, keys, order, amounts)
     # The range bounds are estimated, so the slices are fixed in storage before they are read twice.
     sliced = materialize(frame.repartitionByRange(*keys, *order).withColumn(SLICE, F.spark_partition_id()))

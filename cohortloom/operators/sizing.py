@@ -31,9 +31,9 @@ def input_bytes(frame: DataFrame) -> int:
     return sum(int(sources.apply(position).stats().sizeInBytes()) for position in range(sources.size()))
 
 
-def is_small(frame: DataFrame) -> bool:
-    """Whether ``frame`` reads so little that a single task can hold it."""
-    return input_bytes(frame) <= int(frame.sparkSession.conf.get(SMALL_INPUT_SETTING, str(SMALL_INPUT_BYTES)))
+def is_small(frame: DataFrame, share: float = 1.0) -> bool:
+    """Whether ``frame`` reads no more than a single task can hold, or than the given ``share`` of that."""
+    return input_bytes(frame) <= share * int(frame.sparkSession.conf.get(SMALL_INPUT_SETTING, str(SMALL_INPUT_BYTES)))
 
 
 def task_count(frame: DataFrame) -> int:

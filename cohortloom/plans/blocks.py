@@ -25,6 +25,12 @@ def medication_features(spark: SparkSession, source: Source, output: Output = No
     return flags
 
 
+def medication_map_coverage(spark: SparkSession, source: Source, output: Output = None, **settings) -> DataFrame:
+    """Show how many of the cohort's prescriptions resolve to one ingredient, to several, to none, or are unknown."""
+    study = Study(spark, source, output, staged=(), **settings)
+    return medications.map_coverage(study.prescriptions(), study.terminology.drugs)
+
+
 def patient_drug_classes(spark: SparkSession, source: Source, output: Output = None, **settings) -> DataFrame:
     """List the drug classes of each patient's prescriptions."""
     study = Study(spark, source, output, staged=(), **settings)
@@ -106,6 +112,12 @@ def lab_features(spark: SparkSession, source: Source, output: Output = None, **s
     return values
 
 
+def expert_lab_coverage(spark: SparkSession, source: Source, output: Output = None, **settings) -> DataFrame:
+    """Show for each lab on the clinicians' list how many results and patients the cohort's look-back has."""
+    study = Study(spark, source, output, staged=(), **settings)
+    return labs.list_coverage(study.lab_results(), labs.expert_labs(study.terminology.code_maps))
+
+
 def lab_unit_outliers(spark: SparkSession, source: Source, output: Output = None, **settings) -> DataFrame:
     """Find the units in the cohort's lab results whose values lie on another scale than the lab's main unit."""
     return labs.unit_outliers(Study(spark, source, output, staged=(), **settings).lab_results())

@@ -1,4 +1,8 @@
-"""Jobs that show for which cohort patients the delivered risk scores are right and wrong."""
+"""Jobs that show for which cohort patients risk scores are right and wrong.
+
+They read the delivered scores of the source. With ``scores="<output>/test_scores"`` they analyse the test scores of
+the study's own training runs instead.
+"""
 
 from __future__ import annotations
 
@@ -76,8 +80,7 @@ def low_feature_crosstab(
     study = Study(spark, source, output, domains.CLINICAL_DOMAINS, **settings)
     counts, demographics = together(spark, study.feature_counts, lambda: study.demographics)
     patients = counts.join(study.cohort, PATIENT).join(demographics, PATIENT)
-    classified = errors.with_error_class(patients, _classified(study), model)
-    return errors.low_feature_crosstab(classified, ["outcome", "gender_cd", "error_class"])
+    return errors.low_feature_crosstab(errors.with_error_class(patients, _classified(study), model))
 
 
 def sparse_patient_summary(spark: SparkSession, source: Source, output: Output = None, **settings) -> DataFrame:
@@ -99,6 +102,6 @@ def false_positive_code_probe(spark: SparkSession, source: Source, output: Outpu
 
 def _classified(study: Study, cohort_columns: Sequence[str] = ()) -> DataFrame:
     """The scores of cohort patients with outcome, prediction and error class."""
-    scores = study.tables["risk_score"].withColumnRenamed("patient_id", PATIENT)
+    scores = study.score_tables["risk_score"].withColumnRenamed("patient_id", PATIENT)
     scored = scores.join(study.cohort, PATIENT).select(MODEL, PATIENT, "outcome", "probability", *cohort_columns)
     return confusion.classify(scored)

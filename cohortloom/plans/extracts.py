@@ -21,7 +21,7 @@ def cohort_extract_run(spark: SparkSession, source: Source, output: Output = Non
 
     After a stop, a rerun keeps the finished extracts and writes the others anew.
     """
-    study = Study(spark, source, output, domains.ALL_DOMAINS, **settings)
+    study = Study(spark, source, output, domains.ALL_DOMAINS, detailed=True, **settings)
     plain = (domains.VITALS, domains.HEIGHT, domains.TOBACCO, domains.SCREENING)
     extracts = {
         "cohort": lambda: study.cohort,
@@ -63,6 +63,12 @@ def lab_latest(spark: SparkSession, source: Source, output: Output = None, **set
     return study.store.keep("extracts/lab_latest", lambda: labs.latest_results(study.lab_results()))
 
 
+def lab_means(spark: SparkSession, source: Source, output: Output = None, **settings) -> DataFrame:
+    """Store each patient's mean result of each lab in the look-back."""
+    study = Study(spark, source, output, staged=(), **settings)
+    return study.store.keep("extracts/lab_means", lambda: labs.means(study.lab_results()))
+
+
 def lab_latest_oldest_mean(spark: SparkSession, source: Source, output: Output = None, **settings) -> DataFrame:
     """Store the course of each patient's labs in the look-back as newest, oldest and mean result."""
     study = Study(spark, source, output, staged=(), **settings)

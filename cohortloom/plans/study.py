@@ -9,8 +9,19 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortloom.clinical import PATIENT, cohort, diagnoses, domains, features, followup, labs, medications, social, vitals
-from cohortloom.clinical.domains import Domain
+from cohortloom.clinical import (
+    PATIENT,
+    cohort,
+    diagnoses,
+    domains,
+    features,
+    followup,
+    labs,
+    medications,
+    social,
+    vitals,
+)
+from cohortloom.clinical.domains import Domain, Records
 from cohortloom.clinical.features import TableVariant
 from cohortloom.clinical.terminology import Terminology
 from cohortloom.concurrency import map_together, together
@@ -39,8 +50,10 @@ class Study:
     settings stay the same. That is also how a stopped job resumes.
 
     The fact table is by far the largest input. The cohort's facts in the ``staged`` domains are therefore copied
-    out in a single pass, and all later steps read that copy. Other domains are read straight from the source, which
-    suits a job that needs one domain once.
+    out in a single pass, and all later steps read that copy. It lacks dates, encounters and doses unless it is
+    ``detailed``. Other domains are read straight from the source, which suits a job that needs one domain once.
+
+    ``scores`` holds the table ``risk_score``, if that does not lie beside the warehouse.
     """
 
     def __init__(
@@ -49,12 +62,16 @@ class Study:
         source: Source,
         output: Output = None,
         staged: Sequence[Domain] = domains.MODEL_DOMAINS,
+        detailed: bool = False,
+        scores: Source | None = None,
         **settings,
     ):
         self.spark = spark
-        self.staged = tuple(staged)
         self.settings = StudySettings(**settings)
+        self.staged = tuple(staged)
+        self.detailed = detailed or self.settings.lab_summary == "latest"
         self.tables = open_tables(spark, source)
+        self.score_tables = open_tables(spark, scores) if scores else self.tables
         self.terminology = Terminology(self.tables, self.settings.icd9_crosswalk)
         inputs = f"{self.settings} {self.tables.state([*WAREHOUSE, *TERMINOLOGY])}" if output else ""
         self.store = Store(spark, output, inputs)
@@ -90,9 +107,14 @@ class Study:
     def records(self, domain: Domain) -> DataFrame:
         """The cohort's facts in one domain."""
         if domain not in self.staged:
-            return domain.rows(self._read_records([domain]))
-        name = "records/" + "-".join(staged.name for staged in self.staged)
-        return domain.rows(self.store.keep(name, partial(self._read_records, self.staged)))
+            return self._read_records([domain]).of(domain)
+
+        def copy() -> DataFrame:
+            frame = self._read_records(self.staged).frame
+            return frame if self.detailed else frame.drop(*domains.DETAIL_COLUMNS)
+
+        name = "-".join(["detailed" if self.detailed else "lean", *(staged.name for staged in self.staged)])
+        return Records(self.store.keep(f"records/{name}", copy, [domains.MEMBERSHIP]), self.staged).of(domain)
 
     def diagnoses(self) -> DataFrame:
         return self.records(domains.DIAGNOSES)
@@ -109,10 +131,9 @@ class Study:
         """The three extracts of which a patient needs at least one to be modelled."""
         return {"diagnoses": self.diagnoses(), "medications": self.prescriptions(), "labs": self.lab_results()}
 
-    def _read_records(self, wanted: Sequence[Domain]) -> DataFrame:
+    def _read_records(self, wanted: Sequence[Domain]) -> Records:
         concepts = self.tables["concept_dimension"] if any(domain.path for domain in wanted) else None
-        patients = self.cohort
-        return domains.patient_records(self.facts, patients, wanted, self.settings.lookback_years, concepts)
+        return domains.patient_records(self.facts, self.cohort, wanted, self.settings.lookback_years, concepts)
 
     # Feature blocks
 
@@ -143,7 +164,7 @@ class Study:
             results = labs.without_unit_outliers(results)
         summarise, value = {
             "median": (labs.medians, "median_value"),
-            "mean": (labs.courses, "mean_value"),
+            "mean": (labs.means, "mean_value"),
             "latest": (labs.latest_results, "nval_num"),
         }[self.settings.lab_summary]
         values = summarise(results).select(PATIENT, "concept_cd", F.col(value).alias("value"))
@@ -153,7 +174,7 @@ class Study:
     def body_measures(self) -> DataFrame:
         """Height, weight and BMI."""
         heights = vitals.warehouse_readings(self.records(domains.HEIGHT), "height")
-        return vitals.body_measures(vitals.warehouse_readings(self.records(domains.VITALS)), heights=heights)
+        return vitals.body_measures(vitals.warehouse_readings(self.records(domains.VITALS)), heights)
 
     @stored
     def blood_pressure(self) -> DataFrame:
@@ -247,20 +268,20 @@ class Study:
     @stored
     def drug_exclusions(self) -> DataFrame:
         """The patients whose diabetes drugs contradict their label."""
-        drugs, listed = self.terminology.drugs, self.terminology.diabetes_ingredients
-        return medications.drug_contradictions(self.cohort, self.medication_flags, self.facts, drugs, listed)
+        drugs = medications.with_ingredient(self.facts.where(domains.MEDICATIONS.has_code()), self.terminology.drugs)
+        listed = medications.only_ingredients(drugs, self.terminology.diabetes_ingredients)
+        concepts = self.tables["concept_dimension"]
+        return medications.drug_contradictions(listed, self.cohort, concepts, self.settings.lookback_years)
 
     @stored
     def followup(self) -> DataFrame:
         """Each patient's encounters after the index visit."""
-        patients = self.cohort
-        return followup.encounter_counts(self.facts, patients)
+        return followup.encounter_counts(self.facts, self.cohort)
 
     @stored
     def retention(self) -> DataFrame:
         """How long each outcome-free patient stayed in care."""
-        patients = self.cohort
-        return followup.retention(self.facts, patients)
+        return followup.retention(self.facts, self.cohort)
 
     def feature_counts(self) -> DataFrame:
         """How many features each patient has, Z codes included and without a support threshold."""

@@ -14,12 +14,13 @@ from cohortloom.clinical.domains import CLINICAL_DOMAINS
 from cohortloom.clinical.population import TRAINING_FLAGS
 from cohortloom.concurrency import together
 from cohortloom.connectors.omop import PERSON, OmopSite
+from cohortloom.evaluation import MODEL, errors
 from cohortloom.functions import rates
 from cohortloom.learning import models
 from cohortloom.learning.inputs import Inputs, measure_scales
 from cohortloom.learning.models import RiskModel
 from cohortloom.operators.shuffling import TRAIN
-from cohortloom.plans.model_study import SELECTED, USUAL_EXCLUSIONS, ModelStudy, train_rows
+from cohortloom.plans.model_study import SELECTED, USUAL_EXCLUSIONS, ModelStudy, held_out_rows, train_rows
 from cohortloom.sources.locations import Location
 from cohortloom.sources.store import Output, Store
 from cohortloom.sources.tables import Source
@@ -37,6 +38,12 @@ def stratified_split(spark: SparkSession, source: Source, output: Output = None,
     return ModelStudy(spark, source, output, staged=CLINICAL_DOMAINS, **settings).split
 
 
+def completeness_by_split(spark: SparkSession, source: Source, output: Output = None, **settings) -> DataFrame:
+    """Check that train and test patients of each outcome have equally rich records."""
+    split, completeness = ModelStudy(spark, source, output, **settings).gather("split", "completeness")
+    return errors.record_quality(completeness.join(split.drop("outcome"), PATIENT), ["split", "outcome"])
+
+
 def training_exclusions(spark: SparkSession, source: Source, output: Output = None, **settings) -> DataFrame:
     """Flag the patients whose label or record is too thin to train on, and store each flagged set."""
     study = ModelStudy(spark, source, output, **settings)
@@ -104,6 +111,9 @@ def _training_run(study: ModelStudy, kind: str, table: DataFrame, inputs: Inputs
         partial(study.save, model),
         partial(study.log_run, f"{kind}_training", model, table, exclude),
     )
+    # In the form of delivered scores, so that the error analysis can be pointed at them.
+    test_scores = held_out_rows(scores).select(F.col(PATIENT).alias("patient_id"), "probability")
+    study.store.write(f"test_scores/risk_score.parquet/{MODEL}={model.name}", test_scores)
     return scores
 
 

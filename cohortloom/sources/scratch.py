@@ -5,6 +5,7 @@ from __future__ import annotations
 import tempfile
 import threading
 import uuid
+from collections.abc import Sequence
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,13 +38,13 @@ def new_output_folder(spark: SparkSession) -> Location:
     return shared_folder(spark) / f"cohortloom-run-{uuid.uuid4().hex}"
 
 
-def materialize(frame: DataFrame) -> DataFrame:
+def materialize(frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute ``frame`` once into a table in the shared folder, which lasts until the application ends.
 
     This cuts the lineage in a way that survives the loss of executors, and makes the frame's true size known.
     """
     path = str(_scratch_folder(frame.sparkSession) / uuid.uuid4().hex)
-    frame.write.parquet(path)
+    frame.write.parquet(path, partitionBy=list(partition_by) or None)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 

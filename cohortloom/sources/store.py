@@ -21,17 +21,20 @@ log = logging.getLogger(__name__)
 
 Output = str | os.PathLike | None
 
+CLAIM = "_COHORTLOOM"
+
 
 class Store:
     """Named tables below one folder; without a folder, a new one in the cluster's shared folder.
 
     ``inputs`` describes everything that the tables are computed from. A table counts as finished only if it was
     written to its end for the same inputs, so a job that is run again keeps what still holds and redoes the rest.
+    Since tables are replaced, a folder is accepted only if it is new, empty or the output folder of an earlier job.
     """
 
     def __init__(self, spark: SparkSession, folder: Output = None, inputs: str = ""):
         self.spark = spark
-        self.folder = Location(spark, folder) if folder else new_output_folder(spark)
+        self.folder = _claimed(Location(spark, folder)) if folder else new_output_folder(spark)
         self._inputs = hashlib.sha256(inputs.encode()).hexdigest()[:16]
         self._tables: dict[str, DataFrame] = {}
         self._locks: dict[str, threading.Lock] = {}
@@ -78,3 +81,12 @@ class Store:
         table = read_files(self.spark, self.path(name), schema, file_format)
         self._tables[name] = table.select(*schema.names) if partition_by else table
         return self._tables[name]
+
+
+def _claimed(folder: Location) -> Location:
+    entries = folder.names()
+    if not entries:
+        (folder / CLAIM).touch()
+    elif CLAIM not in entries:
+        raise FileExistsError(f"{folder} holds files that no job wrote; choose a new or empty output folder")
+    return folder

@@ -13,7 +13,9 @@ from cohortloom.sources.schemas import DOUBLE, LONG, TEXT, TIME, columns
 from cohortloom.streaming.runs import catch_up
 
 KEYS = (PATIENT, "concept_cd")
-SCHEMA = columns(patient_num=LONG, concept_cd=TEXT, start_date=TIME, encounter_num=LONG, nval_num=DOUBLE, n_results=LONG)
+SCHEMA = columns(
+    patient_num=LONG, concept_cd=TEXT, start_date=TIME, encounter_num=LONG, nval_num=DOUBLE, n_results=LONG
+)
 
 
 def follow_latest_labs(facts: DataFrame, folder: Location, buckets: int = DEFAULT_BUCKETS) -> KeyedTable:
