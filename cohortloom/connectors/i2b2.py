@@ -11,7 +11,6 @@ from cohortloom.clinical import PATIENT, diagnoses, features, labs, medications,
 from cohortloom.clinical.cohort import distinct_index_visits
 from cohortloom.clinical.domains import DETAIL_COLUMNS, MEMBERSHIP, RESULT_COLUMNS, Domain, Records, patient_records
 from cohortloom.clinical.terminology import Terminology
-from cohortloom.concurrency import map_together
 from cohortloom.functions.codes import LOINC_PREFIX, rxcui
 from cohortloom.functions.demographics import UNINFORMATIVE_CODES
 from cohortloom.functions.measures import VITAL_PREFIXES
@@ -70,12 +69,9 @@ def export_site(warehouse: Tables, store: Store, file_format: str = "parquet", l
         "i2b2_bmi_and_bp": records.of(EXPORTED_VITALS),
         "i2b2_cvs": social.community_rows(patients, areas),
     }
-
-    def write(name: str) -> None:
-        store.write(f"{name}.{file_format}", files[name].toDF(*I2B2_EXPORT[name].names), file_format)
-
-    map_together(store.spark, write, files)
-    return FolderTables(store.spark, str(store.folder), file_format)
+    named = {f"{name}.{file_format}": rows.toDF(*I2B2_EXPORT[name].names) for name, rows in files.items()}
+    store.write_all("export", named, file_format)
+    return FolderTables(store.spark, store.path("export"), file_format)
 
 
 def transform_domains(export: Tables, terminology: Terminology, options: I2b2Options) -> dict[str, DataFrame]:

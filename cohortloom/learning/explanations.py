@@ -24,7 +24,7 @@ UNSHUFFLED = ""
 def odds_ratios(spark: SparkSession, model: RiskModel) -> DataFrame:
     """A logistic model's coefficients and intercept with their odds ratios; none unless it saw both outcomes."""
     terms = []
-    if model.saw_both_outcomes:
+    if model.pipeline is not None:
         fitted = model.classifier
         terms = [*zip(model.inputs.features, fitted.coefficients.toArray().tolist()), ("intercept", fitted.intercept)]
     rows = [(feature, coefficient, math.exp(coefficient)) for feature, coefficient in terms]
@@ -33,7 +33,7 @@ def odds_ratios(spark: SparkSession, model: RiskModel) -> DataFrame:
 
 def linear_contributions(model: RiskModel, patients: DataFrame) -> DataFrame:
     """Per patient, the array ``contributions``: each coefficient times the input's distance from its mean."""
-    if not model.saw_both_outcomes:
+    if model.pipeline is None:
         return no_contributions(patients)
     prepared = model.prepare(patients)
     means = prepared.agg(Summarizer.mean(F.col(VECTOR))).first()[0].toArray().tolist()

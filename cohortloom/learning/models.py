@@ -55,10 +55,17 @@ class Learner:
         return estimator.setProbabilityCol("class_probabilities")
 
 
+# Every level of every tree is a pass over the data. For 60 passes, these settings did best on held-out patients.
+BOOSTING = {
+    "maxIter": 30,
+    "maxDepth": 2,
+    "stepSize": 0.15,
+    "featureSubsetStrategy": "onethird",
+    "minInstancesPerNode": 30,
+    "maxBins": 64,
+}
 LEARNERS = {
-    "boosted": Learner(
-        "boosted", {"maxIter": 20, "maxDepth": 3, "stepSize": 0.25, "maxBins": 64, "minInstancesPerNode": 10}
-    ),
+    "boosted": Learner("boosted", BOOSTING),
     "forest": Learner("forest", {"numTrees": 50, "maxDepth": 8, "minInstancesPerNode": 5}),
     "logistic": Learner("logistic", {"c": 1.0, "maxIter": 600, "tol": 1e-12}),
 }
@@ -66,7 +73,7 @@ LEARNERS = {
 
 @dataclass(frozen=True)
 class RiskModel:
-    """A fitted pipeline with what it was made from. Without any train patient there is no pipeline."""
+    """A fitted pipeline with what it was made from. Without patients of both outcomes there is no pipeline."""
 
     learner: Learner
     inputs: Inputs
@@ -82,20 +89,16 @@ class RiskModel:
     def classifier(self):
         return self.pipeline.stages[-1]
 
-    @property
-    def saw_both_outcomes(self) -> bool:
-        return 0 < self.n_train_positive < self.n_train
-
     def prepare(self, frame: DataFrame) -> DataFrame:
         """Add the input ``VECTOR``, failing if a feature is not among the columns."""
         require_columns(frame.columns, self.inputs.columns, f"the input of model {self.name}")
         return PipelineModel(self.pipeline.stages[:-1]).transform(frame) if self.pipeline else frame
 
     def score(self, frame: DataFrame, name: str = "probability") -> DataFrame:
-        """Add the probability of outcome 1 as column ``name``. A model that has seen nobody is undecided."""
+        """Add the probability of outcome 1 as column ``name``. Without a pipeline, it is the same for everyone."""
         prepared = self.prepare(frame)
         if self.pipeline is None:
-            return frame.withColumn(name, F.lit(rates.CUTOFF))
+            return frame.withColumn(name, F.lit(self.n_train_positive / self.n_train if self.n_train else rates.CUTOFF))
         probability = vector_to_array(F.col("class_probabilities"))[1]
         return self.classifier.transform(prepared).select(*frame.columns, probability.alias(name))
 
@@ -120,8 +123,9 @@ class RiskModel:
     def load(cls, folder: Location) -> RiskModel:
         card = json.loads((folder / "model.json").read_text())
         inputs = Inputs(**{**card["inputs"], "features": tuple(card["inputs"]["features"])})
-        pipeline = PipelineModel.load(str(folder)) if card["n_train"] else None
-        return cls(Learner(**card["learner"]), inputs, card["n_train"], card["n_train_positive"], pipeline)
+        pipeline = PipelineModel.load(str(folder))
+        sizes = card["n_train"], card["n_train_positive"]
+        return cls(Learner(**card["learner"]), inputs, *sizes, pipeline if pipeline.stages else None)
 
 
 def outcome_counts(patients: DataFrame) -> dict[int, int]:
@@ -139,10 +143,10 @@ def fit(learner: Learner, train: DataFrame, inputs: Inputs, seed: int = 42) -> R
     """Learn ``outcome`` from the inputs of ``train``, which has one row per patient, with balanced outcomes."""
     counts = outcome_counts(train)
     rows = sum(counts.values())
-    if rows == 0:
-        log.warning("no patients to fit the %s model on", learner.kind)
-        return RiskModel(learner, inputs, 0, 0, None)
-    # Declaring two classes spares a pass to find them, and keeps both even if one does not occur.
+    if len(counts) < 2:
+        log.warning("the %s model is constant: its %d train patients lack an outcome", learner.kind, rows)
+        return RiskModel(learner, inputs, rows, counts.get(1, 0), None)
+    # Declaring the two classes spares a pass to find them.
     label = F.col("outcome").alias("outcome", metadata={"ml_attr": {"type": "nominal", "num_vals": 2}})
     # A fixed layout makes the learners' own sampling independent of how the rows arrived.
     arranged = (
@@ -152,7 +156,7 @@ def fit(learner: Learner, train: DataFrame, inputs: Inputs, seed: int = 42) -> R
     )
     preparation = inputs.preparation(train, standardise=learner.kind == "logistic")
     pipeline = Pipeline(stages=[*preparation, learner.estimator(rows, seed)]).fit(arranged)
-    return RiskModel(learner, inputs, rows, counts.get(1, 0), pipeline)
+    return RiskModel(learner, inputs, rows, counts[1], pipeline)
 
 
 def concurrent_fits(train: DataFrame, inputs: Inputs) -> int:

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortloom.operators.sizing import PIECES, find_hot_keys, is_small
+from cohortloom.operators.sizing import PIECES, find_hot_keys, fits_broadcast
 from cohortloom.sources.scratch import materialize
 
 SALT = "_salt"
@@ -20,9 +20,9 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, keys: str | Sequence[str], h
     and measured; if it is still large, the join is salted.
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
-    if not is_small(lookup):
+    if not fits_broadcast(lookup):
         lookup = materialize(lookup)
-        if not is_small(lookup):
+        if not fits_broadcast(lookup):
             return salted_join(rows, lookup, keys, how)
     return rows.join(F.broadcast(lookup), keys, how)
 

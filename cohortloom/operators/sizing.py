@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 SMALL_INPUT_SETTING = "spark.cohortloom.smallInputBytes"
 SMALL_INPUT_BYTES = 32 * 1024 * 1024
+CODE_LIST_SHARE = 1 / 32
 
 HOT_KEY_SETTING = "spark.cohortloom.hotKeyRows"
 HOT_KEY_ROWS = 200_000
@@ -36,6 +37,12 @@ def is_small(frame: DataFrame, share: float = 1.0) -> bool:
     return input_bytes(frame) <= share * int(frame.sparkSession.conf.get(SMALL_INPUT_SETTING, str(SMALL_INPUT_BYTES)))
 
 
+def fits_broadcast(frame: DataFrame) -> bool:
+    """Whether all that ``frame`` reads is within the session's broadcast limit, or no larger than a code list."""
+    limit = frame.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return input_bytes(frame) <= limit or is_small(frame, CODE_LIST_SHARE)
+
+
 def task_count(frame: DataFrame) -> int:
     """Tasks for heavy work on ``frame``: one per core, and for a large input no fewer than a shuffle has."""
     spark = frame.sparkSession

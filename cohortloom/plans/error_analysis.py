@@ -22,9 +22,11 @@ GROUP_KEYS = (MODEL, "attribute", "group_value")
 
 
 def error_classes(spark: SparkSession, source: Source, output: Output = None, **settings) -> DataFrame:
-    """Sort the scored patients into true and false positives and negatives, stored by model and class."""
+    """Sort the scored patients into true and false positives and negatives, and store the ids by model and class."""
     study = Study(spark, source, output, **settings)
-    return study.store.write("patient_sets/error_classes", _classified(study), partition_by=[MODEL, "error_class"])
+    classified, folders = _classified(study), [MODEL, "error_class"]
+    study.store.write("patient_sets/error_classes", classified.select(PATIENT, *folders), partition_by=folders)
+    return classified
 
 
 def subgroup_metrics(spark: SparkSession, source: Source, output: Output = None, **settings) -> DataFrame:

@@ -19,10 +19,10 @@ ALL_FEATURE_OPTIONS = {"feature_set": "all", "drug_method": "name", "lab_units":
 
 def i2b2_connector(spark: SparkSession, source: Source, output: Output = None, **options) -> DataFrame:
     """Export a warehouse's index patients as the six i2b2 files, and turn those into the risk model's input."""
-    file_format = i2b2.I2b2Options(**options).input_format
-    warehouse, folder = open_tables(spark, source), Store(spark, output).folder
-    export = i2b2.export_site(warehouse, Store(spark, str(folder / "export")), file_format)
-    return i2b2_site_features(spark, export, str(folder), shared=warehouse, **options)
+    chosen = i2b2.I2b2Options(**options)
+    warehouse, store = open_tables(spark, source), Store(spark, output)
+    export = i2b2.export_site(warehouse, store, chosen.input_format)
+    return i2b2.build_features(export, Terminology(warehouse), store, chosen)
 
 
 def i2b2_site_features(

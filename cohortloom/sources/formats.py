@@ -11,8 +11,8 @@ FILE_FORMATS = ("parquet", "csv")
 
 # RFC 4180 quoting with white space kept, because codes and units are matched exactly.
 CSV_DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-# With a null marker of its own, the reader tells an empty field (null) from a quoted empty text.
-CSV_READING = {**CSV_DIALECT, "multiLine": True, "nullValue": "\\N", "mode": "FAILFAST", "enforceSchema": False}
+# Given a null marker that no text contains, the reader tells an empty field (null) from a quoted empty text.
+CSV_READING = {**CSV_DIALECT, "multiLine": True, "nullValue": "\uffff", "mode": "FAILFAST", "enforceSchema": False}
 
 
 class MissingColumnsError(ValueError):

@@ -51,12 +51,13 @@ class KeyedTable:
         if version <= current:
             return
         before = self._bucket_folders(current)
-        bucket = F.pmod(F.xxhash64(*self.keys), F.lit(len(before))).alias(BUCKET)
+        # This is the hash that shuffles use, so a task that has just joined or grouped by key writes few buckets.
+        bucket = F.pmod(F.hash(*self.keys), F.lit(len(before))).alias(BUCKET)
         touched = [row[BUCKET] for row in changes.select(bucket).distinct().collect()]
 
         name = f"data/{version:010d}-{uuid.uuid4().hex[:8]}"
         rows = combine(self._read(before[number] for number in touched)).select(*self.schema.names, bucket)
-        rows.hint("rebalance", BUCKET).write.partitionBy(BUCKET).parquet(str(self.folder / name))
+        rows.write.partitionBy(BUCKET).parquet(str(self.folder / name))
         written = {f"{name}/{entry}" for entry in (self.folder / name).names() if entry.startswith(BUCKET)}
 
         after = list(before)

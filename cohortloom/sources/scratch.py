@@ -15,7 +15,7 @@ from cohortloom.sources.locations import Location
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _lock = threading.RLock()
-_scratch_folders: dict[str, Location] = {}
+_scratch_folders: dict[str, str] = {}
 
 
 def shared_folder(spark: SparkSession) -> Location:
@@ -33,26 +33,22 @@ def shared_folder(spark: SparkSession) -> Location:
         return Location(spark, context.getCheckpointDir())
 
 
-def new_output_folder(spark: SparkSession) -> Location:
-    """An unused place in the shared folder, for the results of a job that was given no output folder."""
-    return shared_folder(spark) / f"cohortloom-run-{uuid.uuid4().hex}"
+def scratch_location(spark: SparkSession) -> Location:
+    """An unused place in the shared folder. Whatever is put there lasts until the application ends."""
+    application = spark.sparkContext.applicationId
+    with _lock:
+        if application not in _scratch_folders:
+            folder = shared_folder(spark) / f"cohortloom-scratch-{uuid.uuid4().hex}"
+            folder.create_until_exit()
+            _scratch_folders[application] = str(folder)
+        return Location(spark, _scratch_folders[application]) / uuid.uuid4().hex
 
 
 def materialize(frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Compute ``frame`` once into a table in the shared folder, which lasts until the application ends.
+    """Compute ``frame`` once into a table in the shared folder.
 
     This cuts the lineage in a way that survives the loss of executors, and makes the frame's true size known.
     """
-    path = str(_scratch_folder(frame.sparkSession) / uuid.uuid4().hex)
+    path = str(scratch_location(frame.sparkSession))
     frame.write.parquet(path, partitionBy=list(partition_by) or None)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
-
-
-def _scratch_folder(spark: SparkSession) -> Location:
-    application = spark.sparkContext.applicationId
-    with _lock:
-        if application not in _scratch_folders:
-            folder = shared_folder(spark) / f"cohortloom-scratch-{uuid.uuid4().hex}"
-            folder.create_until_exit()
-            _scratch_folders[application] = folder
-        return _scratch_folders[application]

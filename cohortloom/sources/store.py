@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 from cohortloom.concurrency import map_together
 from cohortloom.sources.formats import read_files, require_format, write_files
 from cohortloom.sources.locations import Location
-from cohortloom.sources.scratch import new_output_folder
+from cohortloom.sources.scratch import scratch_location
 
 log = logging.getLogger(__name__)
 
@@ -25,7 +25,7 @@ CLAIM = "_COHORTLOOM"
 
 
 class Store:
-    """Named tables below one folder; without a folder, a new one in the cluster's shared folder.
+    """Named tables below one folder; without a folder, in scratch space that lasts until the application ends.
 
     ``inputs`` describes everything that the tables are computed from. A table counts as finished only if it was
     written to its end for the same inputs, so a job that is run again keeps what still holds and redoes the rest.
@@ -34,7 +34,7 @@ class Store:
 
     def __init__(self, spark: SparkSession, folder: Output = None, inputs: str = ""):
         self.spark = spark
-        self.folder = _claimed(Location(spark, folder)) if folder else new_output_folder(spark)
+        self.folder = _claimed(Location(spark, folder)) if folder else scratch_location(spark)
         self._inputs = hashlib.sha256(inputs.encode()).hexdigest()[:16]
         self._tables: dict[str, DataFrame] = {}
         self._locks: dict[str, threading.Lock] = {}

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import contextlib
+import io
 import math
 from collections.abc import Iterable
 from pathlib import Path
 
 import duckdb
+import numpy as np
 from pyspark.sql import DataFrame
 
 from cohortloom.plans import sql
@@ -42,6 +45,19 @@ def assert_matches_definition(frame: DataFrame, name: str, folder: Path) -> None
     assert_rows(frame, expected.fetchall())
 
 
+def pairwise_auc(outcomes: Iterable[int], scores: Iterable[float]) -> float:
+    """The ROC area by its definition: over all positive-negative pairs, with ties counting half."""
+    outcomes, scores = np.asarray(outcomes), np.asarray(scores, dtype=float)
+    positive, negative = scores[outcomes == 1][:, np.newaxis], scores[outcomes == 0]
+    return float(np.mean((positive > negative) + (positive == negative) / 2))
+
+
+def plan_of(frame: DataFrame) -> str:
+    with contextlib.redirect_stdout(io.StringIO()) as text:
+        frame.explain("formatted")
+    return text.getvalue()
+
+
 def _ordered(rows: Iterable[tuple]) -> list[tuple]:
     def key(row: tuple) -> tuple:
         exact = ["" if isinstance(value, float) else repr(value) for value in row]

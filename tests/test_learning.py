@@ -1,0 +1,202 @@
+"""Fitting and explaining models on a small population whose true risk is known."""
+
+import math
+from itertools import combinations
+
+import numpy as np
+import pandas as pd
+import pytest
+from pyspark.sql import functions as F
+
+from cohortloom.learning import comparison, explanations, search, shadows, shapley
+from cohortloom.learning.inputs import Inputs, assembled_inputs, with_tree_vectors
+from cohortloom.learning.models import LEARNERS, Learner, RiskModel, fit
+from cohortloom.operators.reshape import Feature, columns_to_cells
+from cohortloom.sources.formats import MissingColumnsError
+from cohortloom.sources.locations import Location
+from cohortloom.sources.scratch import materialize
+from tests.comparing import pairwise_auc, rows_of
+
+INPUTS = Inputs("made_up", ("signal", "flag", "noise", "constant", "absent"))
+FEW_TREES = Learner("boosted", dict(maxIter=4, maxDepth=3, stepSize=0.25, maxBins=64, minInstancesPerNode=10))
+
+
+@pytest.fixture(scope="module")
+def people():
+    chance, size = np.random.default_rng(3), 900
+    signal, flag = chance.normal(100, 15, size), chance.integers(2, size=size)
+    risk = 1 / (1 + np.exp(2.5 - (signal - 100) / 10 - 2 * flag))
+    return pd.DataFrame(
+        {
+            "patient_num": np.arange(size),
+            "outcome": (chance.random(size) < risk).astype("int32"),
+            "signal": np.where(chance.random(size) < 0.1, np.nan, signal),
+            "flag": flag.astype("int32"),
+            "noise": chance.normal(size=size),
+            "constant": 0.1,
+            "absent": np.nan,
+        }
+    )
+
+
+@pytest.fixture(scope="module")
+def table(spark, people):
+    return materialize(spark.createDataFrame(people))
+
+
+@pytest.fixture(scope="module")
+def boosted(table):
+    return fit(FEW_TREES, table.where("patient_num < 600"), INPUTS)
+
+
+def standardised(people):
+    inputs = people[list(INPUTS.features)].astype(float).assign(constant=0.0)
+    for name in ("signal", "noise"):
+        inputs[name] = (inputs[name] - inputs[name].mean()) / inputs[name].std(ddof=0)
+    return inputs.fillna(0).to_numpy()
+
+
+def newton_fit(inputs, outcomes, c):
+    """The coefficients, and last the intercept, that minimise the balanced and penalised logistic loss."""
+    design = np.column_stack([inputs, np.ones(len(inputs))])
+    weights = c * len(outcomes) / (2 * np.bincount(outcomes)[outcomes])
+    penalty, terms = np.diag([1.0] * inputs.shape[1] + [0.0]), np.zeros(design.shape[1])
+    for _ in range(30):
+        risk = 1 / (1 + np.exp(-design @ terms))
+        curvature = design.T @ (design * (weights * risk * (1 - risk))[:, np.newaxis]) + penalty
+        terms -= np.linalg.solve(curvature, design.T @ (weights * (risk - outcomes)) + penalty @ terms)
+    return terms
+
+
+@pytest.mark.parametrize("c", [1.0, 0.01])
+def test_the_logistic_model_reaches_the_true_minimum(spark, table, people, c):
+    odds = explanations.odds_ratios(spark, fit(LEARNERS["logistic"].using(c=c), table, INPUTS)).toPandas()
+    assert odds["feature"].tolist() == [*INPUTS.features, "intercept"]
+    expected = newton_fit(standardised(people), people["outcome"].to_numpy(), c)
+    np.testing.assert_allclose(odds["coefficient"], expected, atol=1e-4)
+    assert odds["odds_ratio"][3:5].tolist() == [1.0, 1.0]
+
+
+def test_linear_contributions_are_centred_terms_ranked_by_size(table, people):
+    model = fit(LEARNERS["logistic"], table, INPUTS)
+    ranked = explanations.ranked_contributions(explanations.linear_contributions(model, table), INPUTS.features)
+    rows = ranked.toPandas()
+    inputs = standardised(people)
+    found = rows.pivot(index="patient_num", columns="feature", values="contribution")[list(INPUTS.features)]
+    np.testing.assert_allclose(found, (inputs - inputs.mean(axis=0)) * model.classifier.coefficients.values, atol=1e-12)
+    by_size = rows.assign(size=-rows["contribution"].abs()).sort_values(["patient_num", "size", "feature"])
+    assert by_size["contribution_rank"].tolist() == [1, 2, 3, 4, 5] * len(people)
+
+
+@pytest.mark.parametrize("learner", [FEW_TREES, LEARNERS["forest"], LEARNERS["logistic"]], ids=lambda item: item.kind)
+def test_a_model_predicts_held_out_patients_and_survives_saving(spark, table, tmp_path, learner):
+    model, held_out = fit(learner, table.where("patient_num < 600"), INPUTS), table.where("patient_num >= 600")
+    scores = model.score(held_out).toPandas()
+    assert scores["probability"].between(0, 1).all()
+    assert pairwise_auc(scores["outcome"], scores["probability"]) > 0.75
+    model.save(Location(spark, tmp_path / "model"))
+    reloaded = RiskModel.load(Location(spark, tmp_path / "model"))
+    assert (reloaded.learner, reloaded.inputs) == (learner, INPUTS)
+    assert rows_of(reloaded.score(held_out)) == rows_of(model.score(held_out))
+
+
+def test_a_fit_does_not_depend_on_how_the_rows_arrive(table, boosted):
+    again = fit(FEW_TREES, table.where("patient_num < 600").repartition(5).sortWithinPartitions("noise"), INPUTS)
+    assert rows_of(again.score(table)) == rows_of(boosted.score(table))
+
+
+@pytest.mark.parametrize("kind", LEARNERS)
+def test_a_single_outcome_still_gives_probabilities(spark, table, kind):
+    learner = FEW_TREES if kind == "boosted" else LEARNERS[kind]
+    model = fit(learner, table.where("outcome = 0"), INPUTS)
+    assert model.score(table).agg(F.max("probability")).first()[0] < 0.5
+    assert explanations.odds_ratios(spark, model).isEmpty()
+
+
+def test_scoring_fails_on_a_missing_feature(table, boosted):
+    with pytest.raises(MissingColumnsError, match="noise"):
+        boosted.score(table.drop("noise"))
+
+
+def test_shuffling_hurts_only_features_that_matter(table, boosted):
+    report = explanations.importance_report(boosted, table.where("patient_num >= 600"), seed=1)
+    rows = {row.feature: row for row in report.collect()}
+    assert sum(row.importance for row in rows.values()) == pytest.approx(1)
+    assert rows["signal"].auc_drop > 0.1 and abs(rows["noise"].auc_drop) < 0.05
+    assert rows["constant"][1:] == rows["absent"][1:] == (0.0, False, 0.0)
+    one_outcome = explanations.importance_report(boosted, table.where("outcome = 0"), seed=1)
+    assert {row.auc_drop for row in one_outcome.collect()} == {None}
+
+
+def test_tree_contributions_equal_shapley_values_from_all_coalitions(spark, table, people, boosted, tmp_path):
+    names, background = INPUTS.features, people.head(40)
+    explained = pd.concat([people.tail(3), people[people["signal"].isna()].head(1)])
+    coalitions = [frozenset(members) for size in range(len(names) + 1) for members in combinations(names, size)]
+    hybrids = pd.concat(
+        background.assign(owner=patient.patient_num, coalition=number, **{n: getattr(patient, n) for n in members})
+        for patient in explained.itertuples()
+        for number, members in enumerate(coalitions)
+    )
+    scores = boosted.score(spark.createDataFrame(hybrids)).toPandas()
+    log_odds = np.log(scores["probability"] / (1 - scores["probability"]))
+    worth = log_odds.groupby([scores["owner"], scores["coalition"]]).mean()
+
+    def shapley_value(owner, name):
+        return sum(
+            (worth[owner, coalitions.index(others | {name})] - worth[owner, coalitions.index(others)])
+            / (len(names) * math.comb(len(names) - 1, len(others)))
+            for others in coalitions
+            if name not in others
+        )
+
+    folder = Location(spark, tmp_path / "model")
+    boosted.save(folder)
+    populations = table.where("patient_num < 40"), spark.createDataFrame(explained)
+    found = dict(shapley.tree_contributions(boosted, folder, *populations).collect())
+    assert sorted(found) == sorted(explained["patient_num"])
+    for owner, contributions in found.items():
+        np.testing.assert_allclose(contributions, [shapley_value(owner, name) for name in names], atol=1e-9)
+
+
+def test_shadow_selection_confirms_signal_and_rejects_constants(table):
+    features = [Feature("lab", name) for name in INPUTS.features]
+    cells = columns_to_cells(table, "patient_num", "lab", INPUTS.features)
+    vectors = materialize(with_tree_vectors(table.select("patient_num", "outcome"), cells, features))
+    learner = FEW_TREES.using(maxIter=2)
+    records = shadows.select_features(learner, vectors, assembled_inputs("all", features), max_rounds=10, seed=1)
+    decisions = {name: record.decision for name, record in zip(INPUTS.features, records)}
+    assert decisions.pop("noise") != "confirmed"
+    assert decisions == {"signal": "confirmed", "flag": "confirmed", "constant": "rejected", "absent": "rejected"}
+    assert all(record.hits <= record.rounds <= 10 for record in records)
+
+
+@pytest.mark.parametrize(
+    ("fits", "hits", "decision"),
+    [(7, 7, "tentative"), (8, 8, "confirmed"), (8, 0, "rejected"), (16, 13, "tentative"), (16, 14, "confirmed")],
+)
+def test_a_decision_needs_hits_that_chance_cannot_explain(fits, hits, decision):
+    assert shadows.Record(fits, hits).decision == decision
+
+
+@pytest.mark.parametrize(("degrees", "t"), [(1, 12.7062), (2, 4.3027), (4, 2.7764), (9, -2.2622)])
+def test_p_values_match_the_tabulated_five_percent_points(degrees, t):
+    assert comparison.student_two_sided_p(t, degrees) == pytest.approx(0.05, abs=1e-5)
+
+
+def test_a_paired_test_needs_complete_and_varying_differences():
+    assert comparison.paired_t_test([3, 5, 7], [2, 3, 4]).t_statistic == pytest.approx(2 * math.sqrt(3))
+    assert comparison.paired_t_test([0.5, None], [0.5, 0.6]) == (None, None, None)
+    assert comparison.paired_t_test([0.5, 0.75], [0.25, 0.5]) == (None, None, None)
+
+
+@pytest.mark.parametrize("kind", LEARNERS)
+def test_search_candidates_are_repeatable_distinct_and_valid(spark, kind):
+    drawn = search.candidates(LEARNERS[kind], 10, seed=42)
+    assert drawn == search.candidates(LEARNERS[kind], 10, seed=42)
+    assert len({str(learner.settings) for learner in drawn}) == 10
+    assert all(learner.estimator(rows=100, seed=1) for learner in drawn)
+
+
+def test_the_earliest_trial_wins_a_tie():
+    trials = [search.Trial(number, FEW_TREES, tp, 0, 5 - tp, 0) for number, tp in enumerate([0, 3, 3], start=1)]
+    assert search.best_trial(trials).number == 2
