@@ -130,7 +130,8 @@ def patient_records(
         # The span of all look-backs lets the scan skip row groups, and keeps most facts out of the join.
         span = visits.agg(F.min(start).cast("string"), F.max(index).cast("string")).first()
         candidates = members(*map(clock_time, span))
-    joined = join_lookup(_with_path_markers(facts, concepts, domains).where(any_of(candidates)), visits, PATIENT)
+    marked = _with_path_markers(facts, concepts, domains)
+    joined = join_lookup(marked.where(any_of(candidates)), visits, PATIENT, probe=facts)
 
     own = members(start, index)
     columns = dict.fromkeys(column for domain in domains for column in domain.columns)

@@ -6,7 +6,7 @@ import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, fields
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType
 
@@ -24,8 +24,10 @@ from cohortloom.operators.reshape import (
     pivot_cells,
     to_cells,
 )
+from cohortloom.operators.running import with_rank
 from cohortloom.operators.sets import with_zero_rows
 from cohortloom.sources.literals import literal_table
+from cohortloom.sources.scratch import materialize
 
 MED, DX, LAB, VITAL, COMMUNITY = "med", "dx", "lab", "vital", "community"
 DEMO, LABEL, SCREENING, TOBACCO = "demo", "label", "screening", "tobacco"
@@ -176,8 +178,10 @@ def well_supported(cells: DataFrame, min_support: int) -> DataFrame:
 
 def ranked_support(cells: DataFrame, min_support: int) -> DataFrame:
     """Each feature's support, whether it is kept, and its rank within its block."""
-    rank = F.row_number().over(Window.partitionBy("block").orderBy(F.desc("n_patients"), "feature"))
-    return support(cells).withColumns({"kept": F.col("n_patients") > min_support, "support_rank": rank})
+    counts = materialize(support(cells))
+    kept, rank = F.col("n_patients") > min_support, F.col("rank").cast("int")
+    ranked = with_rank(counts, ["block"], [F.desc("n_patients"), "feature"])
+    return ranked.select(*counts.columns, kept.alias("kept"), rank.alias("support_rank"))
 
 
 def support_sweep(cells: DataFrame, thresholds: Mapping[str, Sequence[int]] = CANDIDATE_THRESHOLDS) -> DataFrame:

@@ -13,7 +13,9 @@ from cohortloom.functions.logic import first_label
 from cohortloom.operators.histograms import step_histogram
 from cohortloom.operators.joins import join_lookup
 from cohortloom.operators.sets import with_zero_rows
+from cohortloom.operators.sizing import fits_broadcast
 from cohortloom.sources.literals import literal_table
+from cohortloom.sources.scratch import materialize
 
 YEARS = range(1, 6)
 # Outcome-free patients last seen in these years may have fallen ill elsewhere, above all beyond this age.
@@ -23,17 +25,28 @@ DROPOUT_AGE = 50
 
 def encounter_counts(facts: DataFrame, cohort: DataFrame) -> DataFrame:
     """Each cohort patient's distinct encounters after the index visit, in total and in each follow-up year."""
+    contacts, visits = facts.select(PATIENT, "encounter_num", "start_date"), cohort.select(PATIENT, "index_start_date")
+    if not fits_broadcast(visits):
+        # The facts of an encounter mostly share their time, so far fewer rows are left for a shuffle join.
+        contacts = materialize(contacts.distinct())
     seen_in = (F.bool_or(F.col("year") == year).alias(f"year_{year}") for year in YEARS)
-    encounters = _later_facts(facts, cohort).groupBy(PATIENT, "encounter_num").agg(*seen_in)
+    encounters = _after_index(join_lookup(contacts, visits, PATIENT)).groupBy(PATIENT, "encounter_num").agg(*seen_in)
     per_year = (F.count_if(f"year_{year}").alias(f"year_{year}") for year in YEARS)
     counts = encounters.groupBy(PATIENT).agg(F.count("*").alias("encounter_count"), *per_year)
     return cohort.select(PATIENT, "outcome").join(counts, PATIENT, "left").fillna(0)
 
 
 def retention(facts: DataFrame, cohort: DataFrame) -> DataFrame:
-    """For each outcome-free patient: ``seen_again``, and the ``last_year`` of follow-up with a fact, or 0."""
+    """For each outcome-free patient: ``seen_again``, and the ``last_year`` of follow-up with a fact, or 0.
+
+    A follow-up year is the end of one calendar year and the start of the next. If it holds any fact, it thus holds
+    the last or the first of a calendar year, and the facts are reduced to those before they meet the cohort.
+    """
     patients = cohort.where(F.col("outcome") == 0)
-    seen = _later_facts(facts, patients).groupBy(PATIENT).agg(F.max("year").alias("last_year"))
+    first_and_last = F.array(F.min("start_date"), F.max("start_date")).alias("times")
+    calendar_years = facts.groupBy(PATIENT, F.year("start_date")).agg(first_and_last)
+    contacts = calendar_years.join(patients, PATIENT).withColumn("start_date", F.explode("times"))
+    seen = _after_index(contacts).groupBy(PATIENT).agg(F.max("year").alias("last_year"))
     return patients.join(seen, PATIENT, "left").select(
         PATIENT,
         "age_at_encounter_date",
@@ -68,9 +81,8 @@ def encounter_histogram(counts: DataFrame, widths: Sequence[int] = (100, 4)) ->
     return step_histogram(per_width, F.col("encounter_count"), F.col("bin_width"), ["bin_width"])
 
 
-def _later_facts(facts: DataFrame, patients: DataFrame) -> DataFrame:
-    """The patients' facts after the index visit with their follow-up ``year``, which is 0 beyond the last one."""
+def _after_index(contacts: DataFrame) -> DataFrame:
+    """The contacts after the index visit with their follow-up ``year``, which is 0 beyond the last one."""
     time, index = F.col("start_date"), F.col("index_start_date")
     year = F.coalesce(first_label({year: time <= add_years(index, year) for year in YEARS}), F.lit(0))
-    joined = join_lookup(facts.select(PATIENT, "encounter_num", time), patients.select(PATIENT, index), PATIENT)
-    return joined.where(time > index).select(PATIENT, "encounter_num", year.alias("year"))
+    return contacts.where(time > index).withColumn("year", year)

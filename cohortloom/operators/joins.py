@@ -7,23 +7,28 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortloom.operators.sizing import PIECES, find_hot_keys, fits_broadcast
+from cohortloom.operators.sizing import PIECES, HotKeys, find_hot_keys, fits_broadcast, is_small, shuffle_partitions
 from cohortloom.sources.scratch import materialize
 
 SALT = "_salt"
+# A task's part of a lookup is held as a hash table if it is no more than this share of a small input.
+HASH_TABLE_SHARE = 1 / 8
 
 
-def join_lookup(rows: DataFrame, lookup: DataFrame, keys: str | Sequence[str], how: str = "inner") -> DataFrame:
+def join_lookup(
+    rows: DataFrame, lookup: DataFrame, keys: str | Sequence[str], how: str = "inner", probe: DataFrame | None = None
+) -> DataFrame:
     """An inner, left, semi or anti join of possibly skewed ``rows`` with ``lookup``.
 
     The lookup is broadcast if it is known to be small. One that is derived from large tables is computed first
-    and measured; if it is still large, the join is salted.
+    and measured; if it is still large, the join is salted. Hot keys are then looked for in ``probe``, if given: a
+    superset of the rows that is cheaper to read, such as the table that they were filtered from.
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
     if not fits_broadcast(lookup):
         lookup = materialize(lookup)
         if not fits_broadcast(lookup):
-            return salted_join(rows, lookup, keys, how)
+            return salted_join(rows, lookup, find_hot_keys(rows if probe is None else probe, keys), how)
     return rows.join(F.broadcast(lookup), keys, how)
 
 
@@ -33,17 +38,19 @@ def with_listed(rows: DataFrame, listing: DataFrame, name: str) -> DataFrame:
     return marked.select(*rows.columns, F.col(name).isNotNull().alias(name))
 
 
-def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def salted_join(rows: DataFrame, lookup: DataFrame, hot: HotKeys, how: str = "inner") -> DataFrame:
     """A shuffle join that spreads each hot key of ``rows`` over many tasks and copies its lookup row to each.
 
     A row's salt is the number of its input partition. Unlike a hash of the row, that also spreads exact copies,
     and unlike a random number, it is the same when a lost task is run again. Spark moves no filter below such a
     salt, so ``rows`` should be filtered beforehand.
     """
-    hot = find_hot_keys(rows, keys)
+    # Hashing the lookup spares sorting the far larger rows, but only a merge join can spill.
+    can_hash = is_small(lookup, HASH_TABLE_SHARE * shuffle_partitions(lookup.sparkSession))
+    strategy = "shuffle_hash" if can_hash else "merge"
     if hot.size == 0:
-        return rows.join(lookup, list(keys), how)
+        return rows.join(lookup.hint(strategy), list(hot.keys), how)
     pieces = F.coalesce(F.col(PIECES), F.lit(1))
     spread = hot.mark(rows).withColumn(SALT, F.spark_partition_id() % pieces).drop(PIECES)
     copied = hot.mark(lookup).withColumn(SALT, F.explode(F.sequence(F.lit(0), pieces - 1))).drop(PIECES)
-    return spread.join(copied, [*keys, SALT], how).drop(SALT)
+    return spread.join(copied.hint(strategy), [*hot.keys, SALT], how).drop(SALT)

@@ -46,8 +46,8 @@ def _by_sorting(values: DataFrame, keys: Sequence[str], value: str, quantiles: M
     def value_at(position: Column) -> Column:
         return F.get("sorted", position.cast("int"))
 
-    size = F.size("sorted")
-    return groups.select(*keys, *(_interpolated(value_at, size, size, q).alias(name) for name, q in quantiles.items()))
+    picks = (_interpolated(value_at, F.size("sorted"), quantile).alias(name) for name, quantile in quantiles.items())
+    return groups.select(*keys, *picks)
 
 
 def _by_ranking(values: DataFrame, keys: Sequence[str], value: str, quantiles: Mapping[str, float]) -> DataFrame:
@@ -57,14 +57,12 @@ def _by_ranking(values: DataFrame, keys: Sequence[str], value: str, quantiles: M
     def value_at(position: Column) -> Column:
         return F.min(F.when(F.col("running_n") > position, F.col(value)))
 
-    size = F.col("total_n")
-    picks = (_interpolated(value_at, size, F.max(size), q).alias(name) for name, q in quantiles.items())
-    return ranked.groupBy(*keys).agg(*picks)
+    picks = (_interpolated(value_at, F.col("total_n"), quantile).alias(name) for name, quantile in quantiles.items())
+    return ranked.groupBy(*keys, "total_n").agg(*picks).drop("total_n")
 
 
-def _interpolated(value_at: Callable[[Column], Column], size: Column, result_size: Column, quantile: float) -> Column:
-    """The value between two neighbours. The group's size is needed both inside ``value_at`` and beside it."""
+def _interpolated(value_at: Callable[[Column], Column], size: Column, quantile: float) -> Column:
+    """The quantile of ``size`` values, of which ``value_at`` gives the one at a position in sorted order."""
     position = (size - 1) * quantile
-    below, above = value_at(F.floor(position)), value_at(F.ceil(position))
-    weight = (result_size - 1) * quantile % 1
+    below, above, weight = value_at(F.floor(position)), value_at(F.ceil(position)), position % 1
     return F.when(below == above, below).otherwise(below * (1 - weight) + above * weight)

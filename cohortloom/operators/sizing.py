@@ -8,7 +8,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 SMALL_INPUT_SETTING = "spark.cohortloom.smallInputBytes"
@@ -43,11 +43,14 @@ def fits_broadcast(frame: DataFrame) -> bool:
     return input_bytes(frame) <= limit or is_small(frame, CODE_LIST_SHARE)
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def task_count(frame: DataFrame) -> int:
     """Tasks for heavy work on ``frame``: one per core, and for a large input no fewer than a shuffle has."""
-    spark = frame.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    return cores if is_small(frame) else max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    cores = frame.sparkSession.sparkContext.defaultParallelism
+    return cores if is_small(frame) else max(cores, shuffle_partitions(frame.sparkSession))
 
 
 class HotKeys(NamedTuple):

@@ -13,6 +13,12 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # A study compiles more than the default 100 classes, and its steps repeat many of them.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    # Without isolation, compiling a class does not look up each name over the network.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Facts compress to under ten bytes each, so even a file of a few megabytes is worth several tasks.
+    "spark.sql.files.openCostInBytes": "1m",
     # Recording the Python call site of every column expression slows down building wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

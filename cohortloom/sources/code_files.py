@@ -36,8 +36,8 @@ def read_code_files(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
 def parse_code_maps(lines: DataFrame) -> DataFrame:
     """One (file_name, source_code, target_code) row per code of each file. Lists have no target.
 
-    Headers and incomplete lines are skipped. If a code is repeated, its last line wins, except in the second
-    ICD-9 map, which is ordered by preference.
+    Headers and incomplete lines are skipped. If a code is repeated, its last line wins; only in the newer
+    ICD-9 map does the first.
     """
     file_name, line = F.col("file_name"), trimmed(F.col("line_text"))
     is_list, is_crosswalk = file_name.isin(*LIST_FILES), file_name == ICD9_TO_ICD10

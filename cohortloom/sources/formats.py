@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
 FILE_FORMATS = ("parquet", "csv")
@@ -12,7 +12,9 @@ FILE_FORMATS = ("parquet", "csv")
 # RFC 4180 quoting with white space kept, because codes and units are matched exactly.
 CSV_DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 # Given a null marker that no text contains, the reader tells an empty field (null) from a quoted empty text.
-CSV_READING = {**CSV_DIALECT, "multiLine": True, "nullValue": "\uffff", "mode": "FAILFAST", "enforceSchema": False}
+CSV_READING = {**CSV_DIALECT, "nullValue": "\uffff", "mode": "FAILFAST", "enforceSchema": False}
+# Whether quoted fields may hold line ends. If not, Spark can split a large file among tasks.
+CSV_LINE_ENDS_SETTING = "spark.cohortloom.csvFieldsHoldLineEnds"
 
 
 class MissingColumnsError(ValueError):
@@ -34,8 +36,7 @@ def require_format(file_format: str) -> None:
 
 def read_files(spark: SparkSession, path: str, schema: StructType, file_format: str = "parquet") -> DataFrame:
     """Read files whose columns are known to be those of ``schema``."""
-    options = CSV_READING if file_format == "csv" else {}
-    return spark.read.load(path, file_format, schema, **options)
+    return _reader(spark, file_format).schema(schema).load(path)
 
 
 def read_checked(spark: SparkSession, path: str, schema: StructType, file_format: str = "parquet") -> DataFrame:
@@ -43,8 +44,7 @@ def read_checked(spark: SparkSession, path: str, schema: StructType, file_format
 
     Spark would fill a declared but absent column with nulls, so a footer or header line is checked first.
     """
-    options = CSV_READING if file_format == "csv" else {}
-    present = spark.read.load(path, file_format, **options).columns
+    present = _reader(spark, file_format).load(path).columns
     require_columns(present, schema.names, path)
     if file_format == "parquet":
         return read_files(spark, path, schema)
@@ -58,3 +58,10 @@ def write_files(frame: DataFrame, path: str, file_format: str = "parquet", parti
     options = CSV_DIALECT if file_format == "csv" else {}
     writer = frame.write.option("partitionOverwriteMode", "static")
     writer.save(path, file_format, mode="overwrite", partitionBy=list(partition_by) or None, **options)
+
+
+def _reader(spark: SparkSession, file_format: str) -> DataFrameReader:
+    reader = spark.read.format(file_format)
+    if file_format == "csv":
+        reader = reader.options(**CSV_READING, multiLine=spark.conf.get(CSV_LINE_ENDS_SETTING, "true"))
+    return reader

@@ -30,7 +30,7 @@ def shared_folder(spark: SparkSession) -> Location:
         own = Location(spark, Path(tempfile.gettempdir()).as_uri()) / f"cohortloom-{uuid.uuid4().hex}"
         own.create_until_exit()
         context.setCheckpointDir(str(own))
-        return Location(spark, context.getCheckpointDir())
+        return own
 
 
 def scratch_location(spark: SparkSession) -> Location:

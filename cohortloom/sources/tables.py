@@ -15,7 +15,8 @@ from cohortloom.sources.formats import read_checked, require_columns, require_fo
 from cohortloom.sources.locations import Location
 from cohortloom.sources.schemas import SCHEMAS
 
-PATIENT_KEYS = ("patient_num", "person_id", "patient_id")
+# The ids by whose ranges a database table is read, best first. One patient may hold too many facts for one task.
+RANGE_KEYS = ("encounter_num", "patient_num", "person_id", "patient_id")
 
 
 class Tables(ABC):
@@ -111,7 +112,7 @@ class CatalogTables(LiveTables):
 
 
 class JdbcTables(LiveTables):
-    """Tables of one schema in a database. Those keyed by patient are read in ``partitions`` ranges of ids."""
+    """Tables of one schema in a database. Those with patient data are read in ``partitions`` ranges of ids."""
 
     def __init__(
         self,
@@ -129,9 +130,8 @@ class JdbcTables(LiveTables):
         self.partitions = partitions
 
     def _load(self, name: str) -> DataFrame:
-        table, key = f"{self.schema}.{name}", SCHEMAS[name].names[0]
-        ranges = {}
-        if key in PATIENT_KEYS:
+        table, ranges = f"{self.schema}.{name}", {}
+        if key := next((key for key in RANGE_KEYS if key in SCHEMAS[name].names), None):
             bounds = f"(SELECT MIN({key}) AS low_id, MAX({key}) AS high_id FROM {table}) bounds"
             low, high = self.spark.read.jdbc(self.url, bounds, properties=self.properties).first()
             if low is not None:

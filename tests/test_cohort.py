@@ -97,6 +97,18 @@ def test_an_encounter_counts_in_every_year_that_it_touches(spark, tmp_path):
     assert_rows(cohort.followup_encounters(spark, source), [(1, 0, 2, 1, 1, 0, 0, 0), (2, 0, 0, 0, 0, 0, 0, 0)])
 
 
+def test_the_last_year_is_found_between_other_facts_of_its_calendar_years(spark, tmp_path):
+    histories = {
+        (1, INDEX): ["2020-01-05", "2020-06-01 10:01", "2020-12-30", "2021-06-01 10:01"],
+        (2, INDEX): ["2020-06-01 10:00", "2021-06-01 10:01", "2021-12-01"],
+        (3, "2017-01-01"): ["2017-01-01", "2018-01-01", "2022-01-01 00:01"],
+        (4, INDEX): ["2016-01-01", INDEX, "2023-01-01"],
+    }
+    facts = [fact(patient, "NOTE", time) for (patient, _), times in histories.items() for time in times]
+    source = write_tables(tmp_path, index_visit=[visit(*key) for key in histories], observation_fact=facts)
+    assert_rows(cohort.retention_buckets(spark, source), enumerate([1, 1, 0, 0, 1, 1]))
+
+
 def test_filters_and_column_choice_reach_the_fact_scan(spark, small_data):
     facts, visits = FolderTables(spark, small_data).require(["observation_fact", "index_visit"])
     evidence = plan_of(rules.diabetes_evidence(facts))

@@ -10,7 +10,7 @@ from pyspark.ml.linalg import SparseVector
 from pyspark.sql import functions as F
 
 from cohortloom.operators import histograms, reshape, shuffling, sizing
-from cohortloom.operators.joins import join_lookup, salted_join
+from cohortloom.operators.joins import join_lookup
 from cohortloom.operators.order_statistics import exact_quantiles, most_frequent
 from cohortloom.operators.reshape import Feature
 from cohortloom.operators.running import running_totals
@@ -92,7 +92,7 @@ def test_an_input_of_unknown_size_is_not_small(spark):
 def test_salting_spreads_even_exact_copies_of_a_hot_key(spark):
     rows = spark.range(0, 6400, numPartitions=32).select(F.lit(1).alias("key"))
     with split_plans(spark):
-        joined = salted_join(rows, literal_table(spark, [(1, "a")], "key int, label string"), ["key"])
+        joined = join_lookup(rows, literal_table(spark, [(1, "a")], "key int, label string"), "key")
         loads = Counter(row[0] for row in joined.select(F.spark_partition_id()).collect())
     assert loads.total() == 6400 and max(loads.values()) < 6400 / 3
 

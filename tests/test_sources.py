@@ -11,14 +11,14 @@ from cohortloom.operators.reshape import Feature, FeatureColumn
 from cohortloom.plans.cohort import diabetes_cohort
 from cohortloom.sources import scratch, wide
 from cohortloom.sources.code_files import parse_code_maps, read_code_files
-from cohortloom.sources.formats import MissingColumnsError
+from cohortloom.sources.formats import CSV_LINE_ENDS_SETTING, MissingColumnsError
 from cohortloom.sources.keyed import KeyedTable
 from cohortloom.sources.literals import literal_table
 from cohortloom.sources.locations import Location
 from cohortloom.sources.schemas import LONG, SCHEMAS, TEXT, columns
 from cohortloom.sources.store import Store
 from cohortloom.sources.tables import CatalogTables, FolderTables, JdbcTables
-from tests.building import at
+from tests.building import at, session_settings
 from tests.comparing import assert_matches_definition, assert_rows, rows_of
 
 
@@ -49,6 +49,13 @@ def test_csv_keeps_awkward_text_exactly(spark, tmp_path):
     assert_rows(Store(spark, tmp_path).write("texts", frame, "csv"), rows)
 
 
+def test_a_csv_file_without_line_ends_in_its_fields_is_split_among_tasks(spark, tmp_path):
+    (tmp_path / "i2b2_diagnoses.csv").write_text("patient_num,concept_cd\n" + "1,ICD10CM:I10\n" * 1000)
+    with session_settings(spark, {CSV_LINE_ENDS_SETTING: "false", "spark.sql.files.maxPartitionBytes": "4k"}):
+        table = FolderTables(spark, tmp_path, "csv")["i2b2_diagnoses"]
+        assert table.count() == 1000 and table.select(F.spark_partition_id()).distinct().count() == 4
+
+
 def test_jobs_read_from_the_catalog_and_publish_to_it(spark, small_data):
     spark.sql("CREATE DATABASE clinic")
     files = FolderTables(spark, small_data)
@@ -126,6 +133,16 @@ def test_working_tables_go_to_the_shared_folder(spark):
     assert str(Store(spark).folder).startswith(shared)
 
 
+def test_a_local_session_without_the_setting_gets_a_folder_of_its_own(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(scratch.tempfile, "gettempdir", lambda: str(tmp_path))
+    session = mock.Mock(_jvm=spark._jvm, _jsc=spark._jsc)
+    session.conf.get.return_value = session.sparkContext.getCheckpointDir.return_value = None
+    session.sparkContext.master = "local[2]"
+    folder = scratch.shared_folder(session)
+    assert folder.is_folder() and str(folder).startswith(tmp_path.as_uri())
+    session.sparkContext.setCheckpointDir.assert_called_once_with(str(folder))
+
+
 def test_a_cluster_must_name_its_shared_folder():
     session = mock.Mock()
     session.conf.get.return_value = session.sparkContext.getCheckpointDir.return_value = None
