@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.ml import Transformer
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 from cohortloom.clinical import PATIENT
 from cohortloom.clinical.features import MISSING
 from cohortloom.operators.reshape import Feature, sparse_vectors
+from cohortloom.sources.scratch import materialize
 
 VECTOR = "features"
 
@@ -76,14 +78,20 @@ class Inputs:
         ]
 
 
-def assembled_inputs(name: str, features: Sequence[Feature]) -> Inputs:
-    return Inputs(name, tuple(f"{feature.block}:{feature.name}" for feature in features), assembled=True)
+class VectorTable(NamedTuple):
+    """Patients with a ``VECTOR`` column, and the features that its entries stand for."""
 
+    rows: DataFrame
+    inputs: Inputs
+    features: Sequence[Feature]
 
-def with_tree_vectors(patients: DataFrame, cells: DataFrame, features: Sequence[Feature]) -> DataFrame:
-    """Add a sparse ``VECTOR`` of any number of features, for tree models.
+
+def tree_vectors(name: str, patients: DataFrame, cells: DataFrame, features: Sequence[Feature]) -> VectorTable:
+    """Store the patients with any number of features as one sparse vector each, for tree models.
 
     An absent entry reads as 0, so the values are shifted to put 0 where the marker of a gap would be. Trees look
     only at the order of values and are not affected.
     """
-    return sparse_vectors(cells.withColumn("value", F.col("value") - MISSING), patients, PATIENT, features, VECTOR)
+    shifted = cells.withColumn("value", F.col("value") - MISSING)
+    inputs = Inputs(name, tuple(f"{feature.block}:{feature.name}" for feature in features), assembled=True)
+    return VectorTable(materialize(sparse_vectors(shifted, patients, PATIENT, features, VECTOR)), inputs, features)

@@ -67,7 +67,7 @@ BOOSTING = {
 LEARNERS = {
     "boosted": Learner("boosted", BOOSTING),
     "forest": Learner("forest", {"numTrees": 50, "maxDepth": 8, "minInstancesPerNode": 5}),
-    "logistic": Learner("logistic", {"c": 1.0, "maxIter": 600, "tol": 1e-12}),
+    "logistic": Learner("logistic", {"c": 1.0, "maxIter": 600, "tol": 1e-7}),
 }
 
 

@@ -15,7 +15,7 @@ from cohortloom.concurrency import together
 from cohortloom.functions.demographics import or_unknown
 from cohortloom.functions.logic import any_of
 from cohortloom.learning import models
-from cohortloom.learning.inputs import Inputs, assembled_inputs, with_tree_vectors
+from cohortloom.learning.inputs import Inputs, VectorTable, tree_vectors
 from cohortloom.learning.models import LEARNERS, Learner, RiskModel
 from cohortloom.learning.run_log import RunLog
 from cohortloom.operators import shuffling
@@ -23,7 +23,6 @@ from cohortloom.operators.reshape import Feature, list_features
 from cohortloom.operators.shuffling import TEST, TRAIN
 from cohortloom.plans.study import Study, stored
 from cohortloom.sources.locations import Location
-from cohortloom.sources.scratch import materialize
 from cohortloom.sources.store import Output
 from cohortloom.sources.tables import Source
 
@@ -119,12 +118,12 @@ class ModelStudy(Study):
         return shuffling.stratified_folds(patients, PATIENT, "outcome", FOLDS, self.seed)
 
     def vector_table(
-        self, patients: str, variant: TableVariant = TableVariant(), without: Sequence[Feature] = ()
-    ) -> tuple[DataFrame, Inputs, list[Feature]]:
-        """The study's table named ``patients`` with all features of a model table as one sparse vector."""
-        cells, rows = together(self.spark, partial(self.model_cells, variant), partial(getattr, self, patients))
+        self, patients: Callable[[], DataFrame], variant: TableVariant = TableVariant(), without: Sequence[Feature] = ()
+    ) -> VectorTable:
+        """The ``patients``, which are computed alongside a model table, with all its features as one vector."""
+        cells, rows = together(self.spark, partial(self.model_cells, variant), patients)
         listed = [feature for feature in list_features(cells) if feature not in (features.OUTCOME, *without)]
-        return materialize(with_tree_vectors(rows, cells, listed)), assembled_inputs(variant.label, listed), listed
+        return tree_vectors(variant.label, rows, cells, listed)
 
     def learner(self, kind: str, **defaults: object) -> Learner:
         return LEARNERS[kind].using(**{**defaults, **self._overrides.get(kind, {})})

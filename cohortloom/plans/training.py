@@ -78,8 +78,8 @@ def forest_training_run(
 ) -> DataFrame:
     """Train a random forest on the whole model table, save the model, log the run and store all patients' scores."""
     study = ModelStudy(spark, source, output, **settings)
-    table, inputs, _ = study.vector_table("roles", without=[features.HEIGHT])
-    return _training_run(study, "forest", table, inputs, exclude)
+    table = study.vector_table(lambda: study.roles, without=[features.HEIGHT])
+    return _training_run(study, "forest", table.rows, table.inputs, exclude)
 
 
 def score_omop_site(

@@ -1,4 +1,4 @@
-"""Comparing Spark results with expected rows and with their SQL definitions."""
+"""Comparing Spark results with expected rows, with their SQL definitions and with brute force."""
 
 from __future__ import annotations
 
@@ -52,6 +52,18 @@ def pairwise_auc(outcomes: Iterable[int], scores: Iterable[float]) -> float:
     return float(np.mean((positive > negative) + (positive == negative) / 2))
 
 
+def newton_fit(inputs: np.ndarray, outcomes: np.ndarray, c: float) -> np.ndarray:
+    """The coefficients, and last the intercept, that minimise the balanced and penalised logistic loss."""
+    design = np.column_stack([inputs, np.ones(len(inputs))])
+    weights = c * len(outcomes) / (2 * np.bincount(outcomes)[outcomes])
+    penalty, terms = np.diag([1.0] * inputs.shape[1] + [0.0]), np.zeros(design.shape[1])
+    for _ in range(30):
+        risk = 1 / (1 + np.exp(-design @ terms))
+        curvature = design.T @ (design * (weights * risk * (1 - risk))[:, np.newaxis]) + penalty
+        terms -= np.linalg.solve(curvature, design.T @ (weights * (risk - outcomes)) + penalty @ terms)
+    return terms
+
+
 def plan_of(frame: DataFrame) -> str:
     with contextlib.redirect_stdout(io.StringIO()) as text:
         frame.explain("formatted")

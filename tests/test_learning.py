@@ -9,13 +9,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from cohortloom.learning import comparison, explanations, search, shadows, shapley
-from cohortloom.learning.inputs import Inputs, assembled_inputs, with_tree_vectors
+from cohortloom.learning.inputs import Inputs, tree_vectors
 from cohortloom.learning.models import LEARNERS, Learner, RiskModel, fit
 from cohortloom.operators.reshape import Feature, columns_to_cells
 from cohortloom.sources.formats import MissingColumnsError
 from cohortloom.sources.locations import Location
 from cohortloom.sources.scratch import materialize
-from tests.comparing import pairwise_auc, rows_of
+from tests.comparing import newton_fit, pairwise_auc, rows_of
 
 INPUTS = Inputs("made_up", ("signal", "flag", "noise", "constant", "absent"))
 FEW_TREES = Learner("boosted", dict(maxIter=4, maxDepth=3, stepSize=0.25, maxBins=64, minInstancesPerNode=10))
@@ -56,18 +56,6 @@ def standardised(people):
     return inputs.fillna(0).to_numpy()
 
 
-def newton_fit(inputs, outcomes, c):
-    """The coefficients, and last the intercept, that minimise the balanced and penalised logistic loss."""
-    design = np.column_stack([inputs, np.ones(len(inputs))])
-    weights = c * len(outcomes) / (2 * np.bincount(outcomes)[outcomes])
-    penalty, terms = np.diag([1.0] * inputs.shape[1] + [0.0]), np.zeros(design.shape[1])
-    for _ in range(30):
-        risk = 1 / (1 + np.exp(-design @ terms))
-        curvature = design.T @ (design * (weights * risk * (1 - risk))[:, np.newaxis]) + penalty
-        terms -= np.linalg.solve(curvature, design.T @ (weights * (risk - outcomes)) + penalty @ terms)
-    return terms
-
-
 @pytest.mark.parametrize("c", [1.0, 0.01])
 def test_the_logistic_model_reaches_the_true_minimum(spark, table, people, c):
     odds = explanations.odds_ratios(spark, fit(LEARNERS["logistic"].using(c=c), table, INPUTS)).toPandas()
@@ -106,9 +94,9 @@ def test_a_fit_does_not_depend_on_how_the_rows_arrive(table, boosted):
 
 
 @pytest.mark.parametrize("kind", LEARNERS)
-def test_a_single_outcome_still_gives_probabilities(spark, table, kind):
-    learner = FEW_TREES if kind == "boosted" else LEARNERS[kind]
-    model = fit(learner, table.where("outcome = 0"), INPUTS)
+def test_a_single_outcome_still_gives_probabilities(spark, table, tmp_path, kind):
+    fit(LEARNERS[kind], table.where("outcome = 0"), INPUTS).save(Location(spark, tmp_path / "model"))
+    model = RiskModel.load(Location(spark, tmp_path / "model"))
     assert model.score(table).agg(F.max("probability")).first()[0] < 0.5
     assert explanations.odds_ratios(spark, model).isEmpty()
 
@@ -161,9 +149,8 @@ def test_tree_contributions_equal_shapley_values_from_all_coalitions(spark, tabl
 def test_shadow_selection_confirms_signal_and_rejects_constants(table):
     features = [Feature("lab", name) for name in INPUTS.features]
     cells = columns_to_cells(table, "patient_num", "lab", INPUTS.features)
-    vectors = materialize(with_tree_vectors(table.select("patient_num", "outcome"), cells, features))
-    learner = FEW_TREES.using(maxIter=2)
-    records = shadows.select_features(learner, vectors, assembled_inputs("all", features), max_rounds=10, seed=1)
+    vectors = tree_vectors("all", table.select("patient_num", "outcome"), cells, features)
+    records = shadows.select_features(FEW_TREES.using(maxIter=2), vectors.rows, vectors.inputs, max_rounds=10, seed=1)
     decisions = {name: record.decision for name, record in zip(INPUTS.features, records)}
     assert decisions.pop("noise") != "confirmed"
     assert decisions == {"signal": "confirmed", "flag": "confirmed", "constant": "rejected", "absent": "rejected"}
