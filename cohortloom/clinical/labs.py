@@ -11,6 +11,7 @@ from cohortloom.functions.logic import any_of
 from cohortloom.operators.joins import join_lookup
 from cohortloom.operators.order_statistics import exact_median
 from cohortloom.operators.sets import with_zero_rows
+from cohortloom.settings import StudySettings
 from cohortloom.sources.code_files import EXPERT_LABS, listed_codes
 
 # A lab with fewer results than this has no reliable main unit.
@@ -107,6 +108,17 @@ def courses(results: DataFrame) -> DataFrame:
     )
 
 
+def feature_values(results: DataFrame, settings: StudySettings = StudySettings()) -> DataFrame:
+    """One ``value`` per patient and lab, cleaned and summarised as the settings say."""
+    summarise, value = {
+        "median": (medians, "median_value"),
+        "mean": (means, "mean_value"),
+        "latest": (latest_results, "nval_num"),
+    }[settings.lab_summary]
+    cleaned = without_unit_outliers(results) if settings.clean_lab_units else results
+    return summarise(cleaned).select(PATIENT, "concept_cd", F.col(value).alias("value"))
+
+
 def expert_labs(code_maps: DataFrame) -> DataFrame:
     """The ``concept_cd`` of each lab that clinicians named as relevant."""
     return listed_codes(code_maps, EXPERT_LABS).select(F.concat(F.lit(LOINC_PREFIX), "source_code").alias("concept_cd"))

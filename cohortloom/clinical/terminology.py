@@ -6,7 +6,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame
 
-from cohortloom.clinical import diagnoses, medications
+from cohortloom.clinical import diagnoses, labs, medications
 from cohortloom.sources.code_files import parse_code_maps
 from cohortloom.sources.tables import Tables
 
@@ -33,3 +33,7 @@ class Terminology:
     @cached_property
     def diabetes_ingredients(self) -> DataFrame:
         return medications.diabetes_ingredients(self.drugs, self.code_maps)
+
+    @cached_property
+    def expert_labs(self) -> DataFrame:
+        return labs.expert_labs(self.code_maps)

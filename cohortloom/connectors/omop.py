@@ -235,7 +235,7 @@ class OmopSite:
 
     def _write_all_features(self, cells: DataFrame, persons: DataFrame, missing: float | None) -> DataFrame:
         persons = self.store.write("omop_persons", persons)
-        cells = cells.join(persons, PERSON, "left_semi")
+        cells = cells.join(persons.select(PERSON), PERSON)
         if self.options.mode == "model":
             cells = cells.unionByName(columns_to_cells(persons, PERSON, features.LABEL, ["outcome"]))
         cells = self.store.write("omop_cells", cells)

@@ -40,9 +40,9 @@ def canonical_phecode(text: Column) -> Column:
 
     The digits are handled as text, so no length of code is changed by rounding.
     """
-    number = r"\A0*([0-9]+)(?:\.([0-9]+?)0*)?\z"
-    whole, fraction = F.regexp_extract(text, number, 1), F.regexp_extract(text, number, 2)
-    return F.when(whole != "", F.concat_ws(".", whole, F.when(fraction == "", "0").otherwise(fraction)))
+    # The appended ".0" becomes the fraction of a whole number, and is left over after any other.
+    shortest = F.regexp_extract(F.concat(text, F.lit(".0")), r"\A0*([0-9]+\.[0-9]+?)0*(?:\.0)?\z", 1)
+    return F.nullif(shortest, F.lit(""))
 
 
 def joined_ingredients(names: Column) -> Column:

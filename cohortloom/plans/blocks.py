@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from cohortloom.clinical import PATIENT, diagnoses, domains, features, labs, medications
 from cohortloom.concurrency import together
+from cohortloom.operators.joins import with_listed
 from cohortloom.operators.reshape import to_cells
 from cohortloom.plans.study import Study
 from cohortloom.sources.store import Output
@@ -101,21 +102,16 @@ def lab_features(spark: SparkSession, source: Source, output: Output = None, **s
     Also stores the labs on the clinicians' list on their own, in long and in wide form.
     """
     study = Study(spark, source, output, [domains.LABS], **settings)
-    name = f"{study.settings.lab_summary}_value"
-    values = study.lab_values.withColumnRenamed("value", name)
-    expert = values.where("is_expert")
-    together(
-        spark,
-        partial(study.store.write, "expert_lab_values", expert),
-        partial(study.write_wide, "expert_labs", to_cells(expert, PATIENT, features.LAB, "concept_cd", name)),
-    )
-    return values
+    values = with_listed(study.lab_values, study.terminology.expert_labs, "is_expert")
+    expert = study.store.keep("expert_lab_values", lambda: values.where("is_expert").drop("is_expert"))
+    study.write_wide("expert_labs", to_cells(expert, PATIENT, features.LAB, "concept_cd", "value"))
+    return values.withColumnRenamed("value", f"{study.settings.lab_summary}_value")
 
 
 def expert_lab_coverage(spark: SparkSession, source: Source, output: Output = None, **settings) -> DataFrame:
     """Show for each lab on the clinicians' list how many results and patients the cohort's look-back has."""
     study = Study(spark, source, output, staged=(), **settings)
-    return labs.list_coverage(study.lab_results(), labs.expert_labs(study.terminology.code_maps))
+    return labs.list_coverage(study.lab_results(), study.terminology.expert_labs)
 
 
 def lab_unit_outliers(spark: SparkSession, source: Source, output: Output = None, **settings) -> DataFrame:

@@ -26,7 +26,7 @@ from cohortloom.clinical.features import TableVariant
 from cohortloom.clinical.terminology import Terminology
 from cohortloom.concurrency import map_together, together
 from cohortloom.functions.demographics import UNINFORMATIVE_CODES
-from cohortloom.operators.joins import with_listed
+from cohortloom.operators.joins import join_lookup
 from cohortloom.operators.reshape import columns_to_cells, to_cells
 from cohortloom.operators.sets import union_all
 from cohortloom.settings import StudySettings
@@ -157,18 +157,14 @@ class Study:
 
     @stored
     def lab_values(self) -> DataFrame:
-        """One ``value`` per patient and lab, and whether the lab ``is_expert``."""
-        expert = labs.expert_labs(self.terminology.code_maps)
-        results = self.lab_results()
-        if self.settings.clean_lab_units:
-            results = labs.without_unit_outliers(results)
-        summarise, value = {
-            "median": (labs.medians, "median_value"),
-            "mean": (labs.means, "mean_value"),
-            "latest": (labs.latest_results, "nval_num"),
-        }[self.settings.lab_summary]
-        values = summarise(results).select(PATIENT, "concept_cd", F.col(value).alias("value"))
-        return with_listed(values, expert, "is_expert")
+        """One ``value`` per patient and lab."""
+        return labs.feature_values(self.lab_results(), self.settings)
+
+    @stored
+    def expert_lab_values(self) -> DataFrame:
+        """The same for only the labs on the clinicians' list, which are all that most model tables take."""
+        results = join_lookup(self.lab_results(), self.terminology.expert_labs, "concept_cd", "left_semi")
+        return labs.feature_values(results, self.settings)
 
     @stored
     def body_measures(self) -> DataFrame:
@@ -207,13 +203,12 @@ class Study:
     def clinical_cells(self, variant: TableVariant = TableVariant()) -> DataFrame:
         """All medication, diagnosis and lab cells of a variant, before any support threshold."""
         diagnosis_table = "category_flags" if variant.icd_categories else "diagnosis_flags"
-        drugs, conditions, results = self.gather("medication_flags", diagnosis_table, "lab_values")
+        lab_table = "lab_values" if variant.all_labs else "expert_lab_values"
+        drugs, conditions, results = self.gather("medication_flags", diagnosis_table, lab_table)
         if variant.icd_categories:
             conditions = conditions.withColumnRenamed("category", "feature")
         elif not variant.z_codes:
             conditions = conditions.where(~F.col("is_z"))
-        if not variant.all_labs:
-            results = results.where("is_expert")
         blocks = (
             to_cells(drugs, PATIENT, features.MED, "ingredient"),
             to_cells(conditions, PATIENT, features.DX, "feature"),
@@ -255,7 +250,8 @@ class Study:
         def build() -> DataFrame:
             cells = self.feature_cells(variant)
             labels = columns_to_cells(self.cohort, PATIENT, features.LABEL, ["outcome"])
-            return cells.unionByName(labels).join(self.table_patients(variant), PATIENT, "left_semi")
+            # Spark would repeat a semi join for every block of the union.
+            return cells.unionByName(labels).join(self.table_patients(variant).select(PATIENT), PATIENT)
 
         return self.store.keep(f"model_cells/{variant.label}", build)
 

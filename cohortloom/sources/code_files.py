@@ -41,11 +41,10 @@ def parse_code_maps(lines: DataFrame) -> DataFrame:
     """
     file_name, line = F.col("file_name"), trimmed(F.col("line_text"))
     is_list, is_crosswalk = file_name.isin(*LIST_FILES), file_name == ICD9_TO_ICD10
-    fields = F.when(is_crosswalk, F.split(line, r"\|")).otherwise(F.split(line, ","))
-    second = F.get(fields, 1)
+    first, second = (F.split_part(line, F.when(is_crosswalk, "|").otherwise(","), F.lit(field)) for field in (1, 2))
     entries = lines.where(file_name.isin(*PHECODE_FILES, ICD9_TO_ICD10, *LIST_FILES)).select(
         "file_name",
-        F.when(is_list, line).otherwise(F.get(fields, 0)).alias("source_code"),
+        F.when(is_list, line).otherwise(first).alias("source_code"),
         F.when(is_crosswalk, second).when(~is_list, canonical_phecode(second)).alias("target_code"),
         F.when(file_name == ICD9_PHECODES_V2, -F.col("line_no")).otherwise(F.col("line_no")).alias("priority"),
     )

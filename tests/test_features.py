@@ -157,7 +157,7 @@ def test_the_wide_model_table_is_its_cells_with_gaps_filled(spark, data, output)
 
 def test_writing_a_variant_reuses_the_blocks_and_leaves_other_variants_alone(spark, data, output):
     def files():
-        return {*output.glob("wide/model_table/core/*.parquet"), *output.glob("lab_values/*.parquet")}
+        return {*output.glob("wide/model_table/core/*.parquet"), *output.glob("expert_lab_values/*.parquet")}
 
     model_tables.model_table(spark, data, output, variant="core")
     before = files()

@@ -28,7 +28,7 @@ def test_zip_codes_lose_their_extension_and_regain_a_leading_zero(check):
 def test_phecodes_take_their_shortest_spelling(check):
     numbers = {"041": "41.0", "269.30": "269.3", "000": "0.0", "100": "100.0", "1.000": "1.0", "0.05": "0.05"}
     long = {"12345678901234567890.12345678901234567890": "12345678901234567890.1234567890123456789"}
-    others = dict.fromkeys(["phecode", "", "1.", ".5", "1e3", " 41", "41\n", None])
+    others = dict.fromkeys(["phecode", "", "1.", ".5", "1e3", "1.2.0", " 41", "41\n", None])
     check(codes.canonical_phecode, "string", numbers | long | others)
 
 
