@@ -142,7 +142,7 @@ def patient_records(
 def with_concept_name(rows: DataFrame, concepts: DataFrame, name: str) -> DataFrame:
     """Keep the rows whose code is a known concept, and add the name at the code's first path as column ``name``."""
     names = concepts.groupBy("concept_cd").agg(F.min_by("name_char", "concept_path").alias(name))
-    columns = rows.columns
+    columns = list(rows.columns)
     columns.insert(columns.index("concept_cd") + 1, name)
     return join_lookup(rows, names, "concept_cd").select(*columns)
 

@@ -27,7 +27,8 @@ from cohortloom.sources.wide import write_wide
 
 PERSON = "person_id"
 CLINICAL_TABLES = ("omop_measurement", "omop_condition", "omop_drug")
-DRUG_METHODS = ("code", "name")
+# The ways to an ingredient, each with the column that it starts from.
+DRUG_METHODS = {"code": "concept_code", "name": "ancestor_drug_concept_name"}
 # Stands for a missing measurement where a site asks for a table without gaps.
 MISSING = -10.0
 # The export has no gender, so sex stands in for it in the risk model's features.
@@ -108,6 +109,7 @@ class OmopSite:
         self.store = Store(spark, output)
 
     def demographics(self) -> DataFrame:
+        """Each person's labels and age as the model's codes."""
         codes = (code_for_label(attribute).alias(attribute) for attribute in LABEL_CODES)
         return self.tables["omop_person"].select(PERSON, *codes, age_group(F.col("age_at_index")).alias("age_group"))
 
@@ -117,6 +119,13 @@ class OmopSite:
         located = join_lookup(persons, social.census_indicators(self.shared["zcta_cvs"]), "zip5", "left")
         return located.select(PERSON, "zip5", *social.COMMUNITY_COLUMNS)
 
+    def community(self) -> DataFrame:
+        """Each person's community indicators, from the census or from the site's own file."""
+        if self.options.community == "census":
+            return self.census()
+        means = (F.avg(name).alias(name) for name in social.COMMUNITY_COLUMNS)
+        return self.tables["omop_cvs"].groupBy(PERSON).agg(*means)
+
     def vital_rows(self) -> DataFrame:
         """The measurements of vital signs, with their ``vital``, ``unit`` and whether that unit is ``allowed``."""
         is_vital = {vital: _has_code(codes) for vital, codes in VITAL_CODES.items()}
@@ -155,15 +164,16 @@ class OmopSite:
 
     def ingredients(self, method: str) -> DataFrame:
         """Each person's distinct ingredients, derived from the drugs' codes or from their names."""
-        drugs = self.tables["omop_drug"]
+        source = DRUG_METHODS[method]
+        drugs = self.tables["omop_drug"].where(F.col(source).isNotNull())
         if method == "code":
-            named = medications.with_ingredient(drugs, self.terminology.drugs, code="concept_code")
+            named = medications.with_ingredient(drugs, self.terminology.drugs, code=source)
         else:
-            named = drugs.withColumn("ingredient", ingredient_from_name(F.col("ancestor_drug_concept_name")))
-        source = "concept_code" if method == "code" else "ancestor_drug_concept_name"
-        return medications.ingredient_flags(named.where(F.col(source).isNotNull()), PERSON)
+            named = drugs.withColumn("ingredient", ingredient_from_name(F.col(source)))
+        return medications.ingredient_flags(named, PERSON)
 
     def diagnosis_flags(self) -> DataFrame:
+        """Each person's distinct phecode features."""
         code = F.concat("vocabulary_id", F.lit(":"), "concept_code").alias("concept_cd")
         conditions = self.tables["omop_condition"].select(PERSON, code).where(F.col("concept_cd").isNotNull())
         mapped = diagnoses.with_phecode_feature(conditions, self.terminology.icd_lookup)
@@ -171,7 +181,6 @@ class OmopSite:
 
     def domains(self) -> dict[str, DataFrame]:
         """Each domain of the export as feature cells."""
-        community = self.census() if self.options.community == "census" else self.tables["omop_cvs"]
         demographics = self.demographics()
         if self.options.feature_set == "fixed":
             demographics = demographics.withColumn("gender_cd", recode(F.col("sex_cd"), GENDER_BY_SEX))
@@ -180,7 +189,7 @@ class OmopSite:
             "diagnoses": to_cells(self.diagnosis_flags(), PERSON, features.DX, "feature"),
             "labs": to_cells(self.lab_medians(), PERSON, features.LAB, "concept_cd", "median_value"),
             "vitals": features.vital_cells(*self.body_and_pressure(), PERSON),
-            "community": columns_to_cells(community, PERSON, features.COMMUNITY, social.COMMUNITY_COLUMNS),
+            "community": columns_to_cells(self.community(), PERSON, features.COMMUNITY, social.COMMUNITY_COLUMNS),
             "demographics": features.demographic_cells(demographics, PERSON),
         }
 

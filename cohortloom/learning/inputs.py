@@ -6,8 +6,10 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
+import numpy as np
 from pyspark.ml import Transformer
-from pyspark.ml.feature import SQLTransformer, VectorAssembler
+from pyspark.ml.feature import SQLTransformer, VectorAssembler, VectorSlicer
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,7 +18,9 @@ from cohortloom.clinical.features import MISSING
 from cohortloom.operators.reshape import Feature, sparse_vectors
 from cohortloom.sources.scratch import materialize
 
+# The column that a classifier reads, and the one in which a table brings its features already assembled.
 VECTOR = "features"
+ALL_FEATURES = "all_features"
 
 
 @dataclass(frozen=True)
@@ -46,7 +50,7 @@ def measure_scales(frame: DataFrame, columns: Sequence[str]) -> dict[str, Scale]
 
 @dataclass(frozen=True)
 class Inputs:
-    """A named set of features: separate columns or, if ``assembled``, the entries of the column ``VECTOR``."""
+    """A named set of features: separate columns or, if ``assembled``, the entries of ``ALL_FEATURES``."""
 
     name: str
     features: tuple[str, ...]
@@ -54,20 +58,18 @@ class Inputs:
 
     @property
     def columns(self) -> tuple[str, ...]:
-        return (VECTOR,) if self.assembled else self.features
+        return (ALL_FEATURES,) if self.assembled else self.features
 
     def without(self, name: str, dropped: Sequence[str]) -> Inputs:
         """The same columns, less the ``dropped`` ones."""
         return Inputs(name, tuple(feature for feature in self.features if feature not in dropped))
 
     def preparation(self, train: DataFrame, standardise: bool) -> list[Transformer]:
-        """The pipeline stages that make the vector.
+        """The pipeline stages that make the vector from separate columns.
 
         A linear model gets standard scores, with gaps at 0. Trees get the values as they are, with gaps at a value
         below all real ones, so that they can learn what a gap means.
         """
-        if self.assembled:
-            return []
         scales = measure_scales(train, self.features) if standardise else {}
         gap = 0.0 if standardise else MISSING
         values = {name: scales[name].standardised(name) if name in scales else name for name in self.features}
@@ -78,8 +80,21 @@ class Inputs:
         ]
 
 
+def splittable_entries(train: DataFrame, leaf_share: float) -> VectorSlicer:
+    """A stage that narrows an assembled vector to the entries on which a tree with balanced outcomes can split.
+
+    One side of every split holds only patients who have the feature. If they weigh less than the ``leaf_share``
+    that a leaf needs, the feature is of no use. Spark's trees hold all inputs of all rows in memory, so leaving
+    those out keeps the cost from growing with the number of rare codes.
+    """
+    present = train.groupBy("outcome").agg(Summarizer.numNonZeros(F.col(ALL_FEATURES)), F.count("*")).collect()
+    weight_shares = sum(patients.toArray() / total for _, patients, total in present) / 2
+    usable = np.flatnonzero(weight_shares >= leaf_share).tolist()
+    return VectorSlicer(inputCol=ALL_FEATURES, outputCol=VECTOR, indices=usable or [0])
+
+
 class VectorTable(NamedTuple):
-    """Patients with a ``VECTOR`` column, and the features that its entries stand for."""
+    """Patients with the vector ``ALL_FEATURES``, and the features that its entries stand for."""
 
     rows: DataFrame
     inputs: Inputs
@@ -94,4 +109,5 @@ def tree_vectors(name: str, patients: DataFrame, cells: DataFrame, features: Seq
     """
     shifted = cells.withColumn("value", F.col("value") - MISSING)
     inputs = Inputs(name, tuple(f"{feature.block}:{feature.name}" for feature in features), assembled=True)
-    return VectorTable(materialize(sparse_vectors(shifted, patients, PATIENT, features, VECTOR)), inputs, features)
+    rows = materialize(sparse_vectors(shifted, patients, PATIENT, features, ALL_FEATURES))
+    return VectorTable(rows, inputs, features)

@@ -8,7 +8,8 @@ import math
 from collections.abc import Mapping
 from dataclasses import asdict, dataclass, field
 
-from pyspark.ml import Estimator, Pipeline, PipelineModel
+import numpy as np
+from pyspark.ml import Estimator, Model, Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
@@ -18,7 +19,7 @@ from cohortloom.clinical import PATIENT
 from cohortloom.concurrency import MAX_THREADS
 from cohortloom.functions import rates
 from cohortloom.functions.logic import recode
-from cohortloom.learning.inputs import VECTOR, Inputs
+from cohortloom.learning.inputs import VECTOR, Inputs, splittable_entries
 from cohortloom.sources.formats import require_columns
 from cohortloom.sources.locations import Location
 
@@ -45,6 +46,11 @@ class Learner:
     def using(self, **settings: object) -> Learner:
         return Learner(self.kind, {**self.settings, **settings})
 
+    @property
+    def leaf_share(self) -> float:
+        """The least share of the total weight that a leaf must hold."""
+        return self.settings.get("minWeightFractionPerNode", 0.0)
+
     def estimator(self, rows: int, seed: int) -> Estimator:
         settings = dict(self.settings, featuresCol=VECTOR, labelCol="outcome", weightCol="weight")
         if self.kind == "logistic":
@@ -62,11 +68,13 @@ BOOSTING = {
     "stepSize": 0.15,
     "featureSubsetStrategy": "onethird",
     "minInstancesPerNode": 30,
+    "minWeightFractionPerNode": 0.005,
     "maxBins": 64,
 }
+FOREST = {"numTrees": 50, "maxDepth": 8, "minInstancesPerNode": 5, "minWeightFractionPerNode": 0.001}
 LEARNERS = {
     "boosted": Learner("boosted", BOOSTING),
-    "forest": Learner("forest", {"numTrees": 50, "maxDepth": 8, "minInstancesPerNode": 5}),
+    "forest": Learner("forest", FOREST),
     "logistic": Learner("logistic", {"c": 1.0, "maxIter": 600, "tol": 1e-7}),
 }
 
@@ -86,7 +94,7 @@ class RiskModel:
         return f"{self.learner.kind}_{self.inputs.name}"
 
     @property
-    def classifier(self):
+    def classifier(self) -> Model:
         return self.pipeline.stages[-1]
 
     def prepare(self, frame: DataFrame) -> DataFrame:
@@ -104,9 +112,11 @@ class RiskModel:
 
     def importances(self) -> list[float]:
         """A tree model's own measure of each feature. They sum to 1 unless no tree splits."""
-        if self.pipeline is None:
-            return [0.0] * len(self.inputs.features)
-        return self.classifier.featureImportances.toArray().tolist()
+        importances = np.zeros(len(self.inputs.features))
+        if self.pipeline is not None:
+            offered = self.pipeline.stages[0].getIndices() if self.inputs.assembled else slice(None)
+            importances[offered] = self.classifier.featureImportances.toArray()
+        return importances.tolist()
 
     def save(self, folder: Location) -> None:
         """Store the pipeline, which any Spark application can load, with a description that names its features."""
@@ -146,32 +156,35 @@ def fit(learner: Learner, train: DataFrame, inputs: Inputs, seed: int = 42) -> R
     if len(counts) < 2:
         log.warning("the %s model is constant: its %d train patients lack an outcome", learner.kind, rows)
         return RiskModel(learner, inputs, rows, counts.get(1, 0), None)
+    if inputs.assembled:
+        preparation = [splittable_entries(train, learner.leaf_share)]
+        width = len(preparation[0].getIndices())
+    else:
+        preparation = inputs.preparation(train, standardise=learner.kind == "logistic")
+        width = len(inputs.features)
     # Declaring the two classes spares a pass to find them.
     label = F.col("outcome").alias("outcome", metadata={"ml_attr": {"type": "nominal", "num_vals": 2}})
     # A fixed layout makes the learners' own sampling independent of how the rows arrived.
     arranged = (
         train.select(PATIENT, label, balanced_weight(counts).alias("weight"), *inputs.columns)
-        .repartition(_training_tasks(train, rows, inputs), PATIENT)
+        .repartition(_training_tasks(train, rows * (width + ROW_OVERHEAD)), PATIENT)
         .sortWithinPartitions(PATIENT)
     )
-    preparation = inputs.preparation(train, standardise=learner.kind == "logistic")
     pipeline = Pipeline(stages=[*preparation, learner.estimator(rows, seed)]).fit(arranged)
     return RiskModel(learner, inputs, rows, counts[1], pipeline)
 
 
-def concurrent_fits(train: DataFrame, inputs: Inputs) -> int:
+def concurrent_fits(learner: Learner, train: DataFrame, inputs: Inputs) -> int:
     """How many models of this size to fit at once: as many as the executors have memory for.
 
     A fit is a long series of short jobs, so a single one leaves most of a cluster waiting.
     """
+    used = splittable_entries(train, learner.leaf_share).getIndices() if inputs.assembled else inputs.features
+    values = max(train.count(), 1) * (len(used) + ROW_OVERHEAD)
     room = train.sparkSession.sparkContext.defaultParallelism * MAX_VALUES_PER_TASK
-    return max(1, min(MAX_THREADS, room // _training_values(max(train.count(), 1), inputs)))
+    return max(1, min(MAX_THREADS, room // values))
 
 
-def _training_tasks(train: DataFrame, rows: int, inputs: Inputs) -> int:
-    values, cores = _training_values(rows, inputs), train.sparkSession.sparkContext.defaultParallelism
+def _training_tasks(train: DataFrame, values: int) -> int:
+    cores = train.sparkSession.sparkContext.defaultParallelism
     return max(min(cores, values // MIN_VALUES_PER_TASK), math.ceil(values / MAX_VALUES_PER_TASK))
-
-
-def _training_values(rows: int, inputs: Inputs) -> int:
-    return rows * (len(inputs.features) + ROW_OVERHEAD)

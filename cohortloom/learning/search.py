@@ -62,7 +62,7 @@ def run_trials(
         model = fit(learners[position], train, inputs, seed)
         return Trial(position + 1, learners[position], *confusion_counts(model.score(validation), []).first())
 
-    return map_together(train.sparkSession, run, range(len(learners)), concurrent_fits(train, inputs))
+    return map_together(train.sparkSession, run, range(len(learners)), concurrent_fits(learners[0], train, inputs))
 
 
 def best_trial(trials: list[Trial]) -> Trial:

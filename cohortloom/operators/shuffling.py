@@ -12,9 +12,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortloom.operators.running import with_rank
+from cohortloom.operators.sizing import task_count
 
 TRAIN, TEST = "train", "test"
-ROWS_PER_CYCLE = 50_000
+ROWS_PER_CYCLE = 5_000
 
 
 def stratified_split(frame: DataFrame, key: str, stratum: str, test_fraction: float, seed: int) -> DataFrame:
@@ -36,9 +37,11 @@ def with_shuffled(frame: DataFrame, key: str, value: Column, name: str, rows: in
     The rows are dealt at random into cycles of bounded size, in which each takes the value of the next. That needs
     one shuffle and no join, and every other row is equally likely to be the giver.
     """
-    cycle = F.pmod(_random(key, "cycle", seed), F.lit(max(1, math.ceil(rows / ROWS_PER_CYCLE))))
+    cycles = max(1, math.ceil(rows / ROWS_PER_CYCLE))
+    dealt = frame.withColumns({"cycle": F.pmod(_random(key, "cycle", seed), F.lit(cycles)), name: value})
+    # Model work follows on these rows, so their small size must not merge them into one task.
+    given = dealt.repartition(min(cycles, task_count(frame)), "cycle")
     order = Window.partitionBy("cycle").orderBy(_random(key, "place", seed), key)
-    given = frame.withColumns({"cycle": cycle, name: value})
     return given.withColumn(name, F.coalesce(F.lead(name).over(order), F.first(name).over(order))).drop("cycle")
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import asdict
 from functools import partial
 
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from cohortloom.clinical import PATIENT, features, population
 from cohortloom.clinical.features import TableVariant
-from cohortloom.concurrency import together
+from cohortloom.concurrency import Result, map_together, together
 from cohortloom.functions.demographics import or_unknown
 from cohortloom.functions.logic import any_of
 from cohortloom.learning import models
@@ -132,6 +132,11 @@ class ModelStudy(Study):
         """Boosted trees on selected features, fitted on the train patients who have none of the given flags."""
         return models.fit(self.learner("boosted"), train_rows(self.training_table, without), inputs, self.seed)
 
+    def side_by_side(self, experiment: Callable[[str], Result], names: Iterable[str]) -> list[Result]:
+        """Run experiments that each fit a model on the training table, as many at once as there is memory for."""
+        threads = models.concurrent_fits(self.learner("boosted"), self.training_table, SELECTED)
+        return map_together(self.spark, experiment, names, threads)
+
     def save(self, model: RiskModel, suffix: str = "") -> Location:
         """Save the model under a name that tells its learner and feature set."""
         folder = self.store.folder / f"models/{model.name}{suffix}"

@@ -6,6 +6,8 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+ROCKSDB_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -13,6 +15,8 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # Keeps the per-patient state of streams on disk rather than on the heap.
+    "spark.sql.streaming.stateStore.providerClass": ROCKSDB_STATE,
     # A study compiles more than the default 100 classes, and its steps repeat many of them.
     "spark.sql.codegen.cache.maxEntries": "1000",
     # Without isolation, compiling a class does not look up each name over the network.

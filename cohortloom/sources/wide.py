@@ -63,8 +63,8 @@ def _write_column_wise(
     empty.parquet(str(folder), mode="overwrite")
 
     # The number of tasks is explicit because the sparse rows' size understates the work of widening them.
-    spread = cells.repartition(task_count(cells), key)
-    sparse = sparse_rows(spread, rows.repartition(task_count(cells), key), key, [c.feature for c in columns])
+    tasks, features = task_count(cells), [column.feature for column in columns]
+    sparse = sparse_rows(cells.repartition(tasks, key), rows.repartition(tasks, key), key, features)
     writer = _partition_writer(folder.absolute(), to_arrow_schema(schema), [column.fill for column in columns])
     sparse.mapInArrow(writer, "nothing int").write.format("noop").mode("append").save()
     (folder / "_SUCCESS").touch()

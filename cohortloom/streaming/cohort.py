@@ -5,7 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from cohortloom.clinical import PATIENT
-from cohortloom.clinical.cohort import EVIDENCE_DATES, admitted, diabetes_evidence, merge_evidence, screen_patients
+from cohortloom.clinical.cohort import (
+    EVIDENCE_DATES,
+    admitted,
+    diabetes_evidence,
+    distinct_index_visits,
+    merge_evidence,
+    screen_patients,
+)
 from cohortloom.settings import StudySettings
 from cohortloom.sources.keyed import DEFAULT_BUCKETS, KeyedTable
 from cohortloom.sources.literals import literal_table
@@ -45,7 +52,7 @@ class LabelTable:
 
     def _label_again(self, evidence: DataFrame, version: int | None = None) -> None:
         """Label the patients in ``evidence``, which must hold all that is known of them."""
-        visits = self.index_visits.join(evidence, PATIENT, "left_semi")
+        visits = distinct_index_visits(self.index_visits).join(evidence, PATIENT, "left_semi")
         self.table.replace(evidence, self._label(visits, evidence), version)
 
     def _label(self, visits: DataFrame, evidence: DataFrame) -> DataFrame:

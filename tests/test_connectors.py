@@ -55,7 +55,7 @@ def site(tmp_path):
             measurement(1, "LOINC:2345-7", 100.0, "mg/dL"),
         ],
         omop_drug=[drug(1, None, "Aspirin"), drug(2, None, "aspirin"), drug(3, "10", "metformin")],
-        omop_cvs=[{"person_id": 2, "acs_medhhincome": 7.0}],
+        omop_cvs=[{"person_id": 2, "acs_medhhincome": income} for income in (6.0, 8.0)],
         rx_ingredient=[{"rxcui": "10", "ingredients": ["metformin"]}],
         code_file_line=code_lines(diabetes_drugs=["10"]),
         zcta_cvs=[

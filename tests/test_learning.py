@@ -8,8 +8,8 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from cohortloom.learning import comparison, explanations, search, shadows, shapley
-from cohortloom.learning.inputs import Inputs, tree_vectors
+from cohortloom.learning import comparison, explanations, models, search, shadows, shapley
+from cohortloom.learning.inputs import Inputs, splittable_entries, tree_vectors
 from cohortloom.learning.models import LEARNERS, Learner, RiskModel, fit
 from cohortloom.operators.reshape import Feature, columns_to_cells
 from cohortloom.sources.formats import MissingColumnsError
@@ -146,6 +146,22 @@ def test_tree_contributions_equal_shapley_values_from_all_coalitions(spark, tabl
         np.testing.assert_allclose(contributions, [shapley_value(owner, name) for name in names], atol=1e-9)
 
 
+def test_leaving_out_features_too_rare_for_a_leaf_changes_no_score(table, monkeypatch):
+    names = ["telling_but_rare", *INPUTS.features]
+    with_rare = table.withColumn(names[0], F.when((F.col("patient_num") < 60) & (F.col("outcome") == 1), 1))
+    cells = columns_to_cells(with_rare, "patient_num", "lab", names)
+    vectors = tree_vectors("all", table.select("patient_num", "outcome"), cells, [Feature("lab", n) for n in names])
+    learner = FEW_TREES.using(minWeightFractionPerNode=0.05, minInstancesPerNode=1)
+    narrowed = fit(learner, vectors.rows, vectors.inputs)
+
+    monkeypatch.setattr(models, "splittable_entries", lambda train, share: splittable_entries(train, 0.0))
+    complete = fit(learner, vectors.rows, vectors.inputs)
+    assert (narrowed.classifier.numFeatures, complete.classifier.numFeatures) == (4, 6)
+    assert narrowed.importances() == pytest.approx(complete.importances())
+    scores = [model.score(vectors.rows).select("patient_num", "probability") for model in (narrowed, complete)]
+    assert rows_of(scores[0]) == rows_of(scores[1])
+
+
 def test_shadow_selection_confirms_signal_and_rejects_constants(table):
     features = [Feature("lab", name) for name in INPUTS.features]
     cells = columns_to_cells(table, "patient_num", "lab", INPUTS.features)
