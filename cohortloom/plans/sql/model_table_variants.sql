@@ -19,7 +19,7 @@ WITH kept AS (
     SELECT 'screening', patient_num, block, feature
     FROM model_table WHERE patient_num IN (SELECT patient_num FROM cohort_facts WHERE is_screening)
     UNION ALL
-    SELECT 'screening', patient_num, 'screening', concept_cd || '_' || answer
+    SELECT 'screening', patient_num, 'screening', concept_cd || '_' || if(answer = 0, 0, answer)
     FROM screening_answers SEMI JOIN model_table USING (patient_num)
 )
 SELECT variant, block, count(DISTINCT patient_num) AS n_patients, count(DISTINCT feature) AS n_features,

@@ -31,6 +31,12 @@ LOOSE_COLUMNS = {
     "omop_drug": ("concept_code", "ancestor_drug_concept_name"),
 }
 KEYED_TABLES = ("patient_dimension", "concept_dimension", "rx_ingredient", "omop_person")
+# Deliberately corrupted values by type, made up for the tests.
+AWKWARD = {
+    "string": ["", " ", "a\r\n", ":", "/", '`"', "(none)", "UNK", "é", "É", "𝒳", "outcome", "LOINC:", "ICD9CM"],
+    "double": [0.0, -0.0, -100.0, 6.5, 9.0, 65.0, 1e6],
+    "array<string>": [[], [None], [""], ["bmi"]],
+}
 
 
 def at(text: str) -> datetime:
@@ -72,12 +78,14 @@ def read_tables(folder: Path) -> dict[str, list[dict]]:
 
 
 def write_roughened(source: Path, folder: Path) -> Path:
-    """A copy of the tables in shuffled order, with nulls and repeated rows wherever the schemas allow them."""
+    """A shuffled copy of the tables with nulls, awkward values and repeated rows wherever the schemas allow them."""
     chance, tables = random.Random(7), read_tables(source)
     for name, rows in tables.items():
         loose = SCHEMAS[name].names[1:] if name in KEYED_TABLES else LOOSE_COLUMNS.get(name, ())
+        awkward = {column: AWKWARD.get(SCHEMAS[name][column].dataType.simpleString(), [None]) for column in loose}
         for row in rows:
             row.update({column: None for column in loose if chance.random() < 0.05})
+            row.update({column: chance.choice(awkward[column]) for column in loose if chance.random() < 0.03})
         if name in LOOSE_COLUMNS:
             rows += chance.sample(rows, len(rows) // 10)
         chance.shuffle(rows)
