@@ -25,6 +25,7 @@ def parse_option(text: str) -> tuple[str, object]:
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """A parser with one subcommand per job."""
     parser = argparse.ArgumentParser(prog="cohortloom", description=__doc__)
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in JOBS.items():
@@ -42,6 +43,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run the job that the arguments name, store its result if there is an output folder, and print its start."""
     arguments = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("cohortloom").setLevel(logging.INFO if arguments.verbose else logging.WARNING)

@@ -52,6 +52,7 @@ def with_phecode_feature(rows: DataFrame, lookup: DataFrame) -> DataFrame:
 
 
 def is_z_feature(feature: Column) -> Column:
+    """Whether a phecode feature stems from a Z code."""
     return feature.startswith(Z_PREFIX)
 
 
@@ -80,6 +81,7 @@ def with_category(rows: DataFrame, lookup: DataFrame, length: int = 3) -> DataFr
 
 
 def category_flags(categorised: DataFrame, key: str) -> DataFrame:
+    """The distinct non-empty categories of each patient."""
     return categorised.where(F.col("category") != "").select(key, "category").distinct()
 
 

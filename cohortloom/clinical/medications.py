@@ -30,6 +30,7 @@ def with_ingredient(rows: DataFrame, drugs: DataFrame, code: str = "concept_cd")
 
 
 def ingredient_flags(rows: DataFrame, key: str) -> DataFrame:
+    """The distinct ingredients of each patient."""
     return rows.select(key, "ingredient").distinct()
 
 
@@ -57,6 +58,7 @@ def diabetes_ingredients(drugs: DataFrame, code_maps: DataFrame) -> DataFrame:
 
 
 def only_ingredients(rows: DataFrame, ingredients: DataFrame) -> DataFrame:
+    """The rows whose whole ingredient is among the given ones; being part of a combination is not enough."""
     return join_lookup(rows, ingredients, "ingredient", "left_semi")
 
 

@@ -41,6 +41,7 @@ def is_plausible(vital: Column, value: Column) -> Column:
 
 
 def pounds(kilograms: Column) -> Column:
+    """A weight in the unit that the model uses."""
     return kilograms * POUNDS_PER_KG
 
 

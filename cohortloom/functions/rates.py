@@ -26,6 +26,7 @@ RATES = {
 
 
 def total(cells: Sequence[str] = CONFUSION) -> Column:
+    """The sum of the given cells, by default of the whole matrix."""
     return sum_of(map(F.col, cells))
 
 
@@ -36,10 +37,12 @@ def rate(name: str) -> Column:
 
 
 def rates_or_null(*names: str) -> list[Column]:
+    """A column for each named rate, null where it is undefined."""
     return [rate(name).alias(name) for name in names]
 
 
 def rates_or_zero(*names: str) -> list[Column]:
+    """A column for each named rate, 0 where it is undefined."""
     return [F.coalesce(rate(name), F.lit(0.0)).alias(name) for name in names]
 
 
@@ -54,6 +57,7 @@ def error_class(prediction: Column, outcome: Column) -> Column:
 
 
 def mean_probability(probabilities: Sequence[Column]) -> Column:
+    """The mean of several models' probabilities."""
     return sum_of(probabilities) / len(probabilities)
 
 

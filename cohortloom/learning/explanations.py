@@ -44,6 +44,7 @@ def linear_contributions(model: RiskModel, patients: DataFrame) -> DataFrame:
 
 
 def no_contributions(patients: DataFrame) -> DataFrame:
+    """The empty result for a model that has nothing to explain."""
     return literal_table(patients.sparkSession, [], f"{PATIENT} long, contributions array<double>")
 
 

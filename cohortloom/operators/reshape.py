@@ -22,6 +22,8 @@ MAX_FEATURES = 50_000
 
 
 class Feature(NamedTuple):
+    """A feature, identified by its name within a block."""
+
     block: str
     name: str
 

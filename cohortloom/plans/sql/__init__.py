@@ -20,6 +20,7 @@ def definition(name: str) -> str:
 
 
 def defined_names() -> list[str]:
+    """The names of all queries: those of jobs, and the intermediate results that they share."""
     files = resources.files(__name__).iterdir()
     return sorted(file.name.removesuffix(".sql") for file in files if file.name.endswith(".sql"))
 

@@ -1,4 +1,7 @@
-"""Jobs that keep stored tables current. Run again with the same output folder, each goes on where it stopped."""
+"""Jobs that keep stored tables current. Run again with the same output folder, each goes on where it stopped.
+
+Only facts may arrive between runs. New index visits, patient rows or settings need a new output folder.
+"""
 
 from __future__ import annotations
 

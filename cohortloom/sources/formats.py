@@ -30,6 +30,7 @@ def require_columns(present: Iterable[str], required: Iterable[str], what: str)
 
 
 def require_format(file_format: str) -> None:
+    """Fail unless the jobs can read and write the format."""
     if file_format not in FILE_FORMATS:
         raise ValueError(f"file format must be one of {', '.join(FILE_FORMATS)}, not {file_format!r}")
 
