@@ -28,6 +28,10 @@ class Location:
         uri = self._system.makeQualified(self._path).toUri()
         return uri.getScheme(), uri.getAuthority() or "", uri.getPath()
 
+    def uri(self) -> str:
+        """The path with its scheme, so that it means the same on every machine."""
+        return self._system.makeQualified(self._path).toUri().toString()
+
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
@@ -54,16 +58,29 @@ class Location:
         with closing(self._system.open(self._path)) as stream:
             return bytes(stream.readAllBytes()).decode()
 
+    def read_tail(self, size: int) -> bytes:
+        """The last ``size`` bytes of a file, or all of a shorter one."""
+        with closing(self._system.open(self._path)) as stream:
+            stream.seek(max(self._system.getFileStatus(self._path).getLen() - size, 0))
+            return bytes(stream.readAllBytes())
+
     def create_text(self, text: str) -> None:
+        self.create_bytes(text.encode())
+
+    def create_bytes(self, content: bytes) -> None:
         """Create a small file that readers see either whole or not at all. The file must not exist yet."""
         if self.exists():
             raise FileExistsError(self._text)
         draft = self._path.suffix(f".{uuid.uuid4().hex}.draft")
         with closing(self._system.create(draft, False)) as stream:
-            stream.write(bytearray(text.encode()))
+            stream.write(bytearray(content))
         if not self._system.rename(draft, self._path):
             raise OSError(f"could not create {self._text}")
 
+    def rename(self, target: Location) -> None:
+        if not self._system.rename(self._path, target._path):
+            raise OSError(f"could not rename {self._text} to {target}")
+
     def delete(self) -> None:
         self._system.delete(self._path, True)
 
