@@ -15,6 +15,7 @@ SINGLE_SORT_SHARE = 1 / 8
 
 SLICE = "_slice"
 PIECE = "_piece"
+ONE = "_one"
 
 
 def running_totals(
@@ -47,8 +48,8 @@ def running_totals(
 
 def with_rank(frame: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """Add each row's ``rank`` within its group, from 1, and the ``group_size``."""
-    counted = running_totals(frame.withColumn("row", F.lit(1)), keys, order, ["row"])
-    return counted.drop("row").withColumnsRenamed({"running_row": "rank", "total_row": "group_size"})
+    counted = running_totals(frame.withColumn(ONE, F.lit(1)), keys, order, [ONE])
+    return counted.drop(ONE).withColumnsRenamed({f"running_{ONE}": "rank", f"total_{ONE}": "group_size"})
 
 
 def _windowed(
