@@ -17,9 +17,6 @@ from pyspark.sql.types import DataType, StructField, StructType
 from cohortloom.operators.sets import stacked
 from cohortloom.sources.literals import literal_table
 
-# The names of a wide table's columns are part of its plan, so their number must be limited.
-MAX_FEATURES = 50_000
-
 
 class Feature(NamedTuple):
     """A feature, identified by its name within a block."""
@@ -60,11 +57,8 @@ def one_hot_cells(frame: DataFrame, key: str, block: str, columns: Iterable[str]
 
 
 def list_features(cells: DataFrame) -> list[Feature]:
-    """All features that have a cell, in order. Fails if there are too many for a wide table."""
-    found = cells.select("block", "feature").distinct().orderBy("block", "feature").limit(MAX_FEATURES + 1).collect()
-    if len(found) > MAX_FEATURES:
-        raise ValueError(f"more than {MAX_FEATURES} features: raise the support threshold or use the long table")
-    return [Feature(*row) for row in found]
+    """All features that have a cell, in order. There are no more of them than distinct codes."""
+    return sorted(Feature(*row) for row in cells.select("block", "feature").distinct().collect())
 
 
 def distinct_names(wanted: Iterable[str], taken: Iterable[str] = ()) -> list[str]:

@@ -1,37 +1,28 @@
 """Writing tables with one column per feature.
 
-Spark's Parquet writer goes row by row and slows down sharply once a row has more columns than the processor's
-cache has room for. Tables that wide are shuffled in sparse form instead, and each task encodes its own rows
-column by column with Arrow. Either way the result is an ordinary folder of Parquet files.
+The cells are shuffled once, in sparse form. Each task widens its own rows, and Spark's writer commits the table.
 """
 
 from __future__ import annotations
 
-import uuid
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.parquet as pq
-from pyarrow.fs import FileSystem
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructField, StructType
 
-from cohortloom.operators.reshape import FeatureColumn, pivot_cells, sparse_rows
+from cohortloom.operators.reshape import FeatureColumn, sparse_rows
 from cohortloom.operators.sizing import task_count
-from cohortloom.sources.literals import literal_table
+from cohortloom.shipping import ship_package
+from cohortloom.sources.scratch import materialize
 from cohortloom.sources.store import Store
 
-MAX_ROW_WISE_COLUMNS = 100
-# Mostly constant columns come out smaller, and three times faster, when compressed as they are.
-ENCODING = {"use_dictionary": False, "compression": "zstd", "store_schema": False}
-
-# The file systems that Arrow reaches from the executors. Object stores ("s3a", "gs") can be added where the
-# executors' environment, and not only Hadoop's configuration, holds the credentials; "hdfs" needs libhdfs.
-ARROW_SCHEMES_SETTING = "spark.cohortloom.arrowFileSystems"
-ARROW_SCHEMES = "file"
+# Neither Spark nor most other readers cope with tables that are much wider.
+GROUP_COLUMNS = 10_000
+VALUES_PER_BATCH = 4_000_000
 
 
 def write_wide(
@@ -42,63 +33,49 @@ def write_wide(
     key: str,
     columns: Sequence[FeatureColumn],
     file_format: str = "parquet",
+    group_columns: int = GROUP_COLUMNS,
 ) -> None:
-    """Store ``rows``, which has one row per key, widened by the feature ``columns`` that ``cells`` fill."""
-    scheme, _, _ = store.folder.absolute()
-    reachable = scheme in store.spark.conf.get(ARROW_SCHEMES_SETTING, ARROW_SCHEMES).split(",")
-    if file_format == "parquet" and reachable and len(columns) > MAX_ROW_WISE_COLUMNS:
-        _write_column_wise(store, name, cells, rows, key, columns)
-    else:
-        store.write(name, pivot_cells(cells, rows, key, columns), file_format)
-
-
-def _write_column_wise(
-    store: Store, name: str, cells: DataFrame, rows: DataFrame, key: str, columns: Sequence[FeatureColumn]
-) -> None:
-    spark, folder = store.spark, store.folder / name
-    added = (StructField(column.name, column.data_type, nullable=column.fill is None) for column in columns)
-    schema = StructType([*rows.schema.toNullable(), *added])
-    # An empty table takes the place of an earlier one. It is marked as a success only when the rows are in.
-    empty = literal_table(spark, [], schema).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
-    empty.parquet(str(folder), mode="overwrite")
+    """Store ``rows``, which has one row per key, widened by the feature ``columns`` that ``cells`` fill.
 
+    More than ``group_columns`` features are stored in several tables, named like ``<name>-2-of-3``, that each have
+    all rows with their own columns and a share of the features.
+    """
     # The number of tasks is explicit because the sparse rows' size understates the work of widening them.
     tasks, features = task_count(cells), [column.feature for column in columns]
     sparse = sparse_rows(cells.repartition(tasks, key), rows.repartition(tasks, key), key, features)
-    writer = _partition_writer(folder.absolute(), to_arrow_schema(schema), [column.fill for column in columns])
-    sparse.mapInArrow(writer, "nothing int").write.format("noop").mode("append").save()
-    (folder / "_SUCCESS").touch()
-
+    starts = range(0, len(columns), group_columns)
+    if len(starts) <= 1:
+        store.write(name, _widened(sparse, columns, 0), file_format)
+        return
+    sparse = materialize(sparse)
+    for number, start in enumerate(starts, start=1):
+        group = _widened(sparse, columns[start : start + group_columns], start)
+        store.write(f"{name}-{number}-of-{len(starts)}", group, file_format)
+
+
+def _widened(sparse: DataFrame, columns: Sequence[FeatureColumn], first_position: int) -> DataFrame:
+    ship_package(sparse.sparkSession)
+    added = (StructField(column.name, column.data_type, nullable=column.fill is None) for column in columns)
+    schema = StructType([*sparse.drop("positions", "values").schema.toNullable(), *added])
+    fills = [column.fill for column in columns]
+    return sparse.mapInArrow(partial(_widen, to_arrow_schema(schema), fills, first_position), schema)
 
-def _partition_writer(place: tuple[str, str, str], schema: pa.Schema, fills: Sequence[float | None]) -> Callable:
-    """A task that writes its sparse rows as one file. A repeated attempt replaces that file with an equal one."""
-    scheme, authority, path = place
-    root = f"{scheme.replace('s3a', 's3')}://{authority}/"
-    leading = len(schema) - len(fills)
-    dtypes = [data_type.to_pandas_dtype() for data_type in schema.types[leading:]]
 
-    def widen(batch: pa.RecordBatch) -> pa.RecordBatch:
+def _widen(
+    schema: pa.Schema, fills: Sequence[float | None], first_position: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    leading, batch_rows = len(schema) - len(fills), VALUES_PER_BATCH // len(schema) + 1
+    dtypes = [np.dtype(data_type.to_pandas_dtype()) for data_type in schema.types[leading:]]
+    for batch in (whole.slice(at, batch_rows) for whole in batches for at in range(0, whole.num_rows, batch_rows)):
         positions = batch["positions"].flatten().to_numpy()
         order = np.argsort(positions)
         owners = batch["positions"].value_parent_indices().to_numpy()[order]
         values = batch["values"].flatten().to_numpy()[order]
-        edges = np.searchsorted(positions[order], np.arange(len(fills) + 1))
+        edges = np.searchsorted(positions[order], first_position + np.arange(len(fills) + 1))
         arrays = batch.columns[:leading]
         for start, end, fill, dtype in zip(edges, edges[1:], fills, dtypes):
             column = np.full(batch.num_rows, fill or 0, dtype)
             column[owners[start:end]] = values[start:end]
             absent = None if fill is not None else np.bincount(owners[start:end], minlength=batch.num_rows) == 0
             arrays.append(pa.array(column, mask=absent))
-        return pa.RecordBatch.from_arrays(arrays, schema=schema)
-
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, base = FileSystem.from_uri(root)
-        folder, file_name = base.rstrip("/") + path, f"part-{TaskContext.get().partitionId():05d}.parquet"
-        draft = f"{folder}/.{uuid.uuid4().hex}.draft"
-        with pq.ParquetWriter(draft, schema, filesystem=system, **ENCODING) as file:
-            for batch in batches:
-                file.write_batch(widen(batch))
-        system.move(draft, f"{folder}/{file_name}")
-        return iter(())
-
-    return write
+        yield pa.RecordBatch.from_arrays(arrays, schema=schema)

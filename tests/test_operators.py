@@ -149,7 +149,6 @@ def test_sparse_vectors_hold_exactly_the_listed_features(spark):
     assert vectors == {0: SparseVector(3, {0: 1.0, 2: 1 / 3}), 1: SparseVector(3, {})}
 
 
-def test_too_many_features_fail_rather_than_being_dropped(spark, monkeypatch):
-    monkeypatch.setattr(reshape, "MAX_FEATURES", 1)
-    with pytest.raises(ValueError, match="more than 1 features"):
-        reshape.list_features(literal_table(spark, [("dx", "a"), ("dx", "b")], "block string, feature string"))
+def test_any_number_of_features_is_listed(spark):
+    cells = spark.range(60_000).select(F.lit("dx").alias("block"), F.col("id").cast("string").alias("feature"))
+    assert reshape.list_features(cells) == sorted(Feature("dx", str(number)) for number in range(60_000))
