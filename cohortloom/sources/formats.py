@@ -2,19 +2,25 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+log = logging.getLogger(__name__)
+
 FILE_FORMATS = ("parquet", "csv")
 
 # RFC 4180 quoting with white space kept, because codes and units are matched exactly.
 CSV_DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 # Given a null marker that no text contains, the reader tells an empty field (null) from a quoted empty text.
 CSV_READING = {**CSV_DIALECT, "nullValue": "\uffff", "mode": "FAILFAST", "enforceSchema": False}
-# Whether quoted fields may hold line ends. If not, Spark can split a large file among tasks.
+# Whether quoted fields hold line ends, which keeps Spark from splitting a file. If it is unset, inputs are searched.
 CSV_LINE_ENDS_SETTING = "spark.cohortloom.csvFieldsHoldLineEnds"
+# Whole fields, followed by a quoted one that is still open at the end of the line.
+CSV_OPEN_LINE = r'\A(?:(?:"(?:[^"]|"")*+"|(?!"))[^,]*+,)*+"(?:[^"]|"")*+\z'
 
 
 class MissingColumnsError(ValueError):
@@ -36,8 +42,8 @@ def require_format(file_format: str) -> None:
 
 
 def read_files(spark: SparkSession, path: str, schema: StructType, file_format: str = "parquet") -> DataFrame:
-    """Read files whose columns are known to be those of ``schema``."""
-    return _reader(spark, file_format).schema(schema).load(path)
+    """Read files that a job wrote with this ``schema``. They come in many parts, so CSV files are not split."""
+    return _reader(spark, file_format, line_ends=True).schema(schema).load(path)
 
 
 def read_checked(spark: SparkSession, path: str, schema: StructType, file_format: str = "parquet") -> DataFrame:
@@ -45,13 +51,14 @@ def read_checked(spark: SparkSession, path: str, schema: StructType, file_format
 
     Spark would fill a declared but absent column with nulls, so a footer or header line is checked first.
     """
-    present = _reader(spark, file_format).load(path).columns
+    line_ends = file_format == "csv" and _holds_line_ends(spark, path)
+    present = _reader(spark, file_format, line_ends).load(path).columns
     require_columns(present, schema.names, path)
     if file_format == "parquet":
         return read_files(spark, path, schema)
     declared = {field.name: field for field in schema}
     in_file_order = StructType([declared.get(name.lower(), StructField(name, StringType())) for name in present])
-    return read_files(spark, path, in_file_order, file_format).select(*schema.names)
+    return _reader(spark, file_format, line_ends).schema(in_file_order).load(path).select(*schema.names)
 
 
 def write_files(frame: DataFrame, path: str, file_format: str = "parquet", partition_by: Sequence[str] = ()) -> None:
@@ -61,8 +68,16 @@ def write_files(frame: DataFrame, path: str, file_format: str = "parquet", parti
     writer.save(path, file_format, mode="overwrite", partitionBy=list(partition_by) or None, **options)
 
 
-def _reader(spark: SparkSession, file_format: str) -> DataFrameReader:
+def _reader(spark: SparkSession, file_format: str, line_ends: bool) -> DataFrameReader:
     reader = spark.read.format(file_format)
-    if file_format == "csv":
-        reader = reader.options(**CSV_READING, multiLine=spark.conf.get(CSV_LINE_ENDS_SETTING, "true"))
-    return reader
+    return reader.options(**CSV_READING, multiLine=line_ends) if file_format == "csv" else reader
+
+
+def _holds_line_ends(spark: SparkSession, path: str) -> bool:
+    """Whether a quoted CSV field spans lines. The search is split among tasks, as is the reading if it finds none."""
+    if declared := spark.conf.get(CSV_LINE_ENDS_SETTING, None):
+        return declared.lower() == "true"
+    if spark.read.text(path).where(F.col("value").contains('"') & F.col("value").rlike(CSV_OPEN_LINE)).isEmpty():
+        return False
+    log.warning("%s has line ends inside quoted fields, so each of its files is read by a single task", path)
+    return True

@@ -6,6 +6,7 @@ import uuid
 from contextlib import closing
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 
 class Location:
@@ -23,11 +24,6 @@ class Location:
     def __truediv__(self, name: str) -> Location:
         return Location(self.spark, f"{self._text.rstrip('/')}/{name}")
 
-    def absolute(self) -> tuple[str, str, str]:
-        """The scheme, authority and absolute path."""
-        uri = self._system.makeQualified(self._path).toUri()
-        return uri.getScheme(), uri.getAuthority() or "", uri.getPath()
-
     def uri(self) -> str:
         """The path with its scheme, so that it means the same on every machine."""
         return self._system.makeQualified(self._path).toUri().toString()
@@ -44,12 +40,15 @@ class Location:
         return sorted(entry.getPath().getName() for entry in entries)
 
     def signature(self) -> str:
-        """Size, file count and time of last change, which together move when data is added or replaced."""
+        """A digest of the path, size and time of last change of every data file. Spark lists large folders in tasks."""
         if not self.exists():
             return "absent"
-        summary = self._system.getContentSummary(self._path)
-        changed = self._system.getFileStatus(self._path).getModificationTime()
-        return f"{summary.getLength()}:{summary.getFileCount()}:{changed}"
+        if not self.is_folder():
+            status = self._system.getFileStatus(self._path)
+            return f"{status.getLen()}:{status.getModificationTime()}"
+        files = self.spark.read.format("binaryFile").option("recursiveFileLookup", True).load(self._text)
+        count, digest = files.agg(F.count("*"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
+        return f"{count}:{digest}"
 
     def touch(self) -> None:
         self._system.create(self._path, True).close()

@@ -7,8 +7,10 @@ import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Iterable, Mapping
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cohortloom.concurrency import map_together
 from cohortloom.sources.formats import read_checked, require_columns, require_format
@@ -28,7 +30,7 @@ class Tables(ABC):
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._opened:
-            self._opened[name] = self._open(name)
+            self._opened[name] = self.open(name, SCHEMAS[name])
         return self._opened[name]
 
     def require(self, names: Iterable[str]) -> list[DataFrame]:
@@ -36,8 +38,8 @@ class Tables(ABC):
         return map_together(self.spark, self.__getitem__, names)
 
     @abstractmethod
-    def _open(self, name: str) -> DataFrame:
-        """The table with exactly its declared columns."""
+    def open(self, name: str, schema: StructType) -> DataFrame:
+        """The table with exactly the columns of ``schema``, all of which it must have."""
 
     @abstractmethod
     def state(self, names: Iterable[str]) -> str:
@@ -56,15 +58,21 @@ class FolderTables(Tables):
     def location(self, name: str) -> Location:
         return self.folder / f"{name}.{self.file_format}"
 
-    def _open(self, name: str) -> DataFrame:
-        return read_checked(self.spark, str(self.location(name)), SCHEMAS[name], self.file_format)
+    def open(self, name: str, schema: StructType) -> DataFrame:
+        return read_checked(self.spark, str(self.location(name)), schema, self.file_format)
 
     def state(self, names: Iterable[str]) -> str:
         return ";".join(f"{place}={place.signature()}" for place in map(self.location, names))
 
     def stream(self, name: str, files_per_batch: int) -> DataFrame:
-        """The Parquet files of a table as a stream, oldest first."""
+        """The Parquet files of a table as a stream, oldest first. As in a batch, a missing column is an error."""
         place = self.location(name)
+        try:
+            self.open(name, SCHEMAS[name])
+        except AnalysisException as error:
+            # Before the first file arrives, there are no columns to check.
+            if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+                raise
         # The file source takes a folder or a pattern, so a lone file is named by a pattern that matches only it.
         path = place if place.is_folder() else self.folder / f"{{{name}.parquet}}"
         reader = self.spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
@@ -87,8 +95,8 @@ class LiveTables(Tables):
     def _load(self, name: str) -> DataFrame:
         """The table with the columns and types that its owner gave it."""
 
-    def _open(self, name: str) -> DataFrame:
-        table, schema = self._load(name), SCHEMAS[name]
+    def open(self, name: str, schema: StructType) -> DataFrame:
+        table = self._load(name)
         require_columns(table.columns, schema.names, name)
         return table.select(*(F.col(field.name).cast(field.dataType).alias(field.name) for field in schema))
 
