@@ -60,9 +60,9 @@ def diabetes_evidence(facts: DataFrame) -> DataFrame:
     return facts.where(starts_with_any(code, prefixes) | _diabetic_a1c()).groupBy(PATIENT).agg(*firsts)
 
 
-def merge_evidence(known: DataFrame, arriving: DataFrame) -> DataFrame:
-    """The evidence of both inputs together. Merging the same evidence twice changes nothing."""
-    return known.unionByName(arriving).groupBy(PATIENT).agg(*(F.min(name).alias(name) for name in EVIDENCE_DATES))
+def merge_evidence(evidence: DataFrame) -> DataFrame:
+    """One row per patient from the evidence of several loads. Merging the same evidence twice changes nothing."""
+    return evidence.groupBy(PATIENT).agg(*(F.min(name).alias(name) for name in EVIDENCE_DATES))
 
 
 def distinct_index_visits(index_visits: DataFrame) -> DataFrame:

@@ -14,7 +14,6 @@ from cohortloom.clinical.cohort import cohort_changes
 from cohortloom.functions.dates import clock_time
 from cohortloom.plans.study import COHORT_TABLES
 from cohortloom.settings import StudySettings
-from cohortloom.sources.keyed import DEFAULT_BUCKETS
 from cohortloom.sources.store import Output, Store
 from cohortloom.sources.tables import FolderTables, Source, open_tables
 from cohortloom.streaming.cohort import LoadedCohort, StreamedCohort
@@ -29,27 +28,22 @@ def stream_cohort_labels(
     source: str | os.PathLike,
     output: Output = None,
     files_per_batch: int = FILES_PER_BATCH,
-    buckets: int = DEFAULT_BUCKETS,
     **settings,
 ) -> DataFrame:
     """Insert, update and delete patients of the stored cohort for the fact files that have arrived."""
     tables, folder = FolderTables(spark, source), Store(spark, output).folder / "streamed_cohort"
     index_visits, patients = tables.require(["index_visit", "patient_dimension"])
-    cohort = StreamedCohort(folder, index_visits, patients, StudySettings(**settings), buckets)
+    cohort = StreamedCohort(folder, index_visits, patients, StudySettings(**settings))
     cohort.follow(tables.stream("observation_fact", files_per_batch))
     return cohort.table.read()
 
 
 def stream_latest_labs(
-    spark: SparkSession,
-    source: str | os.PathLike,
-    output: Output = None,
-    files_per_batch: int = FILES_PER_BATCH,
-    buckets: int = DEFAULT_BUCKETS,
+    spark: SparkSession, source: str | os.PathLike, output: Output = None, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Update every patient's newest result and number of results per lab from the fact files that have arrived."""
     facts = FolderTables(spark, source).stream("observation_fact", files_per_batch)
-    return follow_latest_labs(facts, Store(spark, output).folder / "streamed_labs", buckets).read()
+    return follow_latest_labs(facts, Store(spark, output).folder / "streamed_labs").read()
 
 
 def stream_vital_checks(
@@ -61,12 +55,7 @@ def stream_vital_checks(
 
 
 def cohort_refresh_merge(
-    spark: SparkSession,
-    source: Source,
-    output: Output = None,
-    loaded_since: str = "2020-01-01",
-    buckets: int = DEFAULT_BUCKETS,
-    **settings,
+    spark: SparkSession, source: Source, output: Output = None, loaded_since: str = "2020-01-01", **settings
 ) -> DataFrame:
     """Merge the facts loaded since a date, or at an unknown date, into the stored cohort and report the changes.
 
@@ -74,7 +63,7 @@ def cohort_refresh_merge(
     """
     facts, index_visits, patients = open_tables(spark, source).require(COHORT_TABLES)
     folder = Store(spark, output).folder / "refreshed_cohort"
-    cohort = LoadedCohort(folder, index_visits, patients, StudySettings(**settings), buckets)
+    cohort = LoadedCohort(folder, index_visits, patients, StudySettings(**settings))
     loaded = F.col("import_date")
     cohort.create(facts.where(loaded < clock_time(loaded_since)))
     before = cohort.table.read()

@@ -1,38 +1,48 @@
-"""A Parquet table whose rows are inserted, updated and deleted by key."""
+"""Parquet tables that change by key, at the cost of the change and not of the table."""
 
 from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
 from cohortloom.sources.literals import literal_table
 from cohortloom.sources.locations import Location
 
-BUCKET = "bucket"
-DEFAULT_BUCKETS = 8
+MAX_PARTS = 16
+
+
+class Part(NamedTuple):
+    """A folder of Parquet files with at most one row per key."""
+
+    name: str
+    rows: int
 
 
 class KeyedTable:
-    """Rows in hash buckets, of which a merge rewrites only those that its keys fall into.
+    """Batches of rows that ``combine`` reduces to one row per key when the table is read.
 
-    A merge writes its buckets to a new folder and then publishes a numbered manifest that names every bucket's
-    folder. Readers thus see a merge whole or not at all, and a merge whose number is already published is
-    skipped, which makes a replayed batch harmless. The table has one writer at a time, and keeps the number of
-    buckets that it was created with.
+    ``combine`` must give the same result whether it sees the rows at once or some of them already reduced. A merge
+    appends its reduced batch as a part and then publishes a numbered manifest of all parts. Readers thus see a merge
+    whole or not at all, and a merge whose number is already published is skipped, which makes a replayed batch
+    harmless. When the parts get too many, the newest are compacted into one; a large old part is rewritten only once
+    half as many rows have followed it. The table has one writer at a time.
     """
 
-    def __init__(self, folder: Location, schema: StructType, keys: Sequence[str], buckets: int = DEFAULT_BUCKETS):
+    def __init__(
+        self, folder: Location, schema: StructType, keys: Sequence[str], combine: Callable[[DataFrame], DataFrame]
+    ):
         self.spark = folder.spark
         self.folder = folder
         self.schema = schema
         self.keys = list(keys)
-        self._initial_buckets = buckets
-        self._own_folders: set[str] = set()
+        self._combine = combine
+        self._own_parts: set[Part] = set()
 
     @property
     def version(self) -> int:
@@ -40,53 +50,74 @@ class KeyedTable:
         names = (self.folder / "manifests").names()
         return max((int(name.removesuffix(".json")) for name in names if name.endswith(".json")), default=0)
 
-    def read(self) -> DataFrame:
-        """The current rows. They stay readable until two more merges are published."""
-        return self._read(self._bucket_folders(self.version))
+    def read(self, only: DataFrame | None = None) -> DataFrame:
+        """The current rows, or ``only`` those with its keys. They stay readable until two more merges are published."""
+        rows = self._rows(self._parts(self.version))
+        return self._combine(rows if only is None else rows.join(only, self.keys, "left_semi"))
 
-    def merge(self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame], version: int | None = None) -> None:
-        """Replace the buckets that hold keys of ``changes`` with what ``combine`` makes of their present rows."""
+    def merge(self, rows: DataFrame, version: int | None = None) -> None:
+        """Add a batch of rows, unless its ``version`` is published already."""
         current = self.version
         version = current + 1 if version is None else version
         if version <= current:
             return
-        before = self._bucket_folders(current)
-        # This is the hash that shuffles use, so a task that has just joined or grouped by key writes few buckets.
-        bucket = F.pmod(F.hash(*self.keys), F.lit(len(before))).alias(BUCKET)
-        touched = [row[BUCKET] for row in changes.select(bucket).distinct().collect()]
-
-        name = f"data/{version:010d}-{uuid.uuid4().hex[:8]}"
-        rows = combine(self._read(before[number] for number in touched)).select(*self.schema.names, bucket)
-        rows.write.partitionBy(BUCKET).parquet(str(self.folder / name))
-        written = {f"{name}/{entry}" for entry in (self.folder / name).names() if entry.startswith(BUCKET)}
-
-        after = list(before)
-        for number in touched:
-            candidate = f"{name}/{BUCKET}={number}"
-            after[number] = candidate if candidate in written else None
+        before = self._parts(current)
+        after = [part for part in (*before, self._write(rows, version)) if part.rows]
+        if len(after) > MAX_PARTS:
+            newest = [after.pop(), after.pop()]
+            while after and after[-1].rows <= 2 * sum(part.rows for part in newest):
+                newest.append(after.pop())
+            after.append(self._write(self._rows(newest), version))
         self._manifest(version).create_text(json.dumps(after))
-        self._own_folders |= written
-        self._drop_own_folders(keep={*before, *after})
+        for part in self._own_parts - {*before, *after}:
+            (self.folder / part.name).delete()
+            self._own_parts.remove(part)
+
+    def superseded(self) -> list[Location]:
+        """The folders that the table no longer reads. Only those that this object wrote are ever removed by it."""
+        needed = {part.name for part in self._parts(self.version)}
+        names = (f"data/{name}" for name in (self.folder / "data").names())
+        return [self.folder / name for name in names if name not in needed]
 
-    def replace(self, changed: DataFrame, rows: DataFrame, version: int | None = None) -> None:
-        """Give the keys of ``changed`` the rows that ``rows`` has for them; a key without a row is deleted."""
-        keys = changed.select(*self.keys)
-        self.merge(keys, lambda stored: stored.join(keys, self.keys, "left_anti").unionByName(rows), version)
+    def _write(self, rows: DataFrame, version: int) -> Part:
+        name = f"data/{version:010d}-{uuid.uuid4().hex[:8]}"
+        self._combine(rows).select(*self.schema.names).write.parquet(str(self.folder / name))
+        part = Part(name, self._rows([Part(name, 0)]).count())
+        self._own_parts.add(part)
+        return part
 
     def _manifest(self, version: int) -> Location:
         return self.folder / f"manifests/{version:010d}.json"
 
-    def _bucket_folders(self, version: int) -> list[str | None]:
-        return json.loads(self._manifest(version).read_text()) if version else [None] * self._initial_buckets
+    def _parts(self, version: int) -> list[Part]:
+        return [Part(*entry) for entry in json.loads(self._manifest(version).read_text())] if version else []
 
-    def _read(self, folders: Iterable[str | None]) -> DataFrame:
-        paths = [str(self.folder / name) for name in folders if name]
-        if not paths:
+    def _rows(self, parts: Sequence[Part]) -> DataFrame:
+        if not parts:
             return literal_table(self.spark, [], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*paths)
+        return self.spark.read.schema(self.schema).parquet(*(str(self.folder / part.name) for part in parts))
+
+
+class ReplacingTable(KeyedTable):
+    """A keyed table in which the last batch that names a key decides on its row, or deletes it."""
+
+    def __init__(self, folder: Location, schema: StructType, keys: Sequence[str]):
+        marks = [StructField("_version", LongType()), StructField("_exists", BooleanType())]
+        super().__init__(folder, StructType([*schema, *marks]), keys, self._latest)
+        self.columns = schema.names
+
+    def read(self, only: DataFrame | None = None) -> DataFrame:
+        return super().read(only).where("_exists").select(*self.columns)
+
+    def replace(self, rows: DataFrame, changed: DataFrame | None = None, version: int | None = None) -> None:
+        """Insert or update ``rows``, and delete the keys of ``changed`` that have no row among them."""
+        version = self.version + 1 if version is None else version
+        batch = rows.withColumn("_exists", F.lit(True))
+        if changed is not None:
+            batch = batch.unionByName(changed.select(*self.keys, F.lit(False).alias("_exists")), True)
+        self.merge(batch.withColumn("_version", F.lit(version).cast("long")), version)
 
-    def _drop_own_folders(self, keep: set[str | None]) -> None:
-        """Remove outdated buckets that this very object wrote. Those of earlier runs are left alone."""
-        for name in self._own_folders - keep:
-            (self.folder / name).delete()
-        self._own_folders &= keep
+    def _latest(self, rows: DataFrame) -> DataFrame:
+        values = [name for name in self.columns if name not in self.keys]
+        latest = rows.groupBy(*self.keys).agg(F.max(F.struct("_version", "_exists", *values)).alias("row"))
+        return latest.select(*self.keys, "row.*")

@@ -5,7 +5,8 @@ from __future__ import annotations
 import tempfile
 import threading
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -52,3 +53,14 @@ def materialize(frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame
     path = str(scratch_location(frame.sparkSession))
     frame.write.parquet(path, partitionBy=list(partition_by) or None)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
+@contextmanager
+def materialized(frame: DataFrame) -> Iterator[DataFrame]:
+    """Like ``materialize``, but the table is removed at the end of the ``with`` block."""
+    place = scratch_location(frame.sparkSession)
+    try:
+        frame.write.parquet(str(place))
+        yield frame.sparkSession.read.schema(frame.schema).parquet(str(place))
+    finally:
+        place.delete()

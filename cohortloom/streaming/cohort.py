@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame
 
 from cohortloom.clinical import PATIENT
@@ -14,11 +16,11 @@ from cohortloom.clinical.cohort import (
     screen_patients,
 )
 from cohortloom.settings import StudySettings
-from cohortloom.sources.keyed import DEFAULT_BUCKETS, KeyedTable
+from cohortloom.sources.keyed import KeyedTable, ReplacingTable
 from cohortloom.sources.literals import literal_table
 from cohortloom.sources.locations import Location
 from cohortloom.sources.schemas import LONG, TIME, columns
-from cohortloom.sources.scratch import materialize
+from cohortloom.sources.scratch import materialized
 from cohortloom.streaming.runs import catch_up
 
 EVIDENCE_SCHEMA = columns(patient_num=LONG, **dict.fromkeys(EVIDENCE_DATES, TIME))
@@ -31,29 +33,23 @@ class LabelTable:
     """
 
     def __init__(
-        self,
-        folder: Location,
-        index_visits: DataFrame,
-        patients: DataFrame,
-        settings: StudySettings = StudySettings(),
-        buckets: int = DEFAULT_BUCKETS,
+        self, folder: Location, index_visits: DataFrame, patients: DataFrame, settings: StudySettings = StudySettings()
     ):
         self.folder = folder
         self.index_visits = index_visits
         self.patients = patients
         self.settings = settings
-        self.buckets = buckets
         self._no_evidence = literal_table(folder.spark, [], EVIDENCE_SCHEMA)
         schema = self._label(index_visits, self._no_evidence).schema
-        self.table = KeyedTable(folder / "cohort", schema, [PATIENT], buckets)
+        self.table = ReplacingTable(folder / "cohort", schema, [PATIENT])
 
     def _label_everyone(self, evidence: DataFrame) -> None:
-        self.table.replace(self.index_visits, self._label(self.index_visits, evidence), version=1)
+        self.table.replace(self._label(self.index_visits, evidence), version=1)
 
     def _label_again(self, evidence: DataFrame, version: int | None = None) -> None:
         """Label the patients in ``evidence``, which must hold all that is known of them."""
         visits = distinct_index_visits(self.index_visits).join(evidence, PATIENT, "left_semi")
-        self.table.replace(evidence, self._label(visits, evidence), version)
+        self.table.replace(self._label(visits, evidence), visits, version)
 
     def _label(self, visits: DataFrame, evidence: DataFrame) -> DataFrame:
         return admitted(screen_patients(visits, self.patients, evidence, self.settings))
@@ -71,7 +67,8 @@ class StreamedCohort(LabelTable):
 
         def upsert(evidence: DataFrame, batch: int) -> None:
             # Version 1 holds the labels from before any fact.
-            self._label_again(materialize(evidence), version=batch + 2)
+            with materialized(evidence) as changed:
+                self._label_again(changed, version=batch + 2)
 
         self._label_everyone(self._no_evidence)
         changed_evidence = diabetes_evidence(facts).writeStream.outputMode("update")
@@ -84,14 +81,18 @@ class LoadedCohort(LabelTable):
     def create(self, facts: DataFrame) -> None:
         """Store the cohort of these facts, unless a cohort is stored already."""
         if self.table.version == 0:
-            self._label_everyone(self._merge_evidence(materialize(diabetes_evidence(facts))))
+            self._evidence.merge(diabetes_evidence(facts))
+            self._label_everyone(self._evidence.read())
 
     def add_load(self, facts: DataFrame) -> None:
-        """Merge further facts into the stored cohort. Adding the same facts again changes no row."""
-        arriving = materialize(diabetes_evidence(facts))
-        self._label_again(self._merge_evidence(arriving).join(arriving, PATIENT, "left_semi"))
-
-    def _merge_evidence(self, arriving: DataFrame) -> DataFrame:
-        stored = KeyedTable(self.folder / "evidence", EVIDENCE_SCHEMA, [PATIENT], self.buckets)
-        stored.merge(arriving, lambda known: merge_evidence(known, arriving))
-        return stored.read()
+        """Merge further facts into the stored cohort. Adding the same facts again writes no row."""
+        with materialized(diabetes_evidence(facts)) as arriving:
+            known = self._evidence.read(only=arriving)
+            with materialized(merge_evidence(known.unionByName(arriving)).subtract(known)) as changed:
+                # The labels come first, so that a run which stops in between finds the same changes again.
+                self._label_again(changed)
+                self._evidence.merge(changed)
+
+    @cached_property
+    def _evidence(self) -> KeyedTable:
+        return KeyedTable(self.folder / "evidence", EVIDENCE_SCHEMA, [PATIENT], merge_evidence)

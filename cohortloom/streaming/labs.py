@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cohortloom.clinical import PATIENT
 from cohortloom.clinical.labs import RECENCY, numeric_results
-from cohortloom.sources.keyed import DEFAULT_BUCKETS, KeyedTable
+from cohortloom.sources.keyed import KeyedTable
 from cohortloom.sources.locations import Location
 from cohortloom.sources.schemas import DOUBLE, LONG, TEXT, TIME, columns
 from cohortloom.streaming.runs import catch_up
@@ -18,16 +18,16 @@ SCHEMA = columns(
 )
 
 
-def follow_latest_labs(facts: DataFrame, folder: Location, buckets: int = DEFAULT_BUCKETS) -> KeyedTable:
+def follow_latest_labs(facts: DataFrame, folder: Location) -> KeyedTable:
     """Merge the facts that arrived since the last call into the table below ``folder``.
 
     The table has a row for every patient and lab, too many to hold a second time as stream state, so it is its
     own state. Each batch is merged under its number, which keeps a replayed batch from being counted twice.
     """
-    table = KeyedTable(folder / "latest_labs", SCHEMA, KEYS, buckets)
+    table = KeyedTable(folder / "latest_labs", SCHEMA, KEYS, _newest)
 
     def upsert(results: DataFrame, batch: int) -> None:
-        table.merge(results, lambda stored: _newest(stored.unionByName(results)), version=batch + 1)
+        table.merge(results, version=batch + 1)
 
     results = numeric_results(facts).withColumn("n_results", F.lit(1).cast("long")).select(*SCHEMA.names)
     catch_up(folder, {"latest_labs": results.writeStream.foreachBatch(upsert)})

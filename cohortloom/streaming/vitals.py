@@ -9,9 +9,8 @@ from cohortloom.clinical.domains import EVENT_COLUMNS, RESULT_COLUMNS
 from cohortloom.functions.dates import year_month
 from cohortloom.functions.measures import VITAL_PREFIXES, is_plausible, vital_of
 from cohortloom.functions.text import starts_with_any
-from cohortloom.sources.keyed import KeyedTable
+from cohortloom.sources.keyed import ReplacingTable
 from cohortloom.sources.locations import Location
-from cohortloom.sources.scratch import materialize
 from cohortloom.streaming.runs import catch_up
 
 STATUSES = ACCEPTED, OUT_OF_RANGE, MISSING = "accepted", "out_of_range", "missing"
@@ -34,7 +33,7 @@ def monthly_quality(readings: DataFrame) -> DataFrame:
     return readings.groupBy("vital", month).agg(*counts, mean).withColumn("year_month", year_month(F.col("year_month")))
 
 
-def follow_vitals(facts: DataFrame, folder: Location) -> KeyedTable:
+def follow_vitals(facts: DataFrame, folder: Location) -> ReplacingTable:
     """Check the facts that arrived since the last call, and return the table of monthly counts.
 
     Bad readings go to the folder ``quarantine`` exactly once. Late readings count in their own month, so there is
@@ -42,11 +41,10 @@ def follow_vitals(facts: DataFrame, folder: Location) -> KeyedTable:
     """
     readings = checked_readings(facts)
     months = monthly_quality(readings)
-    table = KeyedTable(folder / "monthly_quality", months.schema, ["vital", "year_month"], buckets=1)
+    table = ReplacingTable(folder / "monthly_quality", months.schema, ["vital", "year_month"])
 
     def upsert(changed: DataFrame, batch: int) -> None:
-        changed = materialize(changed)
-        table.replace(changed, changed, version=batch + 1)
+        table.replace(changed, version=batch + 1)
 
     quarantine = readings.where(F.col("status") != ACCEPTED).writeStream.format("parquet")
     writers = {

@@ -1,5 +1,6 @@
 """Reading inputs, storing outputs, and the shared working folder."""
 
+import os
 from unittest import mock
 
 import pyarrow.parquet as pq
@@ -7,12 +8,12 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType
 
-from cohortloom.operators.reshape import Feature, FeatureColumn
+from cohortloom.operators.reshape import Feature, FeatureColumn, to_cells
 from cohortloom.plans.cohort import diabetes_cohort
-from cohortloom.sources import scratch, wide
+from cohortloom.sources import keyed, scratch, wide
 from cohortloom.sources.code_files import parse_code_maps, read_code_files
-from cohortloom.sources.formats import CSV_LINE_ENDS_SETTING, MissingColumnsError
-from cohortloom.sources.keyed import KeyedTable
+from cohortloom.sources.formats import MissingColumnsError
+from cohortloom.sources.keyed import ReplacingTable
 from cohortloom.sources.literals import literal_table
 from cohortloom.sources.locations import Location
 from cohortloom.sources.schemas import LONG, SCHEMAS, TEXT, columns
@@ -50,10 +51,20 @@ def test_csv_keeps_awkward_text_exactly(spark, tmp_path):
 
 
 def test_a_csv_file_without_line_ends_in_its_fields_is_split_among_tasks(spark, tmp_path):
-    (tmp_path / "i2b2_diagnoses.csv").write_text("patient_num,concept_cd\n" + "1,ICD10CM:I10\n" * 1000)
-    with session_settings(spark, {CSV_LINE_ENDS_SETTING: "false", "spark.sql.files.maxPartitionBytes": "4k"}):
+    quoted = '2,"say ""x"", twice"\n3,""\n4,5" tall\n'
+    (tmp_path / "i2b2_diagnoses.csv").write_text("patient_num,concept_cd\n" + "1,ICD10CM:I10\n" * 997 + quoted)
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "4k"}):
         table = FolderTables(spark, tmp_path, "csv")["i2b2_diagnoses"]
         assert table.count() == 1000 and table.select(F.spark_partition_id()).distinct().count() == 4
+        assert_rows(table.where("patient_num > 1"), [(2, 'say "x", twice'), (3, ""), (4, '5" tall')])
+
+
+def test_a_line_end_inside_a_field_is_noticed_and_makes_no_row(spark, tmp_path, caplog):
+    (tmp_path / "i2b2_diagnoses.csv").write_text("patient_num,concept_cd\n" + "1,I10\n" * 2000 + '2,"a\n3,b"\n')
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "4k"}):
+        table = FolderTables(spark, tmp_path, "csv")["i2b2_diagnoses"]
+        assert_rows(table.distinct(), [(1, "I10"), (2, "a\n3,b")])
+    assert "single task" in caplog.text
 
 
 def test_jobs_read_from_the_catalog_and_publish_to_it(spark, small_data):
@@ -108,6 +119,18 @@ def test_a_table_is_reused_only_for_the_same_inputs(spark, tmp_path):
     assert Store(spark, tmp_path, "monday").keep("ids", lambda: spark.range(4)).count() == 4
 
 
+def test_rewriting_one_part_file_at_equal_size_changes_the_state(spark, tmp_path):
+    folder, tables = tmp_path / "index_visit.parquet", FolderTables(spark, tmp_path)
+    (folder / "year=2018").mkdir(parents=True)
+    for name in ("part-0", "part-1"):
+        (folder / "year=2018" / name).write_text("2018")
+        os.utime(folder / "year=2018" / name, (1e9, 1e9))
+    before = tables.state(["index_visit"])
+    assert tables.state(["index_visit"]) == before
+    (folder / "year=2018/part-1").write_text("2019")
+    assert tables.state(["index_visit"]) != before
+
+
 def test_a_table_whose_write_failed_is_written_anew(spark, tmp_path):
     failing = spark.range(0, 8, numPartitions=8).where(F.assert_true(F.col("id") < 7).isNull())
     with pytest.raises(Exception, match="is not true"):
@@ -151,9 +174,7 @@ def test_a_cluster_must_name_its_shared_folder():
         scratch.shared_folder(session)
 
 
-@pytest.mark.parametrize("row_wise_limit", [0, 100])
-def test_both_wide_writers_give_the_same_table(spark, tmp_path, monkeypatch, row_wise_limit):
-    monkeypatch.setattr(wide, "MAX_ROW_WISE_COLUMNS", row_wise_limit)
+def test_a_wide_table_fills_its_gaps_and_replaces_an_earlier_one(spark, tmp_path):
     entries = [(1, "dx", "a", 1.0), (1, "lab", "b", 0.0), (2, "lab", "c", 2.5), (9, "dx", "a", 1.0)]
     cells = literal_table(spark, entries, "id long, block string, feature string, value double")
     rows = literal_table(spark, [(1, at("2020-03-08 02:30")), (2, None), (3, None)], "id long, onset timestamp_ntz")
@@ -174,21 +195,49 @@ def test_both_wide_writers_give_the_same_table(spark, tmp_path, monkeypatch, row
     assert (tmp_path / "out put/wide/_SUCCESS").exists()
 
 
+def diagonal_flags(spark, size):
+    """Cells in which row n has feature n, and a column for each feature."""
+    cells = to_cells(spark.range(size), "id", "dx", F.col("id").cast("string"))
+    return cells, [FeatureColumn(f"f{n}", Feature("dx", str(n)), IntegerType(), 0) for n in range(size)]
+
+
+def test_a_very_wide_table_is_stored_in_groups_of_columns(spark, tmp_path):
+    cells, wanted = diagonal_flags(spark, 7)
+    wide.write_wide(Store(spark, tmp_path), "wide", cells, spark.range(7), "id", wanted, group_columns=3)
+    first, second, third = (spark.read.parquet(str(tmp_path / f"wide-{number}-of-3")) for number in (1, 2, 3))
+    assert third.columns == ["id", "f6"]
+    expected = [(row, *(int(row == column) for column in range(7))) for row in range(7)]
+    assert_rows(first.join(second, "id").join(third, "id"), expected)
+
+
+def test_a_failing_task_leaves_no_part_of_a_wide_table(spark, tmp_path, monkeypatch):
+    widened = wide._widened
+    failing_late = F.when(F.col("id") == 149, F.raise_error("failed for the test")).otherwise(F.col("id"))
+    monkeypatch.setattr(wide, "_widened", lambda *given: widened(*given).withColumn("id", failing_late))
+    cells, wanted = diagonal_flags(spark, 150)
+    with pytest.raises(Exception, match="failed for the test"):
+        wide.write_wide(Store(spark, tmp_path), "wide", cells, spark.range(150), "id", wanted)
+    assert {entry.name for entry in tmp_path.glob("wide/*")} <= {"_temporary"}
+
+
 class TestKeyedTable:
     SCHEMA = columns(id=LONG, name=TEXT)
 
-    def table(self, spark, folder, buckets=4):
-        return KeyedTable(Location(spark, folder), self.SCHEMA, ["id"], buckets)
+    def table(self, spark, folder):
+        return ReplacingTable(Location(spark, folder), self.SCHEMA, ["id"])
 
     def replace(self, table, keys, rows, version=None):
         changed = literal_table(table.spark, [(key,) for key in keys], "id long")
-        table.replace(changed, literal_table(table.spark, rows, self.SCHEMA), version)
+        table.replace(literal_table(table.spark, rows, self.SCHEMA), changed, version)
+
+    def stored_rows(self, folder):
+        return sum(pq.read_metadata(file).num_rows for file in folder.rglob("*.parquet"))
 
     def test_rows_are_inserted_updated_and_deleted(self, spark, tmp_path):
         table = self.table(spark, tmp_path)
         assert table.read().isEmpty()
         self.replace(table, [1, 2, 3], [(1, "a"), (2, "b"), (3, "c")])
-        self.replace(self.table(spark, tmp_path, buckets=7), [2, 3, 4], [(2, "B"), (4, "d")])
+        self.replace(self.table(spark, tmp_path), [2, 3, 4], [(2, "B"), (4, "d")])
         assert_rows(table.read(), [(1, "a"), (2, "B"), (4, "d")])
         self.replace(table, [1, 2, 4], [])
         assert table.read().isEmpty()
@@ -199,14 +248,24 @@ class TestKeyedTable:
         self.replace(table, [1], [(1, "again")], version=1)
         assert_rows(table.read(), [(1, "first")])
 
-    def test_only_touched_buckets_are_rewritten_and_only_own_files_removed(self, spark, tmp_path):
-        self.replace(self.table(spark, tmp_path), range(40), [(key, "old") for key in range(40)])
+    def test_separate_runs_write_about_as_much_as_they_change(self, spark, tmp_path, monkeypatch):
+        monkeypatch.setattr(keyed, "MAX_PARTS", 4)
+        self.replace(self.table(spark, tmp_path), [], [(key, "old") for key in range(5000)])
+        for run in range(1, 8):
+            self.replace(self.table(spark, tmp_path), range(50), [(key, f"run {run}") for key in range(1, 50)])
+            assert 5000 + 50 * run <= self.stored_rows(tmp_path) <= 5000 + 70 * run
+        table = self.table(spark, tmp_path)
+        assert_rows(table.read().groupBy("name").count(), [("old", 4950), ("run 7", 49)])
+        assert len(list((tmp_path / "data").iterdir())) - len(table.superseded()) == 2
+
+    def test_compaction_removes_only_parts_of_the_same_run(self, spark, tmp_path, monkeypatch):
+        monkeypatch.setattr(keyed, "MAX_PARTS", 1)
+        self.replace(self.table(spark, tmp_path), [], [(1, "old"), (2, "old")])
         table = self.table(spark, tmp_path)
-        for name in "abc":
+        for name in "abcd":
             self.replace(table, [1], [(1, name)])
-        buckets = [len(list(version.glob("bucket=*"))) for version in sorted((tmp_path / "data").iterdir())]
-        assert buckets == [4, 0, 1, 1]
-        assert table.read().count() == 40
+        assert sorted(int(part.name[:10]) for part in (tmp_path / "data").iterdir()) == [1, 4, 5]
+        assert_rows(table.read(), [(1, "d"), (2, "old")])
 
     def test_a_merge_that_stops_before_publishing_leaves_no_trace(self, spark, tmp_path):
         table = self.table(spark, tmp_path)

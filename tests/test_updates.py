@@ -5,12 +5,16 @@ import shutil
 from unittest import mock
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from cohortloom.plans import updates
+from cohortloom.sources.formats import MissingColumnsError
 from cohortloom.sources.keyed import KeyedTable
+from cohortloom.sources.schemas import SCHEMAS
 from tests.building import at, fact, run_job, visit, write_tables
 from tests.comparing import assert_matches_definition, assert_rows
 
@@ -35,13 +39,17 @@ class Arrivals:
         return file
 
 
+def stored_rows(folder):
+    return sum(pq.read_metadata(file).num_rows for file in folder.rglob("part-*.parquet"))
+
+
 def stopping_after_merge():
     """Let a merge publish its rows, and then stop the run before the stream can note the batch as done."""
     merge = KeyedTable.merge
 
-    def merge_and_stop(table, changes, combine, version=None):
+    def merge_and_stop(table, rows, version=None):
         before = table.version
-        merge(table, changes, combine, version)
+        merge(table, rows, version)
         if table.version > before:
             raise RuntimeError("stopped for the test")
 
@@ -68,6 +76,29 @@ def test_a_stream_resumes_without_losing_or_doubling_facts(spark, small_data, tm
         assert spark.read.parquet(str(output / "streamed_vitals/quarantine")).count() == bad > 0
 
 
+@pytest.mark.parametrize("name", STREAMS)
+def test_a_stream_does_not_start_on_facts_that_lack_a_column(spark, small_data, tmp_path, name):
+    file = Arrivals(small_data, tmp_path / "source").deliver()
+    pq.write_table(pq.read_table(file).drop_columns("units_cd"), file)
+    with pytest.raises(MissingColumnsError, match="units_cd"):
+        run_job(name, spark, tmp_path / "source", tmp_path / "output")
+    assert stored_rows(tmp_path / "output") == 0
+
+
+@pytest.mark.parametrize("name", ["stream_cohort_labels", "stream_latest_labs"])
+def test_a_load_of_fifty_facts_writes_fifty_rows(spark, small_data, tmp_path, name):
+    arrivals, output = Arrivals(small_data, tmp_path / "source"), tmp_path / "output"
+    arrivals.deliver()
+    run_job(name, spark, tmp_path / "source", output)
+    before = stored_rows(output)
+    patients = pq.read_table(small_data / "index_visit.parquet")["patient_num"].unique().to_pylist()[:50]
+    results = [fact(patient, "LOINC:4548-4", "2018-01-01", 8.0, "%") for patient in patients]
+    arrivals.waiting[-1] = pa.Table.from_pylist(results, to_arrow_schema(SCHEMAS["observation_fact"]))
+    arrivals.deliver()
+    run_job(name, spark, tmp_path / "source", output)
+    assert stored_rows(output) - before == 50 < before
+
+
 def test_index_patients_are_in_the_cohort_before_any_fact_arrives(spark, small_data, tmp_path):
     Arrivals(small_data, tmp_path / "source")
     cohort = updates.stream_cohort_labels(spark, tmp_path / "source").toPandas()
@@ -100,5 +131,7 @@ def test_a_load_inserts_updates_and_deletes_and_a_repeated_load_changes_nothing(
             (4, "unchanged", 1, 1, at("2019-01-01"), at("2019-01-01")),
         ],
     )
+    written = stored_rows(tmp_path / "output")
     again = updates.cohort_refresh_merge(spark, source, tmp_path / "output")
     assert_rows(again.select("patient_num", "change_type"), [(patient, "unchanged") for patient in (1, 2, 4)])
+    assert stored_rows(tmp_path / "output") == written
