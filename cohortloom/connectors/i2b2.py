@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -17,11 +18,12 @@ from cohortloom.functions.measures import VITAL_PREFIXES
 from cohortloom.operators.reshape import columns_to_cells, to_cells
 from cohortloom.operators.sets import union_all, with_membership
 from cohortloom.sources.formats import require_format
-from cohortloom.sources.schemas import I2B2_EXPORT, TERMINOLOGY
+from cohortloom.sources.schemas import I2B2_EXPORT, I2B2_LABELS, TERMINOLOGY
 from cohortloom.sources.scratch import materialize
 from cohortloom.sources.store import Store
 from cohortloom.sources.tables import FolderTables, Tables
 
+EXPORTED_TABLES = ("observation_fact", "index_visit", "patient_dimension", "zcta_cvs")
 # A site exports every code of a domain; the connector decides what to use.
 EXPORTED_DIAGNOSES = Domain("diagnoses", ("ICD",))
 EXPORTED_MEDICATIONS = Domain("medications", ("RXNORM",))
@@ -39,6 +41,7 @@ class I2b2Options:
         map_drugs: look up each rxcui's ingredient; off if the column already holds ingredients.
         aggregate_labs: take medians; off if the site sends one result per patient and lab, which is then checked.
         write_domains: store each transformed domain before the domains are joined.
+        labelled: the patient file also holds ``outcome``, which is copied to the feature table.
     """
 
     input_format: str = "parquet"
@@ -46,16 +49,34 @@ class I2b2Options:
     map_drugs: bool = True
     aggregate_labs: bool = True
     write_domains: bool = True
+    labelled: bool = False
 
     def __post_init__(self) -> None:
         require_format(self.input_format)
         require_format(self.output_format)
 
 
-def export_site(warehouse: Tables, store: Store, file_format: str = "parquet", lookback_years: int = 1) -> FolderTables:
-    """Write the six files for all index patients, with the facts of their look-back, from one pass over the facts."""
-    names = ("observation_fact", "index_visit", "patient_dimension", "zcta_cvs")
-    facts, index_visits, details, areas = warehouse.require(names)
+def connect_warehouse(
+    warehouse: Tables, store: Store, options: I2b2Options, cohort: Callable[[], DataFrame]
+) -> DataFrame:
+    """Export a warehouse and turn the export into features. A labelled export takes the outcomes of ``cohort``."""
+    warehouse.require([*EXPORTED_TABLES, *TERMINOLOGY])
+    export = export_site(warehouse, store, options.input_format, outcomes=cohort() if options.labelled else None)
+    return build_features(export, Terminology(warehouse), store, options)
+
+
+def export_site(
+    warehouse: Tables,
+    store: Store,
+    file_format: str = "parquet",
+    lookback_years: int = 1,
+    outcomes: DataFrame | None = None,
+) -> FolderTables:
+    """Write the six files for all index patients, with the facts of their look-back, from one pass over the facts.
+
+    With ``outcomes``, the patient file also holds each patient's outcome, or null.
+    """
+    facts, index_visits, details, areas = warehouse.require(EXPORTED_TABLES)
     visits = distinct_index_visits(index_visits)
     patients = visits.join(details, PATIENT, "left")
     domains = (EXPORTED_DIAGNOSES, EXPORTED_MEDICATIONS, EXPORTED_LABS, EXPORTED_VITALS)
@@ -69,8 +90,11 @@ def export_site(warehouse: Tables, store: Store, file_format: str = "parquet", l
         "i2b2_bmi_and_bp": records.of(EXPORTED_VITALS),
         "i2b2_cvs": social.community_rows(patients, areas),
     }
-    named = {f"{name}.{file_format}": rows.toDF(*I2B2_EXPORT[name].names) for name, rows in files.items()}
-    store.write_all("export", named, file_format)
+    files = {name: rows.toDF(*I2B2_EXPORT[name].names) for name, rows in files.items()}
+    if outcomes is not None:
+        labels = outcomes.select(*I2B2_LABELS.names)
+        files["i2b2_patient_details"] = files["i2b2_patient_details"].join(labels, PATIENT, "left")
+    store.write_all("export", {f"{name}.{file_format}": rows for name, rows in files.items()}, file_format)
     return FolderTables(store.spark, store.path("export"), file_format)
 
 
@@ -101,6 +125,9 @@ def build_features(export: Tables, terminology: Terminology, store: Store, optio
     """Write and return the model's input: one row per patient with clinical data and without diabetes drugs."""
     export.require(I2B2_EXPORT)
     terminology.tables.require(TERMINOLOGY)
+    listed = export["i2b2_patient_details"].select(PATIENT)
+    if options.labelled:
+        listed = export.open("i2b2_patient_details", I2B2_LABELS)
     domains = transform_domains(export, terminology, options)
     if options.write_domains:
         domains = store.write_all("domains", domains, options.output_format)
@@ -110,8 +137,8 @@ def build_features(export: Tables, terminology: Terminology, store: Store, optio
         "has_data": union_all(domains[name] for name in ("medications", "diagnoses", "labs")),
         "treated": medications.only_ingredients(ingredients, terminology.diabetes_ingredients),
     }
-    marked = with_membership(export["i2b2_patient_details"].select(PATIENT), PATIENT, groups)
-    patients = marked.where(F.col("has_data") & ~F.col("treated")).select(PATIENT)
+    marked = with_membership(listed, PATIENT, groups)
+    patients = marked.where(F.col("has_data") & ~F.col("treated")).select(*listed.columns)
     cells = union_all(domains.values())
     table = features.fixed_table(cells, patients, PATIENT, features.SITE_FEATURES, features.MISSING)
     return store.write("i2b2_features", table, options.output_format)

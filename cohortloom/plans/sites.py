@@ -10,6 +10,7 @@ from cohortloom.connectors import i2b2
 from cohortloom.connectors.omop import DRUG_METHODS, PERSON, OmopSite
 from cohortloom.operators.joins import with_listed
 from cohortloom.operators.sets import union_all
+from cohortloom.plans.study import Study
 from cohortloom.sources.store import Output, Store
 from cohortloom.sources.tables import Source, open_tables
 
@@ -19,10 +20,8 @@ ALL_FEATURE_OPTIONS = {"feature_set": "all", "drug_method": "name", "lab_units":
 
 def i2b2_connector(spark: SparkSession, source: Source, output: Output = None, **options) -> DataFrame:
     """Export a warehouse's index patients as the six i2b2 files, and turn those into the risk model's input."""
-    chosen = i2b2.I2b2Options(**options)
-    warehouse, store = open_tables(spark, source), Store(spark, output)
-    export = i2b2.export_site(warehouse, store, chosen.input_format)
-    return i2b2.build_features(export, Terminology(warehouse), store, chosen)
+    chosen, warehouse = i2b2.I2b2Options(**options), open_tables(spark, source)
+    return i2b2.connect_warehouse(warehouse, Store(spark, output), chosen, lambda: Study(spark, warehouse).cohort)
 
 
 def i2b2_site_features(

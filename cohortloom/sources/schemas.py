@@ -66,6 +66,8 @@ I2B2_EXPORT = {
     "i2b2_bmi_and_bp": columns(patient_num=LONG, concept_cd=TEXT, nval_num=DOUBLE, units_cd=TEXT),
     "i2b2_cvs": columns(patient_num=LONG, indicator=TEXT, fact=DOUBLE),
 }
+# What the patient file of a labelled export must also hold.
+I2B2_LABELS = columns(patient_num=LONG, outcome=INT)
 
 # The files that an OMOP site sends. Only sites that work out their own community indicators send omop_cvs.
 OMOP_EXPORT = {
