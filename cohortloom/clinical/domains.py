@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 from enum import Enum, auto
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -16,7 +17,7 @@ from cohortloom.functions.dates import add_years, clock_time
 from cohortloom.functions.logic import any_of, flag, sum_of
 from cohortloom.functions.text import starts_with_any
 from cohortloom.operators.joins import join_lookup
-from cohortloom.operators.sizing import is_small
+from cohortloom.operators.sizing import HotKeySource, find_hot_keys, is_small
 
 EVENT_COLUMNS = (PATIENT, "encounter_num", "start_date", "concept_cd")
 RESULT_COLUMNS = ("nval_num", "units_cd")
@@ -112,11 +113,12 @@ def patient_records(
     domains: Sequence[Domain],
     lookback_years: int = 1,
     concepts: DataFrame | None = None,
+    hot: HotKeySource | None = None,
 ) -> Records:
     """The facts of ``patients`` that belong to any of the domains.
 
     One pass over the facts serves all domains. ``patients`` has one row per patient, with ``index_start_date``;
-    ``concepts`` is needed for domains that are defined by a path.
+    ``concepts`` is needed for domains that are defined by a path. ``hot`` knows the patients with very many facts.
     """
     time, start, index = F.col("start_date"), F.col("lookback_start"), F.col("index_start_date")
     visits = patients.select(PATIENT, add_years(index, -lookback_years).alias("lookback_start"), index)
@@ -131,7 +133,7 @@ def patient_records(
         span = visits.agg(F.min(start).cast("string"), F.max(index).cast("string")).first()
         candidates = members(*map(clock_time, span))
     marked = _with_path_markers(facts, concepts, domains)
-    joined = join_lookup(marked.where(any_of(candidates)), visits, PATIENT, probe=facts)
+    joined = join_lookup(marked.where(any_of(candidates)), visits, PATIENT, hot=hot or partial(find_hot_keys, facts, [PATIENT]))
 
     own = members(start, index)
     columns = dict.fromkeys(column for domain in domains for column in domain.columns)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortloom.clinical import PATIENT
-from cohortloom.functions.dates import add_years
+from cohortloom.functions.dates import add_years, clock_time
 from cohortloom.functions.logic import first_label
 from cohortloom.operators.histograms import step_histogram
 from cohortloom.operators.joins import join_lookup
@@ -23,9 +23,21 @@ DROPOUT_YEARS = (1, 2)
 DROPOUT_AGE = 50
 
 
+def activity(facts: DataFrame) -> DataFrame:
+    """Each patient's number of facts and the time of the last one."""
+    return facts.groupBy(PATIENT).agg(F.count("*").alias("n_facts"), F.max("start_date").alias("last_seen"))
+
+
+def never_seen_again(cohort: DataFrame, activities: DataFrame) -> DataFrame:
+    """The outcome-free patients without any fact after their index visit."""
+    patients = cohort.where(F.col("outcome") == 0).join(activities, PATIENT, "left")
+    return patients.where(F.col("last_seen").isNull() | (F.col("last_seen") <= F.col("index_start_date")))
+
+
 def encounter_counts(facts: DataFrame, cohort: DataFrame) -> DataFrame:
     """Each cohort patient's distinct encounters after the index visit, in total and in each follow-up year."""
-    contacts, visits = facts.select(PATIENT, "encounter_num", "start_date"), cohort.select(PATIENT, "index_start_date")
+    visits = cohort.select(PATIENT, "index_start_date")
+    contacts = _since_first_visit(facts, visits).select(PATIENT, "encounter_num", "start_date")
     if not fits_broadcast(visits):
         # The facts of an encounter mostly share their time, so far fewer rows are left for a shuffle join.
         contacts = materialize(contacts.distinct())
@@ -37,22 +49,17 @@ def encounter_counts(facts: DataFrame, cohort: DataFrame) -> DataFrame:
 
 
 def retention(facts: DataFrame, cohort: DataFrame) -> DataFrame:
-    """For each outcome-free patient: ``seen_again``, and the ``last_year`` of follow-up with a fact, or 0.
+    """For each outcome-free patient: the ``last_year`` of follow-up with a fact, or 0.
 
     A follow-up year is the end of one calendar year and the start of the next. If it holds any fact, it thus holds
     the last or the first of a calendar year, and the facts are reduced to those before they meet the cohort.
     """
     patients = cohort.where(F.col("outcome") == 0)
     first_and_last = F.array(F.min("start_date"), F.max("start_date")).alias("times")
-    calendar_years = facts.groupBy(PATIENT, F.year("start_date")).agg(first_and_last)
+    calendar_years = _since_first_visit(facts, patients).groupBy(PATIENT, F.year("start_date")).agg(first_and_last)
     contacts = calendar_years.join(patients, PATIENT).withColumn("start_date", F.explode("times"))
     seen = _after_index(contacts).groupBy(PATIENT).agg(F.max("year").alias("last_year"))
-    return patients.join(seen, PATIENT, "left").select(
-        PATIENT,
-        "age_at_encounter_date",
-        F.col("last_year").isNotNull().alias("seen_again"),
-        F.coalesce("last_year", F.lit(0)).alias("last_year"),
-    )
+    return patients.select(PATIENT, "age_at_encounter_date").join(seen, PATIENT, "left").fillna(0, "last_year")
 
 
 def retention_counts(retained: DataFrame) -> DataFrame:
@@ -81,6 +88,12 @@ def encounter_histogram(counts: DataFrame, widths: Sequence[int] = (100, 4)) ->
     return step_histogram(per_width, F.col("encounter_count"), F.col("bin_width"), ["bin_width"])
 
 
+def _since_first_visit(facts: DataFrame, patients: DataFrame) -> DataFrame:
+    """The facts after the earliest index visit. The bound is a literal, so that it reaches the scan."""
+    (earliest,) = patients.agg(F.min("index_start_date").cast("string")).first()
+    return facts.where(F.col("start_date") > clock_time(earliest))
+
+
 def _after_index(contacts: DataFrame) -> DataFrame:
     """The contacts after the index visit with their follow-up ``year``, which is 0 beyond the last one."""
     time, index = F.col("start_date"), F.col("index_start_date")

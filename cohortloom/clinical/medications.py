@@ -10,6 +10,7 @@ from cohortloom.clinical.domains import MEDICATIONS
 from cohortloom.functions.codes import joined_ingredients, rxcui
 from cohortloom.functions.dates import add_years
 from cohortloom.operators.joins import join_lookup, with_listed
+from cohortloom.operators.sizing import HotKeySource
 from cohortloom.sources.code_files import DIABETES_DRUGS, listed_codes
 
 UNRESOLVED_PREFIX = "rx_cui:"
@@ -63,7 +64,11 @@ def only_ingredients(rows: DataFrame, ingredients: DataFrame) -> DataFrame:
 
 
 def drug_contradictions(
-    prescriptions: DataFrame, cohort: DataFrame, concepts: DataFrame, lookback_years: int = 1
+    prescriptions: DataFrame,
+    cohort: DataFrame,
+    concepts: DataFrame,
+    lookback_years: int = 1,
+    hot: HotKeySource | None = None,
 ) -> DataFrame:
     """Cohort patients who had any of the diabetes ``prescriptions`` in the look-back, or later with outcome 0.
 
@@ -72,7 +77,7 @@ def drug_contradictions(
     time, index = F.col("start_date"), F.col("index_start_date")
     in_lookback = MEDICATIONS.period.holds(time, add_years(index, -lookback_years), index)
     marked = with_listed(prescriptions, concepts.select("concept_cd").distinct(), "is_known")
-    patients = join_lookup(marked, cohort.select(PATIENT, index, "outcome"), PATIENT).groupBy(PATIENT)
+    patients = join_lookup(marked, cohort.select(PATIENT, index, "outcome"), PATIENT, hot=hot).groupBy(PATIENT)
     judged = patients.agg(
         F.bool_or(in_lookback & F.col("is_known")).alias("before_index"),
         F.bool_or((time > index) & (F.col("outcome") == 0)).alias("after_index"),

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from cohortloom.clinical import PATIENT
 from cohortloom.clinical.cohort import EXCLUSIONS
-from cohortloom.clinical.followup import older_dropouts
 from cohortloom.functions.codes import bare_code
 from cohortloom.functions.demographics import RACE_LABELS, age_band, age_group
 from cohortloom.functions.logic import first_label, flag, recode
@@ -82,12 +81,7 @@ def presence_strata(cohort: DataFrame, extracts: Mapping[str, DataFrame]) -> Dat
     return marked.withColumn("stratum", F.concat_ws("_", age_band(F.col("age_group")), "presence")).drop("age_group")
 
 
-def training_flags(patients: DataFrame, retained: DataFrame, completeness: DataFrame) -> DataFrame:
-    """``patients`` with a flag for each reason to doubt their label or record."""
+def sparse_records(completeness: DataFrame) -> DataFrame:
+    """The patients with a single feature and neither BMI nor systolic pressure."""
     no_vitals = F.col("bmi").isNull() & F.col("median_systolic_value").isNull()
-    doubtful = (
-        retained.where(~F.col("seen_again")),
-        older_dropouts(retained),
-        completeness.where((F.col("total_feature_count") == 1) & no_vitals),
-    )
-    return with_membership(patients, PATIENT, dict(zip(TRAINING_FLAGS, doubtful)))
+    return completeness.where((F.col("total_feature_count") == 1) & no_vitals)

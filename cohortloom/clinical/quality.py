@@ -10,8 +10,8 @@ from cohortloom.clinical.labs import numeric_results
 from cohortloom.functions.text import or_none_label
 from cohortloom.operators.profiles import QUARTILES
 
-# The relative standard error that estimated distinct counts may have.
-COUNT_ERROR = 0.02
+# A sketch with 2 to this power of registers estimates distinct counts with a standard error of 1.6%.
+SKETCH_BITS = 12
 # Approximate quantiles are off by at most one part in this many of the rows.
 QUANTILE_ACCURACY = 1000
 
@@ -59,7 +59,7 @@ def vital_sign_profile(facts: DataFrame) -> DataFrame:
 
 def code_support_estimates(facts: DataFrame) -> DataFrame:
     """The exact number of rows and the estimated number of distinct patients of each code."""
-    patients = F.approx_count_distinct(PATIENT, COUNT_ERROR)
+    patients = F.hll_sketch_estimate(F.hll_sketch_agg(PATIENT, SKETCH_BITS))
     return facts.groupBy("concept_cd").agg(F.count("*").alias("n_rows"), patients.alias("approx_patients"))
 
 

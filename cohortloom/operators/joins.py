@@ -7,7 +7,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortloom.operators.sizing import PIECES, HotKeys, find_hot_keys, fits_broadcast, is_small, shuffle_partitions
+from cohortloom.operators.sizing import (
+    PIECES,
+    HotKeys,
+    HotKeySource,
+    find_hot_keys,
+    fits_broadcast,
+    is_small,
+    shuffle_partitions,
+)
 from cohortloom.sources.scratch import materialize
 
 SALT = "_salt"
@@ -16,19 +24,19 @@ HASH_TABLE_SHARE = 1 / 8
 
 
 def join_lookup(
-    rows: DataFrame, lookup: DataFrame, keys: str | Sequence[str], how: str = "inner", probe: DataFrame | None = None
+    rows: DataFrame, lookup: DataFrame, keys: str | Sequence[str], how: str = "inner", hot: HotKeySource | None = None
 ) -> DataFrame:
     """An inner, left, semi or anti join of possibly skewed ``rows`` with ``lookup``.
 
     The lookup is broadcast if it is known to be small. One that is derived from large tables is computed first
-    and measured; if it is still large, the join is salted. Hot keys are then looked for in ``probe``, if given: a
-    superset of the rows that is cheaper to read, such as the table that they were filtered from.
+    and measured; if it is still large, the join is salted. The rows are then probed for hot keys, unless ``hot``
+    supplies them, for example from the table that the rows were filtered from.
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
     if not fits_broadcast(lookup):
         lookup = materialize(lookup)
         if not fits_broadcast(lookup):
-            return salted_join(rows, lookup, find_hot_keys(rows if probe is None else probe, keys), how)
+            return salted_join(rows, lookup, hot() if hot else find_hot_keys(rows, keys), how)
     return rows.join(F.broadcast(lookup), keys, how)
 
 

@@ -5,10 +5,10 @@ Both plans of an operator give the same result; the checks only decide which one
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 SMALL_INPUT_SETTING = "spark.cohortloom.smallInputBytes"
@@ -71,13 +71,25 @@ class HotKeys(NamedTuple):
         return frame.withColumn(KEY, F.struct(*self.keys)).join(F.broadcast(self.table), KEY, "left").drop(KEY)
 
 
+# Supplies the hot keys of a join's rows. It is only called if the join has to be salted.
+HotKeySource = Callable[[], HotKeys]
+
+
 def find_hot_keys(frame: DataFrame, keys: Sequence[str]) -> HotKeys:
     """Estimate from a thin probe of the rows which keys are too heavy for one task."""
-    spark = frame.sparkSession
-    hot_rows = int(spark.conf.get(HOT_KEY_SETTING, str(HOT_KEY_ROWS)))
-    fraction = min(1.0, PROBE_ROWS_PER_HOT_KEY / hot_rows)
+    fraction = min(1.0, PROBE_ROWS_PER_HOT_KEY / _hot_rows(frame.sparkSession))
     counts = frame.select(*keys).sample(fraction, seed=0).groupBy(*keys).count()
-    pieces = F.ceil(F.col("count") / (hot_rows * fraction)).cast("int")
+    return counted_hot_keys(counts, keys, F.col("count") / fraction)
+
+
+def counted_hot_keys(counts: DataFrame, keys: Sequence[str], rows: Column) -> HotKeys:
+    """The keys that are too heavy for one task, from a table with the number of ``rows`` of each key."""
+    spark = counts.sparkSession
+    pieces = F.ceil(rows / _hot_rows(spark)).cast("int")
     hot = counts.select(F.struct(*keys).alias(KEY), pieces.alias(PIECES)).where(F.col(PIECES) > 1)
     heaviest = hot.orderBy(F.desc(PIECES)).limit(MAX_HOT_KEYS).toArrow()
     return HotKeys(spark.createDataFrame(heaviest, hot.schema), keys, heaviest.num_rows)
+
+
+def _hot_rows(spark: SparkSession) -> int:
+    return int(spark.conf.get(HOT_KEY_SETTING, str(HOT_KEY_ROWS)))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import replace
-from functools import partial
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,6 +29,7 @@ from cohortloom.functions.demographics import UNINFORMATIVE_CODES
 from cohortloom.operators.joins import join_lookup
 from cohortloom.operators.reshape import columns_to_cells, to_cells
 from cohortloom.operators.sets import union_all
+from cohortloom.operators.sizing import HotKeys, counted_hot_keys
 from cohortloom.settings import StudySettings
 from cohortloom.sources.schemas import TERMINOLOGY, WAREHOUSE
 from cohortloom.sources.store import Output, Store
@@ -73,8 +74,12 @@ class Study:
         self.tables = open_tables(spark, source)
         self.score_tables = open_tables(spark, scores) if scores else self.tables
         self.terminology = Terminology(self.tables, self.settings.icd9_crosswalk)
-        inputs = f"{self.settings} {self.tables.state([*WAREHOUSE, *TERMINOLOGY])}" if output else ""
-        self.store = Store(spark, output, inputs)
+        self.store = Store(spark, output, f"{self.settings} {self.data_set}" if output else "")
+
+    @cached_property
+    def data_set(self) -> str:
+        """A text that names the source tables in their present state."""
+        return self.tables.state([*WAREHOUSE, *TERMINOLOGY])
 
     def gather(self, *names: str) -> list[DataFrame]:
         """Several of the study's tables, computed side by side."""
@@ -104,6 +109,15 @@ class Study:
         """The labelled cohort."""
         return cohort.admitted(self.screened_patients())
 
+    @stored
+    def activity(self) -> DataFrame:
+        """Each patient's number of facts and last contact."""
+        return followup.activity(self.facts)
+
+    def hot_patients(self) -> HotKeys:
+        """The patients with too many facts for one task, without another pass over the facts."""
+        return counted_hot_keys(self.activity, [PATIENT], F.col("n_facts"))
+
     def records(self, domain: Domain) -> DataFrame:
         """The cohort's facts in one domain."""
         if domain not in self.staged:
@@ -133,7 +147,8 @@ class Study:
 
     def _read_records(self, wanted: Sequence[Domain]) -> Records:
         concepts = self.tables["concept_dimension"] if any(domain.path for domain in wanted) else None
-        return domains.patient_records(self.facts, self.cohort, wanted, self.settings.lookback_years, concepts)
+        years = self.settings.lookback_years
+        return domains.patient_records(self.facts, self.cohort, wanted, years, concepts, self.hot_patients)
 
     # Feature blocks
 
@@ -266,8 +281,8 @@ class Study:
         """The patients whose diabetes drugs contradict their label."""
         drugs = medications.with_ingredient(self.facts.where(domains.MEDICATIONS.has_code()), self.terminology.drugs)
         listed = medications.only_ingredients(drugs, self.terminology.diabetes_ingredients)
-        concepts = self.tables["concept_dimension"]
-        return medications.drug_contradictions(listed, self.cohort, concepts, self.settings.lookback_years)
+        concepts, years = self.tables["concept_dimension"], self.settings.lookback_years
+        return medications.drug_contradictions(listed, self.cohort, concepts, years, self.hot_patients)
 
     @stored
     def followup(self) -> DataFrame:
