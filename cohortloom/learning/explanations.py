@@ -51,16 +51,17 @@ def no_contributions(patients: DataFrame) -> DataFrame:
 def ranked_contributions(contributions: DataFrame, features: Sequence[str]) -> DataFrame:
     """One row per patient and feature, with the factor on the odds and the rank by size within the patient.
 
-    Each patient's contributions are sorted inside their row, so the ranking needs no shuffle.
+    Each patient's contributions are sorted inside their row, so the ranking needs no shuffle. Other columns are kept.
     """
 
     def entry(value: Column, name: Column) -> Column:
         return F.struct((-F.abs(value)).alias("order"), name.alias("feature"), value.alias("contribution"))
 
+    others = [name for name in contributions.columns if name != "contributions"]
     entries = F.zip_with("contributions", F.lit(list(features)), entry)
-    ranked = contributions.select(PATIENT, F.posexplode(F.sort_array(entries)).alias("position", "entry"))
+    ranked = contributions.select(*others, F.posexplode(F.sort_array(entries)).alias("position", "entry"))
     return ranked.select(
-        PATIENT,
+        *others,
         "entry.feature",
         "entry.contribution",
         F.exp("entry.contribution").alias("odds_factor"),

@@ -3,19 +3,19 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
-import numpy as np
 from pyspark.ml import Transformer
-from pyspark.ml.feature import SQLTransformer, VectorAssembler, VectorSlicer
-from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame
+from pyspark.ml.feature import SQLTransformer, VectorAssembler
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortloom.clinical import PATIENT
-from cohortloom.clinical.features import MISSING
+from cohortloom.clinical.features import MEASURED_BLOCKS, MISSING
+from cohortloom.operators.joins import join_lookup
 from cohortloom.operators.reshape import Feature, sparse_vectors
+from cohortloom.sources.literals import literal_table
 from cohortloom.sources.scratch import materialize
 
 # The column that a classifier reads, and the one in which a table brings its features already assembled.
@@ -23,8 +23,7 @@ VECTOR = "features"
 ALL_FEATURES = "all_features"
 
 
-@dataclass(frozen=True)
-class Scale:
+class Scale(NamedTuple):
     """The mean and population standard deviation of a column; a column without values has no mean."""
 
     mean: float | None
@@ -40,21 +39,42 @@ def measure_scales(frame: DataFrame, columns: Sequence[str]) -> dict[str, Scale]
     numeric = [name for name, data_type in frame.select(*columns).dtypes if data_type == "double"]
     if not numeric:
         return {}
-    moments = frame.agg(*(F.struct(F.avg(name), F.stddev_pop(name), F.min(name)) for name in numeric)).first()
-    # The sum of equal values may be rounded, so a constant column is centred on its value, not on its mean.
-    return {
-        name: Scale(mean, deviation) if deviation else Scale(constant, 1.0)
-        for name, (mean, deviation, constant) in zip(numeric, moments)
-    }
+    return {name: Scale(*scale) for name, scale in zip(numeric, frame.agg(*map(_scale_of, numeric)).first())}
+
+
+def _scale_of(column: str) -> Column:
+    """The aggregate for a ``Scale``. Sums of equal values get rounded, so a constant is told by its extremes."""
+    varies = (F.min(column) < F.max(column)) & (F.stddev_pop(column) > 0)
+    return F.when(varies, F.array(F.avg(column), F.stddev_pop(column))).otherwise(F.array(F.min(column), F.lit(1.0)))
 
 
 @dataclass(frozen=True)
 class Inputs:
-    """A named set of features: separate columns or, if ``assembled``, the entries of ``ALL_FEATURES``."""
+    """A named set of features: separate columns or, if ``assembled``, the entries of ``ALL_FEATURES``.
+
+    Assembled features come from the cells of the model table ``variant``. For a linear model they have ``scales``.
+    """
 
     name: str
     features: tuple[str, ...]
     assembled: bool = False
+    variant: str = "standard"
+    scales: tuple[Scale, ...] = ()
+
+    @classmethod
+    def of_cells(cls, name: str, features: Sequence[Feature], variant: str = "standard") -> Inputs:
+        """Assembled inputs, which may hold any number of features."""
+        return cls(name, tuple(f"{feature.block}:{feature.name}" for feature in features), True, variant)
+
+    @classmethod
+    def from_json(cls, fields: dict) -> Inputs:
+        inputs = cls(**fields)
+        return replace(inputs, features=tuple(inputs.features), scales=tuple(Scale(*each) for each in inputs.scales))
+
+    @property
+    def entries(self) -> list[Feature]:
+        """The features of assembled inputs, by block and name."""
+        return [Feature(*name.split(":", 1)) for name in self.features]
 
     @property
     def columns(self) -> tuple[str, ...]:
@@ -64,12 +84,22 @@ class Inputs:
         """The same columns, less the ``dropped`` ones."""
         return Inputs(name, tuple(feature for feature in self.features if feature not in dropped))
 
+    def standardised_on(self, cells: DataFrame) -> Inputs:
+        """The assembled inputs with the scales that their measurements have in ``cells``. Flags stay as they are."""
+        measured = cells.where(F.col("block").isin(*MEASURED_BLOCKS) & (F.col("value") != MISSING))
+        by_feature = measured.groupBy("block", "feature").agg(_scale_of("value"))
+        found = {Feature(block, name): Scale(*scale) for block, name, scale in by_feature.collect()}
+        unseen = {feature: Scale(None if feature.block in MEASURED_BLOCKS else 0.0, 1.0) for feature in self.entries}
+        return replace(self, scales=tuple(found.get(feature, scale) for feature, scale in unseen.items()))
+
     def preparation(self, train: DataFrame, standardise: bool) -> list[Transformer]:
-        """The pipeline stages that make the vector from separate columns.
+        """The pipeline stages that make the classifier's vector, in which every feature has its entry.
 
         A linear model gets standard scores, with gaps at 0. Trees get the values as they are, with gaps at a value
         below all real ones, so that they can learn what a gap means.
         """
+        if self.assembled:
+            return [SQLTransformer(statement=f"SELECT *, {ALL_FEATURES} AS {VECTOR} FROM __THIS__")]
         scales = measure_scales(train, self.features) if standardise else {}
         gap = 0.0 if standardise else MISSING
         values = {name: scales[name].standardised(name) if name in scales else name for name in self.features}
@@ -80,34 +110,18 @@ class Inputs:
         ]
 
 
-def splittable_entries(train: DataFrame, leaf_share: float) -> VectorSlicer:
-    """A stage that narrows an assembled vector to the entries on which a tree with balanced outcomes can split.
-
-    One side of every split holds only patients who have the feature. If they weigh less than the ``leaf_share``
-    that a leaf needs, the feature is of no use. Spark's trees hold all inputs of all rows in memory, so leaving
-    those out keeps the cost from growing with the number of rare codes.
-    """
-    present = train.groupBy("outcome").agg(Summarizer.numNonZeros(F.col(ALL_FEATURES)), F.count("*")).collect()
-    weight_shares = sum(patients.toArray() / total for _, patients, total in present) / 2
-    usable = np.flatnonzero(weight_shares >= leaf_share).tolist()
-    return VectorSlicer(inputCol=ALL_FEATURES, outputCol=VECTOR, indices=usable or [0])
-
-
-class VectorTable(NamedTuple):
-    """Patients with the vector ``ALL_FEATURES``, and the features that its entries stand for."""
-
-    rows: DataFrame
-    inputs: Inputs
-    features: Sequence[Feature]
+def vector_rows(inputs: Inputs, patients: DataFrame, cells: DataFrame) -> DataFrame:
+    """Store the patients with their assembled ``inputs`` as one sparse vector each, in which a gap reads as 0."""
+    if inputs.scales:
+        rows = [(*feature, *scale) for feature, scale in zip(inputs.entries, inputs.scales) if scale.mean is not None]
+        scales = literal_table(cells.sparkSession, rows, "block string, feature string, mean double, deviation double")
+        known = join_lookup(cells.where(F.col("value") != MISSING), scales, ["block", "feature"])
+        cells = known.withColumn("value", (F.col("value") - F.col("mean")) / F.col("deviation"))
+    else:
+        cells = for_trees(cells)
+    return materialize(sparse_vectors(cells, patients, PATIENT, inputs.entries, ALL_FEATURES))
 
 
-def tree_vectors(name: str, patients: DataFrame, cells: DataFrame, features: Sequence[Feature]) -> VectorTable:
-    """Store the patients with any number of features as one sparse vector each, for tree models.
-
-    An absent entry reads as 0, so the values are shifted to put 0 where the marker of a gap would be. Trees look
-    only at the order of values and are not affected.
-    """
-    shifted = cells.withColumn("value", F.col("value") - MISSING)
-    inputs = Inputs(name, tuple(f"{feature.block}:{feature.name}" for feature in features), assembled=True)
-    rows = materialize(sparse_vectors(shifted, patients, PATIENT, features, ALL_FEATURES))
-    return VectorTable(rows, inputs, features)
+def for_trees(cells: DataFrame) -> DataFrame:
+    """Shift the values to put 0 where the marker of a gap would be. Trees look only at their order."""
+    return cells.withColumn("value", F.col("value") - MISSING)

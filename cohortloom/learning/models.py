@@ -5,10 +5,10 @@ from __future__ import annotations
 import json
 import logging
 import math
+from collections import Counter
 from collections.abc import Mapping
 from dataclasses import asdict, dataclass, field
 
-import numpy as np
 from pyspark.ml import Estimator, Model, Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
 from pyspark.ml.functions import vector_to_array
@@ -19,15 +19,19 @@ from cohortloom.clinical import PATIENT
 from cohortloom.concurrency import MAX_THREADS
 from cohortloom.functions import rates
 from cohortloom.functions.logic import recode
-from cohortloom.learning.inputs import VECTOR, Inputs, splittable_entries
+from cohortloom.learning.inputs import VECTOR, Inputs
+from cohortloom.operators.shuffling import is_drawn
 from cohortloom.sources.formats import require_columns
 from cohortloom.sources.locations import Location
+from cohortloom.sources.scratch import shared_folder
 
 log = logging.getLogger(__name__)
 
 # Training passes over the same rows many times. A task should be worth starting, and its rows should fit in memory.
 MIN_VALUES_PER_TASK = 2_000_000
 MAX_VALUES_PER_TASK = 25_000_000
+# Tasks are only made larger than the smallest useful size once there are this many.
+SMALL_TASKS = 16
 # Handling a row costs about as much as this many of its values.
 ROW_OVERHEAD = 40
 
@@ -37,7 +41,8 @@ class Learner:
     """A kind of model with its settings.
 
     The settings are parameters of the Spark ML classifier. For the logistic model, ``c`` is the factor by which
-    the summed losses outweigh half the squared coefficients.
+    the summed losses outweigh half the squared coefficients. For boosted trees, ``validationShare`` of the train
+    patients are held back, and trees are added for as long as the loss on them falls, up to ``maxIter``.
     """
 
     kind: str
@@ -47,12 +52,13 @@ class Learner:
         return Learner(self.kind, {**self.settings, **settings})
 
     @property
-    def leaf_share(self) -> float:
-        """The least share of the total weight that a leaf must hold."""
-        return self.settings.get("minWeightFractionPerNode", 0.0)
+    def validation_share(self) -> float:
+        return self.settings.get("validationShare", 0.0)
 
     def estimator(self, rows: int, seed: int) -> Estimator:
         settings = dict(self.settings, featuresCol=VECTOR, labelCol="outcome", weightCol="weight")
+        if settings.pop("validationShare", 0.0):
+            settings["validationIndicatorCol"] = "validates"
         if self.kind == "logistic":
             # Spark averages the losses, so the penalty is divided by their total weight.
             estimator = LogisticRegression(regParam=1 / (settings.pop("c") * rows), standardization=False, **settings)
@@ -61,17 +67,16 @@ class Learner:
         return estimator.setProbabilityCol("class_probabilities")
 
 
-# Every level of every tree is a pass over the data. For 60 passes, these settings did best on held-out patients.
 BOOSTING = {
-    "maxIter": 30,
+    "maxIter": 300,
+    "validationShare": 0.2,
+    "validationTol": 0.0,
     "maxDepth": 2,
-    "stepSize": 0.15,
-    "featureSubsetStrategy": "onethird",
-    "minInstancesPerNode": 30,
-    "minWeightFractionPerNode": 0.005,
+    "stepSize": 0.1,
+    "minInstancesPerNode": 10,
     "maxBins": 64,
 }
-FOREST = {"numTrees": 50, "maxDepth": 8, "minInstancesPerNode": 5, "minWeightFractionPerNode": 0.001}
+FOREST = {"numTrees": 200, "maxDepth": 8, "minInstancesPerNode": 5}
 LEARNERS = {
     "boosted": Learner("boosted", BOOSTING),
     "forest": Learner("forest", FOREST),
@@ -81,13 +86,17 @@ LEARNERS = {
 
 @dataclass(frozen=True)
 class RiskModel:
-    """A fitted pipeline with what it was made from. Without patients of both outcomes there is no pipeline."""
+    """A fitted pipeline with what it was made from.
+
+    Without features or without patients of both outcomes there is no pipeline, and everyone gets the ``constant``.
+    """
 
     learner: Learner
     inputs: Inputs
     n_train: int
     n_train_positive: int
     pipeline: PipelineModel | None
+    constant: float = rates.CUTOFF
 
     @property
     def name(self) -> str:
@@ -103,20 +112,18 @@ class RiskModel:
         return PipelineModel(self.pipeline.stages[:-1]).transform(frame) if self.pipeline else frame
 
     def score(self, frame: DataFrame, name: str = "probability") -> DataFrame:
-        """Add the probability of outcome 1 as column ``name``. Without a pipeline, it is the same for everyone."""
+        """Add the probability of outcome 1 as column ``name``."""
         prepared = self.prepare(frame)
         if self.pipeline is None:
-            return frame.withColumn(name, F.lit(self.n_train_positive / self.n_train if self.n_train else rates.CUTOFF))
+            return frame.withColumn(name, F.lit(self.constant))
         probability = vector_to_array(F.col("class_probabilities"))[1]
         return self.classifier.transform(prepared).select(*frame.columns, probability.alias(name))
 
     def importances(self) -> list[float]:
         """A tree model's own measure of each feature. They sum to 1 unless no tree splits."""
-        importances = np.zeros(len(self.inputs.features))
-        if self.pipeline is not None:
-            offered = self.pipeline.stages[0].getIndices() if self.inputs.assembled else slice(None)
-            importances[offered] = self.classifier.featureImportances.toArray()
-        return importances.tolist()
+        if self.pipeline is None:
+            return [0.0] * len(self.inputs.features)
+        return self.classifier.featureImportances.toArray().tolist()
 
     def save(self, folder: Location) -> None:
         """Store the pipeline, which any Spark application can load, with a description that names its features."""
@@ -126,16 +133,16 @@ class RiskModel:
             "inputs": asdict(self.inputs),
             "n_train": self.n_train,
             "n_train_positive": self.n_train_positive,
+            "constant": self.constant,
         }
         (folder / "model.json").create_text(json.dumps(card, indent=2))
 
     @classmethod
     def load(cls, folder: Location) -> RiskModel:
         card = json.loads((folder / "model.json").read_text())
-        inputs = Inputs(**{**card["inputs"], "features": tuple(card["inputs"]["features"])})
+        learner, inputs = Learner(**card.pop("learner")), Inputs.from_json(card.pop("inputs"))
         pipeline = PipelineModel.load(str(folder))
-        sizes = card["n_train"], card["n_train_positive"]
-        return cls(Learner(**card["learner"]), inputs, *sizes, pipeline if pipeline.stages else None)
+        return cls(learner, inputs, pipeline=pipeline if pipeline.stages else None, **card)
 
 
 def outcome_counts(patients: DataFrame) -> dict[int, int]:
@@ -151,40 +158,48 @@ def balanced_weight(counts: Mapping[int, int]) -> Column:
 
 def fit(learner: Learner, train: DataFrame, inputs: Inputs, seed: int = 42) -> RiskModel:
     """Learn ``outcome`` from the inputs of ``train``, which has one row per patient, with balanced outcomes."""
-    counts = outcome_counts(train)
-    rows = sum(counts.values())
-    if len(counts) < 2:
-        log.warning("the %s model is constant: its %d train patients lack an outcome", learner.kind, rows)
-        return RiskModel(learner, inputs, rows, counts.get(1, 0), None)
-    if inputs.assembled:
-        preparation = [splittable_entries(train, learner.leaf_share)]
-        width = len(preparation[0].getIndices())
-    else:
-        preparation = inputs.preparation(train, standardise=learner.kind == "logistic")
-        width = len(inputs.features)
+    marked = train.withColumn("validates", is_drawn(PATIENT, learner.validation_share, "validation", seed))
+    counts = {False: Counter(), True: Counter()}
+    for validates, outcome, patients in marked.groupBy("validates", "outcome").count().collect():
+        counts[validates][outcome] = patients
+    outcomes = counts[False] + counts[True]
+    rows, positives = outcomes.total(), outcomes[1]
+    if len(outcomes) < 2 or not inputs.features:
+        log.warning("the %s model is constant: its %d train patients lack an outcome or features", learner.kind, rows)
+        constant = positives / rows if len(outcomes) == 1 else rates.CUTOFF
+        return RiskModel(learner, inputs, rows, positives, None, constant)
+    if learner.validation_share and min(map(len, counts.values())) < 2:
+        log.warning("%d train patients are too few to tell whether a second tree would help", rows)
+        return fit(learner.using(validationShare=0.0, maxIter=1), train, inputs, seed)
+
     # Declaring the two classes spares a pass to find them.
     label = F.col("outcome").alias("outcome", metadata={"ml_attr": {"type": "nominal", "num_vals": 2}})
-    # A fixed layout makes the learners' own sampling independent of how the rows arrived.
+    weight = F.when(F.col("validates"), balanced_weight(counts[True])).otherwise(balanced_weight(counts[False]))
+    # A layout that follows from the data alone makes the learners' own sampling the same on every cluster.
     arranged = (
-        train.select(PATIENT, label, balanced_weight(counts).alias("weight"), *inputs.columns)
-        .repartition(_training_tasks(train, rows * (width + ROW_OVERHEAD)), PATIENT)
+        marked.select(PATIENT, label, weight.alias("weight"), "validates", *inputs.columns)
+        .repartition(_training_tasks(_values(rows, len(inputs.features))), PATIENT)
         .sortWithinPartitions(PATIENT)
     )
+    # Long boosting cuts its lineage with checkpoints, for which a local session first needs a folder.
+    shared_folder(train.sparkSession)
+    preparation = inputs.preparation(train, standardise=learner.kind == "logistic")
     pipeline = Pipeline(stages=[*preparation, learner.estimator(rows, seed)]).fit(arranged)
-    return RiskModel(learner, inputs, rows, counts[1], pipeline)
+    return RiskModel(learner, inputs, rows, positives, pipeline)
 
 
-def concurrent_fits(learner: Learner, train: DataFrame, inputs: Inputs) -> int:
+def concurrent_fits(train: DataFrame, features: int) -> int:
     """How many models of this size to fit at once: as many as the executors have memory for.
 
     A fit is a long series of short jobs, so a single one leaves most of a cluster waiting.
     """
-    used = splittable_entries(train, learner.leaf_share).getIndices() if inputs.assembled else inputs.features
-    values = max(train.count(), 1) * (len(used) + ROW_OVERHEAD)
     room = train.sparkSession.sparkContext.defaultParallelism * MAX_VALUES_PER_TASK
-    return max(1, min(MAX_THREADS, room // values))
+    return max(1, min(MAX_THREADS, room // _values(max(train.count(), 1), features)))
+
+
+def _values(rows: int, features: int) -> int:
+    return rows * (features + ROW_OVERHEAD)
 
 
-def _training_tasks(train: DataFrame, values: int) -> int:
-    cores = train.sparkSession.sparkContext.defaultParallelism
-    return max(min(cores, values // MIN_VALUES_PER_TASK), math.ceil(values / MAX_VALUES_PER_TASK))
+def _training_tasks(values: int) -> int:
+    return max(min(SMALL_TASKS, values // MIN_VALUES_PER_TASK), math.ceil(values / MAX_VALUES_PER_TASK))

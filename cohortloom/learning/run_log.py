@@ -1,10 +1,11 @@
-"""A growing table with one row of settings and test metrics per training run."""
+"""A growing table with one row per training run, and for each run all that its figures can be traced to."""
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import datetime, timezone
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +13,8 @@ from pyspark.sql import functions as F
 from cohortloom.concurrency import together
 from cohortloom.evaluation import confusion, groups, ranking
 from cohortloom.functions import rates
-from cohortloom.learning.models import RiskModel
+from cohortloom.learning.saved import Fitted
+from cohortloom.learning.search import Trial
 from cohortloom.sources.literals import literal_table
 from cohortloom.sources.locations import Location
 
@@ -22,44 +24,70 @@ RACE_GAPS = ("parity_difference", "odds_difference")
 
 SCHEMA = ", ".join(
     [
-        "logged_at timestamp, experiment string, learner string, feature_set string",
+        "logged_at timestamp, experiment string, learner string, data_set string, feature_set string",
         "settings map<string, string>, switches map<string, string>, n_train long, n_train_positive long",
         *(f"{name} long" for name in rates.CONFUSION),
         *(f"{name} double" for name in (*RATES, *AREAS)),
         *(f"race_{name} double" for name in RACE_GAPS),
     ]
 )
+TRIALS = "trial int, settings map<string, string>, recall double"
 
 
 class RunLog:
-    """Every run adds a folder of its own, so earlier runs stay and concurrent ones do not collide."""
+    """The table ``run_log`` and the folder ``runs`` of an output folder.
 
-    def __init__(self, folder: Location):
-        self.folder = folder
+    Every run adds folders of its own to both, so earlier runs stay as they are and concurrent ones do not collide.
+    ``runs/<run_id>`` holds the ``model`` with its patients' ids, the ``class_report``, the ``outcome_counts`` per
+    split and, for a tuned model, the ``trials``. A run is in the table only once all of that is stored.
+    """
 
-    def record(self, experiment: str, model: RiskModel, switches: Mapping[str, object], test: DataFrame) -> dict:
-        """Evaluate the scored ``test`` patients, who have a ``race``, and append and return the run's entry."""
+    def __init__(self, output: Location):
+        self.spark = output.spark
+        self._output = output
+
+    def folder_of(self, run_id: str) -> Location:
+        return self._output / f"runs/{run_id}"
+
+    def record(
+        self, experiment: str, fitted: Fitted, data_set: str, switches: Mapping, trials: Sequence[Trial] = ()
+    ) -> dict:
+        """Evaluate the model on its test patients, who have a ``race``, and append and return the run's entry."""
+        run_id, model = uuid.uuid4().hex, fitted.model
+        folder, test = self.folder_of(run_id), fitted.test_scores()
         quality = ranking.summarise_all(test).select(*rates.CONFUSION, *rates.rates_or_zero(*RATES), *AREAS)
         gaps = groups.fairness_gaps(confusion.confusion_counts(test, ["race"]), [])
         gaps = gaps.select(*(F.col(name).alias(f"race_{name}") for name in RACE_GAPS))
+        reports = {
+            "class_report": confusion.class_report(test, [], {"all": F.lit(True)}),
+            "outcome_counts": fitted.patients().groupBy("split", "outcome").agg(F.count("*").alias("n_patients")),
+        }
+        if trials:
+            tried = [(trial.number, _as_text(trial.learner.settings), trial.recall) for trial in trials]
+            reports["trials"] = literal_table(self.spark, tried, TRIALS)
+        writes = [partial(report.write.parquet, str(folder / name)) for name, report in reports.items()]
+        writes.append(partial(fitted.save, folder / "model"))
+        quality, gaps, *_ = together(self.spark, quality.first, gaps.first, *writes)
+
         entry = {
             "logged_at": datetime.now(timezone.utc),
             "experiment": experiment,
             "learner": model.learner.kind,
+            "data_set": data_set,
             "feature_set": model.inputs.name,
             "settings": _as_text(model.learner.settings),
             "switches": _as_text(switches),
             "n_train": model.n_train,
             "n_train_positive": model.n_train_positive,
+            **quality.asDict(),
+            **gaps.asDict(),
         }
-        for metrics in together(self.folder.spark, quality.first, gaps.first):
-            entry.update(metrics.asDict())
-        row = literal_table(self.folder.spark, [list(entry.values())], SCHEMA)
-        row.write.parquet(str(self.folder / f"run_id={uuid.uuid4().hex}"))
-        return entry
+        row = literal_table(self.spark, [list(entry.values())], SCHEMA)
+        row.write.parquet(str(self._output / f"run_log/run_id={run_id}"))
+        return entry | {"run_id": run_id}
 
     def read(self) -> DataFrame:
-        return self.folder.spark.read.schema(f"{SCHEMA}, run_id string").parquet(str(self.folder))
+        return self.spark.read.schema(f"{SCHEMA}, run_id string").parquet(str(self._output / "run_log"))
 
 
 def _as_text(values: Mapping[str, object]) -> dict[str, str]:

@@ -22,8 +22,8 @@ SEARCH_SPACES: Mapping[str, Callable[[random.Random], dict]] = {
         "minInstancesPerNode": draw.randint(1, 10),
     },
     "boosted": lambda draw: {
-        "maxIter": draw.randrange(20, 121, 20),
-        "maxDepth": draw.randint(3, 8),
+        "maxIter": draw.randrange(100, 601, 50),
+        "maxDepth": draw.randint(3, 12),
         "stepSize": draw.uniform(0.01, 0.3),
         "subsamplingRate": draw.uniform(0.5, 1),
         "featureSubsetStrategy": f"{draw.uniform(0.5, 1):.1f}",
@@ -62,7 +62,7 @@ def run_trials(
         model = fit(learners[position], train, inputs, seed)
         return Trial(position + 1, learners[position], *confusion_counts(model.score(validation), []).first())
 
-    return map_together(train.sparkSession, run, range(len(learners)), concurrent_fits(learners[0], train, inputs))
+    return map_together(train.sparkSession, run, range(len(learners)), concurrent_fits(train, len(inputs.features)))
 
 
 def best_trial(trials: list[Trial]) -> Trial:

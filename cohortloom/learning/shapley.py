@@ -2,19 +2,20 @@
 
 A coalition of features is worth the mean prediction when the patient's values replace those features in every
 background patient (the interventional form of Lundberg et al., Nature Machine Intelligence 2, 2020). A leaf sees
-of a patient only which conditions on its path they meet, and a path of depth d has just 2**d such patterns. So:
+of a patient only which conditions on its path they miss, and few of those patterns ever occur. So:
 
 1. one aggregation counts the background patients per leaf and pattern;
-2. these counts give the Shapley values of every leaf and pattern, in a table whose size depends on the model alone;
-3. one pass over the patients adds up the entries of their patterns.
+2. a pass over the patients sets each of their patterns against the counted ones, leaf by leaf.
 
-The work is linear in both populations, so neither has to be sampled.
+The work is linear in both populations, so neither has to be sampled, and the trees may have any depth.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
+from functools import partial
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -27,118 +28,115 @@ from cohortloom.clinical import PATIENT
 from cohortloom.learning.explanations import no_contributions
 from cohortloom.learning.inputs import VECTOR
 from cohortloom.learning.models import RiskModel
+from cohortloom.shipping import ship_package
 from cohortloom.sources.locations import Location
+from cohortloom.sources.scratch import materialize
 
-# The table of step 2 grows fourfold with each further level of the trees.
-MAX_PATH_FEATURES = 8
+# The counts travel with the tasks. A model with more patterns than this takes several passes over the patients.
+PATTERNS_PER_PASS = 2_000_000
+PAIRS_PER_STEP = 1_000_000
 
 
-class Leaves(NamedTuple):
-    """The leaves of all trees. Leaf i is reached if lows[i, j] < input[features[i, j]] <= highs[i, j] for all j."""
+class Leaf(NamedTuple):
+    """A leaf is reached if ``lows < input[features] <= highs`` holds throughout."""
 
-    log_odds: np.ndarray
+    log_odds: float
     features: np.ndarray
     lows: np.ndarray
     highs: np.ndarray
 
+    def patterns(self, inputs: np.ndarray) -> np.ndarray:
+        """For each row of inputs, the bit mask of the conditions that it misses."""
+        values = inputs[:, self.features]
+        return ((values <= self.lows) | (values > self.highs)) @ (1 << np.arange(len(self.features)))
 
-def tree_contributions(model: RiskModel, saved_in: Location, background: DataFrame, patients: DataFrame) -> DataFrame:
-    """Per patient, the array ``contributions``, which sums to their log-odds less the background's mean log-odds."""
-    if model.pipeline is None:
-        return no_contributions(patients)
-    leaves = read_leaves(model, saved_in)
-    patterns_of = _pattern_function(leaves)
-    table = _shapley_table(leaves, _pattern_shares(_input_arrays(model, background), leaves, patterns_of))
-    places, width = leaves.features, len(model.inputs.features)
+    def shapley_values(self, own: np.ndarray, others: np.ndarray, shares: np.ndarray) -> np.ndarray:
+        """Each condition's value for each ``own`` pattern, against background patterns with the given shares.
 
-    @F.pandas_udf("array<double>")
-    def contributions(inputs: pd.Series) -> pd.Series:
-        sums = np.zeros((width, len(inputs)))
-        for leaf, patterns in enumerate(patterns_of(inputs)):
-            for place, values in zip(places[leaf], table[leaf]):
-                sums[place] += values[patterns]
-        return pd.Series(list(sums.T.copy()))
+        The leaf is reached if the patient supplies all that the other misses, and nothing that they miss themselves.
+        """
+        places = np.arange(len(self.features))
+        lacking, supplied = (own[:, None] >> places) & 1, (others[:, None] >> places) & 1
+        n_lacking, n_supplied = lacking.sum(axis=1, keepdims=True), supplied.sum(axis=1)
+        factorials = np.cumprod(np.append(1.0, places + 1))
+        weights = factorials[n_lacking] * factorials[n_supplied] / factorials.take(n_lacking + n_supplied, mode="clip")
+        weights *= self.log_odds * shares * (own[:, None] & others == 0)
+        losses = lacking * weights.sum(axis=1, keepdims=True) / np.maximum(n_lacking, 1)
+        return weights / np.maximum(n_supplied, 1) @ supplied - losses
 
-    return _input_arrays(model, patients).select(PATIENT, contributions("inputs").alias("contributions"))
 
+def tree_contributions(model: RiskModel, saved_in: Location, background: DataFrame, patients: DataFrame) -> DataFrame:
+    """Per patient, the array ``contributions`` and the background's mean log-odds as ``base_value``.
 
-def read_leaves(model: RiskModel, saved_in: Location) -> Leaves:
-    """Read the trees from the node table of the saved model. Short paths are padded with conditions that all meet."""
+    Together they sum to the patient's log-odds.
+    """
+    if model.pipeline is None:
+        return no_contributions(patients).withColumn("base_value", F.lit(0.0))
+    ship_package(patients.sparkSession)
+    leaves = read_leaves(model, saved_in)
+    counted = _input_arrays(model, background).mapInPandas(partial(_count, leaves), "leaf long, pattern long, n long")
+    counts = materialize(counted.groupBy("leaf", "pattern").agg(F.sum("n").alias("n")))
+    reached = F.sum(F.when(F.col("pattern") == 0, F.col("n")).otherwise(0)) / F.sum("n")
+    by_leaf = counts.groupBy("leaf").agg(F.count("*").alias("patterns"), reached.alias("reached"))
+    by_leaf = by_leaf.toArrow().sort_by("leaf")
+    base_value = float(by_leaf["reached"].to_numpy() @ [leaf.log_odds for leaf in leaves])
+    _, firsts = np.unique(by_leaf["patterns"].to_numpy().cumsum() // PATTERNS_PER_PASS, return_index=True)
+
+    explained = _input_arrays(model, patients).withColumn("contributions", F.lit([0.0] * len(model.inputs.features)))
+    for first, end in pairwise([*firsts.tolist(), len(leaves)]):
+        known = counts.where(F.col("leaf").between(first, end - 1)).toArrow().to_pandas().sort_values("pattern")
+        add = partial(_add_contributions, dict(enumerate(leaves[first:end], first)), known)
+        explained = materialize(explained.mapInPandas(add, explained.schema.toNullable()))
+    return explained.select(PATIENT, "contributions", F.lit(base_value).alias("base_value"))
+
+
+def read_leaves(model: RiskModel, saved_in: Location) -> list[Leaf]:
+    """Read the trees from the node table of the saved model."""
     stages = saved_in / "stages"
     rows = saved_in.spark.read.parquet(str(stages / f"{stages.names()[-1]}/data")).collect()
     nodes = {(row.treeID, row.nodeData.id): row.nodeData for row in rows}
-    anything = (-math.inf, math.inf)
 
-    def walk(tree: int, number: int, bounds: dict) -> Iterator[tuple[float, dict]]:
+    def walk(tree: int, weight: float, number: int, bounds: dict) -> Iterator[Leaf]:
         node = nodes[tree, number]
         if node.leftChild < 0:
-            yield node.prediction, bounds
+            lows, highs = np.reshape(list(bounds.values()), (-1, 2)).T
+            # Spark's boosted trees sum to half the log-odds.
+            yield Leaf(2 * weight * node.prediction, np.array(list(bounds), int), lows, highs)
             return
         feature, (threshold,) = node.split.featureIndex, node.split.leftCategoriesOrThreshold
-        low, high = bounds.get(feature, anything)
-        yield from walk(tree, node.leftChild, {**bounds, feature: (low, min(high, threshold))})
-        yield from walk(tree, node.rightChild, {**bounds, feature: (max(low, threshold), high)})
-
-    # Spark's boosted trees sum to half the log-odds.
-    weights = enumerate(model.classifier.treeWeights)
-    found = [(2 * weight * value, bounds) for tree, weight in weights for value, bounds in walk(tree, 0, {})]
-    depth = max(1, *(len(bounds) for _, bounds in found))
-    if depth > MAX_PATH_FEATURES:
-        raise ValueError(f"trees with more than {MAX_PATH_FEATURES} features on a path are too deep to explain")
-    paths = np.array(
-        [[(f, *span) for f, span in bounds.items()] + [(0, *anything)] * (depth - len(bounds)) for _, bounds in found]
-    )
-    return Leaves(np.array([value for value, _ in found]), paths[..., 0].astype(int), paths[..., 1], paths[..., 2])
+        low, high = bounds.get(feature, (-math.inf, math.inf))
+        yield from walk(tree, weight, node.leftChild, {**bounds, feature: (low, min(high, threshold))})
+        yield from walk(tree, weight, node.rightChild, {**bounds, feature: (max(low, threshold), high)})
+
+    return [leaf for tree, weight in enumerate(model.classifier.treeWeights) for leaf in walk(tree, weight, 0, {})]
 
 
 def _input_arrays(model: RiskModel, patients: DataFrame) -> DataFrame:
     return model.prepare(patients).select(PATIENT, vector_to_array(F.col(VECTOR)).alias("inputs"))
 
 
-def _pattern_function(leaves: Leaves) -> Callable[[pd.Series], Iterator[np.ndarray]]:
-    """A self-contained function that gives, leaf by leaf, each patient's bit mask of the conditions met."""
-    _, features, lows, highs = leaves
-
-    def patterns_of(inputs: pd.Series) -> Iterator[np.ndarray]:
-        columns = np.stack(inputs, axis=1)
-        for path in zip(features, lows, highs):
-            met = ((columns[feature] > low) & (columns[feature] <= high) for feature, low, high in zip(*path))
-            yield sum(condition << bit for bit, condition in enumerate(met))
-
-    return patterns_of
-
-
-def _pattern_shares(background: DataFrame, leaves: Leaves, patterns_of: Callable) -> np.ndarray:
-    """The share of the background with each pattern, as an array of leaves by patterns."""
-    n_leaves, n_patterns = len(leaves.log_odds), 2 ** leaves.features.shape[1]
-
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts = np.zeros((n_leaves, n_patterns), np.int64)
-        for batch in batches:
-            counts += [np.bincount(patterns, minlength=n_patterns) for patterns in patterns_of(batch["inputs"])]
-        leaf, pattern = counts.nonzero()
-        yield pd.DataFrame({"leaf": leaf, "pattern": pattern, "n": counts[leaf, pattern]})
-
-    totals = background.mapInPandas(count, "leaf long, pattern long, n long").groupBy("leaf", "pattern").sum("n")
-    leaf, pattern, n = (column.to_numpy() for column in totals.toArrow().columns)
-    counts = np.zeros((n_leaves, n_patterns))
-    counts[leaf, pattern] = n
-    return counts / counts.sum(axis=1, keepdims=True)
-
-
-def _shapley_table(leaves: Leaves, shares: np.ndarray) -> np.ndarray:
-    """The Shapley value of each condition of each leaf for each pattern, as leaves by conditions by patterns."""
-    depth = leaves.features.shape[1]
-    masks = np.arange(2**depth)
-    contains = (masks[:, np.newaxis] & masks) == masks
-    # What a leaf yields if the patient supplies a coalition's conditions and the background has to meet the rest.
-    worth = leaves.log_odds[:, np.newaxis] * (shares @ contains)[:, masks[-1] ^ masks]
-    table = np.zeros((len(worth), depth, len(masks)))
-    for condition in range(depth):
-        bit = 1 << condition
-        signed_weights = [
-            (1 if coalition & bit else -1) / (depth * math.comb(depth - 1, (coalition & ~bit).bit_count()))
-            for coalition in range(len(masks))
-        ]
-        table[:, condition] = (worth * signed_weights) @ contains.T
-    return table
+def _count(leaves: list[Leaf], batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        inputs = np.asfortranarray(np.stack(batch["inputs"]))
+        leaves_per_step = PAIRS_PER_STEP // len(batch) + 1
+        for first in range(0, len(leaves), leaves_per_step):
+            some = leaves[first : first + leaves_per_step]
+            patterns, counts = zip(*(np.unique(leaf.patterns(inputs), return_counts=True) for leaf in some))
+            numbers = np.repeat(first + np.arange(len(counts)), [len(each) for each in counts])
+            yield pd.DataFrame({"leaf": numbers, "pattern": np.concatenate(patterns), "n": np.concatenate(counts)})
+
+
+def _add_contributions(
+    leaves: dict[int, Leaf], known: pd.DataFrame, batches: Iterator[pd.DataFrame]
+) -> Iterator[pd.DataFrame]:
+    rows_of_leaf, patterns, counts = known.groupby("leaf").indices, known["pattern"].to_numpy(), known["n"].to_numpy()
+    for batch in batches:
+        inputs, sums = (np.asfortranarray(np.stack(batch[name])) for name in ("inputs", "contributions"))
+        for number, leaf in leaves.items():
+            rows = rows_of_leaf[number]
+            own, places = np.unique(leaf.patterns(inputs), return_inverse=True)
+            steps = np.array_split(own, len(own) * len(rows) // PAIRS_PER_STEP + 1)
+            shares = counts[rows] / counts[rows].sum()
+            values = np.vstack([leaf.shapley_values(step, patterns[rows], shares) for step in steps])
+            sums[:, leaf.features] += values[places]
+        yield batch.assign(contributions=list(np.ascontiguousarray(sums)))

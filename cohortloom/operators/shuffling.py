@@ -7,6 +7,7 @@ cluster, and a task that is run again gives the same rows.
 from __future__ import annotations
 
 import math
+import random
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -31,6 +32,24 @@ def stratified_folds(frame: DataFrame, key: str, stratum: str, folds: int, seed:
     return ranked.select(*frame.columns, ((F.col("rank") - 1) % folds + 1).cast("int").alias("fold"))
 
 
+def is_drawn(key: str, share: float, purpose: str, seed: int) -> Column:
+    """Whether a row belongs to a random part that holds about ``share`` of the rows."""
+    return F.pmod(_random(key, purpose, seed), F.lit(1 << 32)) < share * (1 << 32)
+
+
+def with_seat(frame: DataFrame, key: str, seed: int) -> DataFrame:
+    """Add ``seat``, which numbers the rows from 0 in random order."""
+    ranked = with_rank(frame, [], [_random(key, "seat", seed), key])
+    return ranked.select(*frame.columns, (F.col("rank") - 1).alias("seat"))
+
+
+def seat_permutation(seats: int, draw: random.Random) -> tuple[int, int]:
+    """A random stride and shift with which ``(stride * seat + shift) % seats`` permutes the seats."""
+    while math.gcd(stride := draw.randrange(seats), seats) != 1:
+        continue
+    return stride, draw.randrange(seats)
+
+
 def with_shuffled(frame: DataFrame, key: str, value: Column, name: str, rows: int, seed: int) -> DataFrame:
     """Add the column ``name``: the values of ``value``, which is never null, permuted across the ``rows`` rows.
 
