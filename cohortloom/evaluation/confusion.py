@@ -16,6 +16,7 @@ from cohortloom.operators.histograms import range_histogram
 CELLS = {"tp": (1, 1), "fp": (1, 0), "fn": (0, 1), "tn": (0, 0)}
 CLASS_RATES = ("precision", "recall", "f1")
 SWEEP_STEPS = 100
+CONFIDENT_ABOVE = 0.97
 
 
 def classify(scored: DataFrame) -> DataFrame:
@@ -43,6 +44,11 @@ def headline_rates(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
     return confusion_counts(scored, keys).select(*keys, rates.total().alias("n"), *rates.CONFUSION, *headline)
 
 
+def report_scopes(confident_above: float = CONFIDENT_ABOVE) -> dict[str, Column]:
+    """The scopes of a full class report: all rows, and the surest positives."""
+    return {"all": F.lit(True), "confident": F.col("probability") > confident_above}
+
+
 def class_report(scored: DataFrame, keys: Sequence[str], scopes: Mapping[str, Column]) -> DataFrame:
     """Precision, recall and F1 of both classes with their plain and weighted means, per group and scope."""
     group = [*keys, "scope"]

@@ -18,6 +18,8 @@ from cohortloom.functions.demographics import UNKNOWN, or_unknown
 from cohortloom.functions.logic import all_labels
 from cohortloom.operators.sets import stacked
 
+GROUP_KEYS = (MODEL, "attribute", "group_value")
+
 # Race codes that tell nothing, and the groups that are too small to be reported on their own.
 UNKNOWN_RACES = ("NI", "OT", "UN")
 RESIDUAL_RACES = ("06", "07", UNKNOWN)
@@ -44,6 +46,17 @@ def by_attributes(scored: DataFrame, demographics: DataFrame, attributes: Sequen
     return scored.join(demographics, PATIENT).select(*scored.columns, groups)
 
 
+def subgroup_metrics(scored: DataFrame, demographics: DataFrame) -> DataFrame:
+    """Each model's metrics by race, gender and age group."""
+    return group_metrics(by_attributes(scored, demographics, ["race_cd", "gender_cd", "age_group"]), GROUP_KEYS)
+
+
+def attribute_gaps(scored: DataFrame, demographics: DataFrame) -> DataFrame:
+    """Each model's fairness gaps across race and across gender."""
+    members = by_attributes(scored, demographics, ["race_cd", "gender_cd"])
+    return fairness_gaps(confusion.confusion_counts(members, GROUP_KEYS), [MODEL, "attribute"])
+
+
 def fairness_gaps(matrices: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Demographic parity and equalised odds across the confusion matrices of groups. Undefined rates are left out."""
 

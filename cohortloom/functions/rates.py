@@ -11,6 +11,7 @@ from cohortloom.functions.logic import flag, sum_of
 
 CUTOFF = 0.5
 CONFUSION = ("tp", "fp", "fn", "tn")
+MATRIX_COLUMNS = ", ".join(f"{cell} long" for cell in CONFUSION)
 
 # Each rate as the cells summed in its numerator and in its denominator.
 RATES = {
@@ -69,3 +70,12 @@ def predicted_by_mean(probabilities: Sequence[Column]) -> Column:
 def predicted_by_vote(probabilities: Sequence[Column]) -> Column:
     """1 if more than half of the models predict 1; a tied vote gives 0."""
     return flag(sum_of(map(predicted, probabilities)) * 2 > len(probabilities))
+
+
+def combinations(probabilities: Sequence[Column]) -> list[Column]:
+    """The columns ``mean_probability``, ``mean_predicted`` and ``vote_predicted`` of an ensemble."""
+    return [
+        mean_probability(probabilities).alias("mean_probability"),
+        predicted_by_mean(probabilities).alias("mean_predicted"),
+        predicted_by_vote(probabilities).alias("vote_predicted"),
+    ]

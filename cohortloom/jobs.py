@@ -8,6 +8,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from cohortloom.plans import (
+    assessment,
     blocks,
     cohort,
     error_analysis,
@@ -15,8 +16,11 @@ from cohortloom.plans import (
     explanations,
     extracts,
     model_tables,
+    selection,
     sites,
     training,
+    transfer,
+    tuning,
     updates,
     validation,
     warehouse,
@@ -30,10 +34,14 @@ JOB_MODULES = (
     blocks,
     model_tables,
     training,
+    selection,
+    tuning,
     experiments,
+    assessment,
     explanations,
     error_analysis,
     sites,
+    transfer,
     validation,
     updates,
 )

@@ -18,7 +18,6 @@ from cohortloom.sources.store import Output
 from cohortloom.sources.tables import Source
 
 MAIN_MODEL = "boosted_a"
-GROUP_KEYS = (MODEL, "attribute", "group_value")
 
 
 def error_classes(spark: SparkSession, source: Source, output: Output = None, **settings) -> DataFrame:
@@ -32,15 +31,13 @@ def error_classes(spark: SparkSession, source: Source, output: Output = None, **
 def subgroup_metrics(spark: SparkSession, source: Source, output: Output = None, **settings) -> DataFrame:
     """Evaluate each model by race, gender and age group."""
     study = Study(spark, source, output, **settings)
-    members = groups.by_attributes(_classified(study), study.demographics, ["race_cd", "gender_cd", "age_group"])
-    return groups.group_metrics(members, GROUP_KEYS)
+    return groups.subgroup_metrics(_classified(study), study.demographics)
 
 
 def fairness_gaps(spark: SparkSession, source: Source, output: Output = None, **settings) -> DataFrame:
     """Measure each model's gaps in demographic parity and equalised odds across race and gender."""
     study = Study(spark, source, output, **settings)
-    members = groups.by_attributes(_classified(study), study.demographics, ["race_cd", "gender_cd"])
-    return groups.fairness_gaps(confusion.confusion_counts(members, GROUP_KEYS), [MODEL, "attribute"])
+    return groups.attribute_gaps(_classified(study), study.demographics)
 
 
 def race_metrics_collapsed(spark: SparkSession, source: Source, output: Output = None, **settings) -> DataFrame:

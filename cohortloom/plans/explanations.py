@@ -2,22 +2,35 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortloom.clinical import PATIENT
+from cohortloom.concurrency import together
+from cohortloom.evaluation import confusion, errors
 from cohortloom.learning import explanations, models, shapley
 from cohortloom.learning.models import RiskModel
+from cohortloom.learning.saved import Fitted, ModelFolder, SavedModel
 from cohortloom.operators.joins import join_lookup
-from cohortloom.plans.model_study import SELECTED, USUAL_EXCLUSIONS, ModelStudy, held_out_rows, train_rows
+from cohortloom.operators.shuffling import TEST, TRAIN
+from cohortloom.plans.model_study import SELECTED, ModelStudy
+from cohortloom.sources.scratch import materialize
 from cohortloom.sources.store import Output
 from cohortloom.sources.tables import Source
 
+# A record with more features than this counts as rich.
+RICH_RECORD_FEATURES = 20
+FEATURE_COLUMNS = ("feature", "feature_value", "contribution")
+
 
 def logistic_coefficients(spark: SparkSession, source: Source, output: Output = None, **settings) -> DataFrame:
     """Fit the class-balanced logistic model on all modelling patients, save it with its scaling, and give its odds."""
     study = ModelStudy(spark, source, output, **settings)
     model = _logistic_model(study)
-    study.save(model)
+    study.save(Fitted(model, study.selected_features, study.selected_features.limit(0)))
     return explanations.odds_ratios(spark, model)
 
 
@@ -27,7 +40,8 @@ def logistic_attributions(
     """Store each feature's contribution to each patient's logistic risk, and a report of the ``top`` features."""
     study = ModelStudy(spark, source, output, **settings)
     contributions = explanations.linear_contributions(_logistic_model(study), study.selected_features)
-    ranked = _write_ranked(study, "logistic", contributions)
+    ranked = explanations.ranked_contributions(contributions, SELECTED.features)
+    ranked = study.store.write("attributions/logistic", ranked)
     leading = explanations.contribution_summary(ranked).orderBy(F.desc("mean_abs_contribution"), "feature").limit(top)
     study.store.write("reports/logistic_top_features", leading)
     return ranked
@@ -36,28 +50,70 @@ def logistic_attributions(
 def feature_importance(spark: SparkSession, source: Source, output: Output = None, **settings) -> DataFrame:
     """Rate the boosted model's features by its own importance and by the test ROC area lost when each is shuffled."""
     study = ModelStudy(spark, source, output, **settings)
-    return explanations.importance_report(study.fit_boosted(), held_out_rows(study.training_table), study.seed)
+    fitted = study.train(study.learner("boosted"))
+    return explanations.importance_report(fitted.model, fitted.test, study.seed)
 
 
-def tree_attributions(spark: SparkSession, source: Source, output: Output = None, **settings) -> DataFrame:
+def tree_attributions(
+    spark: SparkSession, source: Source, output: Output = None, model: ModelFolder | None = None, **settings
+) -> DataFrame:
     """Explain each test patient's boosted-tree risk by exact Shapley values against all patients it was fitted on.
 
-    One row per patient and feature: the ``contribution`` in log-odds, its ``odds_factor`` and its rank within the
-    patient, beside the feature's ``mean_abs_contribution`` over all test patients. Both levels are stored.
+    One row per patient and feature: the ``feature_value``, its ``contribution`` in log-odds, the ``odds_factor`` and
+    its rank within the patient, beside the feature's ``mean_abs_contribution`` over all test patients. ``base_value``
+    and a patient's contributions add up to the log-odds of their ``probability``. Both levels are stored.
+
+    ``model`` is a saved boosted model on selected features to explain instead of fitting one.
     """
     study = ModelStudy(spark, source, output, **settings)
-    model, table = study.fit_boosted(), study.training_table
-    background = train_rows(table, USUAL_EXCLUSIONS)
-    contributions = shapley.tree_contributions(model, study.save(model), background, held_out_rows(table))
-    ranked = _write_ranked(study, "boosted", contributions)
+    saved = _boosted_model(study, model)
+    explained = _tree_explanations(study, saved, saved.model.score(study.model_input(saved, TEST)), ["probability"])
+    columns = (PATIENT, "probability", "base_value", *FEATURE_COLUMNS, "odds_factor", "contribution_rank")
+    ranked = study.store.write("attributions/boosted", explained.select(*columns))
     summary = study.store.write("reports/boosted_features", explanations.contribution_summary(ranked))
     return join_lookup(ranked, summary, "feature").select(*ranked.columns, "mean_abs_contribution")
 
 
+def confident_error_attributions(
+    spark: SparkSession,
+    source: Source,
+    output: Output = None,
+    model: ModelFolder | None = None,
+    unsure: Sequence[float] = errors.UNSURE_RANGE,
+    **settings,
+) -> DataFrame:
+    """Explain the test patients on whom the boosted model was surely wrong or surely positive, feature by feature.
+
+    A model is sure outside the probabilities of ``unsure``. Each case comes with its number of recorded features.
+    ``model`` is a saved boosted model on selected features to explain instead of fitting one.
+    """
+    study = ModelStudy(spark, source, output, **settings)
+    saved, counts = together(spark, partial(_boosted_model, study, model), study.feature_counts)
+    classified = confusion.classify(saved.model.score(study.model_input(saved, TEST)))
+    sure = classified.where(~F.col("probability").between(*unsure) & (F.col("error_class") != "TN"))
+    cases = sure.join(counts, PATIENT, "left").withColumn("rich_record", F.col(errors.TOTAL) > RICH_RECORD_FEATURES)
+    about = ["error_class", "probability", errors.TOTAL, "rich_record"]
+    explained = _tree_explanations(study, saved, cases, about)
+    columns = (PATIENT, *about, "base_value", *FEATURE_COLUMNS, "contribution_rank")
+    return study.store.write("attributions/confident_cases", explained.select(*columns))
+
+
 def _logistic_model(study: ModelStudy) -> RiskModel:
     return models.fit(study.learner("logistic"), study.selected_features, SELECTED)
 
 
-def _write_ranked(study: ModelStudy, name: str, contributions: DataFrame) -> DataFrame:
-    ranked = explanations.ranked_contributions(contributions, SELECTED.features)
-    return study.store.write(f"attributions/{name}", ranked)
+def _boosted_model(study: ModelStudy, folder: ModelFolder | None) -> SavedModel:
+    saved = SavedModel(study.spark, folder or study.save(study.train(study.learner("boosted"))))
+    if saved.model.learner.kind != "boosted" or saved.model.inputs.assembled:
+        raise ValueError(f"{saved.folder} does not hold boosted trees on selected features")
+    return saved
+
+
+def _tree_explanations(study: ModelStudy, saved: SavedModel, patients: DataFrame, about: Sequence[str]) -> DataFrame:
+    """The patients' ranked Shapley values with ``base_value``, ``feature_value`` and their columns ``about``."""
+    patients, names = materialize(patients), saved.model.inputs.features
+    contributions = shapley.tree_contributions(saved.model, saved.folder, study.model_input(saved, TRAIN), patients)
+    values = F.map_from_arrays(F.lit(list(names)), F.array(*(F.col(name).cast("double") for name in names)))
+    described = contributions.join(patients.select(PATIENT, *about, values.alias("values")), PATIENT)
+    ranked = explanations.ranked_contributions(described, names)
+    return ranked.withColumn("feature_value", F.col("values")[F.col("feature")])

@@ -9,21 +9,26 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortloom.clinical import PATIENT, features, population
-from cohortloom.clinical.features import TableVariant
+from cohortloom.clinical import PATIENT, features, followup, population
+from cohortloom.clinical.features import VARIANTS
 from cohortloom.concurrency import Result, map_together, together
+from cohortloom.functions import rates
 from cohortloom.functions.demographics import or_unknown
 from cohortloom.functions.logic import any_of
 from cohortloom.learning import models
-from cohortloom.learning.inputs import Inputs, VectorTable, tree_vectors
+from cohortloom.learning.inputs import Inputs, vector_rows
 from cohortloom.learning.models import LEARNERS, Learner, RiskModel
 from cohortloom.learning.run_log import RunLog
+from cohortloom.learning.saved import Fitted, SavedModel
+from cohortloom.learning.search import Trial
 from cohortloom.operators import shuffling
 from cohortloom.operators.reshape import Feature, list_features
+from cohortloom.operators.sets import with_membership
 from cohortloom.operators.shuffling import TEST, TRAIN
 from cohortloom.plans.study import Study, stored
 from cohortloom.sources.locations import Location
-from cohortloom.sources.store import Output
+from cohortloom.sources.scratch import materialize
+from cohortloom.sources.store import Output, Store
 from cohortloom.sources.tables import Source
 
 SELECTED = Inputs("selected", tuple(map(features.column_name, features.MODEL_FEATURES)))
@@ -42,6 +47,12 @@ def held_out_rows(table: DataFrame) -> DataFrame:
     return table.where(F.col("split") == TEST)
 
 
+def write_scores(store: Store, model: RiskModel, table: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Store the given columns of the table with the model's probability and prediction."""
+    prediction = rates.predicted(F.col("probability")).alias("predicted")
+    return store.write(f"scores/{model.name}", model.score(table).select(*columns, "probability", prediction))
+
+
 class ModelStudy(Study):
     """A study that goes on to train models.
 
@@ -58,7 +69,7 @@ class ModelStudy(Study):
     ):
         super().__init__(spark, source, output, **settings)
         self.seed = self.settings.seed
-        self.run_log = RunLog(self.store.folder / "run_log")
+        self.run_log = RunLog(self.store.folder)
         self._overrides = learners or {}
 
     @stored
@@ -90,23 +101,28 @@ class ModelStudy(Study):
         """All modelling patients, dealt into folds for cross-validation."""
         return self.with_folds(self.modelling_patients)
 
+    def with_flags(self, patients: DataFrame, flags: Sequence[str]) -> DataFrame:
+        """Add those of the training ``flags`` that ``patients`` lack. What the other flags need is not computed."""
+        doubtful = {
+            "no_followup": lambda: followup.never_seen_again(*self.gather("cohort", "activity")),
+            "early_dropout": lambda: followup.older_dropouts(self.retention),
+            "sparse_record": lambda: population.sparse_records(self.completeness),
+        }
+        missing = [flag for flag in flags if flag not in patients.columns]
+        found = together(self.spark, *(doubtful[flag] for flag in missing))
+        return with_membership(patients, PATIENT, dict(zip(missing, found))) if missing else patients
+
     @stored
     def training_flags(self) -> DataFrame:
-        """The modelling patients with the reasons not to train on them."""
-        return population.training_flags(*self.gather("modelling_patients", "retention", "completeness"))
+        """The modelling patients with all reasons not to train on them."""
+        return self.with_flags(self.modelling_patients, population.TRAINING_FLAGS)
 
     @property
     def roles(self) -> DataFrame:
-        """Each modelling patient's outcome, split and training flags, and their groups for fairness checks."""
-        split, flags, demographics = self.gather("split", "training_flags", "demographics")
+        """Each modelling patient's outcome, split and usual training flags, and their groups for fairness checks."""
+        split, demographics, _ = self.gather("split", "demographics", "activity")
         groups = (or_unknown(F.col(f"{name}_cd")).alias(name) for name in ("race", "gender"))
-        return split.join(flags.drop("outcome"), PATIENT).join(demographics.select(PATIENT, *groups), PATIENT)
-
-    @stored
-    def split_table(self) -> DataFrame:
-        """The selected features with the split."""
-        table, split = self.gather("selected_features", "split")
-        return split.join(table.drop("outcome"), PATIENT)
+        return self.with_flags(split, USUAL_EXCLUSIONS).join(demographics.select(PATIENT, *groups), PATIENT)
 
     @stored
     def training_table(self) -> DataFrame:
@@ -117,33 +133,55 @@ class ModelStudy(Study):
     def with_folds(self, patients: DataFrame) -> DataFrame:
         return shuffling.stratified_folds(patients, PATIENT, "outcome", FOLDS, self.seed)
 
+    def table_features(self, variant: str = "standard", without: Sequence[Feature] = ()) -> list[Feature]:
+        """Every feature of a model table, however rare, but the outcome and the given ones."""
+        listed = list_features(self.model_cells(VARIANTS[variant]))
+        return [feature for feature in listed if feature not in (features.OUTCOME, *without)]
+
     def vector_table(
-        self, patients: Callable[[], DataFrame], variant: TableVariant = TableVariant(), without: Sequence[Feature] = ()
-    ) -> VectorTable:
-        """The ``patients``, which are computed alongside a model table, with all its features as one vector."""
-        cells, rows = together(self.spark, partial(self.model_cells, variant), patients)
-        listed = [feature for feature in list_features(cells) if feature not in (features.OUTCOME, *without)]
-        return tree_vectors(variant.label, rows, cells, listed)
+        self, patients: Callable[[], DataFrame], variant: str = "standard", without: Sequence[Feature] = ()
+    ) -> tuple[Inputs, DataFrame]:
+        """A model table's features, and the ``patients``, which are computed alongside, with those as one vector."""
+        listed, rows = together(self.spark, partial(self.table_features, variant, without), patients)
+        inputs = Inputs.of_cells(VARIANTS[variant].label, listed, variant)
+        return inputs, vector_rows(inputs, rows, self.model_cells(VARIANTS[variant]))
+
+    def model_input(self, saved: SavedModel, split: str) -> DataFrame:
+        """A saved model's train or test patients, with the features that it takes."""
+        inputs, patients = saved.model.inputs, saved.patients(split)
+        if inputs.assembled:
+            return vector_rows(inputs, patients, self.model_cells(VARIANTS[inputs.variant]))
+        return patients.join(self.selected_features.drop("outcome"), PATIENT, "left")
 
     def learner(self, kind: str, **defaults: object) -> Learner:
         return LEARNERS[kind].using(**{**defaults, **self._overrides.get(kind, {})})
 
-    def fit_boosted(self, inputs: Inputs = SELECTED, without: Sequence[str] = USUAL_EXCLUSIONS) -> RiskModel:
-        """Boosted trees on selected features, fitted on the train patients who have none of the given flags."""
-        return models.fit(self.learner("boosted"), train_rows(self.training_table, without), inputs, self.seed)
+    def train(
+        self,
+        learner: Learner,
+        inputs: Inputs = SELECTED,
+        table: DataFrame | None = None,
+        without: Sequence[str] = USUAL_EXCLUSIONS,
+    ) -> Fitted:
+        """Fit on the train patients of ``table``, by default the training table, who have none of the given flags."""
+        table = self.training_table if table is None else table
+        if not set(without) <= set(table.columns):
+            table = materialize(self.with_flags(table, without))
+        train = train_rows(table, without)
+        return Fitted(models.fit(learner, train, inputs, self.seed), train, held_out_rows(table), without)
 
     def side_by_side(self, experiment: Callable[[str], Result], names: Iterable[str]) -> list[Result]:
         """Run experiments that each fit a model on the training table, as many at once as there is memory for."""
-        threads = models.concurrent_fits(self.learner("boosted"), self.training_table, SELECTED)
+        threads = models.concurrent_fits(self.training_table, len(SELECTED.features))
         return map_together(self.spark, experiment, names, threads)
 
-    def save(self, model: RiskModel, suffix: str = "") -> Location:
-        """Save the model under a name that tells its learner and feature set."""
-        folder = self.store.folder / f"models/{model.name}{suffix}"
-        model.save(folder)
+    def save(self, fitted: Fitted, suffix: str = "") -> Location:
+        """Save the model and its patients' ids as the latest under a name that tells its learner and feature set."""
+        folder = self.store.folder / f"models/{fitted.model.name}{suffix}"
+        fitted.save(folder)
         return folder
 
-    def log_run(self, experiment: str, model: RiskModel, table: DataFrame, without: Sequence[str]) -> dict:
-        """Evaluate the model on the table's test patients, and add the run to the log."""
-        switches = asdict(self.settings) | {f"exclude_{flag}": flag in without for flag in population.TRAINING_FLAGS}
-        return self.run_log.record(experiment, model, switches, model.score(held_out_rows(table)))
+    def log_run(self, experiment: str, fitted: Fitted, trials: Sequence[Trial] = ()) -> dict:
+        """Evaluate the model on its test patients, and add the run to the log for good."""
+        excluded = {f"exclude_{flag}": flag in fitted.without for flag in population.TRAINING_FLAGS}
+        return self.run_log.record(experiment, fitted, self.data_set, asdict(self.settings) | excluded, trials)

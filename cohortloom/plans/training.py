@@ -1,8 +1,7 @@
-"""Jobs that prepare the classifier's input, train models and apply them."""
+"""Jobs that prepare the classifier's input and train models."""
 
 from __future__ import annotations
 
-import os
 from collections.abc import Sequence
 from functools import partial
 
@@ -13,20 +12,15 @@ from cohortloom.clinical import PATIENT, features
 from cohortloom.clinical.domains import CLINICAL_DOMAINS
 from cohortloom.clinical.population import TRAINING_FLAGS
 from cohortloom.concurrency import together
-from cohortloom.connectors.omop import PERSON, OmopSite
 from cohortloom.evaluation import MODEL, errors
-from cohortloom.functions import rates
+from cohortloom.functions.logic import flag
 from cohortloom.learning import models
 from cohortloom.learning.inputs import Inputs, measure_scales
-from cohortloom.learning.models import RiskModel
 from cohortloom.operators.shuffling import TRAIN
-from cohortloom.plans.model_study import SELECTED, USUAL_EXCLUSIONS, ModelStudy, held_out_rows, train_rows
-from cohortloom.sources.locations import Location
-from cohortloom.sources.store import Output, Store
+from cohortloom.plans.model_study import SELECTED, USUAL_EXCLUSIONS, ModelStudy, held_out_rows, train_rows, write_scores
+from cohortloom.sources.store import Output
 from cohortloom.sources.tables import Source
 
-SHARED_WITH_SITES = SELECTED.without("site_features", [features.column_name(features.PREGNANCY_DIABETES)])
-
 
 def selected_features(spark: SparkSession, source: Source, output: Output = None, **settings) -> DataFrame:
     """Make the classifier's input: the 25 chosen features, with gaps as nulls, without patients on diabetes drugs."""
@@ -44,17 +38,30 @@ def completeness_by_split(spark: SparkSession, source: Source, output: Output =
     return errors.record_quality(completeness.join(split.drop("outcome"), PATIENT), ["split", "outcome"])
 
 
+def split_gender_counts(spark: SparkSession, source: Source, output: Output = None, **settings) -> DataFrame:
+    """Count the train and test patients by gender and outcome, and those of the former whom models are fitted on."""
+    patients = ModelStudy(spark, source, output, staged=CLINICAL_DOMAINS, **settings).roles
+    genders = (flag(F.col("gender") == code).alias(f"gender_cd_{code.lower()}") for code in ("W", "M"))
+    trains = F.col("split") == TRAIN
+    return patients.groupBy(*genders, "outcome").agg(
+        F.count("*").alias("n_patients"),
+        F.count_if(trains).alias("n_train"),
+        F.count_if(trains & ~F.col("no_followup")).alias("n_fitted"),
+        F.count_if(~trains).alias("n_test"),
+    )
+
+
 def training_exclusions(spark: SparkSession, source: Source, output: Output = None, **settings) -> DataFrame:
     """Flag the patients whose label or record is too thin to train on, and store each flagged set."""
     study = ModelStudy(spark, source, output, **settings)
     flags = study.training_flags
-    study.store.write_all("patient_sets", {flag: flags.where(flag).select(PATIENT) for flag in TRAINING_FLAGS})
+    study.store.write_all("patient_sets", {name: flags.where(name).select(PATIENT) for name in TRAINING_FLAGS})
     return flags
 
 
 def scaled_weighted_features(spark: SparkSession, source: Source, output: Output = None, **settings) -> DataFrame:
     """Standardise the numeric features by the train patients' statistics, and give those patients class weights."""
-    table = ModelStudy(spark, source, output, **settings).split_table
+    table = ModelStudy(spark, source, output, **settings).training_table
     train = train_rows(table)
     scales = measure_scales(train, SELECTED.features)
     weight = F.when(F.col("split") == TRAIN, models.balanced_weight(models.outcome_counts(train)))
@@ -78,45 +85,19 @@ def forest_training_run(
 ) -> DataFrame:
     """Train a random forest on the whole model table, save the model, log the run and store all patients' scores."""
     study = ModelStudy(spark, source, output, **settings)
-    table = study.vector_table(lambda: study.roles, without=[features.HEIGHT])
-    return _training_run(study, "forest", table.rows, table.inputs, exclude)
-
-
-def score_omop_site(
-    spark: SparkSession, source: Source, output: Output = None, site: Source | None = None, **settings
-) -> DataFrame:
-    """Train on the warehouse with the features that sites also have, and score an OMOP export with the saved model.
-
-    ``site`` holds the export, if it does not lie beside the warehouse.
-    """
-    study = ModelStudy(spark, source, output, **settings)
-    export = OmopSite(spark, site or study.tables, study.store.path("omop_site"), shared=study.tables)
-    saved_in, persons = together(spark, lambda: study.save(study.fit_boosted(SHARED_WITH_SITES)), export.build_features)
-    return _write_scores(export.store, RiskModel.load(saved_in), persons, [PERSON, "outcome"])
-
-
-def score_omop_export(
-    spark: SparkSession, source: Source, output: Output = None, *, model: str | os.PathLike, **options
-) -> DataFrame:
-    """Score an OMOP export with the model that was saved in the folder ``model``; no warehouse is needed."""
-    export = OmopSite(spark, source, output, mode="predict", **options)
-    return _write_scores(export.store, RiskModel.load(Location(spark, model)), export.build_features(), [PERSON])
+    inputs, table = study.vector_table(lambda: study.roles, without=[features.HEIGHT])
+    return _training_run(study, "forest", table, inputs, exclude)
 
 
 def _training_run(study: ModelStudy, kind: str, table: DataFrame, inputs: Inputs, exclude: Sequence[str]) -> DataFrame:
-    model = models.fit(study.learner(kind), train_rows(table, exclude), inputs, study.seed)
-    scores, *_ = together(
-        study.spark,
-        partial(_write_scores, study.store, model, table, [PATIENT, "outcome", "split"]),
-        partial(study.save, model),
-        partial(study.log_run, f"{kind}_training", model, table, exclude),
-    )
-    # In the form of delivered scores, so that the error analysis can be pointed at them.
-    test_scores = held_out_rows(scores).select(F.col(PATIENT).alias("patient_id"), "probability")
-    study.store.write(f"test_scores/risk_score.parquet/{MODEL}={model.name}", test_scores)
-    return scores
+    fitted = study.train(study.learner(kind), inputs, table, exclude)
 
+    def score() -> DataFrame:
+        scores = write_scores(study.store, fitted.model, table, [PATIENT, "outcome", "split"])
+        # In the form of delivered scores, so that the error analysis can be pointed at them.
+        test_scores = held_out_rows(scores).select(F.col(PATIENT).alias("patient_id"), "probability")
+        study.store.write(f"test_scores/risk_score.parquet/{MODEL}={fitted.model.name}", test_scores)
+        return scores
 
-def _write_scores(store: Store, model: RiskModel, table: DataFrame, columns: Sequence[str]) -> DataFrame:
-    prediction = rates.predicted(F.col("probability")).alias("predicted")
-    return store.write(f"scores/{model.name}", model.score(table).select(*columns, "probability", prediction))
+    logging = partial(study.log_run, f"{kind}_training", fitted)
+    return together(study.spark, score, partial(study.save, fitted), logging)[0]

@@ -19,10 +19,9 @@ def confusion_metrics(spark: SparkSession, source: Source) -> DataFrame:
     return confusion.headline_rates(_site_scores(spark, source), [MODEL])
 
 
-def class_report(spark: SparkSession, source: Source, confident_above: float = 0.97) -> DataFrame:
+def class_report(spark: SparkSession, source: Source, confident_above: float = confusion.CONFIDENT_ABOVE) -> DataFrame:
     """Report precision, recall and F1 per class with their means, for all rows and for the surest positives."""
-    scopes = {"all": F.lit(True), "confident": F.col("probability") > confident_above}
-    return confusion.class_report(_site_scores(spark, source), [MODEL], scopes)
+    return confusion.class_report(_site_scores(spark, source), [MODEL], confusion.report_scopes(confident_above))
 
 
 def ranking_areas(spark: SparkSession, source: Source) -> DataFrame:

@@ -8,8 +8,8 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from cohortloom.learning import comparison, explanations, models, search, shadows, shapley
-from cohortloom.learning.inputs import Inputs, splittable_entries, tree_vectors
+from cohortloom.learning import comparison, explanations, search, shadows, shapley
+from cohortloom.learning.inputs import Inputs, measure_scales, vector_rows
 from cohortloom.learning.models import LEARNERS, Learner, RiskModel, fit
 from cohortloom.operators.reshape import Feature, columns_to_cells
 from cohortloom.sources.formats import MissingColumnsError
@@ -116,7 +116,11 @@ def test_shuffling_hurts_only_features_that_matter(table, boosted):
     assert {row.auc_drop for row in one_outcome.collect()} == {None}
 
 
-def test_tree_contributions_equal_shapley_values_from_all_coalitions(spark, table, people, boosted, tmp_path):
+@pytest.mark.parametrize("patterns_per_pass", [60, 1_000_000])
+def test_tree_contributions_equal_shapley_values_from_all_coalitions(
+    spark, table, people, boosted, tmp_path, monkeypatch, patterns_per_pass
+):
+    monkeypatch.setattr(shapley, "PATTERNS_PER_PASS", patterns_per_pass)
     names, background = INPUTS.features, people.head(40)
     explained = pd.concat([people.tail(3), people[people["signal"].isna()].head(1)])
     coalitions = [frozenset(members) for size in range(len(names) + 1) for members in combinations(names, size)]
@@ -140,37 +144,84 @@ def test_tree_contributions_equal_shapley_values_from_all_coalitions(spark, tabl
     folder = Location(spark, tmp_path / "model")
     boosted.save(folder)
     populations = table.where("patient_num < 40"), spark.createDataFrame(explained)
-    found = dict(shapley.tree_contributions(boosted, folder, *populations).collect())
-    assert sorted(found) == sorted(explained["patient_num"])
-    for owner, contributions in found.items():
+    found = shapley.tree_contributions(boosted, folder, *populations).collect()
+    assert sorted(row.patient_num for row in found) == sorted(explained["patient_num"])
+    for owner, contributions, base_value in found:
+        assert base_value == pytest.approx(worth[owner, 0])
         np.testing.assert_allclose(contributions, [shapley_value(owner, name) for name in names], atol=1e-9)
 
 
-def test_leaving_out_features_too_rare_for_a_leaf_changes_no_score(table, monkeypatch):
-    names = ["telling_but_rare", *INPUTS.features]
-    with_rare = table.withColumn(names[0], F.when((F.col("patient_num") < 60) & (F.col("outcome") == 1), 1))
-    cells = columns_to_cells(with_rare, "patient_num", "lab", names)
-    vectors = tree_vectors("all", table.select("patient_num", "outcome"), cells, [Feature("lab", n) for n in names])
-    learner = FEW_TREES.using(minWeightFractionPerNode=0.05, minInstancesPerNode=1)
-    narrowed = fit(learner, vectors.rows, vectors.inputs)
-
-    monkeypatch.setattr(models, "splittable_entries", lambda train, share: splittable_entries(train, 0.0))
-    complete = fit(learner, vectors.rows, vectors.inputs)
-    assert (narrowed.classifier.numFeatures, complete.classifier.numFeatures) == (4, 6)
-    assert narrowed.importances() == pytest.approx(complete.importances())
-    scores = [model.score(vectors.rows).select("patient_num", "probability") for model in (narrowed, complete)]
-    assert rows_of(scores[0]) == rows_of(scores[1])
+def test_trees_of_any_depth_are_explained(spark, tmp_path):
+    chance, inputs = np.random.default_rng(4), Inputs("wide", tuple(f"x{number}" for number in range(30)))
+    people = pd.DataFrame(chance.random((1500, 30)), columns=inputs.features)
+    table = spark.createDataFrame(people.assign(patient_num=range(1500), outcome=chance.integers(2, size=1500)))
+    model, folder = fit(Learner("boosted", dict(maxIter=2, maxDepth=14)), table, inputs), Location(spark, tmp_path / "m")
+    model.save(folder)
+    assert max(len(leaf.features) for leaf in shapley.read_leaves(model, folder)) > 10
+    explained = shapley.tree_contributions(model, folder, table, table).join(model.score(table), "patient_num").toPandas()
+    log_odds = np.log(explained["probability"] / (1 - explained["probability"]))
+    np.testing.assert_allclose(explained["base_value"] + explained["contributions"].map(sum), log_odds, atol=1e-9)
+
+
+def test_a_constant_in_several_files_has_a_deviation_of_one(spark):
+    constant = materialize(spark.range(0, 12, numPartitions=4).select(F.lit(24.3).alias("bmi")))
+    assert measure_scales(constant, ["bmi"]) == {"bmi": (24.3, 1.0)}
+
+
+def test_boosting_ends_when_the_validation_loss_stops_falling(table):
+    learner = LEARNERS["boosted"]
+    model = fit(learner, table, INPUTS)
+    assert 3 < model.classifier.getNumTrees < learner.settings["maxIter"] / 2 and model.n_train == 900
+    assert fit(learner, table, Inputs("noise", ("noise",))).classifier.getNumTrees < model.classifier.getNumTrees
+    too_few = table.where("outcome = 0").limit(20).union(table.where("outcome = 1").limit(1))
+    assert fit(learner, materialize(too_few), INPUTS).classifier.getNumTrees == 1
+
+
+def test_a_linear_model_on_cells_equals_one_on_columns(spark, table, tmp_path):
+    measured = [name for name in INPUTS.features if name != "flag"]
+    cells = columns_to_cells(table, "patient_num", "lab", measured)
+    cells = cells.union(columns_to_cells(table.where("flag = 1"), "patient_num", "dx", ["flag"]))
+    features = [Feature("lab" if name in measured else "dx", name) for name in INPUTS.features]
+    inputs = Inputs.of_cells("all", features).standardised_on(cells)
+    model = fit(LEARNERS["logistic"], vector_rows(inputs, table.select("patient_num", "outcome"), cells), inputs)
+    expected = fit(LEARNERS["logistic"], table, INPUTS).classifier.coefficients.toArray()
+    np.testing.assert_allclose(model.classifier.coefficients.toArray(), expected, atol=1e-5)
+    model.save(Location(spark, tmp_path / "model"))
+    assert RiskModel.load(Location(spark, tmp_path / "model")).inputs == inputs
 
 
 def test_shadow_selection_confirms_signal_and_rejects_constants(table):
     features = [Feature("lab", name) for name in INPUTS.features]
     cells = columns_to_cells(table, "patient_num", "lab", INPUTS.features)
-    vectors = tree_vectors("all", table.select("patient_num", "outcome"), cells, features)
-    records = shadows.select_features(FEW_TREES.using(maxIter=2), vectors.rows, vectors.inputs, max_rounds=10, seed=1)
-    decisions = {name: record.decision for name, record in zip(INPUTS.features, records)}
+    records = shadows.select_features(FEW_TREES.using(maxIter=2), table, cells, features, max_rounds=10, seed=1)
+    decisions = {feature.name: record.decision for feature, record in records.items()}
     assert decisions.pop("noise") != "confirmed"
     assert decisions == {"signal": "confirmed", "flag": "confirmed", "constant": "rejected", "absent": "rejected"}
-    assert all(record.hits <= record.rounds <= 10 for record in records)
+    assert all(record.hits <= record.rounds <= 10 for record in records.values())
+
+
+def test_a_telling_flag_of_few_patients_scores_hits(spark):
+    # 40 of 10,000 patients have the flag, and all of them fall ill. The other features are noise.
+    number, names = F.col("id"), ["rare", "noise_a", "noise_b"]
+    patients = spark.range(10_000).select(
+        number.alias("patient_num"),
+        ((number < 40) | (number % 3 == 0)).cast("int").alias("outcome"),
+        F.when(number < 40, 1).alias("rare"),
+        *(F.pmod(F.xxhash64(number, F.lit(name)), 5).alias(name) for name in names[1:]),
+    )
+    cells, features = columns_to_cells(patients, "patient_num", "dx", names), [Feature("dx", name) for name in names]
+    learner = LEARNERS["boosted"].using(**shadows.BOOSTING | {"maxIter": 2})
+    assert shadows.select_features(learner, patients, cells, features, 8, seed=1)[features[0]] == shadows.Record(8, 8)
+
+
+def test_every_shadow_is_a_permutation_of_its_own(spark):
+    twins = spark.range(60).select(*(F.col("id").alias(name) for name in ("seat", "a", "b")))
+    cells, features = columns_to_cells(twins, "seat", "lab", "ab"), [Feature("lab", "a"), Feature("lab", "b")]
+    columns = shadows.with_shadows(cells, 60, features, seed=1).toPandas()
+    columns = columns.pivot(index="seat", columns=["block", "feature"], values="value")
+    assert columns["lab", "a"].tolist() == columns["lab", "b"].tolist() == list(range(60))
+    assert sorted(columns["shadow lab", "a"]) == sorted(columns["shadow lab", "b"]) == list(range(60))
+    assert (columns["shadow lab", "a"] != columns["shadow lab", "b"]).mean() > 0.8
 
 
 @pytest.mark.parametrize(

@@ -32,6 +32,15 @@ REPORTS_WITH_FIXED_ROWS = [
     "warehouse_column_profile",
 ]
 
+JOBS_WITHOUT_ROWS = [
+    "model_table",
+    "boosted_training_run",
+    "logistic_coefficients",
+    "model_evaluation_run",
+    "confident_error_attributions",
+    "confirmed_feature_training_run",
+]
+
 
 @pytest.fixture(scope="module")
 def rough(data, tmp_path_factory):
@@ -61,6 +70,6 @@ def test_report_keeps_its_rows_without_data(spark, empty, name):
     assert_matches_definition(report, name, empty[0])
 
 
-@pytest.mark.parametrize("name", ["model_table", "boosted_training_run", "logistic_coefficients"])
+@pytest.mark.parametrize("name", JOBS_WITHOUT_ROWS)
 def test_no_patients_give_no_rows(spark, empty, name):
     assert run_job(name, spark, *empty).isEmpty()
