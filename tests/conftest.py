@@ -30,13 +30,13 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def data() -> Path:
     """A complete set of input tables with about 2,000 patients."""
-    return Path(os.environ["TEST_DATA_DIR"]) / "sf0.01"
+    return _tables("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def small_data() -> Path:
     """A complete set of input tables with about 200 patients."""
-    return Path(os.environ["TEST_DATA_DIR"]) / "sf0.001"
+    return _tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
@@ -53,3 +53,9 @@ def either_plan(request, spark):
     else:
         with split_plans(spark):
             yield
+
+
+def _tables(name: str) -> Path:
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds {name}", pytrace=False)
+    return Path(os.environ["TEST_DATA_DIR"]) / name
