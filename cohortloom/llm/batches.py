@@ -2,11 +2,7 @@
 
 from __future__ import annotations
 
-import io
-import threading
-import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping
-from importlib import resources
 from itertools import pairwise
 
 import numpy as np
@@ -17,45 +13,22 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from cohortloom.llm.arrays import run_starts
-from cohortloom.sources.scratch import scratch_location
+from cohortloom.shipping import ship_package
 
 Columns = Mapping[str, object]
 
-PACKAGE = "cohortloom"
 # Spark's default batches suit short rows; with whole documents they would take most of a worker's memory.
 BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 BATCH_BYTES = 8 * 1024 * 1024
 # The working arrays of a slice are many times its size, and should still fit the processor's caches.
 SLICE_BYTES = 1024 * 1024
 
-_lock = threading.Lock()
-_prepared_applications: set[str] = set()
-
 
 def prepare_workers(spark: SparkSession) -> None:
     """Send the library to the executors, and bound the size of Arrow batches unless the session already does."""
     if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
         spark.conf.set(BATCH_BYTES_SETTING, str(BATCH_BYTES))
-    context = spark.sparkContext
-    with _lock:
-        if context.applicationId not in _prepared_applications:
-            archive = scratch_location(spark) / f"{PACKAGE}-tasks.zip"
-            archive.create_bytes(_zipped_package())
-            context.addPyFile(archive.uri())
-            _prepared_applications.add(context.applicationId)
-
-
-def _zipped_package() -> bytes:
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w") as archive:
-        pending = [(PACKAGE, resources.files(PACKAGE))]
-        while pending:
-            name, entry = pending.pop()
-            if entry.is_dir():
-                pending += [(f"{name}/{child.name}", child) for child in entry.iterdir()]
-            elif name.endswith(".py"):
-                archive.writestr(name, entry.read_bytes())
-    return content.getvalue()
+    ship_package(spark)
 
 
 def map_partitions(

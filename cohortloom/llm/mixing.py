@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +22,7 @@ from cohortloom.llm.words import first_words, word_count
 from cohortloom.llm.workspace import keep
 from cohortloom.operators.joins import join_lookup
 from cohortloom.operators.running import running_totals, with_rank
+from cohortloom.operators.sizing import find_hot_keys
 
 
 @dataclass(frozen=True)
@@ -83,7 +85,8 @@ def _sized(documents: DataFrame, mix: Mix) -> DataFrame:
 
 def _allotted(sized: DataFrame, weights: DataFrame, mix: Mix) -> DataFrame:
     ordered = with_prefix_sum(sized, "origin", "draw", ["size"], "size")
-    budgeted = join_lookup(ordered, _targets(sized, weights, mix), "origin", probe=sized)
+    hot_sources = partial(find_hot_keys, sized, ["origin"])
+    budgeted = join_lookup(ordered, _targets(sized, weights, mix), "origin", hot=hot_sources)
     budget, epoch = F.round("target").cast("long"), F.greatest("source_size", F.lit(1))
     in_last_epoch = F.greatest(F.least(budget % epoch - F.col("before"), F.col("size")), F.lit(0))
     return budgeted.withColumn("taken", F.call_function("div", budget, epoch) * F.col("size") + in_last_epoch)
