@@ -55,8 +55,8 @@ def repeated_strings(
     with Workspace(documents.sparkSession) as workspace:
         copies = _later_copies(texts, workspace)
         originals = spread(join_by_key(texts, copies, "left_anti"))
-        parsed = map_slices(originals, partial(_parsed, parsing=parsing), OCCURRENCES)
-        counted = parsed.withColumn("is_repeated", F.col("later") | (F.count("*").over(same_digest()) > 1))
+        parsed = map_slices(originals, partial(_parsed, parsing=parsing), f"{OCCURRENCES}, has_rival boolean")
+        counted = parsed.withColumn("is_repeated", F.col("has_rival") | (F.count("*").over(same_digest()) > 1))
         repeated = workspace.store(counted.where("is_repeated").select("digest", "key", "start", "length"))
 
         phrases = _sharded_phrases(texts, repeated.where(F.col("digest").isNotNull()), parsing, shard_rows, workspace)
@@ -98,7 +98,7 @@ def _sharded_phrases(
 
 
 def _parsed(batch: pa.RecordBatch, parsing: Parsing) -> Columns:
-    """The triggers of a slice, each with the length of its phrase's head.
+    """The triggers of a slice, each with the length of its phrase's head and whether the slice holds it again.
 
     Where head and tail both stood earlier in the slice, every string that starts in the phrase is a repeat. Such
     phrases are merged into spans at once, as rows without a digest, so periodic text does not flood the shuffle.
@@ -110,12 +110,12 @@ def _parsed(batch: pa.RecordBatch, parsing: Parsing) -> Columns:
     text, position, head = text[has_room], position[has_room], head[has_room]
     digest = digests(excerpts(data, position, position + parsing.trigger_bytes))
     later = is_later(digest)
+    has_rival = np.isin(digest, digest[later])
 
-    rivals = np.flatnonzero(np.isin(digest, digest[later]))
     start, end = position - head, np.minimum(position + parsing.match_bytes, bounds[text + 1])
-    contexts = pa.array(excerpts(data, start[rivals], end[rivals]), pa.large_binary()).dictionary_encode()
+    contexts = pa.array(excerpts(data, start[has_rival], end[has_rival]), pa.large_binary()).dictionary_encode()
     settled = np.zeros(len(digest), bool)
-    settled[rivals] = is_later(contexts.indices.to_numpy())
+    settled[has_rival] = is_later(contexts.indices.to_numpy())
     origin = bounds[text]
     owner, low, high = merge_spans(text[settled], (start - origin)[settled], (end - origin)[settled])
     return {
@@ -124,6 +124,7 @@ def _parsed(batch: pa.RecordBatch, parsing: Parsing) -> Columns:
         "start": np.append((position - origin)[~settled], low),
         "length": np.append(head[~settled], high - low),
         "later": np.append(later[~settled], np.ones(len(owner), bool)),
+        "has_rival": np.append(has_rival[~settled], np.ones(len(owner), bool)),
     }
 
 
