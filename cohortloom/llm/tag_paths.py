@@ -30,6 +30,7 @@ CONTENT_WORDS = frozenset("article articlebody content entry main post story".sp
 # Words after which a class name describes a layout rather than a part, as in "has-sidebar".
 LAYOUT_WORDS = frozenset("has layout no with without".split())
 CONTAINER_TAGS = frozenset("article aside center details div footer form header main nav section td".split())
+GROUPING_TAGS = CONTAINER_TAGS | {"ol", "table", "ul"}
 
 PUNCTUATION = ".,;:!?…。，、；：！？،؟।"
 NAME_WORD = re.compile(r"[a-z]+")
@@ -86,7 +87,7 @@ def _content_blocks(page: Page, threshold: float, unwrap: bool) -> list[int]:
 
 
 def _paths(page: Page, unwrap: bool) -> list[TagPath]:
-    """The path of each element. An unnamed container of several blocks has a path of its own, as if it had a name."""
+    """The path of each element. A group of several blocks that has no class gets a path of its own."""
     blocks_below, text_below = [0] * len(page.elements), [0] * len(page.elements)
     for block in page.blocks:
         blocks_below[block.element] += 1
@@ -98,11 +99,13 @@ def _paths(page: Page, unwrap: bool) -> list[TagPath]:
     path_of, known = [TagPath()], {}
     for position, element in enumerate(page.elements[1:], 1):
         words = _name_words(element)
-        stands_alone = element.tag == "article" or element.tag in CONTAINER_TAGS and not words and blocks_below[position] > 1
-        step = (path_of[element.parent], element.tag, words, stands_alone and position)
+        classes = element.attributes.get("class") if element.tag in GROUPING_TAGS else ""
+        stands_alone = element.tag == "article" or classes is None and blocks_below[position] > 1
+        step = (path_of[element.parent], element.tag, words, position if stands_alone else classes)
         if step not in known:
             holds_page = blocks_below[position] > 2 and text_below[position] >= WRAPPER_SHARE * text_below[0]
-            known[step] = _extended(step[0], element.tag, words, unwrap and holds_page and element.tag in ("form", "div"))
+            is_wrapper = unwrap and holds_page and element.tag in ("form", "div")
+            known[step] = _extended(step[0], element.tag, words, is_wrapper)
         path_of.append(known[step])
     return path_of
 
