@@ -2,48 +2,77 @@
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterable, Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cohortloom.llm.batches import Columns, map_partitions
 from cohortloom.llm.workspace import Workspace
 
+BLOCK_LINKS = 250_000
+
 
-def connected_components(links: DataFrame, workspace: Workspace) -> DataFrame:
-    """``key`` and ``component``, the smallest key that it is connected to by ``links`` of ``key`` and ``other``.
+def connected_components(links: DataFrame, workspace: Workspace, block_links: int = BLOCK_LINKS) -> DataFrame:
+    """``key`` and ``component``, the smallest key that it is connected to by ``links``, which are pairs of keys.
 
-    The smallest key of a component has no row. Links point from a key to smaller ones. In each turn a key keeps only
-    its smallest target and hands its other targets over to that one, and all links skip to their target's target. This
-    ends with one star per component, in a number of turns that grows with the logarithm of its longest path. Targets
-    are only ever aggregated, and the joins are between stored tables, which lets Spark split the hot keys.
+    The smallest key of a component has no row. Each turn first contracts blocks of at most ``block_links`` links to
+    stars. If there are several blocks, a step over all links follows, which joins their stars. The number of turns
+    grows with the logarithm of the longest path.
     """
-    directed = links.select(F.greatest("key", "other").alias("key"), F.least("key", "other").alias("component"))
-    edges = workspace.store(directed.where(F.col("key") != F.col("component")))
+    edges = workspace.store(links.toDF("key", "component"))
     while True:
-        smallest = workspace.store(edges.groupBy("key").agg(F.min("component").alias("smallest")))
-        is_kept = F.col("component") == F.col("smallest")
-        handed_over = edges.join(smallest, "key").select(
-            F.when(is_kept, F.col("key")).otherwise(F.col("component")).alias("key"),
-            F.col("smallest").alias("target"),
-            (~is_kept).alias("moved"),
-        )
-        skipping = handed_over.join(smallest.toDF("target", "next"), "target", "left")
-        merged = skipping.groupBy("key", F.coalesce("next", "target").alias("component"))
-        edges = workspace.store(merged.agg(F.max(F.col("moved") | F.col("next").isNotNull()).alias("moved")))
-        if edges.where("moved").isEmpty():
-            return edges.select("key", "component")
+        blocks = max(math.ceil(edges.count() / block_links), 1)
+        edges = workspace.store(map_partitions(edges.repartition(blocks), _stars, "key long, component long"))
+        if blocks == 1:
+            return edges
+        stepped = workspace.store(_step(edges, workspace))
+        edges = stepped.drop("moved")
+        if stepped.where("moved").isEmpty():
+            return edges
+
+
+def _step(edges: DataFrame, workspace: Workspace) -> DataFrame:
+    """Every key keeps its smallest target and hands the others over to that one; all links skip to the next target.
+
+    Targets are only ever aggregated, and the joins are between stored tables, which lets Spark split the hot keys.
+    """
+    smallest = workspace.store(edges.groupBy("key").agg(F.min("component").alias("smallest")))
+    is_kept = F.col("component") == F.col("smallest")
+    handed_over = edges.join(smallest, "key").select(
+        F.when(is_kept, F.col("key")).otherwise(F.col("component")).alias("key"),
+        F.col("smallest").alias("target"),
+        (~is_kept).alias("moved"),
+    )
+    skipping = handed_over.join(smallest.toDF("target", "next"), "target", "left")
+    merged = skipping.groupBy("key", F.coalesce("next", "target").alias("component"))
+    return merged.agg(F.max(F.col("moved") | F.col("next").isNotNull()).alias("moved"))
+
+
+def _stars(batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
+    sets = DisjointSets()
+    for batch in batches:
+        for link in zip(batch["key"].to_pylist(), batch["component"].to_pylist(), strict=True):
+            sets.unite(*link)
+    keys = list(sets.parents)
+    yield {"key": keys, "component": [sets.find(key) for key in keys]}
 
 
 class DisjointSets:
-    """Union-find, for the bounded part of a graph that one task holds."""
+    """Union-find, for the bounded part of a graph that one task holds. A set is named by its smallest item."""
 
     def __init__(self) -> None:
-        self._parents: dict[int, int] = {}
+        self.parents: dict[int, int] = {}
 
     def find(self, item: int) -> int:
-        while (parent := self._parents.get(item, item)) != item:
-            self._parents[item] = self._parents.get(parent, parent)
+        while (parent := self.parents.get(item, item)) != item:
+            self.parents[item] = self.parents.get(parent, parent)
             item = parent
         return item
 
     def unite(self, first: int, second: int) -> None:
-        self._parents[self.find(first)] = self.find(second)
+        smaller, larger = sorted((self.find(first), self.find(second)))
+        if smaller != larger:
+            self.parents[larger] = smaller
