@@ -24,8 +24,9 @@ from cohortloom.llm.arrays import binary_array, bounds_of, flat_bytes
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 ID_TYPE = np.dtype("<u4")
 # Looking segments up costs a pass over the remembered ones, so it pays to look up many at once.
-ENCODING_SLICE_BYTES = 8 * 1024 * 1024
+ENCODING_SLICE_BYTES = 4 * 1024 * 1024
 MEMORY_BYTES = 48 * 1024 * 1024
+MEMORY_CHUNKS = 256
 SEGMENTS_PER_CALL = 2048
 
 PUNCTUATION = b".,;:!?"
@@ -74,7 +75,8 @@ class _Encoder:
         self._tokenizer.no_padding()
         self._tokenizer.encode_special_tokens = encoding.specials_as_text
         self._end = pa.array([[encoding.end_id]], pa.large_list(pa.uint32()))
-        self._segments, self._ids = pa.array([], pa.binary()), self._end[:0]
+        # Chunks of segments and of their ids, so that remembering more never copies what is there.
+        self._segments, self._ids = [pa.array([], pa.binary())], [self._end[:0]]
         probe = pa.array([PROBE])
         data, bounds = flat_bytes(probe)
         self._may_cut = self._ask(binary_array(data, _cuts(data, bounds))).values == self._ask(probe).values
@@ -87,24 +89,25 @@ class _Encoder:
         text_ends = np.searchsorted(cuts, bounds[1:])
         spelled = table.take(np.insert(segments.indices.to_numpy(), text_ends, len(table) - 1))
         id_ends = spelled.offsets.to_numpy()[text_ends + np.arange(1, len(bounds))]
+        pa.default_memory_pool().release_unused()
         return spelled.values.to_numpy().astype(ID_TYPE, copy=False), np.append(0, id_ends)
 
     def _recall(self, segments: pa.Array) -> pa.Array:
         """The ids of distinct segments."""
-        if self._segments.nbytes + self._ids.nbytes > MEMORY_BYTES:
-            # Frequent segments were met first, so the older half is the one worth keeping.
-            half = len(self._segments) // 2
-            self._segments, self._ids = self._segments[:half], self._ids[:half]
-        wanted_as = pc.index_in(self._segments, segments).fill_null(-1).to_numpy()
-        known = np.flatnonzero(wanted_as >= 0)
+        wanted_as = pc.index_in(pa.chunked_array(self._segments), segments)
+        known, known_ids = wanted_as.drop_null().to_numpy(), pa.chunked_array(self._ids).filter(wanted_as.is_valid())
         places = np.full(len(segments), -1)
-        places[wanted_as[known]] = known
+        places[known] = np.arange(len(known))
         new = np.flatnonzero(places < 0)
-        places[new] = len(self._segments) + np.arange(len(new))
-        unknown = segments.take(new)
-        ids = pa.concat_arrays([self._ids, self._ask(unknown)])
-        self._segments, self._ids = pa.concat_arrays([self._segments, unknown]), ids
-        return ids.take(places)
+        places[new] = len(known) + np.arange(len(new))
+        self._segments.append(segments.take(new))
+        self._ids.append(self._ask(self._segments[-1]))
+        ids = pa.concat_arrays([*known_ids.chunks, self._ids[-1]]).take(places)
+        if len(self._ids) > MEMORY_CHUNKS or sum(chunk.nbytes for chunk in self._segments + self._ids) > MEMORY_BYTES:
+            # Frequent segments were met first, so the older half is the one worth keeping.
+            half = len(self._ids) // 2
+            self._segments, self._ids = self._segments[:half], self._ids[:half]
+        return ids
 
     def _ask(self, segments: pa.Array) -> pa.Array:
         answers = [self._end[:0]]
