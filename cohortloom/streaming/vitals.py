@@ -11,6 +11,7 @@ from cohortloom.functions.measures import VITAL_PREFIXES, is_plausible, vital_of
 from cohortloom.functions.text import starts_with_any
 from cohortloom.sources.keyed import ReplacingTable
 from cohortloom.sources.locations import Location
+from cohortloom.sources.scratch import materialized
 from cohortloom.streaming.runs import catch_up
 
 STATUSES = ACCEPTED, OUT_OF_RANGE, MISSING = "accepted", "out_of_range", "missing"
@@ -43,8 +44,10 @@ def follow_vitals(facts: DataFrame, folder: Location) -> ReplacingTable:
     months = monthly_quality(readings)
     table = ReplacingTable(folder / "monthly_quality", months.schema, ["vital", "year_month"])
 
-    def upsert(changed: DataFrame, batch: int) -> None:
-        table.replace(changed, version=batch + 1)
+    def upsert(counts: DataFrame, batch: int) -> None:
+        # A replayed batch is not merged again, but it must still be computed for the stream's state to advance.
+        with materialized(counts) as changed:
+            table.replace(changed, version=batch + 1)
 
     quarantine = readings.where(F.col("status") != ACCEPTED).writeStream.format("parquet")
     writers = {

@@ -25,8 +25,7 @@ def test_training_on_a_large_warehouse_reads_the_facts_four_times(spark, small_d
         act = getattr(kind, action)
 
         def noting(subject, *arguments, **options):
-            lines = plan_of(frame_of(subject)).splitlines()
-            scans.extend(line for line in lines if line.startswith("Location:") and "observation_fact" in line)
+            scans.extend(file for file in frame_of(subject).inputFiles() if "observation_fact" in file)
             return act(subject, *arguments, **options)
 
         monkeypatch.setattr(kind, action, noting)

@@ -145,7 +145,7 @@ class TestModelInput:
         assert_rows(
             run("feature_support"),
             [
-                ("dx", "Z00", 51, True, 1),
+                ("dx", "ICD10CM:Z00", 51, True, 1),
                 ("dx", "phe_401.1", 51, True, 2),
                 ("lab", OTHER_LAB, 51, True, 1),
                 ("lab", GLUCOSE, 51, True, 2),
