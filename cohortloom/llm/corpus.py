@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import math
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
@@ -12,6 +15,7 @@ from cohortloom.operators.sizing import input_bytes, is_small
 
 # Less input than this is not worth a task of its own.
 MIN_TASK_BYTES = 1024 * 1024
+KEY_IS_ID = "is_id"
 
 
 def field(name: str) -> Column:
@@ -42,11 +46,27 @@ def keyed(documents: DataFrame, id_column: str) -> DataFrame:
     ids = rows.select(identifier.alias("id"))
     if isinstance(ids.schema["id"].dataType, IntegralType):
         if not ids.groupBy("id").count().where(F.col("id").isNull() | (F.col("count") > 1)).count():
-            return rows.select(identifier.cast("long").alias("key"), "row")
+            return rows.select(identifier.cast("long").alias("key", metadata={KEY_IS_ID: True}), "row")
     ranked = with_rank(rows, [], [identifier.asc_nulls_last(), F.md5(F.to_json("row"))])
     return keep(ranked.select(F.col("rank").alias("key"), "row"))
 
 
+def with_ids(frame: DataFrame, columns: Mapping[str, str], corpus: DataFrame, id_column: str) -> DataFrame:
+    """Add a column of ids for each entry of ``columns``, which maps its name to a column with keys of ``corpus``."""
+    ids = corpus.select("key", field(id_column).alias("id"))
+    if corpus.schema["key"].metadata.get(KEY_IS_ID):
+        return frame.withColumns({name: F.col(key).cast(ids.schema["id"].dataType) for name, key in columns.items()})
+    for name, key in columns.items():
+        frame = frame.join(ids.toDF(key, name), key)
+    return frame
+
+
+def file_count(spark: SparkSession, total_bytes: int, file_bytes: int) -> int:
+    """How many files to write: enough for none to exceed ``file_bytes``, and up to one per core for less data."""
+    busy_cores = min(spark.sparkContext.defaultParallelism, total_bytes // MIN_TASK_BYTES)
+    return max(math.ceil(total_bytes / file_bytes), busy_cores, 1)
+
+
 def join_by_key(corpus: DataFrame, findings: DataFrame, how: str = "inner") -> DataFrame:
     """Join documents with what was found out about them. That grows with the corpus, so it is never broadcast."""
     return corpus.join(findings.hint("merge"), "key", how)

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from cohortloom.llm.batches import Columns, map_groups, map_slices
 from cohortloom.llm.components import DisjointSets, connected_components
-from cohortloom.llm.corpus import field, join_by_key, keyed, or_empty, spread
+from cohortloom.llm.corpus import field, join_by_key, keyed, or_empty, spread, with_ids
 from cohortloom.llm.setsketch import REGISTER_TYPE
 from cohortloom.llm.shingles import ShingleSets, Similarity, Sketches, sketch_texts
 from cohortloom.llm.workspace import Workspace, keep
@@ -42,9 +42,8 @@ def near_duplicate_classes(
 ) -> DataFrame:
     """Per document: its id, ``n_shingles``, ``component_id`` (the first id of its class) and whether it is ``kept``."""
     corpus = keyed(documents, id_column)
-    ids = corpus.select("key", field(id_column).alias("id"))
     classes = _classes(corpus, text_column, similarity, block_rows)
-    named = classes.join(ids, "key").join(ids.toDF("component", "component_id"), "component")
+    named = with_ids(classes, {"id": "key", "component_id": "component"}, corpus, id_column)
     kept = F.col("key") == F.col("component")
     return named.select(F.col("id").alias(id_column), "n_shingles", "component_id", kept.alias("kept"))
 
@@ -84,7 +83,8 @@ def _classes(corpus: DataFrame, text_column: str, similarity: Similarity, block_
 def _bucket_members(sketches: DataFrame, similarity: Similarity, workspace: Workspace) -> DataFrame:
     """``bucket``, ``band``, ``key`` and ``leader`` for all members of a bucket but its leader, the smallest key."""
     width = similarity.band_registers * REGISTER_TYPE.itemsize
-    values = [F.xxhash64(F.lit(band), F.substring("registers", 1 + band * width, width)) for band in range(similarity.bands)]
+    starts = range(1, similarity.bands * width, width)
+    values = [F.xxhash64(F.lit(start), F.substring("registers", start, width)) for start in starts]
     banded = sketches.select("key", F.posexplode(F.array(*values)).alias("band", "bucket"))
     extremes = banded.groupBy("bucket").agg(F.min("key").alias("leader"), F.count("*").alias("size"))
     shared = workspace.store(extremes.where(F.col("size") > 1).drop("size"))
@@ -92,13 +92,11 @@ def _bucket_members(sketches: DataFrame, similarity: Similarity, workspace: Work
 
 
 def _links_to_leaders(members: DataFrame, candidates: DataFrame, similarity: Similarity) -> DataFrame:
-    def with_both(pairs: DataFrame, *columns: str) -> DataFrame:
-        side = candidates.select("key", *columns)
-        return pairs.join(side, "key").join(side.toDF("other", *(f"other_{name}" for name in columns)), "other")
-
-    pairs = members.select("key", F.col("leader").alias("other")).distinct()
-    likely = map_slices(with_both(pairs, "n_shingles", "registers"), partial(_likely, similarity=similarity), LINKS)
-    return map_slices(with_both(likely, "text"), partial(_confirmed, similarity=similarity), LINKS)
+    """A document has at most one leader per band, and usually the same one in all of them."""
+    pairs = members.select("key", F.col("leader").alias("other_key")).distinct()
+    leaders = candidates.toDF(*(f"other_{name}" for name in candidates.columns))
+    paired = pairs.join(candidates, "key").join(leaders, "other_key")
+    return map_slices(paired, partial(_confirmed, similarity=similarity), LINKS)
 
 
 def _open_tiles(members: DataFrame, classes: DataFrame, block_rows: int, workspace: Workspace) -> DataFrame:
@@ -148,21 +146,17 @@ def _both(batch: pa.RecordBatch, name: str) -> pa.Array:
     return pa.concat_arrays([batch[name], batch[f"other_{name}"]])
 
 
-def _likely(batch: pa.RecordBatch, similarity: Similarity) -> Columns:
+def _confirmed(batch: pa.RecordBatch, similarity: Similarity) -> Columns:
     rows = np.arange(batch.num_rows)
     sketches = Sketches(_both(batch, "registers"), _both(batch, "n_shingles"), similarity)
-    passed = sketches.plausible(rows, rows + batch.num_rows)
-    return {name: batch[name].filter(passed) for name in ("key", "other")}
-
-
-def _confirmed(batch: pa.RecordBatch, similarity: Similarity) -> Columns:
-    sets = ShingleSets(_both(batch, "text"), similarity)
-    passed = [sets.similar(row, row + batch.num_rows) for row in range(batch.num_rows)]
-    return {name: batch[name].filter(passed) for name in ("key", "other")}
+    likely = batch.filter(sketches.plausible(rows, rows + batch.num_rows))
+    sets = ShingleSets(_both(likely, "text"), similarity)
+    linked = likely.filter(np.array([sets.similar(row, row + likely.num_rows) for row in range(likely.num_rows)], bool))
+    return {"key": linked["key"], "other": linked["other_key"]}
 
 
 def _open_pairs(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
-    """Positions of the pairs that a tile has to compare and that are in different classes, a bounded number at a time."""
+    """Positions of the pairs of each tile that are in different classes, a bounded number at a time."""
     tile, side, component = (batch[name].to_numpy() for name in ("tile", "side", "component"))
     first, held, size = np.arange(batch.num_rows), [], 0
     for distance in count(1):
