@@ -11,7 +11,6 @@ is not worth noticing: the identity is added to every covariance, which keeps it
 from __future__ import annotations
 
 import math
-from functools import partial
 from statistics import NormalDist
 
 import numpy as np
@@ -19,8 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortloom.llm.arrays import run_starts
-from cohortloom.llm.batches import Columns, map_groups
+from cohortloom.llm.batches import prepare_workers
 from cohortloom.llm.workspace import Workspace
 from cohortloom.operators.joins import join_lookup
 
@@ -55,10 +53,14 @@ def fit_groups(
     terms = [F.lit(1.0), *(F.col("features")[place] for place in range(size))]
     moments = F.array(*(F.sum(terms[first] * terms[second]) for first, second in products)).alias("moments")
     band = F.floor(F.log2(1 + F.col("squared_distance")) * BANDS_PER_DOUBLING).alias("band")
-    refit = partial(_refitted, size=size, support=support)
+    prepare_workers(rows.sparkSession)
+
+    def refit(bands: pa.Table) -> pa.Table:
+        return _refitted(bands, size, support)
+
     for _ in range(max_steps):
         bands = with_distances(rows, fits, size).groupBy("group", "log_determinant", band).agg(moments)
-        fits = workspace.store(map_groups(bands, "group", refit, f"{FITS}, change double", 1 << 19))
+        fits = workspace.store(bands.groupBy("group").applyInArrow(refit, f"{FITS}, change double"))
         if fits.where(F.col("change") > tolerance).isEmpty():
             break
     return fits.drop("change")
@@ -87,28 +89,25 @@ def _first_fits(rows: DataFrame, size: int) -> DataFrame:
     )
 
 
-def _refitted(batch: pa.RecordBatch, size: int, support: float) -> Columns:
-    batch = batch.sort_by([("group", "ascending"), ("band", "ascending")])
-    moments = batch["moments"].flatten().to_numpy().reshape(batch.num_rows, -1)
-    is_first = run_starts(batch["group"].to_numpy())
-    firsts, group, counts = np.flatnonzero(is_first), np.cumsum(is_first) - 1, moments[:, 0]
-    nearer = np.cumsum(counts) - counts
-    wanted = support * np.add.reduceat(counts, firsts) + nearer[firsts]
-    weights = np.clip((wanted[group] - nearer) / counts, 0, 1)
-    totals = np.add.reduceat(moments * weights[:, None], firsts)
+def _refitted(bands: pa.Table, size: int, support: float) -> pa.Table:
+    """One group's next fit, from the moments of its bands. The first moment of a band is its number of rows."""
+    moments = np.stack(bands.sort_by("band")["moments"].to_numpy())
+    counts = moments[:, 0]
+    totals = np.clip((support * counts.sum() - (np.cumsum(counts) - counts)) / counts, 0, 1) @ moments
 
-    means = np.zeros((len(firsts), size + 1, size + 1))
+    means = np.zeros((size + 1, size + 1))
     upper, lower = np.triu_indices(size + 1)
-    means[:, upper, lower] = means[:, lower, upper] = totals / totals[:, :1]
-    centre = means[:, 0, 1:]
+    means[upper, lower] = means[lower, upper] = totals / totals[0]
+    centre = means[0, 1:]
     # The nearest rows of a normal distribution vary less than all of them, by a known factor.
     consistency = support / chi_square_share(chi_square_quantile(support, size), size + 2)
-    covariance = consistency * (means[:, 1:, 1:] - centre[:, :, None] * centre[:, None, :]) + np.eye(size)
+    covariance = consistency * (means[1:, 1:] - np.outer(centre, centre)) + np.eye(size)
     log_determinant = np.linalg.slogdet(covariance)[1]
-    return {
-        "group": batch["group"].take(firsts),
-        "centre": list(centre),
-        "precision": list(np.linalg.inv(covariance).reshape(len(firsts), -1)),
+    fit = {
+        "group": bands["group"][0].as_py(),
+        "centre": centre,
+        "precision": np.linalg.inv(covariance).ravel(),
         "log_determinant": log_determinant,
-        "change": np.abs(batch["log_determinant"].to_numpy()[firsts] - log_determinant),
+        "change": abs(bands["log_determinant"][0].as_py() - log_determinant),
     }
+    return pa.Table.from_pylist([fit])
