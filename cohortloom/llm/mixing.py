@@ -50,8 +50,8 @@ def plan_mix(documents: DataFrame, weights: DataFrame, mix: Mix = Mix()) -> Data
 
     ``weights`` has the columns ``source`` and ``weight``. A source's taken words add up to its rounded target.
     """
-    sized = keep(_sized(documents, mix).withColumn("row", F.struct(field(mix.id_column).alias(mix.id_column))))
-    allotted = _allotted(sized, weights, mix)
+    outline = _outline(documents, mix)
+    allotted = _allotted(outline, outline, weights, mix)
     return allotted.select("row.*", "size", "source_size", "target", "taken", "origin.source")
 
 
@@ -60,7 +60,7 @@ def mix_documents(documents: DataFrame, weights: DataFrame, mix: Mix = Mix()) ->
 
     Repeats keep their id. At most one row per source has a shortened text.
     """
-    allotted = _allotted(keep(_sized(documents, mix)), weights, mix).where(F.col("taken") > 0)
+    allotted = _allotted(_sized(documents, mix), _outline(documents, mix), weights, mix).where(F.col("taken") > 0)
     uses = allotted.withColumn("used", F.explode(F.sequence(F.lit(0), F.col("taken") - 1, F.col("size"))))
     left, text = F.col("taken") - F.col("used"), field(mix.text_column)
     cut = F.when(left < F.col("size"), first_words(text, left)).otherwise(text)
@@ -83,10 +83,15 @@ def _sized(documents: DataFrame, mix: Mix) -> DataFrame:
     )
 
 
-def _allotted(sized: DataFrame, weights: DataFrame, mix: Mix) -> DataFrame:
-    ordered = with_prefix_sum(sized, "origin", "draw", ["size"], "size")
-    hot_sources = partial(find_hot_keys, sized, ["origin"])
-    budgeted = join_lookup(ordered, _targets(sized, weights, mix), "origin", hot=hot_sources)
+def _outline(documents: DataFrame, mix: Mix) -> DataFrame:
+    """The sizes and draws without the texts, stored once for all the totals."""
+    return keep(_sized(documents, mix).withColumn("row", F.struct(field(mix.id_column).alias(mix.id_column))))
+
+
+def _allotted(sized: DataFrame, outline: DataFrame, weights: DataFrame, mix: Mix) -> DataFrame:
+    ordered = with_prefix_sum(sized, "origin", "draw", ["size"], "size", outline)
+    hot_sources = partial(find_hot_keys, outline, ["origin"])
+    budgeted = join_lookup(ordered, _targets(outline, weights, mix), "origin", hot=hot_sources)
     budget, epoch = F.round("target").cast("long"), F.greatest("source_size", F.lit(1))
     in_last_epoch = F.greatest(F.least(budget % epoch - F.col("before"), F.col("size")), F.lit(0))
     return budgeted.withColumn("taken", F.call_function("div", budget, epoch) * F.col("size") + in_last_epoch)

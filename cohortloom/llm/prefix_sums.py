@@ -12,19 +12,22 @@ from cohortloom.operators.sizing import shuffle_partitions
 RANGES_PER_PARTITION = 4
 
 
-def with_prefix_sum(rows: DataFrame, group: str, draw: str, ties: Sequence[str], amount: str) -> DataFrame:
+def with_prefix_sum(
+    rows: DataFrame, group: str, draw: str, ties: Sequence[str], amount: str, outline: DataFrame | None = None
+) -> DataFrame:
     """Add ``before``: the sum of ``amount`` over the earlier rows of the group, in the order of ``draw`` and ``ties``.
 
     ``draw`` is a 64-bit hash, so its leading bits cut every group into even ranges without looking at the data. Each
     range is sorted and summed in a task, and shifted by the totals of the ranges before it. The result does not depend
-    on the number of ranges. ``group`` must not be null, and ``rows`` are read twice.
+    on the number of ranges. ``group`` must not be null. ``rows`` are read twice, unless the totals can be taken from
+    ``outline``, a copy of their group, draw and amount.
     """
     range_bits = (RANGES_PER_PARTITION * shuffle_partitions(rows.sparkSession) - 1).bit_length()
-    ranged = rows.withColumn("_range", F.shiftright(draw, 64 - range_bits))
-    totals = ranged.groupBy(group, "_range").agg(F.sum(amount).alias("_total"))
+    leading_bits = F.shiftright(draw, 64 - range_bits).alias("_range")
+    totals = (rows if outline is None else outline).groupBy(group, leading_bits).agg(F.sum(amount).alias("_total"))
     across = Window.partitionBy(group).orderBy("_range").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     shifts = totals.select(group, "_range", (F.sum("_total").over(across) - F.col("_total")).alias("_shift"))
     within = Window.partitionBy(group, "_range").orderBy(draw, *ties)
     so_far = F.sum(amount).over(within.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    shifted = ranged.join(shifts, [group, "_range"])
+    shifted = rows.select("*", leading_bits).join(shifts, [group, "_range"])
     return shifted.select(*rows.columns, (F.col("_shift") + so_far - F.col(amount)).alias("before"))
