@@ -51,7 +51,7 @@ def solve(histogram: dict[int, int], capacity: int, tolerance: float = 1e-4, max
 
 
 class _Program:
-    """The revised simplex method on: use the fewest sequences such that every length is cut as often as it is needed."""
+    """The revised simplex method on: use the fewest sequences such that every length is cut as often as needed."""
 
     def __init__(self, demand: np.ndarray):
         self.capacity = len(demand) - 1

@@ -1,6 +1,6 @@
 """Packing documents into sequences of fixed length with few cuts and little padding.
 
-``cut_pieces`` cuts only the documents that are longer than a sequence. ``place_pieces`` solves the cutting-stock problem
+``cut_pieces`` cuts only documents that are longer than a sequence. ``place_pieces`` solves the cutting-stock problem
 for the histogram of their lengths, ranks the pieces of each length, and gives each rank a slot in one of the patterns.
 ``assemble_sequences`` joins the ids of each sequence.
 """
@@ -70,7 +70,7 @@ def place_pieces(pieces: DataFrame, capacity: int, seed: int = 0) -> DataFrame:
 
 
 def assemble_sequences(placed: DataFrame, capacity: int, pad_id: int) -> DataFrame:
-    """Per ``sequence_id``: its ``ids``, padded to ``capacity``, ``n_tokens``, and its ``doc_ids`` and their ``offsets``."""
+    """Per ``sequence_id``: its ``ids``, padded to ``capacity``, ``n_tokens``, ``doc_ids`` and ``offsets``."""
     pieces = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("pieces")
     sequences = placed.groupBy("sequence_id").agg(pieces, F.sum("length").alias("n_tokens"))
     pad = F.lit(np.array(pad_id, ID_TYPE).tobytes().hex())

@@ -79,7 +79,8 @@ def repeated_string_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, folder: str, tokenizer_folder: str | None = None) -> DataFrame:
     """Where each piece of each document lies in the packed sequences, with a checksum of its ids."""
-    pieces = packing.cut_pieces(read_table(spark, folder, "documents"), packing_encoding(tokenizer_folder), SEQUENCE_TOKENS)
+    documents = read_table(spark, folder, "documents")
+    pieces = packing.cut_pieces(documents, packing_encoding(tokenizer_folder), SEQUENCE_TOKENS)
     digested = pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens")
     return packing.place_pieces(digested, SEQUENCE_TOKENS)
 
@@ -94,5 +95,9 @@ def quality_report(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passage_report(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's text without the passages that occur earlier in the corpus, and how much was removed."""
     return repeated_passages(read_table(spark, folder, "documents")).select(
-        "doc_id", "n_bytes", "n_removed", F.size("spans").cast("long").alias("n_spans"), F.col("kept_text").alias("text")
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        F.size("spans").cast("long").alias("n_spans"),
+        F.col("kept_text").alias("text"),
     )

@@ -40,7 +40,8 @@ class Similarity:
 
     @property
     def lowest_estimate(self) -> float:
-        return self.threshold - self.margin * math.sqrt(max(self.threshold * (1 - self.threshold), 0.01) / self.registers)
+        variance = max(self.threshold * (1 - self.threshold), 0.01) / self.registers
+        return self.threshold - self.margin * math.sqrt(variance)
 
 
 def sketch_texts(texts: pa.Array, similarity: Similarity) -> Columns:
@@ -92,7 +93,8 @@ class ShingleSets:
 
     def __init__(self, texts: pa.Array, similarity: Similarity):
         distinct = texts.dictionary_encode()
-        text, _, places = Words.of(pc.ascii_lower(distinct.dictionary)).windows(similarity.shingle_words, pad_short=True)
+        words = Words.of(pc.ascii_lower(distinct.dictionary))
+        text, _, places = words.windows(similarity.shingle_words, pad_short=True)
         numbers = number_tuples(places)
         sets = _distinct_by_text(numbers, text, len(distinct.dictionary))
         self._sets = [sets[position] for position in distinct.indices.to_pylist()]

@@ -12,7 +12,7 @@ from cohortloom.llm.arrays import binary_array, bounds_of, flat_bytes, sums
 from cohortloom.llm.batches import prepare_workers
 from cohortloom.llm.corpus import field, join_by_key, or_empty
 
-# A piece of a document, with the digest of its bytes. It is ``later`` if its slice held an earlier one with that digest.
+# A piece of a document, with the digest of its bytes. It is ``later`` if its slice held that digest before.
 OCCURRENCES = "digest long, key long, start int, length int, later boolean"
 SPANS = "array<struct<start: long, end: long>>"
 

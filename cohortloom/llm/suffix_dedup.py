@@ -93,7 +93,8 @@ def _sharded_phrases(
     splits = workspace.store(frequent.select("digest", F.ceil(F.col("count") / shard_rows).alias("shards")))
     shard = F.xxhash64("digest", F.pmod(F.xxhash64("key", "start"), F.col("shards")))
     phrase = F.struct("start", "length", shard.alias("shard"), F.col("shards").isNotNull().alias("is_split"))
-    wanted = join_lookup(occurrences, splits, "digest", "left").groupBy("key").agg(F.collect_list(phrase).alias("wanted"))
+    routed = join_lookup(occurrences, splits, "digest", "left")
+    wanted = routed.groupBy("key").agg(F.collect_list(phrase).alias("wanted"))
     return map_slices(join_by_key(texts, wanted), partial(_phrases, parsing=parsing), PHRASES)
 
 

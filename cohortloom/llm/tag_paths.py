@@ -169,4 +169,4 @@ def _headline(page: Page, path_of: list[TagPath], chosen: list[int]) -> list[int
 
     if not chosen or any(map(is_title, chosen)):
         return []
-    return [position for position in range(chosen[0]) if is_title(position) and not page.blocks[position].link_chars][-1:]
+    return [title for title in filter(is_title, range(chosen[0])) if not page.blocks[title].link_chars][-1:]

@@ -15,7 +15,6 @@ All numbers are little-endian. A file is named after the position of its first i
 from __future__ import annotations
 
 import io
-import math
 import struct
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
@@ -32,7 +31,7 @@ from pyspark.sql import functions as F
 from cohortloom.llm.arrays import binary_array, bounds_of, run_starts
 from cohortloom.llm.batches import Columns, map_partitions, slices
 from cohortloom.llm.binary_files import read_files, write_records
-from cohortloom.llm.corpus import MIN_TASK_BYTES, or_empty
+from cohortloom.llm.corpus import file_count, or_empty
 from cohortloom.llm.tokenizing import ENCODING_SLICE_BYTES, ID_TYPE, Encoding
 from cohortloom.sources.locations import Location
 
@@ -72,8 +71,8 @@ def write_token_files(
     """
     spark = documents.sparkSession
     texts = documents.select(F.col(id_column).cast("long").alias("id"), or_empty(text_column).alias("text"))
-    size = texts.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 1
-    shards = max(math.ceil(size / layout.text_bytes), min(spark.sparkContext.defaultParallelism, size // MIN_TASK_BYTES))
+    size = texts.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 0
+    shards = file_count(spark, size, layout.text_bytes)
     order = [F.col("id").asc_nulls_last(), F.xxhash64("text")]
     ordered = texts.repartitionByRange(shards, *order).sortWithinPartitions(*order)
     records = map_partitions(ordered, partial(_shard_records, encoding=encoding, layout=layout), "record binary")

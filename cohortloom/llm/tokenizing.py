@@ -31,7 +31,7 @@ SEGMENTS_PER_CALL = 2048
 
 PUNCTUATION = b".,;:!?"
 # White space beyond ASCII, which a tokenizer may join with the ASCII white space that follows.
-WIDE_SPACES = [chr(code) for code in (0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)]
+WIDE_SPACES = (0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)
 PROBE = "It's one  of the cases, e.g. No. 12,345.\n\nIn the end: (Größe)\xa0  été!\r\n\t中文 a.com?! x;y ...\n"
 
 
@@ -130,7 +130,7 @@ def _cuts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         is_cut[1:-1] |= (after == mark) & after_letter
     after_wide = np.flatnonzero(is_cut[2:] & (after >= 0x80))
     endings = data[after_wide].astype(np.uint16) << 8 | data[after_wide + 1]
-    is_space = np.isin(endings, [int.from_bytes(space.encode()[-2:], "big") for space in WIDE_SPACES])
+    is_space = np.isin(endings, [int.from_bytes(chr(space).encode()[-2:], "big") for space in WIDE_SPACES])
     is_cut[after_wide[is_space] + 2] = False
     is_cut[bounds] = True
     return np.flatnonzero(is_cut)

@@ -6,7 +6,6 @@ payload digest, and they are reduced to one per digest before the join, so a pag
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
@@ -16,7 +15,7 @@ from pyspark.sql import functions as F
 from cohortloom.llm import warc_records
 from cohortloom.llm.batches import SLICE_BYTES, Columns, map_partitions, map_slices
 from cohortloom.llm.binary_files import read_files, write_records
-from cohortloom.llm.corpus import MIN_TASK_BYTES, field, join_by_key, keyed, or_empty
+from cohortloom.llm.corpus import field, file_count, join_by_key, keyed, or_empty
 from cohortloom.llm.workspace import Workspace, keep
 from cohortloom.operators.joins import join_lookup
 from cohortloom.sources.locations import Location
@@ -69,8 +68,8 @@ def write_archives(
         resolved = join_lookup(headers, workspace.store(originals.where(F.col("captures") > 1)), "digest")
         revisits = resolved.select("header.key", "original").where(F.col("key") != F.col("original.key"))
 
-        total = headers.agg(F.sum(F.col("size") + warc_records.HEADER_BYTES)).first()[0] or 1
-        files = max(math.ceil(total / archive_bytes), min(spark.sparkContext.defaultParallelism, total // MIN_TASK_BYTES))
+        total = headers.agg(F.sum(F.col("size") + warc_records.HEADER_BYTES)).first()[0] or 0
+        files = file_count(spark, total, archive_bytes)
         planned = join_by_key(corpus.repartition(files, "key"), revisits.repartition(files, "key"), "left")
         records = map_slices(planned.select("key", "row.*", "original"), _compressed_records, "record binary")
         for number, part in enumerate(write_records(records, path, warc_records.MEMBER_END)):

@@ -19,7 +19,7 @@ def line(words, seed):
     return " ".join(prose(words, seed).split())
 
 
-BLOCKS = ["A title", line(70, 1), "A heading", line(50, 2), "first item", "second item", line(8, 3), line(90, 4), "End."]
+BLOCKS = ["A title", line(70, 1), "A heading", line(50, 2), "an item", "another", line(8, 3), line(90, 4), "End."]
 STORY = (
     "<h1>{}</h1><p>{}</p><h2>{}</h2><p>{}</p><ul><li>{}<li>{}</ul><blockquote><p>{}</p></blockquote><p>{}<p>{}</p>"
 ).format(*BLOCKS)

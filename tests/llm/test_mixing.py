@@ -13,7 +13,8 @@ from tests.llm.corpora import DOCUMENTS, ODD_TEXTS, documents, prose, stored_row
 
 def corpus(spark, sizes):
     pairs = [(source, size) for source, each in sizes.items() for size in each]
-    return literal_table(spark, [(n, prose(size, n), "en", source) for n, (source, size) in enumerate(pairs)], DOCUMENTS)
+    rows = [(number, prose(size, number), "en", source) for number, (source, size) in enumerate(pairs)]
+    return literal_table(spark, rows, DOCUMENTS)
 
 
 def weights(spark, **by_source):

@@ -99,8 +99,10 @@ def test_tiles_alone_find_the_links_that_leaders_miss(spark, monkeypatch):
     original = prose(200, "original")
     texts = [edited(original, 16, "leader"), *(edited(original, 4, seed) for seed in range(40))]
     similarity = Similarity(shingle_words=2, bands=4, band_registers=1)
-    monkeypatch.setattr(near_duplicates, "_links_to_leaders", lambda *_: literal_table(spark, [], near_duplicates.LINKS))
-    assert_rows(near_duplicate_classes(documents(spark, texts), similarity, block_rows=4), brute_force_classes(texts, 2))
+    no_links = literal_table(spark, [], near_duplicates.LINKS)
+    monkeypatch.setattr(near_duplicates, "_links_to_leaders", lambda *_: no_links)
+    found = near_duplicate_classes(documents(spark, texts), similarity, block_rows=4)
+    assert_rows(found, brute_force_classes(texts, 2))
 
 
 def test_the_threshold_itself_counts(spark):
@@ -116,6 +118,13 @@ def test_one_of_two_repeated_rows_stays_with_all_columns(spark):
     assert_rows(kept, set(table.collect()))
 
 
+def test_classes_are_named_by_ids_of_any_type(spark):
+    rows = [("b", "same text"), (None, "same text"), ("a", "Same text"), ("a", "Same text"), ("c", None)]
+    found = near_duplicate_classes(literal_table(spark, rows, "doc_id string, text string"))
+    later = [(name, 1, "a", False) for name in ("a", "b", None)]
+    assert_rows(found, [("a", 1, "a", True), *later, ("c", 0, "c", True)])
+
+
 def test_an_empty_table_has_no_classes(spark):
     assert near_duplicate_classes(documents(spark, [])).isEmpty()
 

@@ -83,7 +83,8 @@ def test_repeated_rows_are_all_stored_and_null_ids_come_last(spark, tmp_path):
     write_token_files(table, str(tmp_path / "ids"), Encoding.from_file(WORDS, 2))
     stored = read_token_files(spark, str(tmp_path / "ids"))
     assert [row.doc_id for row in stored.orderBy("start").collect()] == [7, 7, 7, None, None]
-    assert_rows(stored.select("doc_id", "ids"), [(r.doc_id, id_bytes(plain_ids(WORDS, r.text, 2))) for r in table.collect()])
+    expected = [(row.doc_id, id_bytes(plain_ids(WORDS, row.text, 2))) for row in table.collect()]
+    assert_rows(stored.select("doc_id", "ids"), expected)
 
 
 def test_an_empty_corpus_reads_back_empty_and_its_folder_is_not_written_again(spark, tmp_path):
