@@ -133,7 +133,8 @@ def patient_records(
         span = visits.agg(F.min(start).cast("string"), F.max(index).cast("string")).first()
         candidates = members(*map(clock_time, span))
     marked = _with_path_markers(facts, concepts, domains)
-    joined = join_lookup(marked.where(any_of(candidates)), visits, PATIENT, hot=hot or partial(find_hot_keys, facts, [PATIENT]))
+    hot = hot or partial(find_hot_keys, facts, [PATIENT])
+    joined = join_lookup(marked.where(any_of(candidates)), visits, PATIENT, hot=hot)
 
     own = members(start, index)
     columns = dict.fromkeys(column for domain in domains for column in domain.columns)

@@ -60,7 +60,8 @@ def model_evaluation_run(
     write_ids = partial(study.store.write, "evaluation/error_classes", ids, partition_by=ids.columns[1:])
     reports, _ = together(spark, partial(study.store.write_all, "evaluation", wanted), write_ids)
 
-    on_curve = join_lookup(scored, reports["curves"].withColumnRenamed("threshold", "probability"), [MODEL, "probability"])
+    curves = reports["curves"].withColumnRenamed("threshold", "probability")
+    on_curve = join_lookup(scored, curves, [MODEL, "probability"])
     per_model = reports["areas"].join(reports["best_threshold"].select(MODEL, "threshold"), MODEL, "left")
     return join_lookup(on_curve, per_model, MODEL).select(
         F.col(MODEL).alias("learner"),

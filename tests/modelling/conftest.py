@@ -1,5 +1,7 @@
 """One study, with small models, that the tests of the model jobs share."""
 
+import inspect
+
 import pytest
 
 from cohortloom.jobs import JOBS
@@ -9,10 +11,12 @@ from cohortloom.plans import assessment, experiments, explanations, selection, t
 from cohortloom.sources.locations import Location
 from tests.building import run_job
 
-MODEL_MODULES = {module.__name__ for module in (assessment, experiments, explanations, selection, training, transfer, tuning)}
+MODEL_MODULES = (assessment, experiments, explanations, selection, training, transfer, tuning)
 # The study has too few patients to hold some back for validation, so the number of trees is fixed.
 SMALL_LEARNERS = {
-    "boosted": dict(maxIter=20, validationShare=0, stepSize=0.15, featureSubsetStrategy="onethird", minInstancesPerNode=30),
+    "boosted": dict(
+        maxIter=20, validationShare=0, stepSize=0.15, featureSubsetStrategy="onethird", minInstancesPerNode=30
+    ),
     "forest": dict(numTrees=50),
 }
 
@@ -20,7 +24,7 @@ SMALL_LEARNERS = {
 @pytest.fixture(scope="session")
 def run(spark, data, output):
     def run(name, **options):
-        defaults = {"learners": SMALL_LEARNERS} if JOBS[name].__module__ in MODEL_MODULES else {}
+        defaults = {"learners": SMALL_LEARNERS} if inspect.getmodule(JOBS[name]) in MODEL_MODULES else {}
         return run_job(name, spark, data, output, **defaults | options).toPandas()
 
     return run

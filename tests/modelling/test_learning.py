@@ -155,10 +155,12 @@ def test_trees_of_any_depth_are_explained(spark, tmp_path):
     chance, inputs = np.random.default_rng(4), Inputs("wide", tuple(f"x{number}" for number in range(30)))
     people = pd.DataFrame(chance.random((1500, 30)), columns=inputs.features)
     table = spark.createDataFrame(people.assign(patient_num=range(1500), outcome=chance.integers(2, size=1500)))
-    model, folder = fit(Learner("boosted", dict(maxIter=2, maxDepth=14)), table, inputs), Location(spark, tmp_path / "m")
+    model = fit(Learner("boosted", dict(maxIter=2, maxDepth=14)), table, inputs)
+    folder = Location(spark, tmp_path / "model")
     model.save(folder)
     assert max(len(leaf.features) for leaf in shapley.read_leaves(model, folder)) > 10
-    explained = shapley.tree_contributions(model, folder, table, table).join(model.score(table), "patient_num").toPandas()
+    contributions = shapley.tree_contributions(model, folder, table, table)
+    explained = contributions.join(model.score(table), "patient_num").toPandas()
     log_odds = np.log(explained["probability"] / (1 - explained["probability"]))
     np.testing.assert_allclose(explained["base_value"] + explained["contributions"].map(sum), log_odds, atol=1e-9)
 

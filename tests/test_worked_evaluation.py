@@ -123,7 +123,8 @@ def test_hba1c_between_the_strata_belongs_to_none(run):
 
 
 def test_confident_cases_lie_strictly_outside_the_bounds(run):
-    assert_rows(run("confident_cases"), [(1, "TP", 0.98, 1), (4, "FN", 0.05, 5), (5, "FP", 0.97, 7), (8, "FP", 0.91, 0)])
+    expected = [(1, "TP", 0.98, 1), (4, "FN", 0.05, 5), (5, "FP", 0.97, 7), (8, "FP", 0.91, 0)]
+    assert_rows(run("confident_cases"), expected)
 
 
 def test_feature_count_bins_start_at_each_populations_smallest_count(run):
@@ -178,10 +179,11 @@ def test_false_positives_keep_their_repeated_diabetes_codes(run):
 
 
 def test_the_class_report_overall_and_above_97_percent(run):
+    supports = {"0": 4, "1": 4, "macro": 8, "weighted": 8}
     assert_rows(
         run("class_report"),
         [
-            *(("all", label, 0.5, 0.5, 0.5, n, 0.5) for label, n in (("0", 4), ("1", 4), ("macro", 8), ("weighted", 8))),
+            *(("all", label, 0.5, 0.5, 0.5, n, 0.5) for label, n in supports.items()),
             ("confident", "0", 0.0, 0.0, 0.0, 0, 1.0),
             ("confident", "1", 1.0, 1.0, 1.0, 1, 1.0),
             ("confident", "macro", 0.5, 0.5, 0.5, 1, 1.0),
@@ -196,7 +198,8 @@ def test_the_sweep_flags_a_probability_that_equals_the_cut_off(run):
     expected = []
     for percent in range(101):
         flagged, tp = next(counts for last, counts in stretches.items() if percent <= last)
-        expected.append((percent, flagged, (4 + 2 * tp - flagged) / 8, tp / max(flagged, 1), tp / 4, 2 * tp / (flagged + 4)))
+        tn = 4 - (flagged - tp)
+        expected.append((percent, flagged, (tp + tn) / 8, tp / max(flagged, 1), tp / 4, 2 * tp / (flagged + 4)))
     assert_rows(run("threshold_sweep"), expected)
 
 

@@ -91,10 +91,10 @@ class TestBlocks:
 
 
 class TestModelInput:
-    """Patients 1 to 51 have hypertension, 1 to 50 a drug, and 2 to 52 glucose, another lab and a Z code.
+    """Patients 1 to 51 have hypertension, 2 to 50 and 53 a drug, and 2 to 52 glucose, another lab and a Z code.
 
-    Patient 1 is the exception for the drug, which patient 53 has instead, so that 1 has a single feature. 54 has no
-    data, and 55 to 58 each meet one exclusion. Patient 2 falls ill by an HbA1c of 6.5, while 6.45 leaves 3 healthy.
+    Patient 54 has no data, and 55 to 58 each meet an exclusion. Patient 2 falls ill by an HbA1c of 6.5, while 6.45
+    leaves patient 3 healthy.
     """
 
     @pytest.fixture(scope="class")
@@ -135,7 +135,9 @@ class TestModelInput:
             ],
             concept_dimension=[HEIGHT, concept("SDH:food", "\\i2b2\\SDH\\food\\"), *map(concept, codes)],
             rx_ingredient=[{"rxcui": "1", "ingredients": ["acyclovir"]}, {"rxcui": "9", "ingredients": ["metformin"]}],
-            code_file_line=code_lines(icd10_phecode=["header", "I10,401.1"], expert_labs=["2345-7"], diabetes_drugs=["9"]),
+            code_file_line=code_lines(
+                icd10_phecode=["header", "I10,401.1"], expert_labs=["2345-7"], diabetes_drugs=["9"]
+            ),
             zcta_cvs=[area("ACS_MedHHIncome", 0.0)],
         )
         output = tmp_path_factory.mktemp("model_input_output")
@@ -155,13 +157,13 @@ class TestModelInput:
         )
 
     def test_the_sweep_loses_each_block_at_its_support(self, run):
-        usual = (10, 20, 40, 50, 60, 80, 200)
+        usual, for_labs = (10, 20, 40, 50, 60, 80, 200), (20, 40, 50, 60, 80, 100, 120, 140)
         assert_rows(
             run("support_threshold_sweep"),
             [
                 *(("med", t, 1, 50, 0) if t < 50 else ("med", t, 0, 0, 50) for t in usual),
                 *(("dx", t, 2, 52, 0) if t <= 50 else ("dx", t, 0, 0, 52) for t in usual),
-                *(("lab", t, 1, 51, 0) if t <= 50 else ("lab", t, 0, 0, 51) for t in (20, 40, 50, 60, 80, 100, 120, 140)),
+                *(("lab", t, 1, 51, 0) if t <= 50 else ("lab", t, 0, 0, 51) for t in for_labs),
             ],
         )
 
