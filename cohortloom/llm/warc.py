@@ -65,12 +65,13 @@ def write_archives(
         headers = workspace.store(corpus.select(header.alias("header"), digest.alias("digest"), size.alias("size")))
         by_digest = headers.where(F.col("size") >= min_payload_bytes).groupBy("digest")
         originals = by_digest.agg(F.max("header").alias("original"), F.count("*").alias("captures"))
-        resolved = join_lookup(headers, workspace.store(originals.where(F.col("captures") > 1)), "digest")
-        revisits = resolved.select("header.key", "original").where(F.col("key") != F.col("original.key"))
+        resolved = join_lookup(headers, workspace.store(originals.where(F.col("captures") > 1)), "digest", "left")
+        revisited = F.when(F.col("header.key") != F.col("original.key"), F.col("original"))
+        roles = resolved.select("header.key", revisited.alias("original"))
 
         total = headers.agg(F.sum(F.col("size") + warc_records.HEADER_BYTES)).first()[0] or 0
         files = file_count(spark, total, archive_bytes)
-        planned = join_by_key(corpus.repartition(files, "key"), revisits.repartition(files, "key"), "left")
+        planned = join_by_key(corpus.repartition(files, "key"), roles.repartition(files, "key"), "left")
         records = map_slices(planned.select("key", "row.*", "original"), _compressed_records, "record binary")
         for number, part in enumerate(write_records(records, path, warc_records.MEMBER_END)):
             part.rename(Location(spark, path) / f"archive-{number:07d}.warc.gz")
