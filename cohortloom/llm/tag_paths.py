@@ -43,6 +43,7 @@ OUTER_CROSSING = 0.1
 INNER_CROSSING = 0.9
 # The least share of a page's text with which a marked element is taken for a wrapper, if nothing else is left.
 WRAPPER_SHARE = 0.9
+WRAPPER_TAGS = ("article", "div", "form", "main", "section")
 
 
 @dataclass(eq=False, slots=True)
@@ -54,6 +55,7 @@ class TagPath:
     crossing: float = 0.0
     is_heading: bool = False
     is_title_area: bool = False
+    elements: int = 0
     blocks: int = 0
     length: int = 0
     link_chars: int = 0
@@ -104,8 +106,9 @@ def _paths(page: Page, unwrap: bool) -> list[TagPath]:
         step = (path_of[element.parent], element.tag, words, position if stands_alone else classes)
         if step not in known:
             holds_page = blocks_below[position] > 2 and text_below[position] >= WRAPPER_SHARE * text_below[0]
-            is_wrapper = unwrap and holds_page and element.tag in ("form", "div")
+            is_wrapper = unwrap and holds_page and element.tag in WRAPPER_TAGS
             known[step] = _extended(step[0], element.tag, words, is_wrapper)
+        known[step].elements += 1
         path_of.append(known[step])
     return path_of
 
@@ -133,6 +136,8 @@ def _extended(parent: TagPath, tag: str, words: frozenset[str], is_wrapper: bool
         crossing = 1.0
     elif tag == "article":
         crossing = OUTER_CROSSING
+    elif tag == "section" and not words and parent.parent:
+        crossing = INNER_CROSSING
     else:
         is_plain = not words or words & CONTENT_WORDS or is_title_area
         crossing = INNER_CROSSING if parent.weight == ARTICLE_WEIGHT or in_content and is_plain else OUTER_CROSSING
@@ -150,7 +155,8 @@ def _fused(path: TagPath) -> float:
 def _smooth(paths: list[TagPath]) -> None:
     """Raise each score to what reaches it from any other path. Parents stand before their children."""
     for path in reversed(paths[1:]):
-        path.parent.score = max(path.parent.score, path.score * path.crossing)
+        # Containers that come in a row are the paragraphs of their parent.
+        path.parent.score = max(path.parent.score, path.score * (1.0 if path.elements > 1 else path.crossing))
     for path in paths[1:]:
         path.score = max(path.score, path.parent.score * path.crossing)
 

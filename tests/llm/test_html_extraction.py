@@ -45,6 +45,10 @@ LAYOUTS = {
     "title apart": "<article><header>"
     + STORY.replace("</h1>", '</h1><p>By nobody</p></header><div class="entry-content">')
     + f"</div><footer>{NOTE}</footer></article><article>{NOTE}</article>",
+    "containers as paragraphs": f'<div>{NOTE}</div><div class="w">'
+    + re.sub("<p>([^<]*)(</p>)?", r'<div class="t">\1</div>', STORY.replace("<blockquote><p>", "<blockquote>"))
+    + "</div>",
+    "sections": f"<div>{NOTE}</div><div><section>" + STORY.replace("<h2>", "</section><section><h2>") + "</div>",
     "title outside": '<div class="top">' + STORY.replace("</h1>", '</h1></div><div class="text">') + "</div>",
 }
 
