@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 
 from cohortloom.llm.arrays import byte_codes, digests, excerpts, flat_bytes, is_later, owners, ranges, sliding
 from cohortloom.llm.batches import Columns, map_slices
-from cohortloom.llm.corpus import field, keyed, spread
-from cohortloom.llm.spans import OCCURRENCES, cut_spans, same_digest, text_bytes
+from cohortloom.llm.corpus import field, keyed
+from cohortloom.llm.spans import OCCURRENCES, cut_spans, in_order, same_digest, text_bytes
 from cohortloom.llm.workspace import keep
 
 # The hash has 32 bits and moves two per byte, so it forgets a byte after 16 more.
@@ -101,7 +101,7 @@ def chunk_bounds(data: np.ndarray, bounds: np.ndarray, chunking: Chunking) -> np
 
 
 def _without_repeats(corpus: DataFrame, text_column: str, chunking: Chunking) -> DataFrame:
-    chunks = map_slices(spread(text_bytes(corpus, text_column)), partial(_chunks, chunking=chunking), OCCURRENCES)
+    chunks = map_slices(in_order(text_bytes(corpus, text_column)), partial(_chunks, chunking=chunking), OCCURRENCES)
     is_repeat = F.col("later") | (F.row_number().over(same_digest().orderBy("key", "start")) > 1)
     repeats = chunks.withColumn("is_repeat", is_repeat).where("is_repeat")
     spans = keep(repeats.select("key", "start", (F.col("start") + F.col("length")).alias("end")))
@@ -109,7 +109,6 @@ def _without_repeats(corpus: DataFrame, text_column: str, chunking: Chunking) ->
 
 
 def _chunks(batch: pa.RecordBatch, chunking: Chunking) -> Columns:
-    batch = batch.sort_by("key")
     data, bounds = flat_bytes(batch["text"])
     cuts = chunk_bounds(data, bounds, chunking)
     text, digest = owners(bounds, cuts[:-1]), digests(excerpts(data, cuts[:-1], cuts[1:]))

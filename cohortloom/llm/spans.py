@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from cohortloom.llm.arrays import binary_array, bounds_of, flat_bytes, sums
 from cohortloom.llm.batches import prepare_workers
-from cohortloom.llm.corpus import field, join_by_key, or_empty
+from cohortloom.llm.corpus import field, join_by_key, or_empty, spread
 
 # A piece of a document, with the digest of its bytes. It is ``later`` if its slice held that digest before.
 OCCURRENCES = "digest long, key long, start int, length int, later boolean"
@@ -22,6 +22,11 @@ def text_bytes(corpus: DataFrame, text_column: str) -> DataFrame:
     return corpus.select("key", or_empty(field(text_column)).cast("binary").alias("text"))
 
 
+def in_order(texts: DataFrame) -> DataFrame:
+    """The texts by key within each task, so that earlier comes first and a repeated task cuts the same slices."""
+    return spread(texts).sortWithinPartitions("key")
+
+
 def same_digest() -> WindowSpec:
     """Where the occurrences of a digest meet. Only the first of each slice goes there, however common the digest is.
 

@@ -26,9 +26,9 @@ from pyspark.sql import functions as F
 
 from cohortloom.llm.arrays import digests, excerpts, flat_bytes, is_later
 from cohortloom.llm.batches import SLICE_BYTES, Columns, map_groups, map_slices
-from cohortloom.llm.corpus import field, join_by_key, keyed, spread
+from cohortloom.llm.corpus import field, join_by_key, keyed
 from cohortloom.llm.prefix_free import Parsing, equal_strings, triggers
-from cohortloom.llm.spans import OCCURRENCES, cut_spans, merge_spans, same_digest, text_bytes
+from cohortloom.llm.spans import OCCURRENCES, cut_spans, in_order, merge_spans, same_digest, text_bytes
 from cohortloom.llm.workspace import Workspace, keep
 from cohortloom.operators.joins import join_lookup
 
@@ -54,7 +54,7 @@ def repeated_strings(
     texts = text_bytes(corpus, text_column).where(F.length("text") >= match_bytes)
     with Workspace(documents.sparkSession) as workspace:
         copies = _later_copies(texts, workspace)
-        originals = spread(join_by_key(texts, copies, "left_anti"))
+        originals = in_order(join_by_key(texts, copies, "left_anti"))
         parsed = map_slices(originals, partial(_parsed, parsing=parsing), f"{OCCURRENCES}, has_rival boolean")
         counted = parsed.withColumn("is_repeated", F.col("has_rival") | (F.count("*").over(same_digest()) > 1))
         repeated = workspace.store(counted.where("is_repeated").select("digest", "key", "start", "length"))
@@ -104,7 +104,6 @@ def _parsed(batch: pa.RecordBatch, parsing: Parsing) -> Columns:
     Where head and tail both stood earlier in the slice, every string that starts in the phrase is a repeat. Such
     phrases are merged into spans at once, as rows without a digest, so periodic text does not flood the shuffle.
     """
-    batch = batch.sort_by("key")
     data, bounds = flat_bytes(batch["text"])
     text, position, head = triggers(data, bounds, parsing)
     has_room = position - head + parsing.match_bytes <= bounds[text + 1]
