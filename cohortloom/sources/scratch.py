@@ -56,11 +56,11 @@ def materialize(frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame
 
 
 @contextmanager
-def materialized(frame: DataFrame) -> Iterator[DataFrame]:
+def materialized(frame: DataFrame, partition_by: Sequence[str] = ()) -> Iterator[DataFrame]:
     """Like ``materialize``, but the table is removed at the end of the ``with`` block."""
     place = scratch_location(frame.sparkSession)
     try:
-        frame.write.parquet(str(place))
+        frame.write.parquet(str(place), partitionBy=list(partition_by) or None)
         yield frame.sparkSession.read.schema(frame.schema).parquet(str(place))
     finally:
         place.delete()

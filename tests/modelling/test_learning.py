@@ -219,7 +219,7 @@ def test_a_telling_flag_of_few_patients_scores_hits(spark):
 def test_every_shadow_is_a_permutation_of_its_own(spark):
     twins = spark.range(60).select(*(F.col("id").alias(name) for name in ("seat", "a", "b")))
     cells, features = columns_to_cells(twins, "seat", "lab", "ab"), [Feature("lab", "a"), Feature("lab", "b")]
-    columns = shadows.with_shadows(cells, 60, features, seed=1).toPandas()
+    columns = shadows.with_shadows(cells, 60, features, seeds=[1]).toPandas()
     columns = columns.pivot(index="seat", columns=["block", "feature"], values="value")
     assert columns["lab", "a"].tolist() == columns["lab", "b"].tolist() == list(range(60))
     assert sorted(columns["shadow lab", "a"]) == sorted(columns["shadow lab", "b"]) == list(range(60))
