@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cohortloom.llm.arrays import scramble
 from cohortloom.llm.batches import Columns, map_groups, map_slices
 from cohortloom.llm.components import DisjointSets, connected_components
 from cohortloom.llm.corpus import field, join_by_key, keyed, or_empty, spread, with_ids
@@ -29,7 +30,9 @@ from cohortloom.llm.shingles import ShingleSets, Similarity, Sketches, sketch_te
 from cohortloom.llm.workspace import Workspace, keep
 
 LINKS = "key long, other long"
+# The documents in a block of texts. Sketches are far smaller, so they are screened in blocks of several such parts.
 BLOCK_ROWS = 128
+BLOCK_PARTS = 8
 PAIRS_PER_STEP = 16_384
 
 
@@ -70,7 +73,7 @@ def _classes(corpus: DataFrame, text_column: str, similarity: Similarity, block_
         involved = members.select(F.explode(F.array("key", "leader")).alias("key")).distinct()
         candidates = workspace.store(join_by_key(texts, join_by_key(distinct.drop("digest"), involved)))
         classes = connected_components(_links_to_leaders(members, candidates, similarity), workspace)
-        tiles = _open_tiles(members, classes, block_rows, workspace)
+        tiles = _open_tiles(members, classes, BLOCK_PARTS * block_rows, workspace)
         further = workspace.store(_links_within(tiles, candidates, similarity))
         if not further.isEmpty():
             classes = connected_components(further.union(classes), workspace)
@@ -182,10 +185,20 @@ def _plausible_pairs(batch: pa.RecordBatch, similarity: Similarity) -> Iterator[
 
 
 def _suspects(batch: pa.RecordBatch, similarity: Similarity) -> Columns:
-    suspect = np.zeros(batch.num_rows, bool)
+    """Cut each tile into smaller ones, a pair of parts each, that hold only members with a plausible partner there."""
+    tile, side, key = (batch[name].to_numpy() for name in ("tile", "side", "key"))
+    part = (scramble(key.view(np.uint64)) % np.uint64(BLOCK_PARTS)).astype(np.int64)
+    own = np.where(side < 0, part, side)
+    is_needed = np.zeros((batch.num_rows, BLOCK_PARTS, BLOCK_PARTS), bool)
     for pairs in _plausible_pairs(batch, similarity):
-        suspect[pairs] = True
-    return {name: batch[name].filter(suspect) for name in batch.column_names}
+        lower, upper = np.where(own[pairs[0]] <= own[pairs[1]], pairs, pairs[::-1])
+        is_needed[pairs, part[lower], part[upper]] = True
+    rows, lower_part, upper_part = np.nonzero(is_needed)
+    return {
+        **{name: batch[name].take(rows) for name in ("band", "key", "component")},
+        "tile": tile[rows] ^ (lower_part * BLOCK_PARTS + upper_part),
+        "side": np.where((side[rows] < 0) & (lower_part == upper_part), -1, own[rows]),
+    }
 
 
 def _joining_links(batch: pa.RecordBatch, similarity: Similarity) -> Columns:

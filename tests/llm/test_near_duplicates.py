@@ -91,7 +91,7 @@ def test_classes_equal_brute_force_in_crowded_buckets(spark, width):
         chain.append(edited(chain[-1], 24 // width, 1000 + seed))
     texts = [*cloud, *sharing, *chain, *[original.upper(), original] * 20, *ODD_TEXTS, *ODD_TEXTS]
     random.Random(2).shuffle(texts)
-    found = near_duplicate_classes(documents(spark, texts), Similarity(shingle_words=width), block_rows=8)
+    found = near_duplicate_classes(documents(spark, texts), Similarity(shingle_words=width), block_rows=2)
     assert_rows(found, brute_force_classes(texts, width))
 
 
@@ -101,7 +101,7 @@ def test_tiles_alone_find_the_links_that_leaders_miss(spark, monkeypatch):
     similarity = Similarity(shingle_words=2, bands=4, band_registers=1)
     no_links = literal_table(spark, [], near_duplicates.LINKS)
     monkeypatch.setattr(near_duplicates, "_links_to_leaders", lambda *_: no_links)
-    found = near_duplicate_classes(documents(spark, texts), similarity, block_rows=4)
+    found = near_duplicate_classes(documents(spark, texts), similarity, block_rows=1)
     assert_rows(found, brute_force_classes(texts, 2))
 
 
