@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortloom.llm.arrays import scramble
+from cohortloom.llm.arrays import run_starts
 from cohortloom.llm.batches import Columns, map_groups, map_slices
 from cohortloom.llm.components import DisjointSets, connected_components
 from cohortloom.llm.corpus import field, join_by_key, keyed, or_empty, spread, with_ids
@@ -74,7 +74,7 @@ def _classes(corpus: DataFrame, text_column: str, similarity: Similarity, block_
         candidates = workspace.store(join_by_key(texts, join_by_key(distinct.drop("digest"), involved)))
         classes = connected_components(_links_to_leaders(members, candidates, similarity), workspace)
         tiles = _open_tiles(members, classes, BLOCK_PARTS * block_rows, workspace)
-        further = workspace.store(_links_within(tiles, candidates, similarity))
+        further = workspace.store(_links_within(tiles, candidates, similarity, block_rows))
         if not further.isEmpty():
             classes = connected_components(further.union(classes), workspace)
 
@@ -134,10 +134,11 @@ def _open_tiles(members: DataFrame, classes: DataFrame, block_rows: int, workspa
     return copies.select(tile.alias("tile"), side.alias("side"), "band", "key", "component")
 
 
-def _links_within(tiles: DataFrame, candidates: DataFrame, similarity: Similarity) -> DataFrame:
+def _links_within(tiles: DataFrame, candidates: DataFrame, similarity: Similarity, block_rows: int) -> DataFrame:
     """Screen the tiles on sketches, and fetch the texts only of members that have a plausible partner."""
     sketched = tiles.join(candidates.drop("text"), "key")
-    suspects = map_groups(sketched, "tile", partial(_suspects, similarity=similarity), tiles.schema.toDDL())
+    screen = partial(_suspects, similarity=similarity, block_rows=block_rows)
+    suspects = map_groups(sketched, "tile", screen, tiles.schema.toDDL())
     return map_groups(suspects.join(candidates, "key"), "tile", partial(_joining_links, similarity=similarity), LINKS)
 
 
@@ -184,15 +185,21 @@ def _plausible_pairs(batch: pa.RecordBatch, similarity: Similarity) -> Iterator[
         yield pairs[:, sketches.plausible(*pairs)]
 
 
-def _suspects(batch: pa.RecordBatch, similarity: Similarity) -> Columns:
+def _suspects(batch: pa.RecordBatch, similarity: Similarity, block_rows: int) -> Columns:
     """Cut each tile into smaller ones, a pair of parts each, that hold only members with a plausible partner there."""
     tile, side, key = (batch[name].to_numpy() for name in ("tile", "side", "key"))
-    part = (scramble(key.view(np.uint64)) % np.uint64(BLOCK_PARTS)).astype(np.int64)
+    pairs = np.hstack(list(_plausible_pairs(batch, similarity)))
+    suspects = np.flatnonzero(np.bincount(pairs.ravel(), minlength=batch.num_rows))
+    suspects = suspects[np.lexsort((key[suspects], side[suspects], tile[suspects]))]
+    place = np.arange(len(suspects))
+    rank = place - np.maximum.accumulate(place * run_starts(tile[suspects], side[suspects]))
+    part = np.zeros(batch.num_rows, np.int64)
+    part[suspects] = rank // block_rows % BLOCK_PARTS
+
     own = np.where(side < 0, part, side)
     is_needed = np.zeros((batch.num_rows, BLOCK_PARTS, BLOCK_PARTS), bool)
-    for pairs in _plausible_pairs(batch, similarity):
-        lower, upper = np.where(own[pairs[0]] <= own[pairs[1]], pairs, pairs[::-1])
-        is_needed[pairs, part[lower], part[upper]] = True
+    lower, upper = np.where(own[pairs[0]] <= own[pairs[1]], pairs, pairs[::-1])
+    is_needed[pairs, part[lower], part[upper]] = True
     rows, lower_part, upper_part = np.nonzero(is_needed)
     return {
         **{name: batch[name].take(rows) for name in ("band", "key", "component")},
