@@ -4,7 +4,8 @@ The blocks of an article share a root-to-leaf tag path, and they are long and fu
 
 1. Text outside links and punctuation are summed per path, and divided by the path's number of blocks.
 2. The two sums and the two ratios are fused into one score by their geometric mean. What the markup says about a
-   path counts as a weight: nothing for menus, forms and the like, and more inside an article.
+   path counts as a weight: nothing for menus, forms and the like, little for a thread of signed posts, and more inside
+   an article. The prose that stands with the headline is preferred to weaker prose elsewhere.
 3. Scores are smoothed over the tree of paths, so that the headings, lists and quotes among the paragraphs share their
    score, while little of it crosses a layout container.
 4. The paths that reach a share of the best score are the content.
@@ -16,6 +17,7 @@ import re
 from dataclasses import dataclass
 
 from cohortloom.llm.html_blocks import HEADINGS, Element, Page
+from cohortloom.llm.html_threads import find_posts
 
 # Tags, roles and words in class names or ids that mark the parts of a page around its article.
 BOILERPLATE_TAGS = frozenset("aside button dialog footer form header menu nav select".split())
@@ -38,6 +40,10 @@ HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
 ARTICLE_WEIGHT = 100.0
 MAIN_WEIGHT = 10.0
+# Posts keep a little weight, so that they are the content of a page that has nothing else, as in a forum.
+POST_WEIGHT = 0.02
+# The least share of the best score with which the text beside a headline is taken for its article, not for a byline.
+HEADLINE_SHARE = 0.25
 # The share of a score that passes the border of a container, outside and inside the part marked as content.
 OUTER_CROSSING = 0.1
 INNER_CROSSING = 0.9
@@ -55,6 +61,7 @@ class TagPath:
     crossing: float = 0.0
     is_heading: bool = False
     is_title_area: bool = False
+    in_post: bool = False
     elements: int = 0
     blocks: int = 0
     length: int = 0
@@ -80,12 +87,14 @@ def _content_blocks(page: Page, threshold: float, unwrap: bool) -> list[int]:
         path.punctuation += sum(map(block.text.count, PUNCTUATION))
     paths = list(dict.fromkeys(path_of))
     for path in paths:
-        path.score = path.weight * _fused(path)
+        path.score = path.weight * (POST_WEIGHT if path.in_post else 1.0) * _fused(path)
+    titles = _titles(page, path_of)
+    _favour_headline(paths, {path_of[page.blocks[title].element] for title in titles})
     _smooth(paths)
     least = threshold * max(path.score for path in paths)
     content = {path for path in paths if path.score >= least > 0 and _may_be_content(path)}
     chosen = [position for position, block in enumerate(page.blocks) if path_of[block.element] in content]
-    return _headline(page, path_of, chosen) + chosen
+    return _headline(page, titles, chosen) + chosen
 
 
 def _paths(page: Page, unwrap: bool) -> list[TagPath]:
@@ -98,16 +107,17 @@ def _paths(page: Page, unwrap: bool) -> list[TagPath]:
         blocks_below[page.elements[position].parent] += blocks_below[position]
         text_below[page.elements[position].parent] += text_below[position]
 
-    path_of, known = [TagPath()], {}
+    path_of, known, posts = [TagPath()], {}, find_posts(page, blocks_below)
     for position, element in enumerate(page.elements[1:], 1):
         words = _name_words(element)
         classes = element.attributes.get("class") if element.tag in GROUPING_TAGS else ""
         stands_alone = element.tag == "article" or classes is None and blocks_below[position] > 1
-        step = (path_of[element.parent], element.tag, words, position if stands_alone else classes)
+        parent, is_post = path_of[element.parent], position in posts
+        step = (parent, element.tag, words, is_post, position if stands_alone and not is_post else classes)
         if step not in known:
             holds_page = blocks_below[position] > 2 and text_below[position] >= WRAPPER_SHARE * text_below[0]
             is_wrapper = unwrap and holds_page and element.tag in WRAPPER_TAGS
-            known[step] = _extended(step[0], element.tag, words, is_wrapper)
+            known[step] = _extended(parent, element.tag, words, is_wrapper, is_post)
         known[step].elements += 1
         path_of.append(known[step])
     return path_of
@@ -125,23 +135,25 @@ def _name_words(element: Element) -> frozenset[str]:
     return words | {"hidden"} if is_hidden else words
 
 
-def _extended(parent: TagPath, tag: str, words: frozenset[str], is_wrapper: bool) -> TagPath:
+def _extended(parent: TagPath, tag: str, words: frozenset[str], is_wrapper: bool, is_post: bool) -> TagPath:
     in_content = parent.weight > 1
     marks = (words & BOILERPLATE_WORDS) | (BOILERPLATE_TAGS & {tag})
     is_title_area = in_content and marks == {"header"}
     if not parent.weight or "hidden" in words or marks and not (is_title_area or is_wrapper):
         return TagPath(parent, weight=0.0)
     weight = ARTICLE_WEIGHT if tag == "article" else MAIN_WEIGHT if tag == "main" or words & CONTENT_WORDS else 1.0
-    if tag not in CONTAINER_TAGS:
-        crossing = 1.0
-    elif tag == "article":
+    if is_post or tag == "article":
         crossing = OUTER_CROSSING
+    elif tag not in CONTAINER_TAGS:
+        crossing = 1.0
     elif tag == "section" and not words and parent.parent:
         crossing = INNER_CROSSING
     else:
         is_plain = not words or words & CONTENT_WORDS or is_title_area
         crossing = INNER_CROSSING if parent.weight == ARTICLE_WEIGHT or in_content and is_plain else OUTER_CROSSING
-    return TagPath(parent, max(parent.weight, weight), crossing, tag in HEADINGS, parent.is_title_area or is_title_area)
+    in_post = parent.in_post or is_post
+    weight = parent.weight if in_post else max(parent.weight, weight)
+    return TagPath(parent, weight, crossing, tag in HEADINGS, parent.is_title_area or is_title_area, in_post)
 
 
 def _fused(path: TagPath) -> float:
@@ -152,6 +164,34 @@ def _fused(path: TagPath) -> float:
     return (length * punctuation * (length / path.blocks) * (punctuation / path.blocks)) ** 0.25
 
 
+def _titles(page: Page, path_of: list[TagPath]) -> list[int]:
+    """The blocks that are main headings, without those in boilerplate and the links to other pages."""
+    return [
+        position
+        for position, block in enumerate(page.blocks)
+        if page.elements[block.element].tag == "h1" and path_of[block.element].weight and not block.link_chars
+    ]
+
+
+def _favour_headline(paths: list[TagPath], titles: set[TagPath]) -> None:
+    """Lift the smallest container of a headline and prose to the best score, and damp what is weaker outside it."""
+    best_below, titled = {path: 0.0 if path.is_heading else path.score for path in paths}, set(titles)
+    for path in reversed(paths[1:]):
+        best_below[path.parent] = max(best_below[path.parent], best_below[path])
+        if path in titled:
+            titled.add(path.parent)
+    best = best_below[paths[0]]
+    with_prose = {path for path in titled if best_below[path] >= HEADLINE_SHARE * best > 0}
+    inside = with_prose - {path.parent for path in with_prose}
+    best_inside = max(map(best_below.get, inside), default=0.0)
+    for path in paths:
+        if path in inside or path.parent in inside:
+            inside.add(path)
+            path.score *= best / best_inside
+        elif path.score < best_inside:
+            path.score *= OUTER_CROSSING
+
+
 def _smooth(paths: list[TagPath]) -> None:
     """Raise each score to what reaches it from any other path. Parents stand before their children."""
     for path in reversed(paths[1:]):
@@ -166,13 +206,8 @@ def _may_be_content(path: TagPath) -> bool:
     return path.is_heading or not path.is_title_area and path.length >= path.link_chars
 
 
-def _headline(page: Page, path_of: list[TagPath], chosen: list[int]) -> list[int]:
-    """The last main heading before the content, if the content has none of its own."""
-
-    def is_title(position: int) -> bool:
-        element = page.blocks[position].element
-        return page.elements[element].tag == "h1" and path_of[element].weight > 0
-
-    if not chosen or any(map(is_title, chosen)):
+def _headline(page: Page, titles: list[int], chosen: list[int]) -> list[int]:
+    """The last of the titles before the content, if the content has no main heading of its own."""
+    if not chosen or any(page.elements[page.blocks[position].element].tag == "h1" for position in chosen):
         return []
-    return [title for title in filter(is_title, range(chosen[0])) if not page.blocks[title].link_chars][-1:]
+    return [title for title in titles if title < chosen[0]][-1:]

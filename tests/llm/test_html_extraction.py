@@ -25,6 +25,7 @@ STORY = (
 ).format(*BLOCKS)
 LINKS = "<ul>" + "".join(f'<li><a href="/{n}">{line(6, n)}</a></li>' for n in range(30)) + "</ul>"
 COMMENTS = "".join(f"<div><b>reader {n}</b><p>{line(150, f'comment {n}')}</p></div>" for n in range(9))
+THREAD = "".join(f'<div class="c"><div class="u">reader {n}</div><p>{line(90, n)}</p></div>' for n in range(6))
 NOTE = f"<p>{line(25, 'note')}</p>"
 
 LAYOUTS = {
@@ -49,6 +50,11 @@ LAYOUTS = {
     + re.sub("<p>([^<]*)(</p>)?", r'<div class="t">\1</div>', STORY.replace("<blockquote><p>", "<blockquote>"))
     + "</div>",
     "sections": f"<div>{NOTE}</div><div><section>" + STORY.replace("<h2>", "</section><section><h2>") + "</div>",
+    "unlabelled comments": f'<div class="zz">{STORY}</div><div class="k">{THREAD}</div>',
+    "unlabelled comments inside": f"<article>{STORY}<div>{COMMENTS}</div></article>",
+    "comments as list items": f"<div>{STORY}<ol>{COMMENTS.replace('div', 'li')}</ol></div>",
+    "comments as articles": f"<div>{STORY}</div><div>{COMMENTS.replace('div', 'article')}</div>",
+    "wordy sidebar": f'<div class="zz">{STORY}</div><div class="k"><h3>About</h3><p>{line(70, "about")}</p></div>',
     "title outside": '<div class="top">' + STORY.replace("</h1>", '</h1></div><div class="text">') + "</div>",
 }
 
@@ -59,6 +65,29 @@ def test_the_article_is_found_whole_and_alone(layout):
     assert main_text(page, 0.5).split("\n") == BLOCKS
 
 
+def test_a_short_article_is_not_displaced_by_a_longer_notice():
+    page = f'<div class="a"><h1>Title</h1><p>{line(20, 1)}</p></div><div class="b"><p>{line(50, 2)}</p></div>'
+    assert main_text(page, 0.5).split("\n")[:2] == ["Title", line(20, 1)]
+
+
+def test_the_body_stays_if_only_a_lead_stands_with_the_headline():
+    lead, body = line(60, "lead"), [line(60, n) for n in range(4)]
+    page = f'<div class="a"><h1>Title</h1><p>{lead}</p></div><div class="b"><p>{"<p>".join(body)}</div>'
+    assert main_text(page, 0.5).split("\n") == ["Title", lead, *body]
+
+
+def test_parts_that_open_with_a_short_paragraph_are_no_thread():
+    parts = [(f"Part {n}", line(60, n)) for n in range(3)]
+    story = "".join(f'<div class="s"><p><b>{name}</b></p><p>{text}</p></div>' for name, text in parts)
+    found = main_text(f"<article><h1>Title</h1><p>{line(40, 'lead')}</p>{story}</article>", 0.5)
+    assert found.split("\n")[2:] == [block for part in parts for block in part]
+
+
+def test_posts_are_the_content_of_a_forum_page():
+    found = main_text(f"<nav>{LINKS}</nav><h1>Topic</h1><div>{THREAD}</div>", 0.5)
+    assert found.split("\n") == ["Topic", *(line(90, n) for n in range(6))]
+
+
 @pytest.mark.parametrize(
     ("markup", "blocks"),
     [
