@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortloom.concurrency import map_together
 from cohortloom.llm.workspace import releasing_shuffles
 from cohortloom.sources.locations import Location
 
+# Calls to a file system wait on the network rather than the processor, so many are made at once.
+FILE_THREADS = 64
+
 
 def write_records(records: DataFrame, path: str, terminator: bytes) -> list[Location]:
     """Write the binary column ``record`` to the new folder ``path``, and return the files in partition order.
@@ -23,6 +29,11 @@ def write_records(records: DataFrame, path: str, terminator: bytes) -> list[Loca
     return [folder / name for name in sorted(parts, key=lambda name: int(name.split("-")[1]))]
 
 
+def rename_files(folder: Location, names: Mapping[Location, str]) -> None:
+    """Give each of the files its name in ``folder``."""
+    map_together(folder.spark, lambda file: file.rename(folder / names[file]), names, FILE_THREADS)
+
+
 def read_files(spark: SparkSession, path: str, pattern: str) -> DataFrame:
     """The ``name`` and ``content`` of the files in ``path`` that match. A task holds a whole file at a time."""
     files = spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(path)

@@ -28,9 +28,10 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortloom.concurrency import map_together
 from cohortloom.llm.arrays import binary_array, bounds_of, run_starts
 from cohortloom.llm.batches import Columns, map_partitions, slices
-from cohortloom.llm.binary_files import read_files, write_records
+from cohortloom.llm.binary_files import FILE_THREADS, read_files, rename_files, write_records
 from cohortloom.llm.corpus import file_count, or_empty
 from cohortloom.llm.tokenizing import ENCODING_SLICE_BYTES, ID_TYPE, Encoding
 from cohortloom.sources.locations import Location
@@ -76,11 +77,11 @@ def write_token_files(
     order = [F.col("id").asc_nulls_last(), F.xxhash64("text")]
     ordered = texts.repartitionByRange(shards, *order).sortWithinPartitions(*order)
     records = map_partitions(ordered, partial(_shard_records, encoding=encoding, layout=layout), "record binary")
-    position = 0
-    for part in write_records(records, path, TERMINATOR):
-        if trailer := part.read_tail(TRAILER.size):
-            part.rename(Location(spark, path) / f"{position:020d}{SUFFIX}")
-            position += TRAILER.unpack(trailer)[0]
+    parts = write_records(records, path, TERMINATOR)
+    trailers = map_together(spark, lambda part: part.read_tail(TRAILER.size), parts, FILE_THREADS)
+    sizes = {part: TRAILER.unpack(trailer)[0] for part, trailer in zip(parts, trailers, strict=True) if trailer}
+    starts = bounds_of(np.fromiter(sizes.values(), np.int64))
+    rename_files(Location(spark, path), {part: f"{start:020d}{SUFFIX}" for part, start in zip(sizes, starts)})
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:

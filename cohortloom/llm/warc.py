@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from cohortloom.llm import warc_records
 from cohortloom.llm.batches import SLICE_BYTES, Columns, map_partitions, map_slices
-from cohortloom.llm.binary_files import read_files, write_records
+from cohortloom.llm.binary_files import read_files, rename_files, write_records
 from cohortloom.llm.corpus import field, file_count, join_by_key, keyed, or_empty
 from cohortloom.llm.workspace import Workspace, keep
 from cohortloom.operators.joins import join_lookup
@@ -73,8 +73,8 @@ def write_archives(
         files = file_count(spark, total, archive_bytes)
         planned = join_by_key(corpus.repartition(files, "key"), roles.repartition(files, "key"), "left")
         records = map_slices(planned.select("key", "row.*", "original"), _compressed_records, "record binary")
-        for number, part in enumerate(write_records(records, path, warc_records.MEMBER_END)):
-            part.rename(Location(spark, path) / f"archive-{number:07d}.warc.gz")
+        parts = write_records(records, path, warc_records.MEMBER_END)
+    rename_files(Location(spark, path), {part: f"archive-{number:07d}.warc.gz" for number, part in enumerate(parts)})
 
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
