@@ -60,7 +60,7 @@ class _Program:
         left = demand + np.random.default_rng(0).uniform(1e-5, 1e-4, len(demand))
         # Each greedy pattern is used until one of its lengths runs out, which gives a triangular first basis.
         self.basis: list[Pattern] = []
-        uses, open_lengths = [], self.lengths.tolist()
+        uses, exhausted, open_lengths = [], [], self.lengths.tolist()
         while open_lengths:
             pieces = Counter(_greedy_pattern(open_lengths, self.capacity))
             scarcest = min(pieces, key=lambda length: left[length] / pieces[length])
@@ -68,8 +68,9 @@ class _Program:
             left[list(pieces)] -= uses[-1] * np.array(list(pieces.values()))
             self.basis.append(tuple(pieces.elements()))
             open_lengths.remove(scarcest)
+            exhausted.append(scarcest)
         self.uses = np.array(uses)
-        self._inverse = np.linalg.inv(self._columns(self.basis).T)
+        self._inverse = _triangular_inverse(self._columns(self.basis).T, np.searchsorted(self.lengths, exhausted))
 
     def prices(self) -> np.ndarray:
         """The dual value of each length, or 0 if that is negative or the length does not occur."""
@@ -94,7 +95,7 @@ class _Program:
 
     def _pivot(self, column: np.ndarray) -> int:
         held = np.flatnonzero(column)
-        direction = self._inverse[:, held] @ column[held]
+        direction = (self._inverse[:, held] * column[held]).sum(axis=1)
         shrinking = np.flatnonzero(direction > EPSILON)
         leaving = shrinking[(self.uses[shrinking] / direction[shrinking]).argmin()]
         step, pivot_row = self.uses[leaving] / direction[leaving], self._inverse[leaving] / direction[leaving]
@@ -113,6 +114,20 @@ class _Program:
         return columns
 
 
+def _triangular_inverse(matrix: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """The inverse of a sparse matrix that is lower triangular when its ``rows`` are taken in the given order.
+
+    Substitution needs no threads, whereas NumPy's general inverse can stall on a machine whose cores are busy.
+    """
+    inverse = np.zeros(matrix.shape)
+    for step, row in enumerate(rows):
+        earlier = np.flatnonzero(matrix[row, :step])
+        inverse[step, row] = 1
+        inverse[step] -= (matrix[row, earlier, None] * inverse[earlier]).sum(axis=0)
+        inverse[step] /= matrix[row, step]
+    return inverse
+
+
 def _best_patterns(prices: np.ndarray, lengths: np.ndarray) -> tuple[list[Pattern], float]:
     """For each length the dearest pattern that holds it, by an unbounded knapsack, and the worth of the dearest."""
     capacity = len(prices) - 1
