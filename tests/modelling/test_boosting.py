@@ -5,7 +5,7 @@ import pandas as pd
 import pytest
 from pyspark.ml.classification import GBTClassifier
 
-from cohortloom.learning import boosting, models
+from cohortloom.learning import boosting, comparison, models
 from cohortloom.learning.inputs import Inputs
 from cohortloom.learning.models import LEARNERS, fit
 from cohortloom.operators.reshape import Feature, columns_to_cells, sparse_rows
@@ -82,3 +82,10 @@ def test_rows_are_gathered_whole_across_batches(spark):
     cells, features = columns_to_cells(wide, "id", "lab", sorted(names)), [Feature("lab", name) for name in names]
     found = sorted(map(tuple, sparse_rows(cells, spark.range(9001), "id", features).collect()))
     assert found == [*((row, [0, 1, 2], [row, row + 1, row + 2]) for row in range(9000)), (9000, [], [])]
+
+
+def test_all_folds_of_both_contenders_share_their_passes(table, shared_passes):
+    some, blind = table.where("patient_num < 2000"), Inputs("blind", ("constant",))
+    contenders = [comparison.Contender(QUICK, some, inputs) for inputs in (INPUTS, blind)]
+    informed, guessing = comparison.fold_areas(contenders, 2, seed=1)
+    assert shared_passes == [4] and min(informed) > 0.6 and guessing == [0.5, 0.5]
