@@ -5,7 +5,7 @@ import pandas as pd
 import pytest
 from pyspark.ml.classification import GBTClassifier
 
-from cohortloom.learning import boosting, comparison, models
+from cohortloom.learning import boosting, comparison, models, search
 from cohortloom.learning.inputs import Inputs
 from cohortloom.learning.models import LEARNERS, fit
 from cohortloom.operators.reshape import Feature, columns_to_cells, sparse_rows
@@ -89,3 +89,10 @@ def test_all_folds_of_both_contenders_share_their_passes(table, shared_passes):
     contenders = [comparison.Contender(QUICK, some, inputs) for inputs in (INPUTS, blind)]
     informed, guessing = comparison.fold_areas(contenders, 2, seed=1)
     assert shared_passes == [4] and min(informed) > 0.6 and guessing == [0.5, 0.5]
+
+
+def test_trials_of_different_depth_share_their_passes(table, shared_passes):
+    learners, train, validation = [QUICK, QUICK.using(maxDepth=4)], table.where("fold = 1"), table.where("fold = 2")
+    trials = search.run_trials(learners, train, validation, INPUTS, seed=1)
+    (alone,) = search.run_trials(learners[1:], train, validation, INPUTS, seed=1)
+    assert shared_passes == [2, 1] and trials[1][1:] == alone[1:]
