@@ -5,7 +5,7 @@ import pandas as pd
 import pytest
 from pyspark.ml.classification import GBTClassifier
 
-from cohortloom.learning import boosting, comparison, models, search
+from cohortloom.learning import boosting, comparison, models, search, shadows
 from cohortloom.learning.inputs import Inputs
 from cohortloom.learning.models import LEARNERS, fit
 from cohortloom.operators.reshape import Feature, columns_to_cells, sparse_rows
@@ -96,3 +96,31 @@ def test_trials_of_different_depth_share_their_passes(table, shared_passes):
     trials = search.run_trials(learners, train, validation, INPUTS, seed=1)
     (alone,) = search.run_trials(learners[1:], train, validation, INPUTS, seed=1)
     assert shared_passes == [2, 1] and trials[1][1:] == alone[1:]
+
+
+def test_a_wave_of_shadow_fits_shares_its_passes(table, shared_passes):
+    cells = columns_to_cells(table, "patient_num", "lab", INPUTS.features)
+    features = [Feature("lab", name) for name in INPUTS.features]
+    records = shadows.select_features(QUICK, table.where("patient_num < 2000"), cells, features, 8, seed=1)
+    assert shared_passes == [8] and (records[features[0]].hits, records[features[-1]].hits) == (8, 0)
+
+
+def test_running_waves_ahead_changes_no_round(table, monkeypatch):
+    chances = dict(zip((Feature("lab", name) for name in INPUTS.features), (1.0, 0.55, 0.5, 0.25, 0.0)))
+    some, calls = table.where("patient_num < 50"), []
+
+    def made_up_hits(learner, patients, cells, seats, features, seeds):
+        calls.append([(seed, *features) for seed in seeds])
+        draws = (np.random.default_rng([seed, len(features)]) for seed in seeds)
+        return [{feature for feature in features if draw.random() < chances[feature]} for draw in draws]
+
+    def select():
+        calls.clear()
+        cells = columns_to_cells(some, "patient_num", "lab", INPUTS.features)
+        return shadows.select_features(QUICK, some, cells, list(chances), 150, seed=1), sum(calls, []), len(calls)
+
+    monkeypatch.setattr(shadows, "_hitting_features", made_up_hits)
+    ahead = select()
+    monkeypatch.setattr(shadows, "CELLS_AT_ONCE", 0)
+    in_turn = select()
+    assert ahead[:2] == in_turn[:2] and ahead[2] < in_turn[2] == 19
