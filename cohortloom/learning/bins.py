@@ -16,6 +16,7 @@ from cohortloom.shipping import ship_package
 # As in Spark ML, the thresholds are quantiles of about this many patients. The trees are fitted on all patients.
 QUANTILE_PATIENTS = 10_000
 FEATURE_GROUPS = 8
+GATHER_STEP = 16_000
 
 
 class Bins(NamedTuple):
@@ -23,6 +24,8 @@ class Bins(NamedTuple):
 
     starts: np.ndarray
     bounds: np.ndarray
+    # The slot of each feature's most frequent value, which is mostly an absent flag or a gap.
+    usual: np.ndarray
 
     def slots(self, features: np.ndarray, values: np.ndarray | float) -> np.ndarray:
         """The slot of each value among those of its feature."""
@@ -38,7 +41,7 @@ class Bins(NamedTuple):
 
 
 class BinnedRows(NamedTuple):
-    """``size`` patients, listed by slot. Those in the slot of a feature's 0 are not listed, so gaps cost nothing."""
+    """``size`` patients, listed by slot. Those in a feature's usual slot are not listed, so gaps cost nothing."""
 
     bins: Bins
     size: int
@@ -51,20 +54,33 @@ class BinnedRows(NamedTuple):
         if not np.isfinite(numbers).all():
             raise ValueError("features must not be NaN or infinite")
         slots = bins.slots(features, numbers).astype(np.min_scalar_type(len(bins.bounds)))
-        listed = slots != bins.slots(np.arange(len(bins.starts) - 1), 0.0)[features]
         rows = np.arange(len(values), dtype=np.min_scalar_type(len(values)))
-        members = np.repeat(rows, values.value_lengths().to_numpy())[listed][np.argsort(slots[listed], kind="stable")]
-        offsets = np.append(0, np.bincount(slots[listed], minlength=len(bins.bounds)).cumsum())
-        return cls(bins, len(values), offsets, members)
+        owners, listed = np.repeat(rows, values.value_lengths().to_numpy()), slots != bins.usual[features]
+        parts, zeros = [(owners[listed], slots[listed])], bins.slots(np.arange(len(bins.usual)), 0.0)
+        # A sparse row leaves out its zeros, which must be listed wherever they are not the usual value.
+        for feature in np.flatnonzero(zeros != bins.usual):
+            lacking = np.delete(rows, owners[features == feature])
+            parts.append((lacking, np.full(len(lacking), zeros[feature], slots.dtype)))
+        members, slots = map(np.concatenate, zip(*parts))
+        offsets = np.append(0, np.bincount(slots, minlength=len(bins.bounds)).cumsum())
+        return cls(bins, len(values), offsets, members[np.argsort(slots, kind="stable")])
+
+    def above(self, feature: int, slot: int) -> np.ndarray:
+        """1 for the patients beyond a slot of the feature, else 0. Only the side without the usual slot is visited."""
+        mostly = self.bins.usual[feature] > slot
+        first, end = (self.bins.starts[feature], slot + 1) if mostly else (slot + 1, self.bins.starts[feature + 1])
+        marks = np.full(self.size, mostly, np.uint8)
+        marks[self.members[self.offsets[first] : self.offsets[end]].astype(np.intp)] = not mostly
+        return marks
 
     def columns(self, features: np.ndarray) -> np.ndarray:
         """For each of the features, the slot of every patient."""
         columns = np.empty((len(features), self.size), np.min_scalar_type(len(self.bins.bounds)))
-        for column, feature, zero in zip(columns, features, self.bins.slots(features, 0.0)):
+        for column, feature in zip(columns, features):
             first, end = self.bins.starts[feature : feature + 2]
             edges = self.offsets[first : end + 1]
             listed = self.members[edges[0] : edges[-1]].astype(np.intp)
-            column[:] = zero
+            column[:] = self.bins.usual[feature]
             column[listed] = np.repeat(np.arange(first, end, dtype=column.dtype), np.diff(edges))
         return columns
 
@@ -76,19 +92,28 @@ class BinnedRows(NamedTuple):
         width, taken = len(self.offsets), groups >= 0
         members, offsets = self.members, self.offsets
         if not taken.all():
-            places = np.flatnonzero(taken.take(members))
+            places = np.flatnonzero(_gathered(taken, members))
             members, offsets = members.take(places), np.searchsorted(places, offsets)
-        members = np.concatenate([members, np.flatnonzero(taken)])
-        sizes = np.diff(offsets, append=len(members))
+        members = np.concatenate([members, np.flatnonzero(taken).astype(members.dtype)])
+        sizes, amounts = np.diff(offsets, append=len(members)), _gathered(amounts, members)
         if count == 1:
             sums = np.zeros(width)
-            sums[sizes > 0] = np.add.reduceat(amounts.take(members), offsets[sizes > 0])
+            sums[sizes > 0] = np.add.reduceat(amounts, offsets[sizes > 0])
         else:
-            cells = (groups * width).take(members) + np.repeat(np.arange(width), sizes)
-            sizes, sums = (np.bincount(cells, weights, count * width) for weights in (None, amounts.take(members)))
+            cells = _gathered(groups * width, members)
+            cells += np.repeat(np.arange(width, dtype=np.min_scalar_type(width)), sizes)
+            sizes, sums = (np.bincount(cells, weights, count * width) for weights in (None, amounts))
         return np.stack([sizes, sums]).reshape(2, count, width)
 
 
+def _gathered(values: np.ndarray, members: np.ndarray) -> np.ndarray:
+    """``values[members]``, in steps. NumPy first widens the indices, and those of a step stay in the CPU's cache."""
+    found = np.empty(len(members), values.dtype)
+    for at in range(0, len(members), GATHER_STEP):
+        values.take(members[at : at + GATHER_STEP], out=found[at : at + GATHER_STEP], mode="clip")
+    return found
+
+
 def find_bins(
     rows: DataFrame, ids: DataFrame, patients: int, weights: Sequence[float], features: int, max_bins: int, seed: int
 ) -> Bins:
@@ -103,11 +128,13 @@ def find_bins(
     cells = drawn.select("outcome", F.inline(F.arrays_zip("positions", "values"))).where(F.col("values") != 0)
     cut = partial(_thresholds, np.array(weights), share * patients, max_bins)
     groups = cells.withColumn("group", F.col("positions") % FEATURE_GROUPS).groupBy("group")
-    found = groups.applyInArrow(lambda table: cut(table), "feature long, threshold double").toArrow()
+    found = groups.applyInArrow(lambda table: cut(table), "feature long, threshold double, usual double").toArrow()
     found = found.sort_by([("feature", "ascending"), ("threshold", "ascending")])
-    ends = np.bincount(found["feature"].to_numpy(), minlength=features).cumsum()
+    owners, thresholds = found["feature"].to_numpy(), found["threshold"].to_numpy()
+    ends = np.bincount(owners, minlength=features).cumsum()
     starts = np.append(0, ends) + np.arange(features + 1)
-    return Bins(starts.astype(np.int32), np.insert(found["threshold"].to_numpy(), ends, np.inf))
+    usual = starts[:-1] + np.bincount(owners[thresholds < found["usual"].to_numpy()], minlength=features)
+    return Bins(starts.astype(np.int32), np.insert(thresholds, ends, np.inf), usual)
 
 
 def _drawn(ids: DataFrame, share: float, seed: int) -> DataFrame:
@@ -122,9 +149,17 @@ def _thresholds(weights: np.ndarray, total: float, max_bins: int, cells: pa.Tabl
     cells = cells.sort_by([(name, "ascending") for name in ("positions", "values", "outcome")])
     features, firsts = np.unique(cells["positions"].to_numpy(), return_index=True)
     columns = cells["values"].to_numpy(), weights[cells["outcome"].to_numpy()]
-    found = [_cuts(*feature, total, max_bins) for feature in zip(*(np.split(each, firsts[1:]) for each in columns))]
-    owners = np.repeat(features.astype(np.int64), [len(cuts) for cuts in found])
-    return pa.table({"feature": owners, "threshold": np.concatenate(found)})
+    by_feature = list(zip(*(np.split(each, firsts[1:]) for each in columns)))
+    found = [_cuts(*feature, total, max_bins) for feature in by_feature]
+    sizes, usual = [len(cuts) for cuts in found], [_usual_value(values, total) for values, _ in by_feature]
+    owners = np.repeat(features.astype(np.int64), sizes)
+    return pa.table({"feature": owners, "threshold": np.concatenate(found), "usual": np.repeat(usual, sizes)})
+
+
+def _usual_value(values: np.ndarray, total: float) -> float:
+    """The most frequent value among about ``total`` patients, of whom those without one of the ``values`` have 0."""
+    distinct, counts = np.unique(values, return_counts=True)
+    return distinct[counts.argmax()] if counts.max() > total - len(values) else 0.0
 
 
 def _cuts(values: np.ndarray, weights: np.ndarray, total: float, max_bins: int) -> np.ndarray:

@@ -305,12 +305,11 @@ def _grow_tree(
     estimator, bins, weights = problem.estimator, problem.bins, _balanced(problem.counts[0])
     features, fewest = len(bins.starts) - 1, estimator.getMinInstancesPerNode()
     competing = _competing_features(estimator.getFeatureSubsetStrategy(), features)
-    zeros = bins.slots(np.arange(features), 0.0)
 
     def weighed(counted: np.ndarray) -> np.ndarray:
         return np.stack([counted[0] + counted[1], weights[0] * counted[0] + weights[1] * counted[1], counted[2]])
 
-    nodes, below = root.nodes, _running_totals(totals, bins, zeros)
+    nodes, below = root.nodes, _running_totals(totals, bins)
     tree = Tree.leaves(weighed(below[..., -1]))
     while tree.depth < estimator.getMaxDepth():
         left, right = weighed(below[..., :-1]), weighed(below[..., -1:] - below[..., :-1])
@@ -334,15 +333,15 @@ def _grow_tree(
         parents, side = splitting[is_open], children[0].argmin(axis=1)[is_open]
         smaller, larger = tree.lefts[nodes[parents]] + side, tree.lefts[nodes[parents]] + 1 - side
         totals, _ = yield root._replace(tree=tree, nodes=smaller)
-        counted = _running_totals(totals, bins, zeros)
+        counted = _running_totals(totals, bins)
         nodes, below = np.append(smaller, larger), np.concatenate([counted, below[:, parents] - counted], axis=1)
     return tree
 
 
-def _running_totals(totals: np.ndarray, bins: Bins, zeros: np.ndarray) -> np.ndarray:
+def _running_totals(totals: np.ndarray, bins: Bins) -> np.ndarray:
     """The totals up to each slot within its feature, followed by those of the whole node. Last slots get 0."""
     listed, whole = totals[..., :-1].copy(), totals[..., -1:]
-    listed[..., zeros] = whole - np.add.reduceat(listed, bins.starts[:-1], axis=2)
+    listed[..., bins.usual] = whole - np.add.reduceat(listed, bins.starts[:-1], axis=2)
     listed[..., bins.starts[1:] - 1] -= whole
     return np.concatenate([listed.cumsum(axis=2), whole], axis=2)
 

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import json
 import time
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
@@ -20,6 +21,10 @@ from cohortloom.sources.locations import Location
 from cohortloom.sources.scratch import scratch_location
 
 LEAF = -1
+# Following a tree split by split pays off for as long as its nodes' numbers fit in a byte and it has many patients.
+MAX_BYTE_NODES = 255
+MIN_PATIENTS_PER_NODE = 50
+REMEMBERED_SPLITS = 512
 TREE_TABLE = "treeID int, metadata string, weights double"
 NODE_TABLE = (
     "treeID int, nodeData struct<id int, prediction double, impurity double, impurityStats array<double>, "
@@ -56,6 +61,21 @@ class Tree(NamedTuple):
 
 def reached_leaves(trees: Sequence[Tree], rows: BinnedRows) -> Iterator[np.ndarray]:
     """For each tree, the node in which every patient ends."""
+    few, above = min(MAX_BYTE_NODES, rows.size // MIN_PATIENTS_PER_NODE), lru_cache(REMEMBERED_SPLITS)(rows.above)
+    large = _level_by_level([tree for tree in trees if len(tree.slots) > few], rows)
+    for tree in trees:
+        yield next(large) if len(tree.slots) > few else _split_by_split(tree, rows, above)
+
+
+def _split_by_split(tree: Tree, rows: BinnedRows, above: Callable[[int, int], np.ndarray]) -> np.ndarray:
+    nodes, features = np.zeros(rows.size, np.uint8), rows.bins.features(tree.slots)
+    for node, (feature, slot, left) in enumerate(zip(features.tolist(), tree.slots.tolist(), tree.lefts.tolist())):
+        if left != LEAF:
+            nodes += (nodes == node).view(np.uint8) * (above(feature, slot) + (left - node))
+    return nodes
+
+
+def _level_by_level(trees: Sequence[Tree], rows: BinnedRows) -> Iterator[np.ndarray]:
     features = [rows.bins.features(tree.slots) for tree in trees]
     used = np.unique(np.concatenate([[LEAF], *features]))[1:]
     columns, patients = rows.columns(used), np.arange(rows.size)

@@ -2,10 +2,12 @@
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.ml.classification import GBTClassifier
 
-from cohortloom.learning import boosting, comparison, models, search, shadows
+from cohortloom.learning import boosting, comparison, models, search, shadows, trees
+from cohortloom.learning.bins import BinnedRows, find_bins
 from cohortloom.learning.inputs import Inputs
 from cohortloom.learning.models import LEARNERS, fit
 from cohortloom.operators.reshape import Feature, columns_to_cells, sparse_rows
@@ -124,3 +126,17 @@ def test_running_waves_ahead_changes_no_round(table, monkeypatch):
     monkeypatch.setattr(shadows, "CELLS_AT_ONCE", 0)
     in_turn = select()
     assert ahead[:2] == in_turn[:2] and ahead[2] < in_turn[2] == 19
+
+
+def test_gaps_are_not_visited_and_small_trees_need_no_dense_columns(spark, monkeypatch):
+    values = [[-100.0]] * 900 + [[]] * 40 + [[5.0]] * 60
+    positions, ids = [[0] * len(row) for row in values], np.arange(len(values))
+    patients = spark.createDataFrame(pa.table(dict(id=ids, outcome=ids % 2, positions=positions, values=values)))
+    bins = find_bins(patients, patients.select("id"), len(ids), [1.0, 1.0], features=1, max_bins=8, seed=1)
+    rows = BinnedRows.of(bins, pa.array(positions), pa.array(values))
+    assert rows.members.tolist() == list(range(900, 1000))
+    tree = trees.Tree.leaves(np.ones((3, 1)))
+    for node, slot in ((0, 0), (2, 1)):
+        tree = tree.split(np.array([node]), np.array([slot]), np.ones(1), np.ones((3, 2)))
+    monkeypatch.setattr(BinnedRows, "columns", lambda *_: pytest.fail("dense columns were built"))
+    assert next(trees.reached_leaves([tree], rows)).tolist() == [1] * 900 + [3] * 40 + [4] * 60
