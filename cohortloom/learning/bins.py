@@ -92,21 +92,21 @@ class BinnedRows(NamedTuple):
         width, taken = len(self.offsets), groups >= 0
         members, offsets = self.members, self.offsets
         if not taken.all():
-            places = np.flatnonzero(_gathered(taken, members))
+            places = np.flatnonzero(gathered(taken, members))
             members, offsets = members.take(places), np.searchsorted(places, offsets)
         members = np.concatenate([members, np.flatnonzero(taken).astype(members.dtype)])
-        sizes, amounts = np.diff(offsets, append=len(members)), _gathered(amounts, members)
+        sizes, amounts = np.diff(offsets, append=len(members)), gathered(amounts, members)
         if count == 1:
             sums = np.zeros(width)
             sums[sizes > 0] = np.add.reduceat(amounts, offsets[sizes > 0])
         else:
-            cells = _gathered(groups * width, members)
+            cells = gathered(groups * width, members)
             cells += np.repeat(np.arange(width, dtype=np.min_scalar_type(width)), sizes)
             sizes, sums = (np.bincount(cells, weights, count * width) for weights in (None, amounts))
         return np.stack([sizes, sums]).reshape(2, count, width)
 
 
-def _gathered(values: np.ndarray, members: np.ndarray) -> np.ndarray:
+def gathered(values: np.ndarray, members: np.ndarray) -> np.ndarray:
     """``values[members]``, in steps. NumPy first widens the indices, and those of a step stay in the CPU's cache."""
     found = np.empty(len(members), values.dtype)
     for at in range(0, len(members), GATHER_STEP):

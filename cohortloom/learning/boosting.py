@@ -19,14 +19,14 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark import RDD, StorageLevel
-from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
+from pyspark.ml.classification import GBTClassificationModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortloom.clinical import PATIENT
 from cohortloom.concurrency import map_together
 from cohortloom.learning.bins import BinnedRows, Bins, find_bins
-from cohortloom.learning.trees import Tree, as_spark_model, reached_leaves
+from cohortloom.learning.trees import Ensemble, Tree, as_spark_model, reached_leaves
 from cohortloom.operators.sets import union_all
 from cohortloom.shipping import ship_package
 from cohortloom.sources.locations import Location
@@ -53,16 +53,16 @@ WeightedTrees = list[tuple[float, Tree]]
 class Problem(NamedTuple):
     """A model to fit. ``counts`` holds the number of ``rows`` by whether they validate and by outcome."""
 
-    estimator: GBTClassifier
+    estimator: Ensemble
     rows: DataFrame
     counts: np.ndarray
     bins: Bins
 
     @classmethod
-    def of(cls, estimator: GBTClassifier, prepared: DataFrame, ids: DataFrame, counts: np.ndarray, features: int):
+    def of(cls, estimator: Ensemble, prepared: DataFrame, ids: DataFrame, counts: np.ndarray, features: int):
         """``prepared`` has sparse rows with ``outcome`` and ``validates``; ``ids`` are those who do not validate."""
         rows = prepared.select(PATIENT, F.col("outcome").cast("int"), "validates", "positions", "values")
-        patients, weights = int(counts[0].sum()), _balanced(counts[0])
+        patients, weights = int(counts[0].sum()), balanced(counts[0])
         bins = find_bins(rows, ids, patients, weights, features, estimator.getMaxBins(), estimator.getSeed())
         return cls(estimator, rows, counts, bins)
 
@@ -95,8 +95,8 @@ def boost(problems: Sequence[Problem]) -> list[GBTClassificationModel]:
     trees: list[WeightedTrees] = [[] for _ in problems]
     growers = [_grow_trees(problem, grown) for problem, grown in zip(problems, trees)]
     requests, applied = dict(enumerate(map(next, growers))), [0] * len(problems)
-    tasks, spreads = _layout(problems)
-    blocks = _Cache(spark, _blocks(problems, tasks, spreads))
+    tasks, spreads = layout(problems, MIN_ROWS_PER_TASK)
+    blocks = _Cache(spark, dealt_blocks(problems, tasks, spreads))
     try:
         while requests:
             pending = {model: trees[model][applied[model] :] for model in requests}
@@ -156,22 +156,23 @@ class _Cache:
                 Location(self._spark, written).delete()
 
 
-def _balanced(counts: np.ndarray) -> np.ndarray:
+def balanced(counts: np.ndarray) -> np.ndarray:
+    """The weights that give each of the two outcomes half of the total."""
     return counts.sum() / (2 * counts)
 
 
-def _layout(problems: Sequence[Problem]) -> tuple[int, list[int]]:
+def layout(problems: Sequence[Problem], min_rows: int) -> tuple[int, list[int]]:
     """The number of tasks, and over how many of them each model's patients are spread."""
     context, sizes = problems[0].rows.sparkSession.sparkContext, [int(problem.counts.sum()) for problem in problems]
-    useful = min(context.defaultParallelism, math.ceil(sum(sizes) / MIN_ROWS_PER_TASK))
+    useful = min(context.defaultParallelism, math.ceil(sum(sizes) / min_rows))
     tasks = useful * math.ceil(sum(sizes) / (useful * MAX_ROWS_PER_TASK))
-    return tasks, [min(tasks, math.ceil(size / MIN_ROWS_PER_TASK)) for size in sizes]
+    return tasks, [min(tasks, math.ceil(size / min_rows)) for size in sizes]
 
 
 # In the tasks
 
 
-def _blocks(problems: Sequence[Problem], tasks: int, spreads: Sequence[int]) -> RDD:
+def dealt_blocks(problems: Sequence[Problem], tasks: int, spreads: Sequence[int]) -> RDD:
     """Every model's patients, dealt evenly over its share of the tasks."""
 
     def labelled(model: int, problem: Problem) -> DataFrame:
@@ -192,7 +193,7 @@ def _packed(models: Sequence[tuple[np.ndarray, Bins]], batches: Iterable[pa.Reco
         model, role = divmod(table["kind"][0].as_py(), 4)
         (counts, bins), (validates, outcome) = models[model], divmod(role, 2)
         # The weights sum to the number of patients, and no target exceeds 4.
-        weight, grid = _balanced(counts[validates])[outcome], 2.0 ** (int(4 * counts.sum()).bit_length() - 51)
+        weight, grid = balanced(counts[validates])[outcome], 2.0 ** (int(4 * counts.sum()).bit_length() - 51)
         rows = BinnedRows.of(bins, table["positions"].combine_chunks(), table["values"].combine_chunks())
         lots = table["lot"].to_numpy().astype(np.uint32)
         block = Block(model, bool(validates), outcome, weight, grid, lots, rows, np.zeros(rows.size))
@@ -249,7 +250,7 @@ def _totals(
         places[request.nodes] = np.arange(len(request.nodes))
         groups = places.take(next(leaves))
         if request.share < 1:
-            groups = (groups + 1) * _is_drawn(block.lots, request.number, request.share) - 1
+            groups = (groups + 1) * (mixed_lots(block.lots, request.number) < int(request.share * 2**32)) - 1
         sizes, sums = block.rows.totals(groups, len(request.nodes), np.rint(sign * scale * targets))
         if key not in totals:
             totals[key] = np.zeros((3, *sizes.shape))
@@ -265,12 +266,12 @@ def _freeze_modules() -> None:
     gc.freeze()
 
 
-def _is_drawn(lots: np.ndarray, tree: int, share: float) -> np.ndarray:
+def mixed_lots(lots: np.ndarray, tree: int) -> np.ndarray:
     """A fresh draw for every tree, by the finaliser of MurmurHash3."""
     mixed = lots + np.uint32(tree * 0x9E3779B9 % 2**32)
     for shift, factor in ((16, 0x85EBCA6B), (13, 0xC2B2AE35)):
         mixed = (mixed ^ mixed >> shift) * np.uint32(factor)
-    return mixed < int(share * 2**32)
+    return mixed
 
 
 def _added(totals: dict, more: dict) -> dict:
@@ -302,9 +303,9 @@ def _grow_trees(problem: Problem, trees: WeightedTrees) -> Generator[Request, tu
 def _grow_tree(
     problem: Problem, root: Request, totals: np.ndarray, draw: np.random.Generator
 ) -> Generator[Request, tuple, Tree]:
-    estimator, bins, weights = problem.estimator, problem.bins, _balanced(problem.counts[0])
+    estimator, bins, weights = problem.estimator, problem.bins, balanced(problem.counts[0])
     features, fewest = len(bins.starts) - 1, estimator.getMinInstancesPerNode()
-    competing = _competing_features(estimator.getFeatureSubsetStrategy(), features)
+    competing = competing_features(estimator.getFeatureSubsetStrategy(), features)
 
     def weighed(counted: np.ndarray) -> np.ndarray:
         return np.stack([counted[0] + counted[1], weights[0] * counted[0] + weights[1] * counted[1], counted[2]])
@@ -346,7 +347,7 @@ def _running_totals(totals: np.ndarray, bins: Bins) -> np.ndarray:
     return np.concatenate([listed.cumsum(axis=2), whole], axis=2)
 
 
-def _competing_features(strategy: str, features: int) -> int:
+def competing_features(strategy: str, features: int) -> int:
     """How many features a node chooses from under Spark ML's ``featureSubsetStrategy``."""
     named = {"all": features, "auto": features, "onethird": features / 3}
     named |= {"sqrt": math.sqrt(features), "log2": max(1, math.log2(features))}

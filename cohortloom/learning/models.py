@@ -23,7 +23,7 @@ from cohortloom.clinical import PATIENT
 from cohortloom.concurrency import MAX_THREADS, map_together
 from cohortloom.functions import rates
 from cohortloom.functions.logic import recode
-from cohortloom.learning import boosting
+from cohortloom.learning import boosting, forest
 from cohortloom.learning.inputs import VECTOR, Inputs
 from cohortloom.operators.reshape import with_entries
 from cohortloom.operators.shuffling import is_drawn
@@ -226,7 +226,8 @@ def _begin(
     shared_folder(train.sparkSession)
     preparation = inputs.preparation(train, standardise=learner.kind == "logistic")
     estimator, model = learner.estimator(rows, seed), partial(RiskModel, learner, inputs, rows, positives)
-    if not _boosts_sparsely(learner, estimator, rows, len(inputs.features)):
+    is_forest = _is_sparse_forest(learner, estimator, rows, len(inputs.features))
+    if not is_forest and not _boosts_sparsely(learner, estimator, rows, len(inputs.features)):
         with room:
             return model(Pipeline(stages=[*preparation, estimator]).fit(arranged))
     if inputs.assembled and {"positions", "values"} <= set(train.columns):
@@ -239,6 +240,9 @@ def _begin(
     if sizes.sum() < rows:
         raise ValueError("every train patient's outcome must be 0 or 1")
     problem = boosting.Problem.of(estimator, prepared, fitted_ids, sizes, len(inputs.features))
+    if is_forest:
+        with room:
+            return model(PipelineModel([*preparation, forest.grow(problem)]))
     return _Unfinished(problem, lambda classifier: model(PipelineModel([*preparation, classifier])))
 
 
@@ -256,6 +260,16 @@ def _boosts_sparsely(learner: Learner, estimator: Estimator, rows: int, features
     return 2 ** (estimator.getMaxDepth() - 1) * features * estimator.getMaxBins() <= MAX_LEVEL_TOTALS
 
 
+def _is_sparse_forest(learner: Learner, estimator: Estimator, rows: int, features: int) -> bool:
+    """Whether ``forest`` fits the model. As in boosting, Spark ML's draws are kept for a small table."""
+    if learner.kind != "forest" or not forest.SETTINGS.issuperset(learner.settings) or not estimator.getMaxDepth():
+        return False
+    candidates = estimator.getNumTrees() * 2 ** (estimator.getMaxDepth() - 1) * forest.competing(estimator, features)
+    # Most features are flags, so candidates have far fewer ranges on average than the most that are allowed.
+    fits = candidates * math.sqrt(estimator.getMaxBins()) <= MAX_LEVEL_TOTALS / 2
+    return fits and _values(rows, features) > 2 * MIN_VALUES_PER_TASK
+
+
 def concurrent_fits(train: DataFrame, features: int) -> int:
     """How many models of this size to fit at once: as many as the executors have memory for.
 

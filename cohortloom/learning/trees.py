@@ -1,4 +1,4 @@
-"""Regression trees that grow from totals per feature range, and their form as a Spark ML model."""
+"""Trees that grow from totals per feature range, and their form as a Spark ML model."""
 
 from __future__ import annotations
 
@@ -11,7 +11,12 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
+from pyspark.ml.classification import (
+    GBTClassificationModel,
+    GBTClassifier,
+    RandomForestClassificationModel,
+    RandomForestClassifier,
+)
 from pyspark.sql import SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -32,6 +37,8 @@ NODE_TABLE = (
     "split struct<featureIndex int, leftCategoriesOrThreshold array<double>, numCategories int>>"
 )
 
+Ensemble = GBTClassifier | RandomForestClassifier
+
 
 class Tree(NamedTuple):
     """Arrays by node. Patients up to a node's ``slots`` entry go to its ``lefts`` entry, the others to the next."""
@@ -90,31 +97,38 @@ def _level_by_level(trees: Sequence[Tree], rows: BinnedRows) -> Iterator[np.ndar
 
 
 def as_spark_model(
-    spark: SparkSession, estimator: GBTClassifier, bins: Bins, trees: Sequence[tuple[float, Tree]]
-) -> GBTClassificationModel:
+    spark: SparkSession, estimator: Ensemble, bins: Bins, trees: Sequence[tuple[float, Tree]]
+) -> GBTClassificationModel | RandomForestClassificationModel:
     """The weighted trees as an ordinary Spark ML model, which can only be made by loading it from files."""
     settings = {parameter.name: value for parameter, value in estimator.extractParamMap().items()}
     sizes = {"numFeatures": len(bins.starts) - 1, "numTrees": len(trees)}
+    is_forest = isinstance(estimator, RandomForestClassifier)
+    if is_forest:
+        model, tree_kind = RandomForestClassificationModel, "classification.DecisionTreeClassificationModel"
+        sizes["numClasses"] = 2
+    else:
+        model, tree_kind = GBTClassificationModel, "regression.DecisionTreeRegressionModel"
 
     def metadata(kind: str, **fields: object) -> str:
         origin = {"timestamp": int(time.time() * 1000), "sparkVersion": spark.version, "uid": estimator.uid}
         return json.dumps({"class": f"org.apache.spark.ml.{kind}", "defaultParamMap": {}, **origin, **fields})
 
-    member = metadata("regression.DecisionTreeRegressionModel", paramMap={})
+    member = metadata(tree_kind, paramMap={})
     members = [{"treeID": number, "metadata": member, "weights": weight} for number, (weight, _) in enumerate(trees)]
-    nodes = [{"treeID": at, "nodeData": node} for at, (_, tree) in enumerate(trees) for node in _nodes(tree, bins)]
+    by_tree = (_nodes(tree, bins, is_forest) for _, tree in trees)
+    nodes = [{"treeID": number, "nodeData": node} for number, some in enumerate(by_tree) for node in some]
     folder = scratch_location(spark)
     try:
-        described = metadata("classification.GBTClassificationModel", paramMap=settings, **sizes)
+        described = metadata(f"classification.{model.__name__}", paramMap=settings, **sizes)
         (folder / "metadata/part-00000").create_text(described)
         _create_table(folder / "treesMetadata", members, TREE_TABLE)
         _create_table(folder / "data", nodes, NODE_TABLE)
-        return GBTClassificationModel.load(str(folder))
+        return model.load(str(folder))
     finally:
         folder.delete()
 
 
-def _nodes(tree: Tree, bins: Bins) -> Iterator[dict]:
+def _nodes(tree: Tree, bins: Bins, classifies: bool) -> Iterator[dict]:
     arrays = tree.predictions, tree.totals.T, tree.gains, tree.lefts, bins.features(tree.slots), bins.bounds[tree.slots]
     for number, fields in enumerate(zip(*(array.tolist() for array in arrays))):
         prediction, (patients, weight, total), gain, left, feature, bound = fields
@@ -122,9 +136,9 @@ def _nodes(tree: Tree, bins: Bins) -> Iterator[dict]:
         # Neither scores nor importances need the targets' variance, so their squares are never summed.
         yield {
             "id": number,
-            "prediction": prediction,
-            "impurity": np.nan,
-            "impurityStats": [weight, total, np.nan],
+            "prediction": float(prediction > 0.5) if classifies else prediction,
+            "impurity": 2 * prediction * (1 - prediction) if classifies else np.nan,
+            "impurityStats": [weight - total, total] if classifies else [weight, total, np.nan],
             "rawCount": int(patients),
             "gain": gain,
             "leftChild": left,

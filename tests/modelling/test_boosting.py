@@ -1,16 +1,17 @@
-"""Sparse boosting against Spark ML's own, on made-up patients."""
+"""Sparse boosting and forests against Spark ML's own, on made-up patients."""
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pytest
-from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
 
-from cohortloom.learning import boosting, comparison, models, search, shadows, trees
+from cohortloom.learning import boosting, comparison, forest, models, search, shadows, trees
 from cohortloom.learning.bins import BinnedRows, find_bins
 from cohortloom.learning.inputs import Inputs
 from cohortloom.learning.models import LEARNERS, fit
 from cohortloom.operators.reshape import Feature, columns_to_cells, sparse_rows
+from cohortloom.sources.locations import Location
 from cohortloom.sources.scratch import materialize
 from tests.comparing import pairwise_auc
 
@@ -140,3 +141,31 @@ def test_gaps_are_not_visited_and_small_trees_need_no_dense_columns(spark, monke
         tree = tree.split(np.array([node]), np.array([slot]), np.ones(1), np.ones((3, 2)))
     monkeypatch.setattr(BinnedRows, "columns", lambda *_: pytest.fail("dense columns were built"))
     assert next(trees.reached_leaves([tree], rows)).tolist() == [1] * 900 + [3] * 40 + [4] * 60
+
+
+def fit_sparse_forest(monkeypatch, learner, table):
+    monkeypatch.setattr(models, "MIN_VALUES_PER_TASK", 100_000)
+    monkeypatch.setattr(RandomForestClassifier, "_fit", lambda *_: pytest.fail("trees were fitted on dense rows"))
+    return fit(learner, table, INPUTS)
+
+
+def test_without_draws_the_forest_is_that_of_spark_ml(table, monkeypatch):
+    settings = dict(numTrees=2, maxDepth=6, minInstancesPerNode=40, bootstrap=False, featureSubsetStrategy="all")
+    learner, train = LEARNERS["forest"].using(**settings), table.where("patient_num < 9000")
+    expected = fit(learner, train, INPUTS)
+    found = fit_sparse_forest(monkeypatch, learner, train)
+    assert found.classifier.totalNumNodes == expected.classifier.totalNumNodes
+    np.testing.assert_allclose(probabilities(found, table), probabilities(expected, table), atol=1e-9)
+    np.testing.assert_allclose(found.importances(), expected.importances(), atol=1e-9)
+
+
+def test_a_drawn_forest_scores_like_spark_mls_whatever_the_tasks(spark, table, monkeypatch, tmp_path):
+    # With 200 trees, even two of Spark ML's own forests differ by 0.01.
+    learner = LEARNERS["forest"].using(numTrees=600, maxDepth=5)
+    dense = probabilities(fit(learner, table, INPUTS), table)
+    found = probabilities(fit_sparse_forest(monkeypatch, learner, table), table)
+    assert np.abs(found - dense).mean() < 0.01
+    monkeypatch.setattr(forest, "MIN_ROWS_PER_TASK", 4000)
+    fit(learner, table, INPUTS).save(Location(spark, tmp_path / "model"))
+    reloaded = models.RiskModel.load(Location(spark, tmp_path / "model"))
+    np.testing.assert_array_equal(probabilities(reloaded, table), found)
