@@ -9,9 +9,14 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from cohortloom.concurrency import map_together
+from cohortloom.sources.locations import Location
+
 log = logging.getLogger(__name__)
 
 FILE_FORMATS = ("parquet", "csv")
+# The last bytes of every Parquet file.
+PARQUET_END = "PAR1"
 
 # RFC 4180 quoting with white space kept, because codes and units are matched exactly.
 CSV_DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
@@ -68,6 +73,18 @@ def write_files(frame: DataFrame, path: str, file_format: str = "parquet", parti
     writer.save(path, file_format, mode="overwrite", partitionBy=list(partition_by) or None, **options)
 
 
+def write_encoded(files: DataFrame, path: str) -> None:
+    """Like ``write_files``, for rows whose binary ``content`` is a whole Parquet file less its ``PARQUET_END``.
+
+    The text sink passes bytes through unchanged, so Spark commits the files and a failed task leaves nothing behind.
+    """
+    writer = files.select(F.col("content").cast("string")).write.mode("overwrite").option("maxRecordsPerFile", 1)
+    writer.text(path, compression="none", lineSep=PARQUET_END)
+    folder = Location(files.sparkSession, path)
+    parts = [name.removesuffix(".txt") for name in folder.names() if name.startswith("part-")]
+    map_together(folder.spark, lambda part: (folder / f"{part}.txt").rename(folder / f"{part}.parquet"), parts)
+
+
 def _reader(spark: SparkSession, file_format: str, line_ends: bool) -> DataFrameReader:
     reader = spark.read.format(file_format)
     return reader.options(**CSV_READING, multiLine=line_ends) if file_format == "csv" else reader

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from cohortloom.concurrency import map_together
-from cohortloom.sources.formats import read_files, require_format, write_files
+from cohortloom.sources.formats import read_files, require_format, write_encoded, write_files
 from cohortloom.sources.locations import Location
 from cohortloom.sources.scratch import scratch_location
 
@@ -52,6 +52,13 @@ class Store:
         self._marker(name).create_text(frame.schema.json())
         return self._open(name, frame.schema, file_format, partition_by)
 
+    def write_encoded(self, name: str, files: DataFrame, schema: StructType) -> None:
+        """Replace the table ``name`` with Parquet ``files`` that the tasks have encoded themselves."""
+        log.info("writing %s", self.path(name))
+        write_encoded(files, self.path(name))
+        self._marker(name).create_text(schema.json())
+        self._tables.pop(name, None)
+
     def write_all(
         self, group: str, frames: Mapping[str, DataFrame], file_format: str = "parquet"
     ) -> dict[str, DataFrame]:

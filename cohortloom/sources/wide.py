@@ -1,15 +1,18 @@
 """Writing tables with one column per feature.
 
 The cells are shuffled only in sparse form. Each task widens its own rows, and Spark's writer commits the table.
+Beyond a few hundred columns, the tasks also encode the Parquet files, a whole column at a time.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Sequence
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructField, StructType
@@ -17,12 +20,19 @@ from pyspark.sql.types import StructField, StructType
 from cohortloom.operators.reshape import FeatureColumn, sparse_rows
 from cohortloom.operators.sizing import task_count
 from cohortloom.shipping import ship_package
+from cohortloom.sources.formats import PARQUET_END
 from cohortloom.sources.scratch import materialize
 from cohortloom.sources.store import Store
 
 # Neither Spark nor most other readers cope with tables that are much wider.
 GROUP_COLUMNS = 10_000
 VALUES_PER_BATCH = 4_000_000
+# Spark encodes Parquet row by row, and the more columns a row has, the longer each of its values takes.
+ROW_WISE_COLUMNS = 200
+# A task holds one row group and one encoded file at a time. The file's footer grows with its row groups.
+VALUES_PER_ROW_GROUP = 24_000_000
+ROW_GROUPS_PER_FILE = 16
+FILE_BYTES = 16 * 1024 * 1024
 
 
 def write_wide(
@@ -44,29 +54,63 @@ def write_wide(
     tasks, features = task_count(cells), [column.feature for column in columns]
     sparse = sparse_rows(cells, rows, key, features).repartition(tasks, key)
     starts = range(0, len(columns), group_columns)
+    by_column = file_format == "parquet" and len(columns) > ROW_WISE_COLUMNS and not rows.isEmpty()
+
+    def write(table: str, start: int) -> None:
+        group = columns[start : start + group_columns]
+        if by_column:
+            store.write_encoded(table, _encoded(sparse, group, start), _wide_schema(sparse, group))
+        else:
+            store.write(table, _widened(sparse, group, start), file_format)
+
     if len(starts) <= 1:
-        store.write(name, _widened(sparse, columns, 0), file_format)
+        write(name, 0)
         return
     sparse = materialize(sparse)
     for number, start in enumerate(starts, start=1):
-        group = _widened(sparse, columns[start : start + group_columns], start)
-        store.write(f"{name}-{number}-of-{len(starts)}", group, file_format)
+        write(f"{name}-{number}-of-{len(starts)}", start)
+
+
+def _wide_schema(sparse: DataFrame, columns: Sequence[FeatureColumn]) -> StructType:
+    added = (StructField(column.name, column.data_type, nullable=column.fill is None) for column in columns)
+    return StructType([*sparse.drop("positions", "values").schema.toNullable(), *added])
 
 
 def _widened(sparse: DataFrame, columns: Sequence[FeatureColumn], first_position: int) -> DataFrame:
     ship_package(sparse.sparkSession)
-    added = (StructField(column.name, column.data_type, nullable=column.fill is None) for column in columns)
-    schema = StructType([*sparse.drop("positions", "values").schema.toNullable(), *added])
-    fills = [column.fill for column in columns]
-    return sparse.mapInArrow(partial(_widen, to_arrow_schema(schema), fills, first_position), schema)
+    schema, fills = _wide_schema(sparse, columns), [column.fill for column in columns]
+    return sparse.mapInArrow(partial(_widen, to_arrow_schema(schema), fills, first_position, VALUES_PER_BATCH), schema)
+
+
+def _encoded(sparse: DataFrame, columns: Sequence[FeatureColumn], first_position: int) -> DataFrame:
+    """The widened rows as Parquet files. A task without rows gives one too, since an empty file is no Parquet."""
+    ship_package(sparse.sparkSession)
+    schema, fills = to_arrow_schema(_wide_schema(sparse, columns)), [column.fill for column in columns]
+    widen, most_groups = partial(_widen, schema, fills, first_position, VALUES_PER_ROW_GROUP), ROW_GROUPS_PER_FILE
+    return sparse.mapInArrow(lambda batches: _encode(schema, most_groups, widen(batches)), "content binary")
+
+
+def _encode(schema: pa.Schema, most_groups: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    batch = next(batches, None)
+    while True:
+        content, groups = pa.BufferOutputStream(), 0
+        # Compressing the long runs of fills is faster than looking each of them up in a dictionary.
+        with pq.ParquetWriter(content, schema, compression="zstd", use_dictionary=False, store_schema=False) as writer:
+            while batch is not None and groups < most_groups and content.tell() < FILE_BYTES:
+                writer.write_batch(batch)
+                del batch
+                batch, groups = next(batches, None), groups + 1
+        yield pa.record_batch({"content": [content.getvalue()[: -len(PARQUET_END)].to_pybytes()]})
+        if batch is None:
+            return
 
 
 def _widen(
-    schema: pa.Schema, fills: Sequence[float | None], first_position: int, batches: Iterator[pa.RecordBatch]
+    schema: pa.Schema, fills: Sequence[float | None], first_position: int, size: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    leading, batch_rows = len(schema) - len(fills), VALUES_PER_BATCH // len(schema) + 1
+    leading, batch_rows = len(schema) - len(fills), size // len(schema) + 1
     dtypes = [np.dtype(data_type.to_pandas_dtype()) for data_type in schema.types[leading:]]
-    for batch in (whole.slice(at, batch_rows) for whole in batches for at in range(0, whole.num_rows, batch_rows)):
+    for batch in _even_slices(batches, batch_rows):
         positions = batch["positions"].flatten().to_numpy()
         order = np.argsort(positions)
         owners = batch["positions"].value_parent_indices().to_numpy()[order]
@@ -79,3 +123,9 @@ def _widen(
             absent = None if fill is not None else np.bincount(owners[start:end], minlength=batch.num_rows) == 0
             arrays.append(pa.array(column, mask=absent))
         yield pa.RecordBatch.from_arrays(arrays, schema=schema)
+
+
+def _even_slices(batches: Iterator[pa.RecordBatch], most_rows: int) -> Iterator[pa.RecordBatch]:
+    for batch in filter(len, batches):
+        rows = math.ceil(len(batch) / math.ceil(len(batch) / most_rows))
+        yield from (batch.slice(at, rows) for at in range(0, len(batch), rows))

@@ -220,6 +220,39 @@ def test_a_failing_task_leaves_no_part_of_a_wide_table(spark, tmp_path, monkeypa
     assert {entry.name for entry in tmp_path.glob("wide/*")} <= {"_temporary"}
 
 
+def test_many_columns_are_encoded_by_column_into_the_same_table(spark, tmp_path, monkeypatch):
+    cells, wanted = diagonal_flags(spark, 210)
+    wanted[0] = FeatureColumn("phe_1.0 `é`, x", wanted[0].feature, DoubleType(), -100.0)
+    wanted[1] = wanted[1]._replace(fill=None)
+    rows = spark.range(300).withColumn("onset", F.expr("IF(id = 1, TIMESTAMP_NTZ '2020-03-08 02:30', NULL)"))
+    store = Store(spark, tmp_path / "out put")
+    with monkeypatch.context() as patch:
+        patch.setattr(wide, "ROW_WISE_COLUMNS", len(wanted))
+        wide.write_wide(store, "by_row", cells, rows, "id", wanted)
+    monkeypatch.setattr(wide, "_widened", lambda *_: pytest.fail("wide rows went through Spark's row writer"))
+    monkeypatch.setattr(wide, "VALUES_PER_ROW_GROUP", 2000)
+    monkeypatch.setattr(wide, "ROW_GROUPS_PER_FILE", 2)
+    wide.write_wide(store, "by_column", cells, rows.where("id = 1"), "id", wanted)
+    assert pq.read_table(store.path("by_column")).num_rows == 1
+    wide.write_wide(store, "by_column", cells, rows, "id", wanted)
+
+    found, expected = (spark.read.parquet(store.path(name)) for name in ("by_column", "by_row"))
+    assert found.schema == expected.schema and sorted(found.collect()) == sorted(expected.collect())
+    files = [pq.read_metadata(file) for file in tmp_path.glob("out put/by_column/*.parquet")]
+    assert sum(file.num_rows for file in files) == 300 and max(file.num_row_groups for file in files) == 2
+
+
+def test_a_failing_task_leaves_no_encoded_file(spark, tmp_path, monkeypatch):
+    encoded = wide._encoded
+    failing = F.when(F.spark_partition_id() == 3, F.raise_error("failed for the test")).otherwise(F.col("content"))
+    monkeypatch.setattr(wide, "task_count", lambda _: 4)
+    monkeypatch.setattr(wide, "_encoded", lambda *given: encoded(*given).withColumn("content", failing))
+    cells, wanted = diagonal_flags(spark, 210)
+    with pytest.raises(Exception, match="failed for the test"):
+        wide.write_wide(Store(spark, tmp_path), "wide", cells, spark.range(210), "id", wanted)
+    assert {entry.name for entry in tmp_path.glob("wide/*")} <= {"_temporary"}
+
+
 class TestKeyedTable:
     SCHEMA = columns(id=LONG, name=TEXT)
 
