@@ -5,6 +5,7 @@ import inspect
 import pytest
 
 from cohortloom.jobs import JOBS
+from cohortloom.learning import models
 from cohortloom.learning.models import RiskModel
 from cohortloom.learning.run_log import RunLog
 from cohortloom.plans import assessment, experiments, explanations, selection, training, transfer, tuning
@@ -75,6 +76,14 @@ def made_models(monkeypatch):
     return made
 
 
+@pytest.fixture
+def fitted_at_once(monkeypatch):
+    """How many models each fit during a test was given together."""
+    sizes, fit_all = [], models.fit_all
+    monkeypatch.setattr(models, "fit_all", lambda trainings: sizes.append(len(trainings)) or fit_all(trainings))
+    return sizes
+
+
 @pytest.fixture
 def every_feature_is_fitted(made_models):
     yield
