@@ -82,8 +82,10 @@ def pivot_cells(cells: DataFrame, rows: DataFrame, key: str, columns: Sequence[F
     if not columns:
         return rows
     numbered = _numbered(cells, key, [column.feature for column in columns])
+    # Spark's own pivot would first make a group of every single cell.
+    values = (F.max(F.when(F.col("position") == at, F.col("value"))).alias(str(at)) for at in range(len(columns)))
     # Moving the cells first keeps the wide aggregation buffers out of the shuffle.
-    wide = numbered.repartition(key).groupBy(key).pivot("position", list(range(len(columns)))).agg(F.max("value"))
+    wide = numbered.repartition(key).groupBy(key).agg(*values)
     filled = (
         f"CAST(coalesce(`{position}`, {'NULL' if column.fill is None else column.fill}) "
         f"AS {column.data_type.simpleString()})"

@@ -1,6 +1,7 @@
 """Reading inputs, storing outputs, and the shared working folder."""
 
 import os
+import re
 from unittest import mock
 
 import pyarrow.parquet as pq
@@ -8,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType
 
-from cohortloom.operators.reshape import Feature, FeatureColumn, to_cells
+from cohortloom.operators.reshape import Feature, FeatureColumn, pivot_cells, to_cells
 from cohortloom.plans.cohort import diabetes_cohort
 from cohortloom.sources import keyed, scratch, wide
 from cohortloom.sources.code_files import parse_code_maps, read_code_files
@@ -195,6 +196,14 @@ def test_a_wide_table_fills_its_gaps_and_replaces_an_earlier_one(spark, tmp_path
     assert (tmp_path / "out put/wide/_SUCCESS").exists()
 
 
+def test_chosen_columns_are_filled_without_a_group_per_cell(spark, capsys):
+    cells, wanted = diagonal_flags(spark, 3)
+    table = pivot_cells(cells, spark.range(4), "id", wanted)
+    table.explain()
+    assert not re.search(r"keys=\[[^\]]*position", capsys.readouterr().out)
+    assert_rows(table, [(0, 1, 0, 0), (1, 0, 1, 0), (2, 0, 0, 1), (3, 0, 0, 0)])
+
+
 def diagonal_flags(spark, size):
     """Cells in which row n has feature n, and a column for each feature."""
     cells = to_cells(spark.range(size), "id", "dx", F.col("id").cast("string"))
