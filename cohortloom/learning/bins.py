@@ -53,9 +53,10 @@ class BinnedRows(NamedTuple):
         features, numbers = positions.flatten().to_numpy(), values.flatten().to_numpy()
         if not np.isfinite(numbers).all():
             raise ValueError("features must not be NaN or infinite")
-        slots = bins.slots(features, numbers).astype(np.min_scalar_type(len(bins.bounds)))
-        rows = np.arange(len(values), dtype=np.min_scalar_type(len(values)))
-        owners, listed = np.repeat(rows, values.value_lengths().to_numpy()), slots != bins.usual[features]
+        rows, filled = np.arange(len(values), dtype=np.min_scalar_type(len(values))), np.flatnonzero(numbers)
+        owners, features = np.repeat(rows, values.value_lengths().to_numpy())[filled], features[filled]
+        slots = bins.slots(features, numbers[filled]).astype(np.min_scalar_type(len(bins.bounds)))
+        listed = slots != bins.usual[features]
         parts, zeros = [(owners[listed], slots[listed])], bins.slots(np.arange(len(bins.usual)), 0.0)
         # A sparse row leaves out its zeros, which must be listed wherever they are not the usual value.
         for feature in np.flatnonzero(zeros != bins.usual):

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from cohortloom.clinical import PATIENT
 from cohortloom.clinical.features import MEASURED_BLOCKS, MISSING
 from cohortloom.operators.joins import join_lookup
-from cohortloom.operators.reshape import Feature, sparse_vectors
+from cohortloom.operators.reshape import Feature, sparse_vectors, with_entries
 from cohortloom.sources.literals import literal_table
 from cohortloom.sources.scratch import materialize
 
@@ -92,6 +92,18 @@ class Inputs:
         unseen = {feature: Scale(None if feature.block in MEASURED_BLOCKS else 0.0, 1.0) for feature in self.entries}
         return replace(self, scales=tuple(found.get(feature, scale) for feature, scale in unseen.items()))
 
+    def with_tree_entries(self, frame: DataFrame) -> DataFrame:
+        """Add the ``positions`` and ``values`` of the vector that ``preparation`` makes for trees.
+
+        Spark moves no filter below its vector assembler, so the entries come straight from the columns.
+        """
+        if not self.assembled:
+            values = F.array(*(F.coalesce(name, F.lit(MISSING)) for name in self.features))
+            return frame.withColumns({"positions": F.lit(list(range(len(self.features)))), "values": values})
+        if {"positions", "values"} <= set(frame.columns):
+            return frame
+        return with_entries(frame, len(self.features), ALL_FEATURES)
+
     def preparation(self, train: DataFrame, standardise: bool) -> list[Transformer]:
         """The pipeline stages that make the classifier's vector, in which every feature has its entry.
 

@@ -25,7 +25,6 @@ from cohortloom.functions import rates
 from cohortloom.functions.logic import recode
 from cohortloom.learning import boosting, forest
 from cohortloom.learning.inputs import VECTOR, Inputs
-from cohortloom.operators.reshape import with_entries
 from cohortloom.operators.shuffling import is_drawn
 from cohortloom.sources.formats import require_columns
 from cohortloom.sources.locations import Location
@@ -230,16 +229,11 @@ def _begin(
     if not is_forest and not _boosts_sparsely(learner, estimator, rows, len(inputs.features)):
         with room:
             return model(Pipeline(stages=[*preparation, estimator]).fit(arranged))
-    if inputs.assembled and {"positions", "values"} <= set(train.columns):
-        prepared = marked
-    else:
-        vectors = PipelineModel(preparation).transform(marked.select(PATIENT, "outcome", "validates", *inputs.columns))
-        prepared = with_entries(vectors, len(inputs.features), VECTOR)
     fitted_ids = arranged.where(~F.col("validates")).select(PATIENT)
     sizes = np.array([[counts[validates][outcome] for outcome in (0, 1)] for validates in (False, True)])
     if sizes.sum() < rows:
         raise ValueError("every train patient's outcome must be 0 or 1")
-    problem = boosting.Problem.of(estimator, prepared, fitted_ids, sizes, len(inputs.features))
+    problem = boosting.Problem.of(estimator, inputs.with_tree_entries(marked), fitted_ids, sizes, len(inputs.features))
     if is_forest:
         with room:
             return model(PipelineModel([*preparation, forest.grow(problem)]))

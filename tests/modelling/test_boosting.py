@@ -5,6 +5,7 @@ import pandas as pd
 import pyarrow as pa
 import pytest
 from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
+from pyspark.ml.feature import VectorAssembler
 
 from cohortloom.learning import boosting, comparison, forest, models, search, shadows, trees
 from cohortloom.learning.bins import BinnedRows, find_bins
@@ -169,3 +170,11 @@ def test_a_drawn_forest_scores_like_spark_mls_whatever_the_tasks(spark, table, m
     fit(learner, table, INPUTS).save(Location(spark, tmp_path / "model"))
     reloaded = models.RiskModel.load(Location(spark, tmp_path / "model"))
     np.testing.assert_array_equal(probabilities(reloaded, table), found)
+
+
+def test_folds_are_fitted_without_assembling_vectors(table, monkeypatch):
+    contender = comparison.Contender(QUICK, table.where("patient_num < 2000"), INPUTS)
+    with monkeypatch.context() as patch:
+        patch.setattr(VectorAssembler, "_transform", lambda *_: pytest.fail("vectors were assembled"))
+        first, _ = comparison.fit_folds(contender, 2, seed=1)
+    assert contender.area_on(1, first) > 0.6
