@@ -92,13 +92,17 @@ class Inputs:
         unseen = {feature: Scale(None if feature.block in MEASURED_BLOCKS else 0.0, 1.0) for feature in self.entries}
         return replace(self, scales=tuple(found.get(feature, scale) for feature, scale in unseen.items()))
 
+    def tree_values(self) -> list[Column]:
+        """The separate columns as trees take them."""
+        return [F.coalesce(name, F.lit(MISSING)) for name in self.features]
+
     def with_tree_entries(self, frame: DataFrame) -> DataFrame:
         """Add the ``positions`` and ``values`` of the vector that ``preparation`` makes for trees.
 
         Spark moves no filter below its vector assembler, so the entries come straight from the columns.
         """
         if not self.assembled:
-            values = F.array(*(F.coalesce(name, F.lit(MISSING)) for name in self.features))
+            values = F.array(*self.tree_values())
             return frame.withColumns({"positions": F.lit(list(range(len(self.features)))), "values": values})
         if {"positions", "values"} <= set(frame.columns):
             return frame

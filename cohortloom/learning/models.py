@@ -9,14 +9,14 @@ import threading
 from collections import Counter
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
-from functools import partial
+from functools import cached_property, partial
 from typing import NamedTuple
 
 import numpy as np
 from pyspark.ml import Estimator, Model, Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortloom.clinical import PATIENT
@@ -25,6 +25,7 @@ from cohortloom.functions import rates
 from cohortloom.functions.logic import recode
 from cohortloom.learning import boosting, forest
 from cohortloom.learning.inputs import VECTOR, Inputs
+from cohortloom.learning.scoring import TreeScorer
 from cohortloom.operators.shuffling import is_drawn
 from cohortloom.sources.formats import require_columns
 from cohortloom.sources.locations import Location
@@ -41,6 +42,8 @@ SMALL_TASKS = 16
 ROW_OVERHEAD = 40
 # Sparse boosting holds the totals of a whole tree level: its nodes times the features times their ranges.
 MAX_LEVEL_TOTALS = 32_000_000
+# Reading a model's trees takes a few jobs, which scoring in batches makes up for in a study of this many patients.
+BATCH_SCORING_PATIENTS = 50_000
 
 
 @dataclass(frozen=True)
@@ -115,11 +118,14 @@ class RiskModel:
 
     def prepare(self, frame: DataFrame) -> DataFrame:
         """Add the input ``VECTOR``, failing if a feature is not among the columns."""
-        require_columns(frame.columns, self.inputs.columns, f"the input of model {self.name}")
+        self._require_inputs(frame)
         return PipelineModel(self.pipeline.stages[:-1]).transform(frame) if self.pipeline else frame
 
     def score(self, frame: DataFrame, name: str = "probability") -> DataFrame:
         """Add the probability of outcome 1 as column ``name``."""
+        if self._tree_scorer:
+            self._require_inputs(frame)
+            return frame.select("*", self._tree_scorer.probability(self.inputs.tree_values()).alias(name))
         prepared = self.prepare(frame)
         if self.pipeline is None:
             return frame.withColumn(name, F.lit(self.constant))
@@ -151,6 +157,17 @@ class RiskModel:
         pipeline = PipelineModel.load(str(folder))
         return cls(learner, inputs, pipeline=pipeline if pipeline.stages else None, **card)
 
+    def _require_inputs(self, frame: DataFrame) -> None:
+        require_columns(frame.columns, self.inputs.columns, f"the input of model {self.name}")
+
+    @cached_property
+    def _tree_scorer(self) -> TreeScorer | None:
+        """The choice depends on the model alone, so that equal features get the very same score in every table."""
+        has_trees = self.pipeline is not None and self.learner.kind != "logistic"
+        if not has_trees or self.inputs.assembled or self.n_train < BATCH_SCORING_PATIENTS:
+            return None
+        return TreeScorer.of(SparkSession.active(), self.classifier)
+
 
 class Training(NamedTuple):
     """What a model is to be fitted from."""

@@ -6,6 +6,7 @@ and save their usual three.
 
 from __future__ import annotations
 
+from collections import ChainMap
 from collections.abc import Mapping, Sequence
 from functools import partial
 from pathlib import PurePosixPath
@@ -103,10 +104,13 @@ def saved_model_ensemble(
 
 
 def _fit_and_save(study: ModelStudy, learners: Mapping[str, Learner]) -> dict[str, ModelFolder]:
-    def saved(name: str) -> ModelFolder:
-        return study.save(study.train(learners[name]), suffix=name.removeprefix(learners[name].kind))
+    def saved(kind: str) -> dict[str, ModelFolder]:
+        names = [name for name, learner in learners.items() if learner.kind == kind]
+        fitted = study.train_learners([learners[name] for name in names])
+        return {name: study.save(each, suffix=name.removeprefix(kind)) for name, each in zip(names, fitted)}
 
-    return dict(zip(learners, study.side_by_side(saved, learners)))
+    folders = ChainMap(*study.side_by_side(saved, dict.fromkeys(learner.kind for learner in learners.values())))
+    return {name: folders[name] for name in learners}
 
 
 def _by_name(models: Models) -> Mapping[str, ModelFolder]:

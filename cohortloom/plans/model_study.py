@@ -178,6 +178,12 @@ class ModelStudy(Study):
             for model, training, (_, table, flags) in zip(models.fit_all(trainings), trainings, setups)
         ]
 
+    def train_learners(self, learners: Sequence[Learner]) -> list[Fitted]:
+        """Like ``train`` on the training table for several learners, of which the boosted ones share their passes."""
+        train, test = train_rows(self.training_table, USUAL_EXCLUSIONS), held_out_rows(self.training_table)
+        fitted = models.fit_all([Training(learner, train, SELECTED, self.seed) for learner in learners])
+        return [Fitted(model, train, test, USUAL_EXCLUSIONS) for model in fitted]
+
     def side_by_side(self, experiment: Callable[[str], Result], names: Iterable[str]) -> list[Result]:
         """Run experiments that each fit a model on the training table, as many at once as there is memory for."""
         threads = models.concurrent_fits(self.training_table, len(SELECTED.features))
