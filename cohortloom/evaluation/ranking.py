@@ -48,6 +48,11 @@ def curves(points: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def summarise(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per group, from one pass: the outcome counts, the three areas and the confusion matrix at the usual cut-off."""
+    return summarise_points(curve_points(scored, keys), keys)
+
+
+def summarise_points(points: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Like ``summarise``, for scores that are already ranked into curve points."""
     positives, negatives = F.col("positives"), F.col("negatives")
     precision, flagged = rates.rate("precision"), F.col("threshold") > rates.CUTOFF
     flagged_before = rates.total(["tp", "fp"]) - positives - negatives
@@ -59,20 +64,16 @@ def summarise(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
     def rows(amount: Column, condition: Column) -> Column:
         return F.sum(F.when(condition, amount).otherwise(0))
 
-    return (
-        curve_points(scored, keys)
-        .groupBy(*keys)
-        .agg(
-            F.sum(positives).alias("n_positive"),
-            F.sum(negatives).alias("n_negative"),
-            roc_area().alias("roc_auc"),
-            over_recall(precision).alias("average_precision"),
-            over_recall((precision + precision_before) / 2).alias("pr_auc"),
-            rows(positives, flagged).alias("tp"),
-            rows(negatives, flagged).alias("fp"),
-            rows(positives, ~flagged).alias("fn"),
-            rows(negatives, ~flagged).alias("tn"),
-        )
+    return points.groupBy(*keys).agg(
+        F.sum(positives).alias("n_positive"),
+        F.sum(negatives).alias("n_negative"),
+        roc_area().alias("roc_auc"),
+        over_recall(precision).alias("average_precision"),
+        over_recall((precision + precision_before) / 2).alias("pr_auc"),
+        rows(positives, flagged).alias("tp"),
+        rows(negatives, flagged).alias("fp"),
+        rows(positives, ~flagged).alias("fn"),
+        rows(negatives, ~flagged).alias("tn"),
     )
 
 

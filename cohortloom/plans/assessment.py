@@ -49,7 +49,7 @@ def model_evaluation_run(
     points = materialize(ranking.curve_points(scored, [MODEL]))
     wanted = {
         "curves": ranking.curves(points, [MODEL]),
-        "areas": ranking.summarise(scored, [MODEL]).select(MODEL, "n_positive", "n_negative", *AREAS),
+        "areas": ranking.summarise_points(points, [MODEL]).select(MODEL, "n_positive", "n_negative", *AREAS),
         "best_threshold": ranking.best_cutoffs(points, [MODEL]),
         "threshold_sweep": confusion.threshold_sweep(scored, [MODEL]),
         "confusion_metrics": confusion.headline_rates(scored, [MODEL]),
