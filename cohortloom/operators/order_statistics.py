@@ -2,24 +2,30 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from functools import partial
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortloom.operators.running import running_totals
 from cohortloom.operators.sizing import PIECES, find_hot_keys, is_small
+from cohortloom.shipping import ship_package
 
 
 def exact_quantiles(frame: DataFrame, keys: Sequence[str], value: str, quantiles: Mapping[str, float]) -> DataFrame:
     """One row per group that has a value, with a column for each named quantile, interpolated linearly.
 
-    Ordinary groups are sorted in memory after a single shuffle. Hot groups are never gathered: their values are
+    Ordinary groups are sorted after a single shuffle. Hot groups are never gathered: their values are
     counted and ranked across many tasks, and only the values at the wanted ranks meet.
     """
     values = frame.select(*keys, value).where(F.col(value).isNotNull())
-    hot = None if is_small(values) else find_hot_keys(values, keys)
-    if hot is None or hot.size == 0:
+    if is_small(values):
+        return _by_lists(values, keys, value, quantiles)
+    hot = find_hot_keys(values, keys)
+    if hot.size == 0:
         return _by_sorting(values, keys, value, quantiles)
     if not hot.is_complete:
         return _by_ranking(values, keys, value, quantiles)
@@ -41,6 +47,41 @@ def most_frequent(frame: DataFrame, keys: Sequence[str], value: str, name: str)
 
 
 def _by_sorting(values: DataFrame, keys: Sequence[str], value: str, quantiles: Mapping[str, float]) -> DataFrame:
+    """Read the quantiles off the sorted rows. To make lists of millions of groups, Spark would sort them twice."""
+    if not keys:
+        return _by_lists(values, keys, value, quantiles)
+    ship_package(values.sparkSession)
+    rows = values.select(*keys, F.col(value).cast("double")).repartition(*keys).sortWithinPartitions(*keys, value)
+    schema = rows.select(*keys, *(F.col(value).alias(name) for name in quantiles)).schema
+    return rows.mapInArrow(partial(_run_quantiles, dict(quantiles)), schema.toNullable())
+
+
+def _run_quantiles(quantiles: Mapping[str, float], batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row for each run of rows with the same keys. The last run of a batch may go on in the next."""
+    rows = None
+    for batch in filter(len, batches):
+        rows = batch if rows is None else pa.concat_batches([rows, batch])
+        codes = [key.dictionary_encode(null_encoding="encode").indices.to_numpy() for key in rows.columns[:-1]]
+        starts = np.flatnonzero(np.append(True, np.diff(codes).any(axis=0)))
+        yield _between(rows, starts, quantiles)
+        rows = rows.slice(starts[-1])
+    if rows is not None:
+        yield _between(rows, np.array([0, len(rows)]), quantiles)
+
+
+def _between(rows: pa.RecordBatch, edges: np.ndarray, quantiles: Mapping[str, float]) -> pa.RecordBatch:
+    firsts, values = edges[:-1], rows.columns[-1].to_numpy()
+    columns = [key.take(firsts) for key in rows.columns[:-1]]
+    for quantile in quantiles.values():
+        position = (np.diff(edges) - 1) * quantile
+        below, above = (values[firsts + rounded(position).astype(int)] for rounded in (np.floor, np.ceil))
+        weight = position % 1
+        with np.errstate(invalid="ignore"):
+            columns.append(pa.array(np.where(below == above, below, below * (1 - weight) + above * weight)))
+    return pa.record_batch(columns, names=[*rows.schema.names[:-1], *quantiles])
+
+
+def _by_lists(values: DataFrame, keys: Sequence[str], value: str, quantiles: Mapping[str, float]) -> DataFrame:
     groups = values.groupBy(*keys).agg(F.sort_array(F.collect_list(value)).alias("sorted"))
 
     def value_at(position: Column) -> Column:
