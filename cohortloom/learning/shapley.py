@@ -47,8 +47,17 @@ class Leaf(NamedTuple):
 
     def patterns(self, inputs: np.ndarray) -> np.ndarray:
         """For each row of inputs, the bit mask of the conditions that it misses."""
-        values = inputs[:, self.features]
-        return ((values <= self.lows) | (values > self.highs)) @ (1 << np.arange(len(self.features)))
+        patterns = np.zeros(len(inputs), np.min_scalar_type(2 ** len(self.features) - 1))
+        for feature, low, high in zip(self.features[::-1], self.lows[::-1], self.highs[::-1]):
+            patterns += patterns + ((inputs[:, feature] <= low) | (inputs[:, feature] > high)).view(np.uint8)
+        return patterns
+
+    def tally(self, patterns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The distinct patterns in order, and how often each occurs. Only those of a long path have to be sorted."""
+        if 2 ** len(self.features) > len(patterns):
+            return np.unique(patterns.astype(np.int64), return_counts=True)
+        counts = np.bincount(patterns)
+        return np.flatnonzero(counts), counts[counts > 0]
 
     def shapley_values(self, own: np.ndarray, others: np.ndarray, shares: np.ndarray) -> np.ndarray:
         """Each condition's value for each ``own`` pattern, against background patterns with the given shares.
@@ -121,7 +130,7 @@ def _count(leaves: list[Leaf], batches: Iterator[pd.DataFrame]) -> Iterator[pd.D
         leaves_per_step = PAIRS_PER_STEP // len(batch) + 1
         for first in range(0, len(leaves), leaves_per_step):
             some = leaves[first : first + leaves_per_step]
-            patterns, counts = zip(*(np.unique(leaf.patterns(inputs), return_counts=True) for leaf in some))
+            patterns, counts = zip(*(leaf.tally(leaf.patterns(inputs)) for leaf in some))
             numbers = np.repeat(first + np.arange(len(counts)), [len(each) for each in counts])
             yield pd.DataFrame({"leaf": numbers, "pattern": np.concatenate(patterns), "n": np.concatenate(counts)})
 
@@ -133,10 +142,12 @@ def _add_contributions(
     for batch in batches:
         inputs, sums = (np.asfortranarray(np.stack(batch[name])) for name in ("inputs", "contributions"))
         for number, leaf in leaves.items():
-            rows = rows_of_leaf[number]
-            own, places = np.unique(leaf.patterns(inputs), return_inverse=True)
+            rows, missed = rows_of_leaf[number], leaf.patterns(inputs)
+            own, _ = leaf.tally(missed)
             steps = np.array_split(own, len(own) * len(rows) // PAIRS_PER_STEP + 1)
             shares = counts[rows] / counts[rows].sum()
             values = np.vstack([leaf.shapley_values(step, patterns[rows], shares) for step in steps])
-            sums[:, leaf.features] += values[places]
+            places = np.searchsorted(own, missed)
+            for feature, by_pattern in zip(leaf.features, values.T):
+                sums[:, feature] += by_pattern.take(places)
         yield batch.assign(contributions=list(np.ascontiguousarray(sums)))
