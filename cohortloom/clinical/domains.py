@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from enum import Enum, auto
 from functools import partial
@@ -124,22 +124,24 @@ def patient_records(
     visits = patients.select(PATIENT, add_years(index, -lookback_years).alias("lookback_start"), index)
     codes = {domain: domain.has_code() for domain in domains}
 
-    def members(start: Column, index: Column) -> list[Column]:
-        return [has_code & domain.period.holds(time, start, index) for domain, has_code in codes.items()]
+    def in_period(start: Column, index: Column) -> list[Column]:
+        return [domain.period.holds(time, start, index) for domain in codes]
 
     candidates = codes.values()
     if not is_small(facts):
         # The span of all look-backs lets the scan skip row groups, and keeps most facts out of the join.
         span = visits.agg(F.min(start).cast("string"), F.max(index).cast("string")).first()
-        candidates = members(*map(clock_time, span))
+        candidates = [has_code & holds for has_code, holds in zip(candidates, in_period(*map(clock_time, span)))]
     marked = _with_path_markers(facts, concepts, domains)
     hot = hot or partial(find_hot_keys, facts, [PATIENT])
-    joined = join_lookup(marked.where(any_of(candidates)), visits, PATIENT, hot=hot)
+    # The codes are classified before the join, so that the join and the steps after it compare only numbers.
+    classified = marked.where(any_of(candidates)).withColumn(MEMBERSHIP, _bits(codes.values()))
+    joined = join_lookup(classified, visits, PATIENT, hot=hot)
 
-    own = members(start, index)
     columns = dict.fromkeys(column for domain in domains for column in domain.columns)
-    membership = sum_of(flag(member) * (1 << bit) for bit, member in enumerate(own)).alias(MEMBERSHIP)
-    return Records(joined.where(any_of(own)).select(*EVENT_COLUMNS, *columns, membership), domains)
+    membership = F.col(MEMBERSHIP).bitwiseAND(_bits(in_period(start, index)))
+    own = joined.where(membership != 0).select(*EVENT_COLUMNS, *columns, membership.alias(MEMBERSHIP))
+    return Records(own, domains)
 
 
 def with_concept_name(rows: DataFrame, concepts: DataFrame, name: str) -> DataFrame:
@@ -150,6 +152,10 @@ def with_concept_name(rows: DataFrame, concepts: DataFrame, name: str) -> DataFr
     return join_lookup(rows, names, "concept_cd").select(*columns)
 
 
+def _bits(conditions: Iterable[Column]) -> Column:
+    return sum_of(flag(condition) * (1 << bit) for bit, condition in enumerate(conditions))
+
+
 def _with_path_markers(facts: DataFrame, concepts: DataFrame | None, domains: Sequence[Domain]) -> DataFrame:
     below = {domain.path_marker: F.col("concept_path").startswith(domain.path) for domain in domains if domain.path}
     if not below:
