@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.stat import Summarizer
@@ -16,6 +16,7 @@ from cohortloom.learning.inputs import VECTOR
 from cohortloom.learning.models import RiskModel
 from cohortloom.operators.shuffling import with_shuffled
 from cohortloom.sources.literals import literal_table
+from cohortloom.sources.scratch import materialize
 
 # Stands in the place of a feature's name for the rows in which nothing is shuffled.
 UNSHUFFLED = ""
@@ -78,14 +79,19 @@ def importance_report(model: RiskModel, test: DataFrame, seed: int) -> DataFrame
     """A tree model's own importance of each feature, and the ROC area that it loses when the feature is shuffled.
 
     All shuffled versions of the test patients are scored and ranked in one job. Features that no tree uses cannot
-    change a score and are left out of it.
+    change a score and are left out of it, and a patient who is dealt the value that they had keeps their score.
     """
     importances = dict(zip(model.inputs.features, model.importances()))
     used = [feature for feature, importance in importances.items() if importance > 0]
     paired = with_shuffled(test, PATIENT, F.struct(*model.inputs.features), "giver", test.count(), seed)
-    versions = paired.withColumn("shuffled", F.explode(F.lit([UNSHUFFLED, *used])))
+    differs = {name: ~F.col(name).eqNullSafe(F.col("giver")[name]) for name in used}
+    marked = paired.select("outcome", *model.inputs.features, "giver", _names_where(differs).alias("changed"))
+    scored = materialize(model.score(marked))
+    others = F.explode(F.array_except(F.lit([UNSHUFFLED, *used]), "changed")).alias("shuffled")
+    kept = scored.select(others, "outcome", "probability")
+    versions = scored.withColumn("shuffled", F.explode("changed")).drop("changed", "probability")
     swapped = {name: F.when(F.col("shuffled") == name, F.col("giver")[name]).otherwise(F.col(name)) for name in used}
-    scores = model.score(versions.withColumns(swapped))
+    scores = model.score(versions.withColumns(swapped)).select(*kept.columns).union(kept)
     areas = dict(ranking.summarise(scores, ["shuffled"]).select("shuffled", "roc_auc").collect())
     intact = areas.get(UNSHUFFLED)
     rows = [
@@ -93,3 +99,8 @@ def importance_report(model: RiskModel, test: DataFrame, seed: int) -> DataFrame
         for feature, importance in importances.items()
     ]
     return literal_table(test.sparkSession, rows, "feature string, importance double, used boolean, auc_drop double")
+
+
+def _names_where(conditions: Mapping[str, Column]) -> Column:
+    names = (F.when(condition, name).otherwise(UNSHUFFLED) for name, condition in conditions.items())
+    return F.array_remove(F.array(F.lit(UNSHUFFLED), *names), UNSHUFFLED)
