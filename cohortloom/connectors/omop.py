@@ -244,12 +244,14 @@ class OmopSite:
 
     def _write_all_features(self, cells: DataFrame, persons: DataFrame, missing: float | None) -> DataFrame:
         persons = self.store.write("omop_persons", persons)
-        cells = cells.join(persons.select(PERSON), PERSON)
+        # A merge join leaves each person's cells together, so the wide table needs no second shuffle of single cells.
+        cells = cells.join(persons.select(PERSON).hint("merge"), PERSON)
         if self.options.mode == "model":
             cells = cells.unionByName(columns_to_cells(persons, PERSON, features.LABEL, ["outcome"]))
         cells = self.store.write("omop_cells", cells)
         columns = features.observed_columns(cells.where(F.col("block") != features.LABEL), persons.columns, missing)
-        write_wide(self.store, "omop_all_features", cells, persons, PERSON, columns, self.options.output_format)
+        file_format = self.options.output_format
+        write_wide(self.store, "omop_all_features", cells, persons, PERSON, columns, file_format, in_runs=True)
         return cells
 
 

@@ -53,7 +53,8 @@ def joined_ingredients(names: Column) -> Column:
 
 def ingredient_from_name(name: Column) -> Column:
     """``a / b`` gives ``a_b``."""
-    return joined_ingredients(F.transform(F.split(name, "/"), trimmed))
+    combination = F.regexp_replace(trimmed(name), r"[ \t\r\n]*/[ \t\r\n]*", "_")
+    return F.when(name.contains("/"), combination).otherwise(trimmed(name))
 
 
 def zip5(zipcode: Column) -> Column:

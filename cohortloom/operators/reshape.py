@@ -95,12 +95,20 @@ def pivot_cells(cells: DataFrame, rows: DataFrame, key: str, columns: Sequence[F
     return table.toDF(*rows.columns, *(column.name for column in columns))
 
 
-def sparse_rows(cells: DataFrame, rows: DataFrame, key: str, features: Sequence[Feature]) -> DataFrame:
-    """``rows`` with the arrays ``positions``, which index ``features`` in rising order, and ``values``."""
+def sparse_rows(
+    cells: DataFrame, rows: DataFrame, key: str, features: Sequence[Feature], in_runs: bool = False
+) -> DataFrame:
+    """``rows`` with the arrays ``positions``, which index ``features`` in rising order, and ``values``.
+
+    With ``in_runs``, neighbouring cells of a key are shuffled as one row. The result is the same for any order of the
+    cells, but it pays only if most of a key's cells follow each other.
+    """
     ship_package(cells.sparkSession)
-    ordered = _numbered(cells, key, features).where(F.col(key).isNotNull()).repartition(key).sortWithinPartitions(key)
-    schema = ordered.select(key, F.array("position").alias("positions"), F.array("value").alias("values")).schema
-    gathered = rows.join(ordered.mapInArrow(_gather, schema.toNullable()), key, "left")
+    numbered = _numbered(cells, key, features).where(F.col(key).isNotNull())
+    lists = numbered.select(key, F.array("position").alias("positions"), F.array("value").alias("values"))
+    schema = lists.schema.toNullable()
+    pieces, gather = (numbered.mapInArrow(_gather, schema), _gather_runs) if in_runs else (numbered, _gather)
+    gathered = rows.join(pieces.repartition(key).sortWithinPartitions(key).mapInArrow(gather, schema), key, "left")
     arrays = (F.coalesce(name, F.array()).alias(name) for name in ("positions", "values"))
     return gathered.select(*rows.columns, *arrays)
 
@@ -138,6 +146,17 @@ def _gather(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield _as_rows(cells, np.array([0, len(cells)]))
 
 
+def _gather_runs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Like ``_gather``, for rows that it has made from parts of a key's cells."""
+
+    def as_cells(runs: pa.RecordBatch) -> pa.RecordBatch:
+        keys, positions, values = runs.columns
+        columns = [keys.take(positions.value_parent_indices()), positions.flatten(), values.flatten()]
+        return pa.record_batch(columns, names=[runs.schema.names[0], "position", "value"])
+
+    return _gather(map(as_cells, batches))
+
+
 def _as_rows(cells: pa.RecordBatch, edges: np.ndarray) -> pa.RecordBatch:
     owners = np.repeat(np.arange(len(edges) - 1), np.diff(edges))
     order = np.argsort((owners << 32) + cells["position"].to_numpy()[: edges[-1]])

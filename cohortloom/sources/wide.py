@@ -44,15 +44,16 @@ def write_wide(
     columns: Sequence[FeatureColumn],
     file_format: str = "parquet",
     group_columns: int = GROUP_COLUMNS,
+    in_runs: bool = False,
 ) -> None:
     """Store ``rows``, which has one row per key, widened by the feature ``columns`` that ``cells`` fill.
 
     More than ``group_columns`` features are stored in several tables, named like ``<name>-2-of-3``, that each have
-    all rows with their own columns and a share of the features.
+    all rows with their own columns and a share of the features. ``in_runs`` is as in ``sparse_rows``.
     """
     # The number of tasks is explicit because the sparse rows' size understates the work of widening them.
     tasks, features = task_count(cells), [column.feature for column in columns]
-    sparse = sparse_rows(cells, rows, key, features).repartition(tasks, key)
+    sparse = sparse_rows(cells, rows, key, features, in_runs).repartition(tasks, key)
     starts = range(0, len(columns), group_columns)
     by_column = file_format == "parquet" and len(columns) > ROW_WISE_COLUMNS and not rows.isEmpty()
 
