@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from enum import Enum, auto
 from functools import partial
 from typing import NamedTuple
@@ -25,6 +25,8 @@ DOSE_COLUMNS = ("rx_dose_ordered", "rx_dose_ordered_unit", "rx_quantity")
 # Extracts show these columns, but features do not need them.
 DETAIL_COLUMNS = ("encounter_num", "start_date", *DOSE_COLUMNS)
 MEMBERSHIP = "domain_bits"
+# Up to this many codes are named in the filter on the facts; longer lists are joined.
+MAX_NAMED_CODES = 1_000
 
 
 class Period(Enum):
@@ -50,7 +52,10 @@ class Period(Enum):
 
 @dataclass(frozen=True)
 class Domain:
-    """A kind of fact, chosen by the ``prefixes`` of its codes or by their ``path`` in the concept hierarchy."""
+    """A kind of fact, chosen by the ``prefixes`` of its codes or by their ``path`` in the concept hierarchy.
+
+    ``only_codes`` narrows that choice, unless it is None.
+    """
 
     name: str
     prefixes: tuple[str, ...] = ()
@@ -60,6 +65,7 @@ class Domain:
     needs_value: bool = False
     period: Period = Period.LOOKBACK
     columns: tuple[str, ...] = ()
+    only_codes: tuple[str, ...] | None = None
 
     @property
     def path_marker(self) -> str:
@@ -73,12 +79,16 @@ class Domain:
             condition &= ~starts_with_any(code, self.without_prefixes)
         if self.without_codes:
             condition &= ~code.isin(*self.without_codes)
+        if self.only_codes is not None:
+            condition &= code.isin(*self.only_codes)
         return condition & F.col("nval_num").isNotNull() if self.needs_value else condition
 
 
 # Diabetes diagnoses and HbA1c define the outcome, so they must not become features.
 DIAGNOSES = Domain("diagnoses", ("ICD",), without_prefixes=(*TYPE2_PREFIXES, ICD9_DIABETES))
 LABS = Domain("labs", ("LOINC",), without_codes=A1C_CODES, needs_value=True, columns=RESULT_COLUMNS)
+# A study narrows this domain to the clinicians' list.
+LISTED_LABS = replace(LABS, name="listed_labs")
 A1C = Domain("a1c", A1C_CODES, needs_value=True, columns=RESULT_COLUMNS)
 MEDICATIONS = Domain("medications", ("RXNORM",), period=Period.LOOKBACK_AND_INDEX, columns=DOSE_COLUMNS)
 VITALS = Domain("vitals", ("VIT|BMI", "VIT|DIASTOLIC", "VIT|SYSTOLIC", "VIT|WT"), columns=RESULT_COLUMNS)
@@ -88,6 +98,7 @@ SCREENING = Domain("screening", path="\\i2b2\\SDH\\", period=Period.BEFORE_INDEX
 
 CLINICAL_DOMAINS = (DIAGNOSES, MEDICATIONS, LABS)
 MODEL_DOMAINS = (*CLINICAL_DOMAINS, VITALS, HEIGHT)
+TRAINING_DOMAINS = (DIAGNOSES, MEDICATIONS, LISTED_LABS, VITALS, HEIGHT)
 ALL_DOMAINS = (*MODEL_DOMAINS, TOBACCO, SCREENING)
 
 
@@ -144,6 +155,12 @@ def patient_records(
     return Records(own, domains)
 
 
+def named_codes(listed: DataFrame) -> tuple[str, ...] | None:
+    """The distinct ``concept_cd`` of a list, or None if they are too many to name in a filter."""
+    rows = listed.select("concept_cd").dropna().distinct().limit(MAX_NAMED_CODES + 1).collect()
+    return tuple(sorted(row.concept_cd for row in rows)) if len(rows) <= MAX_NAMED_CODES else None
+
+
 def with_concept_name(rows: DataFrame, concepts: DataFrame, name: str) -> DataFrame:
     """Keep the rows whose code is a known concept, and add the name at the code's first path as column ``name``."""
     names = concepts.groupBy("concept_cd").agg(F.min_by("name_char", "concept_path").alias(name))

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortloom.clinical import PATIENT, features, followup, population
+from cohortloom.clinical.domains import TRAINING_DOMAINS, Domain
 from cohortloom.clinical.features import VARIANTS
 from cohortloom.concurrency import Result, map_together, together
 from cohortloom.functions import rates
@@ -65,9 +66,10 @@ class ModelStudy(Study):
         source: Source,
         output: Output = None,
         learners: Mapping[str, Mapping[str, object]] | None = None,
+        staged: Sequence[Domain] = TRAINING_DOMAINS,
         **settings,
     ):
-        super().__init__(spark, source, output, **settings)
+        super().__init__(spark, source, output, staged, **settings)
         self.seed = self.settings.seed
         self.run_log = RunLog(self.store.folder)
         self._overrides = learners or {}

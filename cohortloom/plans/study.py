@@ -120,15 +120,17 @@ class Study:
 
     def records(self, domain: Domain) -> DataFrame:
         """The cohort's facts in one domain."""
-        if domain not in self.staged:
+        # Where only the listed labs are staged, all labs get a copy of their own, as cleaning reads them repeatedly.
+        staged = (domain,) if domain == domains.LABS and domains.LISTED_LABS in self.staged else self.staged
+        if domain not in staged:
             return self._read_records([domain]).of(domain)
 
         def copy() -> DataFrame:
-            frame = self._read_records(self.staged).frame
+            frame = self._read_records(staged).frame
             return frame if self.detailed else frame.drop(*domains.DETAIL_COLUMNS)
 
-        name = "-".join(["detailed" if self.detailed else "lean", *(staged.name for staged in self.staged)])
-        return Records(self.store.keep(f"records/{name}", copy, [domains.MEMBERSHIP]), self.staged).of(domain)
+        name = "-".join(["detailed" if self.detailed else "lean", *(each.name for each in staged)])
+        return Records(self.store.keep(f"records/{name}", copy, [domains.MEMBERSHIP]), staged).of(domain)
 
     def diagnoses(self) -> DataFrame:
         return self.records(domains.DIAGNOSES)
@@ -137,9 +139,9 @@ class Study:
         concepts = self.tables["concept_dimension"]
         return domains.with_concept_name(self.records(domains.MEDICATIONS), concepts, "medication_name")
 
-    def lab_results(self) -> DataFrame:
+    def lab_results(self, domain: Domain = domains.LABS) -> DataFrame:
         concepts = self.tables["concept_dimension"]
-        return domains.with_concept_name(self.records(domains.LABS), concepts, "lab_name")
+        return domains.with_concept_name(self.records(domain), concepts, "lab_name")
 
     def clinical_extracts(self) -> dict[str, DataFrame]:
         """The three extracts of which a patient needs at least one to be modelled."""
@@ -147,8 +149,14 @@ class Study:
 
     def _read_records(self, wanted: Sequence[Domain]) -> Records:
         concepts = self.tables["concept_dimension"] if any(domain.path for domain in wanted) else None
-        years = self.settings.lookback_years
-        return domains.patient_records(self.facts, self.cohort, wanted, years, concepts, self.hot_patients)
+        narrowed, years = list(map(self._narrowed, wanted)), self.settings.lookback_years
+        records = domains.patient_records(self.facts, self.cohort, narrowed, years, concepts, self.hot_patients)
+        return Records(records.frame, wanted)
+
+    def _narrowed(self, domain: Domain) -> Domain:
+        if domain != domains.LISTED_LABS:
+            return domain
+        return replace(domain, only_codes=domains.named_codes(self.terminology.expert_labs))
 
     # Feature blocks
 
@@ -178,7 +186,8 @@ class Study:
     @stored
     def expert_lab_values(self) -> DataFrame:
         """The same for only the labs on the clinicians' list, which are all that most model tables take."""
-        results = join_lookup(self.lab_results(), self.terminology.expert_labs, "concept_cd", "left_semi")
+        domain = domains.LISTED_LABS if domains.LISTED_LABS in self.staged else domains.LABS
+        results = join_lookup(self.lab_results(domain), self.terminology.expert_labs, "concept_cd", "left_semi")
         return labs.feature_values(results, self.settings)
 
     @stored
