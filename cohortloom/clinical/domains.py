@@ -177,6 +177,10 @@ def _with_path_markers(facts: DataFrame, concepts: DataFrame | None, domains: Se
     below = {domain.path_marker: F.col("concept_path").startswith(domain.path) for domain in domains if domain.path}
     if not below:
         return facts
+    named = {marker: named_codes(concepts.where(condition)) for marker, condition in below.items()}
+    if None not in named.values():
+        # Unlike a join, this lets the filter of all domains reach the scan.
+        return facts.withColumns({marker: F.col("concept_cd").isin(*codes) for marker, codes in named.items()})
     markers = (F.bool_or(condition).alias(marker) for marker, condition in below.items())
     codes = concepts.where(any_of(below.values())).groupBy("concept_cd").agg(*markers)
     return join_lookup(facts, codes, "concept_cd", "left")

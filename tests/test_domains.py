@@ -2,7 +2,7 @@
 
 from cohortloom.clinical import domains
 from cohortloom.sources.tables import open_tables
-from tests.building import INDEX, fact, visit, write_tables
+from tests.building import INDEX, concept, fact, visit, write_tables
 from tests.comparing import assert_rows, plan_of
 
 
@@ -16,3 +16,16 @@ def test_the_join_with_the_visits_compares_no_codes(spark, tmp_path):
     assert joins and not any("concept_cd" in line for line in joins)
     found = records.frame.select("patient_num", "concept_cd", domains.MEMBERSHIP)
     assert_rows(found, [(1, "ICD10CM:I10", 1), (1, "RXNORM:1", 2), (2, "RXNORM:1", 2)])
+
+
+def test_the_few_codes_below_a_path_reach_the_scan_and_many_are_joined(spark, tmp_path, monkeypatch):
+    facts = [fact(1, code, "2010-01-01") for code in ("VIT|HT", "VIT|HT", "VIT|WT")]
+    below = [concept(code, f"{domains.HEIGHT.path}{at}") for at, code in enumerate([None, "VIT|HT", "VIT|HT"])]
+    source = write_tables(tmp_path, observation_fact=facts, index_visit=[visit(1)], concept_dimension=below)
+    tables = open_tables(spark, source)
+    rows, visits, concepts = tables.require(["observation_fact", "index_visit", "concept_dimension"])
+    for most in (1, 0):
+        monkeypatch.setattr(domains, "MAX_NAMED_CODES", most)
+        found = domains.patient_records(rows, visits, [domains.HEIGHT], concepts=concepts).frame
+        assert any("PushedFilters" in line and "VIT|HT" in line for line in plan_of(found).splitlines()) == bool(most)
+        assert_rows(found.select("patient_num", "concept_cd"), [(1, "VIT|HT")] * 2)
