@@ -17,6 +17,7 @@ from cohortloom.functions.demographics import UNINFORMATIVE_CODES
 from cohortloom.functions.measures import VITAL_PREFIXES
 from cohortloom.operators.reshape import columns_to_cells, to_cells
 from cohortloom.operators.sets import union_all, with_membership
+from cohortloom.operators.sizing import HotKeySource
 from cohortloom.sources.formats import require_format
 from cohortloom.sources.schemas import I2B2_EXPORT, I2B2_LABELS, TERMINOLOGY
 from cohortloom.sources.scratch import materialize
@@ -57,11 +58,15 @@ class I2b2Options:
 
 
 def connect_warehouse(
-    warehouse: Tables, store: Store, options: I2b2Options, cohort: Callable[[], DataFrame]
+    warehouse: Tables,
+    store: Store,
+    options: I2b2Options,
+    cohort: Callable[[], DataFrame],
+    hot: HotKeySource | None = None,
 ) -> DataFrame:
     """Export a warehouse and turn the export into features. A labelled export takes the outcomes of ``cohort``."""
     warehouse.require([*EXPORTED_TABLES, *TERMINOLOGY])
-    export = export_site(warehouse, store, options.input_format, outcomes=cohort() if options.labelled else None)
+    export = export_site(warehouse, store, options.input_format, outcomes=cohort() if options.labelled else None, hot=hot)
     return build_features(export, Terminology(warehouse), store, options)
 
 
@@ -71,16 +76,18 @@ def export_site(
     file_format: str = "parquet",
     lookback_years: int = 1,
     outcomes: DataFrame | None = None,
+    hot: HotKeySource | None = None,
 ) -> FolderTables:
     """Write the six files for all index patients, with the facts of their look-back, from one pass over the facts.
 
-    With ``outcomes``, the patient file also holds each patient's outcome, or null.
+    With ``outcomes``, the patient file also holds each patient's outcome, or null. ``hot`` knows the patients with
+    very many facts, for whom the facts are otherwise probed first.
     """
     facts, index_visits, details, areas = warehouse.require(EXPORTED_TABLES)
-    visits = distinct_index_visits(index_visits)
+    visits = materialize(distinct_index_visits(index_visits))
     patients = visits.join(details, PATIENT, "left")
     domains = (EXPORTED_DIAGNOSES, EXPORTED_MEDICATIONS, EXPORTED_LABS, EXPORTED_VITALS)
-    lookback = patient_records(facts, visits, domains, lookback_years).frame.drop(*DETAIL_COLUMNS)
+    lookback = patient_records(facts, visits, domains, lookback_years, hot=hot).frame.drop(*DETAIL_COLUMNS)
     records = Records(materialize(lookback, [MEMBERSHIP]), domains)
     files = {
         "i2b2_patient_details": patients.select(PATIENT, "age_at_encounter_date", *UNINFORMATIVE_CODES),

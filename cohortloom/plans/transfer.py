@@ -70,7 +70,7 @@ def i2b2_site_validation(
     study = ModelStudy(spark, source, output, **settings)
     store, names = Store(spark, study.store.path("i2b2_site")), SHARED_WITH_SITES.features
     options = i2b2.I2b2Options(labelled=True)
-    connect = partial(i2b2.connect_warehouse, study.tables, store, options, lambda: study.cohort)
+    connect = partial(i2b2.connect_warehouse, study.tables, store, options, lambda: study.cohort, study.hot_patients)
     risk_model, exported = together(spark, partial(_site_model, study, model), connect)
 
     exported = exported.withColumns({name: F.when(F.col(name) != features.MISSING, F.col(name)) for name in names})
