@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -11,6 +13,7 @@ from cohortloom.functions.logic import any_of
 from cohortloom.operators.joins import join_lookup
 from cohortloom.operators.order_statistics import exact_median
 from cohortloom.operators.sets import with_zero_rows
+from cohortloom.operators.sizing import HotKeySource
 from cohortloom.settings import StudySettings
 from cohortloom.sources.code_files import EXPERT_LABS, listed_codes
 
@@ -74,9 +77,9 @@ def in_model_units(results: DataFrame) -> DataFrame:
     return results.where(any_of(accepted) & F.col("nval_num").isNotNull())
 
 
-def medians(results: DataFrame, key: str = PATIENT) -> DataFrame:
-    """The exact ``median_value`` per patient and lab."""
-    return exact_median(results, [key, "concept_cd"], "nval_num", "median_value")
+def medians(results: DataFrame, key: str = PATIENT, hot: HotKeySource | None = None) -> DataFrame:
+    """The exact ``median_value`` per patient and lab. ``hot`` knows the patients with very many facts."""
+    return exact_median(results, [key, "concept_cd"], "nval_num", "median_value", hot)
 
 
 def single_results(results: DataFrame, key: str = PATIENT) -> DataFrame:
@@ -108,10 +111,12 @@ def courses(results: DataFrame) -> DataFrame:
     )
 
 
-def feature_values(results: DataFrame, settings: StudySettings = StudySettings()) -> DataFrame:
+def feature_values(
+    results: DataFrame, settings: StudySettings = StudySettings(), hot: HotKeySource | None = None
+) -> DataFrame:
     """One ``value`` per patient and lab, cleaned and summarised as the settings say."""
     summarise, value = {
-        "median": (medians, "median_value"),
+        "median": (partial(medians, hot=hot), "median_value"),
         "mean": (means, "mean_value"),
         "latest": (latest_results, "nval_num"),
     }[settings.lab_summary]

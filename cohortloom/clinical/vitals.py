@@ -12,6 +12,7 @@ from cohortloom.clinical import PATIENT
 from cohortloom.functions.logic import any_of
 from cohortloom.functions.measures import VITAL_PREFIXES, bmi, in_range
 from cohortloom.operators.order_statistics import exact_median, most_frequent
+from cohortloom.operators.sizing import HotKeySource
 
 BODY_COLUMNS = ("mode_height", "median_weight", "bmi")
 # These are means. The trained models know them under these names.
@@ -42,18 +43,18 @@ def warehouse_readings(facts: DataFrame, vital: str | None = None) -> Readings:
     return Readings(facts, PATIENT, F.col("nval_num"), {vital: F.lit(True)} if vital else by_code)
 
 
-def body_measures(weights: Readings, heights: Readings) -> DataFrame:
+def body_measures(weights: Readings, heights: Readings, hot: HotKeySource | None = None) -> DataFrame:
     """The median plausible weight, most frequent plausible height and their BMI.
 
     A patient needs a plausible weight and some height reading; if none of the heights is plausible, height and BMI
-    are null.
+    are null. ``hot`` knows the patients with very many facts.
     """
     key = weights.key
     weighed = weights.frame.where(weights.plausible("weight")).select(key, weights.value.alias("weight"))
     height = F.when(in_range(heights.value, "height"), heights.value).alias("height")
     measured = heights.frame.where(heights.tests["height"]).select(key, height)
     modes = most_frequent(measured, [key], "height", "mode_height")
-    medians = exact_median(weighed, [key], "weight", "median_weight")
+    medians = exact_median(weighed, [key], "weight", "median_weight", hot)
     return modes.join(medians, key).withColumn("bmi", bmi(F.col("median_weight"), F.col("mode_height")))
 
 

@@ -11,32 +11,37 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortloom.operators.running import running_totals
-from cohortloom.operators.sizing import PIECES, find_hot_keys, is_small
+from cohortloom.operators.sizing import PIECES, HotKeySource, find_hot_keys, is_small
 from cohortloom.shipping import ship_package
 
 
-def exact_quantiles(frame: DataFrame, keys: Sequence[str], value: str, quantiles: Mapping[str, float]) -> DataFrame:
+def exact_quantiles(
+    frame: DataFrame, keys: Sequence[str], value: str, quantiles: Mapping[str, float], hot: HotKeySource | None = None
+) -> DataFrame:
     """One row per group that has a value, with a column for each named quantile, interpolated linearly.
 
     Ordinary groups are sorted after a single shuffle. Hot groups are never gathered: their values are
-    counted and ranked across many tasks, and only the values at the wanted ranks meet.
+    counted and ranked across many tasks, and only the values at the wanted ranks meet. The rows are probed for hot
+    groups, unless ``hot`` supplies them by some or all of the ``keys``.
     """
     values = frame.select(*keys, value).where(F.col(value).isNotNull())
     if is_small(values):
         return _by_lists(values, keys, value, quantiles)
-    hot = find_hot_keys(values, keys)
-    if hot.size == 0:
+    heavy = hot() if hot else find_hot_keys(values, keys)
+    if heavy.size == 0:
         return _by_sorting(values, keys, value, quantiles)
-    if not hot.is_complete:
+    if not heavy.is_complete:
         return _by_ranking(values, keys, value, quantiles)
-    marked, is_hot = hot.mark(values), F.col(PIECES).isNotNull()
+    marked, is_hot = heavy.mark(values), F.col(PIECES).isNotNull()
     ordinary = _by_sorting(marked.where(~is_hot), keys, value, quantiles)
     return ordinary.unionByName(_by_ranking(marked.where(is_hot), keys, value, quantiles))
 
 
-def exact_median(frame: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
+def exact_median(
+    frame: DataFrame, keys: Sequence[str], value: str, name: str, hot: HotKeySource | None = None
+) -> DataFrame:
     """The median of each group as column ``name``; for an even count, the mean of the two middle values."""
-    return exact_quantiles(frame, keys, value, {name: 0.5})
+    return exact_quantiles(frame, keys, value, {name: 0.5}, hot)
 
 
 def most_frequent(frame: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:

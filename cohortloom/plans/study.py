@@ -29,7 +29,7 @@ from cohortloom.functions.demographics import UNINFORMATIVE_CODES
 from cohortloom.operators.joins import join_lookup
 from cohortloom.operators.reshape import columns_to_cells, to_cells
 from cohortloom.operators.sets import union_all
-from cohortloom.operators.sizing import HotKeys, counted_hot_keys
+from cohortloom.operators.sizing import HotKeys, HotKeySource, counted_hot_keys
 from cohortloom.settings import StudySettings
 from cohortloom.sources.schemas import TERMINOLOGY, WAREHOUSE
 from cohortloom.sources.store import Output, Store
@@ -118,6 +118,10 @@ class Study:
         """The patients with too many facts for one task, without another pass over the facts."""
         return counted_hot_keys(self.activity, [PATIENT], F.col("n_facts"))
 
+    def _known_hot_patients(self) -> HotKeySource | None:
+        """``hot_patients``, if the facts are counted already. Otherwise probing one domain's records is cheaper."""
+        return self.hot_patients if self.store.is_open("activity") else None
+
     def records(self, domain: Domain) -> DataFrame:
         """The cohort's facts in one domain."""
         # Where only the listed labs are staged, all labs get a copy of their own, as cleaning reads them repeatedly.
@@ -181,20 +185,21 @@ class Study:
     @stored
     def lab_values(self) -> DataFrame:
         """One ``value`` per patient and lab."""
-        return labs.feature_values(self.lab_results(), self.settings)
+        return labs.feature_values(self.lab_results(), self.settings, self._known_hot_patients())
 
     @stored
     def expert_lab_values(self) -> DataFrame:
         """The same for only the labs on the clinicians' list, which are all that most model tables take."""
         domain = domains.LISTED_LABS if domains.LISTED_LABS in self.staged else domains.LABS
         results = join_lookup(self.lab_results(domain), self.terminology.expert_labs, "concept_cd", "left_semi")
-        return labs.feature_values(results, self.settings)
+        return labs.feature_values(results, self.settings, self._known_hot_patients())
 
     @stored
     def body_measures(self) -> DataFrame:
         """Height, weight and BMI."""
         heights = vitals.warehouse_readings(self.records(domains.HEIGHT), "height")
-        return vitals.body_measures(vitals.warehouse_readings(self.records(domains.VITALS)), heights)
+        weights = vitals.warehouse_readings(self.records(domains.VITALS))
+        return vitals.body_measures(weights, heights, self._known_hot_patients())
 
     @stored
     def blood_pressure(self) -> DataFrame:

@@ -80,6 +80,10 @@ class Store:
             log.info("reusing %s", self.path(name))
             return self._open(name, StructType.fromJson(json.loads(marker.read_text())), "parquet", partition_by)
 
+    def is_open(self, name: str) -> bool:
+        """Whether this job has already written or reused the table ``name``."""
+        return name in self._tables
+
     def _marker(self, name: str) -> Location:
         """The file that is added to a table last. It holds the schema, which an empty table would not reveal."""
         return self.folder / f"{name}/_FINISHED-{self._inputs}"
